@@ -1,0 +1,186 @@
+"""Documents that are opened in the same sessions. Both operators are exact."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from searchtrail.operators.archive import session_documents
+from searchtrail.operators.ordering import top_places
+from searchtrail.operators.skew import join_split, spread
+from searchtrail.storage.scratch import materialize
+
+# A session with more distinct documents than this is long, and is never expanded into its pairs.
+LONG_SESSION = 256
+
+_MIN_SHARED = 2
+
+
+def related_documents(opens: DataFrame, places: int = 5, long_session: int = LONG_SESSION) -> DataFrame:
+    """For each document, the others that share the most sessions with it, two at least.
+
+    An ordinary session gives each of its documents at most `long_session` partners. What long
+    sessions add is worked out per class of documents by `_with_long_sessions`, and every session
+    counts in full.
+    """
+    visits = materialize(session_documents(opens), "visits")
+    reach = visits.groupBy("doc_id").agg(F.count("*").alias("sessions"))
+    reach = reach.where(F.col("sessions") >= _MIN_SHARED)
+    visits = join_split(visits, reach, ["doc_id"], "semi")
+    sizes = visits.groupBy("session_id").agg(F.count("*").alias("size"))
+    visits = materialize(join_split(visits, sizes.where(F.col("size") > 1), ["session_id"]), "sized")
+
+    is_long = F.col("size") > long_session
+    shared = _count_shared(visits.where(~is_long).groupBy("session_id").agg(*_tile_sides()))
+    if not visits.where(is_long).isEmpty():
+        shared = _with_long_sessions(shared, visits.where(is_long), places, long_session)
+
+    partners = shared.where(
+        (F.col("shared") >= _MIN_SHARED) & (F.col("doc_id") != F.col("related_doc_id"))
+    )
+    best = top_places(partners, ["doc_id"], [F.desc("shared"), "related_doc_id"], places)
+    best = join_split(best.join(reach, "doc_id"), _as_related(reach), ["related_doc_id"])
+    either = F.col("sessions") + F.col("related_sessions") - F.col("shared")
+    return best.select(
+        "doc_id",
+        "place",
+        "related_doc_id",
+        F.col("shared").alias("shared_sessions"),
+        (F.col("shared") / either).alias("overlap"),
+    )
+
+
+def _with_long_sessions(shared: DataFrame, visits: DataFrame, places: int, tile: int) -> DataFrame:
+    """Add the long sessions' part to the pair counts of the ordinary ones.
+
+    Documents in exactly the same long sessions form a class, which its first document stands for.
+    A pair known from ordinary sessions gains the overlap of its two classes. Any other partner
+    ties with its whole class, so only the first few documents of a class can take a place.
+    """
+    members = materialize(_classes(visits), "classes")
+    shared = join_split(shared, members, ["doc_id"], "left")
+    shared = materialize(join_split(shared, _as_related(members), ["related_doc_id"], "left"), "pairs")
+    class_pair = ["class", "related_class"]
+    wanted = shared.select(class_pair).dropna()
+    overlaps = materialize(_class_overlaps(visits, members, wanted, tile), "overlaps")
+
+    known = join_split(shared, overlaps, class_pair, "left").select(
+        "doc_id", "related_doc_id", (F.col("shared") + F.coalesce("overlap", F.lit(0))).alias("shared")
+    )
+    # One place more than needed, as a document may find itself among them.
+    firsts = top_places(members, ["class"], ["doc_id"], places + 1).drop("place")
+    offers = join_split(
+        overlaps.where(F.col("overlap") >= _MIN_SHARED), _as_related(firsts), ["related_class"]
+    )
+    offers = top_places(offers, ["class"], [F.desc("overlap"), "related_doc_id"], places + 1)
+    others = join_split(members, offers, ["class"]).select("doc_id", "related_doc_id", "overlap")
+    return known.union(others).groupBy("doc_id", "related_doc_id").agg(F.max("shared").alias("shared"))
+
+
+def _classes(visits: DataFrame) -> DataFrame:
+    """Each document's `class`: the first document with the same sessions, by a 128-bit digest."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "session_id")) for half in (1, 2)]
+    digests = visits.groupBy("doc_id").agg(F.array(*halves).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("class"))
+    return join_split(digests, firsts, ["digest"]).drop("digest")
+
+
+def _class_overlaps(visits: DataFrame, members: DataFrame, wanted: DataFrame, tile: int) -> DataFrame:
+    """The long sessions shared by each `wanted` pair of classes and by each pair sharing several.
+
+    A class's longest session is held back. Classes with two common sessions still meet in the
+    shorter one, and the only session that can then be uncounted is the shorter of the two held
+    back, which is looked up. So the longest session of all produces no pairs whatever.
+    """
+    leaders = members.where(F.col("doc_id") == F.col("class"))
+    visits = join_split(visits, leaders, ["doc_id"], "semi")
+    held = visits.groupBy("doc_id").agg(F.max(F.struct("size", "session_id")).alias("held"))
+    paired = join_split(visits, held, ["doc_id"]).where(F.col("session_id") != F.col("held.session_id"))
+    counts = (
+        _count_shared(_tiles(materialize(paired.select("session_id", "doc_id"), "paired"), tile))
+        .union(wanted.withColumn("shared", F.lit(0)))
+        .groupBy("doc_id", "related_doc_id")
+        .agg(F.sum("shared").alias("shared"))
+    )
+    counts = join_split(join_split(counts, held, ["doc_id"]), _as_related(held), ["related_doc_id"])
+    # The class that held back the shorter session is in it. The question is whether the other is.
+    other = F.when(F.col("held") <= F.col("related_held"), F.col("related_doc_id"))
+    asked = counts.select(
+        F.col("doc_id").alias("class"),
+        F.col("related_doc_id").alias("related_class"),
+        "shared",
+        F.least("held", "related_held")["session_id"].alias("session_id"),
+        other.otherwise(F.col("doc_id")).alias("doc_id"),
+    )
+    answered = join_split(asked, visits, ["session_id", "doc_id"], "left")
+    overlap = F.col("shared") + F.col("size").isNotNull().cast("int")
+    return answered.select("class", "related_class", overlap.alias("overlap"))
+
+
+def _tiles(visits: DataFrame, tile: int) -> DataFrame:
+    """Cut each session's square of documents into tiles about `tile` wide, one per row."""
+    strips = visits.groupBy("session_id").agg(F.ceil(F.count("*") / tile).alias("strips"))
+    own, other = F.pmod(F.xxhash64("doc_id"), "strips"), F.col("other")
+    roles = F.array(
+        F.struct(own.alias("row"), other.alias("column"), F.lit(True).alias("down")),
+        F.struct(other.alias("row"), own.alias("column"), F.lit(False).alias("down")),
+    )
+    return (
+        join_split(visits, strips, ["session_id"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        .select("session_id", "doc_id", F.inline(roles))
+        .groupBy("session_id", "row", "column")
+        .agg(
+            F.collect_list(F.when(F.col("down"), F.col("doc_id"))).alias("docs"),
+            F.collect_list(F.when(~F.col("down"), F.col("doc_id"))).alias("related_docs"),
+        )
+    )
+
+
+def _tile_sides() -> list:
+    return [F.collect_list("doc_id").alias(name) for name in ("docs", "related_docs")]
+
+
+def _count_shared(tiles: DataFrame) -> DataFrame:
+    return (
+        spread(tiles)
+        .select(F.explode("docs").alias("doc_id"), "related_docs")
+        .select("doc_id", F.explode("related_docs").alias("related_doc_id"))
+        .groupBy("doc_id", "related_doc_id")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _as_related(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"related_{name}" for name in rows.columns))
+
+
+def frequent_document_sets(opens: DataFrame, min_sessions: int = 5, one_in: int = 1000) -> DataFrame:
+    """Sets of two or more documents opened together in `min_sessions` and one in `one_in` sessions.
+
+    Rare documents are removed before a session's documents are gathered, so no basket is larger
+    than the list of frequent documents, which is at most `one_in` times the mean basket.
+    """
+    visits = materialize(session_documents(opens), "visits")
+    sessions = visits.agg(F.count_distinct("session_id")).first()[0]
+    support = max(min_sessions, math.ceil(sessions / one_in))
+    frequent = visits.groupBy("doc_id").count().where(F.col("count") >= support)
+    baskets = (
+        join_split(visits, frequent, ["doc_id"], "semi")
+        .groupBy("session_id")
+        .agg(F.collect_list("doc_id").alias("items"))
+        .where(F.size("items") > 1)
+    )
+    baskets = materialize(baskets.select("items"), "baskets")
+    # FP-growth rounds its share up to a count. Half a session less keeps that safe from rounding.
+    share = (support - 0.5) / max(baskets.count(), support)
+    cores = opens.sparkSession.sparkContext.defaultParallelism
+    found = FPGrowth(minSupport=share, numPartitions=cores).fit(baskets).freqItemsets
+    return found.where((F.size("items") > 1) & (F.col("freq") >= support)).select(
+        F.array_join(F.sort_array("items"), " ").alias("doc_ids"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("sessions"),
+    )
