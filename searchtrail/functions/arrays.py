@@ -1,4 +1,4 @@
-"""Look-ups in sorted arrays.
+"""Array expressions, above all look-ups in sorted arrays.
 
 Spark searches arrays and maps from the front, so matching one long array against another takes
 quadratic time. A binary search keeps a robot's session as cheap per event as anyone else's.
@@ -8,12 +8,24 @@ again at every step. `bind` turns the one into the other.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A list as one constant, where `F.lit` would build an expression for every item."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def both_ways(first: str, second: str) -> Column:
+    """A generator that gives two columns once as they are and once swapped."""
+    swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
+    return F.inline(F.array(F.struct(first, second), swapped))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
     return F.get(F.transform(F.array(value), body), 0)

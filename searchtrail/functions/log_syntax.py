@@ -106,10 +106,11 @@ def end_time_text(body: Column) -> Column:
     return F.regexp_extract(end_line, _SECOND_TOKEN, 1)
 
 
-def kind_of(block: Column) -> Column:
-    """Whether a block is an open, a quick search or a card."""
+def kind_of(seq: Column, block: Column) -> Column:
+    """Whether a block is the session's start, an open, a quick search or a card."""
     return (
-        F.when(block.startswith(DOC_OPEN), OPEN)
+        F.when(seq == 0, START)
+        .when(block.startswith(DOC_OPEN), OPEN)
         .when(block.startswith(QUICK_SEARCH), QUICK)
         .otherwise(CARD)
     )

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.graphs.graph import Graph
+from searchtrail.functions.arrays import both_ways
+from searchtrail.graphs.graph import Graph, propagate, relabelled, with_relays
 from searchtrail.operators.archive import LINK_KEY, keyed_searches
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import materialize
@@ -51,25 +50,21 @@ def connected_components(graph: Graph) -> DataFrame:
     with the logarithm of its size and not with its diameter.
     """
     components = graph.nodes.select("node", F.col("node").alias("component"))
-    edges = graph.edges.select("node", "to")
-    for number in count():
-        if edges.isEmpty():
-            return components
-        ends = F.array("node", "to")
-        around = edges.select(ends.alias("ends"), F.explode(ends).alias("node"))
-        around = around.select("node", F.explode("ends").alias("to"))
-        own = around.select("node", F.col("node").alias("label")).distinct()
-        lowest = F.min_by("label", F.xxhash64(F.lit(number), "label")).alias("label")
-        labels = materialize(graph.propagate(around, own, [lowest], _STEPS_PER_PASS), "labels")
-
-        components = _relabelled(graph, components, labels, "component")
-        merged = _relabelled(graph, _relabelled(graph, edges, labels, "node"), labels, "to")
-        edges = materialize(merged.where(F.col("node") != F.col("to")).distinct(), "merged")
-
-
-def _relabelled(graph: Graph, rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    joined = graph.attach(rows, labels.toDF(column, "label"), column, "left")
-    return joined.withColumn(column, F.coalesce("label", column)).drop("label")
+    edges, passes = graph.edges, 0
+    while not edges.isEmpty():
+        passes += 1
+        ends = F.explode(F.array("node", "to"))
+        nodes = edges.select(ends.alias("node")).distinct()
+        around = edges.select(both_ways("node", "to")).union(nodes.select("node", "node"))
+        lowest = F.min_by("label", F.xxhash64(F.lit(passes), "label")).alias("label")
+        own = nodes.withColumn("label", F.col("node"))
+        labels = propagate(with_relays(around, {}), own, [lowest], _STEPS_PER_PASS)
+        labels = materialize(labels, "labels")
+
+        components = relabelled(components, labels, "component")
+        merged = relabelled(edges, labels, "node", "to").where(F.col("node") != F.col("to"))
+        edges = materialize(merged.distinct(), "merged")
+    return components
 
 
 def _member(kind: str, column: str) -> Column:

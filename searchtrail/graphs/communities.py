@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.graphs.graph import Graph
+from searchtrail.graphs.graph import Graph, relabelled
 from searchtrail.operators.reading import read_together
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import materialize
@@ -45,11 +45,10 @@ def named_communities(
     for level in range(levels):
         labels = _degrees(edges).withColumn("label", F.col("node"))
         for sweep in range(sweeps):
-            labels = materialize(_sweep(graph, edges, labels, resolution / total, sweep), "labels")
-        moves = labels.select("node", "label")
-        members = _renamed(graph, members, moves, "label")
+            labels = materialize(_sweep(edges, labels, resolution / total, sweep), "labels")
+        members = relabelled(members, labels, "label")
         if level + 1 < levels:
-            merged = _renamed(graph, _renamed(graph, edges, moves, "node"), moves, "to")
+            merged = relabelled(edges, labels, "node", "to")
             merged = merged.groupBy("node", "to").agg(F.sum("weight").alias("weight"))
             edges = materialize(merged, "merged")
 
@@ -68,11 +67,11 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.sum("weight").alias("degree"))
 
 
-def _sweep(graph: Graph, edges: DataFrame, labels: DataFrame, penalty: float, sweep: int) -> DataFrame:
+def _sweep(edges: DataFrame, labels: DataFrame, penalty: float, sweep: int) -> DataFrame:
     """Let half of the nodes choose a label. If all chose at once, neighbours would just swap."""
     chooses = F.pmod(F.xxhash64(F.lit(sweep // 2), "node"), 2) == sweep % 2
     links = edges.where(chooses & (F.col("node") != F.col("to")))
-    offers = graph.attach(links, labels.select(F.col("node").alias("to"), "label"), "to")
+    offers = join_split(links, labels.select(F.col("node").alias("to"), "label"), ["to"])
     pulls = (
         offers.select("node", "label", "weight")
         .union(labels.select("node", "label", F.lit(0)))
@@ -80,13 +79,8 @@ def _sweep(graph: Graph, edges: DataFrame, labels: DataFrame, penalty: float, sw
         .agg(F.sum("weight").alias("pull"))
     )
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    options = graph.attach(pulls, volumes, "label")
-    options = graph.attach(options, labels.withColumnRenamed("label", "own"), "node")
+    options = join_split(pulls, volumes, ["label"])
+    options = join_split(options, labels.withColumnRenamed("label", "own"), ["node"])
     others = F.col("volume") - F.when(F.col("label") == F.col("own"), F.col("degree")).otherwise(0)
     gain = F.col("pull") - penalty * F.col("degree") * others
     return options.groupBy("node", "degree").agg(F.max_by("label", gain).alias("label"))
-
-
-def _renamed(graph: Graph, rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    joined = graph.attach(rows, moves.toDF(column, "moved"), column)
-    return joined.withColumn(column, F.col("moved")).drop("moved")

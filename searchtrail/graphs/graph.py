@@ -1,8 +1,8 @@
-"""A graph as two stored tables, and the one step that the graph jobs repeat on it."""
+"""A graph as two stored tables, and the step that the graph jobs repeat on it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,46 +11,73 @@ from pyspark.sql import functions as F
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import materialize
 
-# Node values are numbers, so this many of them come to 16 MB.
-BROADCAST_VALUES = 2_000_000
+# A node with more outgoing edges than this is a hub.
+MAX_FANOUT = 20_000
+
+_SIGN_BIT = -(1 << 63)
 
 
 @dataclass(frozen=True)
 class Graph:
-    """`nodes` has each `node` number and its `name`; `edges` lead from `node` to `to`."""
+    """`nodes` has each `name` and its `node` number, 0 or more; `edges` go from `node` to `to`."""
 
     nodes: DataFrame
     edges: DataFrame
-    size: int
 
     @classmethod
     def from_names(cls, names: DataFrame, edges: DataFrame) -> Graph:
-        """Number the distinct values of `names`, and translate the first two columns of `edges`."""
+        """Number the distinct `names`, and translate the first two columns of `edges`."""
         nodes = names.toDF("name").distinct().withColumn("node", F.monotonically_increasing_id())
         nodes = materialize(nodes, "nodes")
         for column, end in zip(edges.columns, ("node", "to")):
             edges = join_split(edges, nodes.toDF(column, end), [column]).drop(column)
-        return cls(nodes, materialize(edges, "edges"), nodes.count())
-
-    def attach(self, rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join numeric `values`, at most one row for each node, to `rows`.
-
-        The number of nodes bounds their size. They are broadcast if that is small, and otherwise
-        shuffled with the rows of a hub split over several tasks.
-        """
-        if self.size * len(values.columns) <= BROADCAST_VALUES:
-            return rows.join(F.broadcast(values), key, how)
-        return join_split(rows, values, [key], how)
-
-    def propagate(
-        self, edges: DataFrame, values: DataFrame, gather: Sequence[Column], steps: int
-    ) -> DataFrame:
-        """Send each node's values along `edges` and aggregate what arrives, `steps` times over."""
-        for _ in range(steps):
-            sent = self.attach(edges, values, "node")
-            values = sent.groupBy(F.col("to").alias("node")).agg(*gather)
-        return values
+        return cls(nodes, materialize(edges, "edges"))
 
     def named(self, values: DataFrame, name: str) -> DataFrame:
         """Every node, under its name, with its values if it has any."""
         return self.nodes.toDF(name, "node").join(values, "node", "left").drop("node")
+
+
+def with_relays(edges: DataFrame, unchanged: Mapping[str, float]) -> DataFrame:
+    """Store the edges with those of each hub shared out among relay nodes.
+
+    A hub feeds its relays through edges whose other columns have the values in `unchanged`, and
+    they pass its value on one step later. No node then has many edges, so `propagate` meets no
+    hot key. Relays have negative numbers.
+    """
+    relays = F.col("relays")
+    hubs = edges.groupBy("node").agg(F.ceil(F.count("*") / MAX_FANOUT).alias("relays"))
+    hubs = hubs.where(relays > 1)
+
+    def relay(number: Column) -> Column:
+        return F.xxhash64("node", number).bitwiseOR(_SIGN_BIT)
+
+    is_relayed = relays.isNotNull() & (F.col("node") != F.col("to"))
+    sender = F.when(is_relayed, relay(F.pmod(F.xxhash64("to"), relays))).otherwise(F.col("node"))
+    routed = join_split(edges, hubs, ["node"], "left").withColumn("node", sender)
+    feeds = hubs.withColumn("to", F.explode(F.sequence(F.lit(0), relays - 1))).withColumns(
+        {"to": relay(F.col("to")), **{name: F.lit(value) for name, value in unchanged.items()}}
+    )
+    return materialize(routed.unionByName(feeds).select(edges.columns), "routed")
+
+
+def propagate(
+    routed: DataFrame, values: DataFrame, gather: Sequence[Column], steps: int
+) -> DataFrame:
+    """Send each node's values along `with_relays` edges and aggregate what arrives, repeatedly.
+
+    A step is one shuffle: the aggregate leaves the values partitioned as the next join needs them,
+    and all steps share one shuffle of the edges.
+    """
+    for _ in range(steps):
+        values = routed.join(values, "node").groupBy(F.col("to").alias("node")).agg(*gather)
+    return values
+
+
+def relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the node numbers in some columns by their `label`, where they have one."""
+    for column in columns:
+        mapping = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+        joined = join_split(rows, mapping, [column], "left")
+        rows = joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows

@@ -6,15 +6,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.graphs.graph import Graph
+from searchtrail.graphs.graph import Graph, propagate, with_relays
 from searchtrail.operators.reading import reading_steps
+from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import materialize
 
 _STEPS_PER_PASS = 6
 _PASSES_REMEMBERED = 8
 
 
-def document_pagerank(opens: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+class NotConverged(RuntimeError):
+    """The scores were still moving after the allowed number of passes."""
+
+
+def document_pagerank(
+    opens: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_passes: int = 100
+) -> DataFrame:
     """Each opened document's share of a random reader's time, to a relative `tolerance`.
 
     Jumps, those from dead ends included, reach all documents alike. So the scores are
@@ -25,51 +32,52 @@ def document_pagerank(opens: DataFrame, damping: float = 0.85, tolerance: float
     starts each pass from the best blend of the last few, which about halves the steps needed.
     """
     graph = Graph.from_names(opens.select("doc_id"), reading_steps(opens))
-    flows = materialize(_flows(graph, damping), "flows")
-    arriving = (1 + F.sum(F.col("share") * F.col("visits"))).alias("visits")
-
-    state = graph.nodes.select("node", F.lit(1.0).alias("visits"))
-    passes: list[int] = []
-    while True:
-        current = passes[-1] + 1 if passes else 0
-        passes = [*passes, current][-_PASSES_REMEMBERED:]
-        reached = graph.propagate(flows, state.select("node", "visits"), [arriving], _STEPS_PER_PASS)
-        state = state.join(reached.toDF("node", f"reached_{current}"), "node")
-        state = state.withColumn(f"moved_{current}", F.col(f"reached_{current}") - F.col("visits"))
-        kept = [f"{name}_{number}" for name in ("reached", "moved") for number in passes]
-        state = materialize(state.select("node", *kept), "pagerank")
-
-        change, total, blend = _review(state, passes)
-        if change <= tolerance:
-            scores = state.select("node", (F.col(f"reached_{current}") / total).alias("score"))
+    flows = with_relays(_flows(graph, damping), {"share": 1.0, "jump": 0.0})
+    arriving = F.sum(F.col("jump") + F.col("share") * F.col("visits")).alias("visits")
+
+    state = flows.select("node", F.lit(1.0).alias("visits")).distinct()
+    for number in range(max_passes):
+        remembered = range(max(number + 1 - _PASSES_REMEMBERED, 0), number + 1)
+        reached = [f"reached_{each}" for each in remembered]
+        moved = [f"moved_{each}" for each in remembered]
+        result = propagate(flows, state.select("node", "visits"), [arriving], _STEPS_PER_PASS)
+        state = result.toDF("node", reached[-1]).join(state, "node")
+        state = state.withColumn(moved[-1], F.col(reached[-1]) - F.col("visits"))
+        state = materialize(state.select("node", *reached, *moved), "pagerank")
+
+        largest_move, total, gram = _measure(state, reached[-1], moved)
+        if (largest_move or 0) <= tolerance:
+            scores = state.select("node", (F.col(reached[-1]) / total).alias("score"))
             return graph.named(scores, "doc_id")
-        state = state.withColumn("visits", blend)
+        state = state.withColumn("visits", _blend(reached, gram))
+    raise NotConverged(f"PageRank did not reach {tolerance} in {max_passes} passes")
 
 
 def _flows(graph: Graph, damping: float) -> DataFrame:
-    """Each edge's share of its document's visits. An empty loop keeps every document in play."""
+    """Each edge's `share` of its document's visits, and a loop per document for its `jump`."""
     leaving = graph.edges.groupBy("node").agg(F.sum("steps").alias("leaving"))
     share = damping * F.col("steps") / F.col("leaving")
-    flows = graph.attach(graph.edges, leaving, "node").select("node", "to", share.alias("share"))
-    return flows.union(graph.nodes.select("node", "node", F.lit(0.0))).hint("rebalance", "to")
+    steps = join_split(graph.edges, leaving, ["node"]).select(
+        "node", "to", share.alias("share"), F.lit(0.0).alias("jump")
+    )
+    return steps.union(graph.nodes.select("node", "node", F.lit(0.0), F.lit(1.0)))
 
 
-def _review(state: DataFrame, passes: list[int]) -> tuple[float, float, Column]:
-    """The last pass's largest relative move and total, and the blend that should move least."""
-    latest = f"reached_{passes[-1]}"
-    moves = [f"moved_{number} / {latest}" for number in passes]
-    products = ", ".join(f"sum(({a}) * ({b}))" for a in moves for b in moves)
-    change, total, gram = state.selectExpr(
-        f"max(abs({moves[-1]}))", f"sum({latest})", f"array({products})"
+def _measure(state: DataFrame, latest: str, moved: list[str]) -> tuple[float, float, list[float]]:
+    """The last pass's largest relative move, the documents' total, and the moves' dot products."""
+    relative = [f"({name} / {latest})" for name in moved]
+    products = ", ".join(f"sum({a} * {b})" for a in relative for b in relative)
+    return state.selectExpr(
+        f"max(abs({relative[-1]}))", f"sum({latest}) FILTER (WHERE node >= 0)", f"array({products})"
     ).first()
-    if not change:
-        return 0.0, total or 1.0, F.col(latest)
-
-    gram = np.reshape(gram, (len(passes), -1))
-    scale = 1 / np.sqrt(np.diag(gram))
-    ridge = 1e-10 * np.eye(len(passes))
-    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + ridge, scale)
-    weights /= weights.sum()
-    blend = sum(F.col(f"reached_{number}") * float(w) for number, w in zip(passes, weights))
+
+
+def _blend(reached: list[str], gram: list[float]) -> Column:
+    """The mix of the remembered results, with weights that sum to 1, whose move is smallest."""
+    products = np.reshape(gram, (len(reached), -1))
+    scale = 1 / np.sqrt(np.diag(products))
+    ridge = 1e-10 * np.eye(len(reached))
+    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + ridge, scale)
+    blend = sum(F.col(name) * float(w) for name, w in zip(reached, weights / weights.sum()))
     # The solution is at least 1 everywhere, and staying there keeps every score positive.
-    return change, total, F.greatest(blend, F.lit(1.0))
+    return F.greatest(blend, F.lit(1.0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.card_target import TRACKED_DOCUMENT
-from searchtrail.graphs.graph import Graph
+from searchtrail.graphs.graph import Graph, propagate, with_relays
 from searchtrail.operators.reading import reading_steps
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import materialize
@@ -19,52 +19,48 @@ def hops_to_document(opens: DataFrame, target: str = TRACKED_DOCUMENT) -> DataFr
 
     Both are null where no path exists. There is no limit on the length of a path.
     """
-    graph = Graph.from_names(opens.select("doc_id"), reading_steps(opens).drop("steps"))
-    goal = graph.nodes.where(F.col("name") == target).select("node")
-    distances = _distances(graph, goal)
+    steps = reading_steps(opens).where(F.col("doc_id") != target).drop("steps")
+    graph = Graph.from_names(opens.select("doc_id"), steps)
+    distances = _distances(graph.edges, graph.nodes.where(F.col("name") == target).select("node"))
 
-    onward = graph.named(distances, "next_doc_id").join(
-        graph.nodes.toDF("next_doc_id", "to"), "next_doc_id"
+    onward = distances.join(graph.nodes, "node").toDF("to", "hops", "name")
+    nearest = F.min(F.struct("hops", "name"))
+    following = join_split(graph.edges, onward, ["to"]).groupBy("node").agg(nearest.alias("next"))
+    hops = F.when(F.col("doc_id") == target, 0).otherwise(F.col("next.hops") + 1)
+    return graph.named(following, "doc_id").select(
+        "doc_id", hops.cast("int").alias("hops"), F.col("next.name").alias("next_doc_id")
     )
-    edges = graph.attach(graph.edges, distances, "node")
-    following = (
-        join_split(edges, onward.withColumnRenamed("hops", "hops_after"), ["to"])
-        .where(F.col("hops_after") == F.col("hops") - 1)
-        .groupBy("node")
-        .agg(F.min("next_doc_id").alias("next_doc_id"))
-    )
-    paths = graph.named(distances.join(following, "node", "left"), "doc_id")
-    return paths.withColumn("hops", F.col("hops").cast("int"))
 
 
-def _distances(graph: Graph, goal: DataFrame) -> DataFrame:
+def _distances(edges: DataFrame, goal: DataFrame) -> DataFrame:
     """The `hops` of every node that reaches the goal, by relaxing edges until nothing improves."""
-    shortcuts = _skip_chains(graph, graph.edges.join(F.broadcast(goal), "node", "anti"))
-    backwards = shortcuts.select(F.col("to").alias("node"), F.col("node").alias("to"), "length")
-    backwards = materialize(backwards.union(goal.select("node", "node", F.lit(0))), "backwards")
+    backwards = _skip_chains(edges).toDF("to", "node", "length")
+    backwards = with_relays(backwards.union(goal.select("node", "node", F.lit(0))), {"length": 0})
     shortest = F.min(F.col("hops") + F.col("length")).alias("hops")
 
     distances, progress = goal.withColumn("hops", F.lit(0)), None
     while True:
-        relaxed = graph.propagate(backwards, distances, [shortest], _STEPS_PER_PASS)
+        relaxed = propagate(backwards, distances, [shortest], _STEPS_PER_PASS)
         distances = materialize(relaxed, "distances")
         before, progress = progress, distances.agg(F.count("*"), F.sum("hops")).first()
         if progress == before:
             return distances
 
 
-def _skip_chains(graph: Graph, edges: DataFrame) -> DataFrame:
-    """Give edges a `length`, and lead each node with one way out straight to the end of that way.
+def _skip_chains(edges: DataFrame) -> DataFrame:
+    """Edges `node, to, length` that lead each node with one way out to the end of that way.
 
     A robot that walks through unread documents leaves a chain thousands of steps long. Every pass
     here doubles the stretch skipped, so such a chain takes a dozen passes and not thousands.
     """
-    exits = edges.groupBy("node").agg(F.count("*").alias("exits"))
-    edges = graph.attach(edges, exits, "node").withColumn("length", F.lit(1).cast("long"))
-    forced = edges.where(F.col("exits") == 1).select("node", "to", "length")
+    exits = edges.groupBy("node").agg(F.count("*").alias("exits"), F.min("to").alias("to"))
+    one = F.lit(1).cast("long").alias("length")
+    forced = materialize(exits.where(F.col("exits") == 1).select("node", "to", one), "chains")
+    branching = join_split(edges, forced, ["node"], "anti").select("node", "to", one)
+
     extended = None
     while True:
-        joined = graph.attach(forced, forced.toDF("to", "beyond", "further"), "to", "left")
+        joined = join_split(forced, forced.toDF("to", "beyond", "further"), ["to"], "left")
         joined = materialize(joined, "chains")
         forced = joined.select(
             "node",
@@ -74,4 +70,4 @@ def _skip_chains(graph: Graph, edges: DataFrame) -> DataFrame:
         # Once no more chains come to an end, the rest run in circles and reach nothing.
         before, extended = extended, joined.where(F.col("beyond").isNotNull()).count()
         if extended in (0, before):
-            return forced.union(edges.where(F.col("exits") > 1).select(forced.columns))
+            return forced.union(branching)

@@ -35,18 +35,20 @@ class SessionStore:
     ) -> int:
         """Load those of the `log_files` rows that the ledger lacks; return how many there were."""
         run = self.ledger.version + 1
-        # Only ids meet the ledger. The bytes of files loaded long ago are never read or shuffled.
-        listed = files.select("file_id", "landed_at")
-        new = materialize(listed.join(self.ledger.read(), "file_id", "anti"), "new-files")
-        count, earliest = new.agg(F.count("*"), F.min("landed_at").cast("string")).first()
-        if count == 0:
-            return 0
+        # Only ids meet the ledger, so the bytes of files loaded long ago are not shuffled.
+        listed = files.select("file_id", "landed_at").join(self.ledger.read(), "file_id", "anti")
+        unrecorded = self.sessions.read().where(F.col("run") == run).select("file_id", "run")
+        new = materialize(listed.join(unrecorded.distinct(), "file_id", "full"), "new-files")
 
-        already_stored = self.sessions.read().where(F.col("run") == run).select("file_id")
-        unread = new.join(already_stored.distinct(), "file_id", "anti")
-        recent = files.where(F.col("landed_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        self._append_sessions(recent.join(unread, "file_id", "semi"), run, log_format)
-        self._record(new, run, loaded_on)
+        is_unread = F.col("run").isNull()
+        earliest = F.min(F.when(is_unread, F.col("landed_at"))).cast("string")
+        count, since = new.agg(F.count("*"), earliest).first()
+        if since is not None:
+            recent = files.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
+            unread = recent.join(new.where(is_unread), "file_id", "semi")
+            self._append_sessions(unread, run, log_format)
+        if count:
+            self._record(new, run, loaded_on)
         return count
 
     def catch_up_by_month(self, files: DataFrame, log_format: LogFormat = DEFAULT_FORMAT) -> None:

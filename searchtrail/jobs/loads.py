@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from searchtrail.operators import event_tables
 from searchtrail.operators.log_audits import bad_lines
 from searchtrail.operators.nesting import assemble_sessions
-from searchtrail.operators.parsing import log_events
+from searchtrail.operators.parsing import log_blocks
 from searchtrail.sources.logs import SESSION_KEY
 from searchtrail.storage.outputs import write_table, write_tables
 from searchtrail.storage.scratch import materialize
@@ -34,17 +34,14 @@ def load_nested_sessions(sessions: DataFrame, output: str) -> DataFrame:
 def load_event_tables(sessions: DataFrame, output: str) -> dict[str, DataFrame]:
     """Store the `EVENT_TABLES`, each divided by the day its session began, and return them.
 
-    The events are shuffled by day once, with a busy day split over several tasks. All six tables
-    are then cut from that copy without another shuffle and with few files per day.
+    The blocks are shuffled by day once, with a busy day split over several tasks. All six tables
+    come from that copy, with no further shuffle and with few files per day.
     """
-    events = log_events(sessions.select(*SESSION_KEY, "text")).where("kept")
-    dated = events.withColumn("session_date", F.col("start_ts").cast("date"))
+    blocks = log_blocks(sessions.select(*SESSION_KEY, "text"))
+    dated = blocks.withColumn("session_date", F.col("start_ts").cast("date"))
+    by_day = dated.hint("rebalance", "session_date").sortWithinPartitions("session_date", "kind")
+    by_day = materialize(by_day, "blocks")
     keys = (*SESSION_KEY, "session_date")
-    needed = dated.select(
-        *keys, "seq", "kind", "kept", "block", "ts", "ts_imputed", "search_id", "doc_id"
-    )
-    by_day = needed.hint("rebalance", "session_date").sortWithinPartitions("session_date", "kind")
-    by_day = materialize(by_day, "events")
     tables = {name: cut(by_day, keys) for name, cut in EVENT_TABLES.items()}
     return write_tables(tables, output, partition_by="session_date")
 

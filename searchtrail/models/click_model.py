@@ -7,12 +7,13 @@ Models for Web Search", 2015).
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import constant_array
 from searchtrail.operators.archive import keyed_searches, result_entries
 from searchtrail.operators.ordering import running
 from searchtrail.operators.skew import spread
@@ -59,12 +60,11 @@ class ClickModel:
 
     def positions(self) -> DataFrame:
         """Each position's number of observations and its final `examination`."""
-        examination = F.element_at(_chances(self.examinations[-1:])[0], F.col("position"))
         return (
             self.pairs.select(F.inline("history"))
             .groupBy("position")
             .agg(F.sum("shown").alias("shown"))
-            .withColumn("examination", examination)
+            .withColumn("examination", _at(self.examinations[-1], F.col("position")))
         )
 
     def appeals(self) -> DataFrame:
@@ -79,14 +79,14 @@ class ClickModel:
         starts from `prior_looks` imaginary looks that favour the logged order, which therefore
         stands until opens contradict it.
         """
-        chances = _chances(self.examinations[-1:])[0]
+        final = self.examinations[-1]
         evidence = self.pairs.select(
             "query_key",
             "doc_id",
             _total(lambda cell: cell["shown"]).cast("long").alias("shown"),
             _total(lambda cell: cell["opened"]).cast("long").alias("opened"),
             _total(lambda cell: cell["shown"] * cell["position"]).alias("depth"),
-            _total(lambda cell: cell["shown"] * F.element_at(chances, cell["position"])).alias("looks"),
+            _total(lambda cell: cell["shown"] * _at(final, cell["position"])).alias("looks"),
         ).withColumn("logged_position", F.col("depth") / F.col("shown"))
         prior = _START / F.log2(1 + F.col("logged_position"))
         relevance = (F.col("opened") + prior_looks * prior) / (F.col("looks") + prior_looks)
@@ -103,7 +103,7 @@ class ClickModel:
 
 
 def _next_examination(histories: DataFrame, examinations: list[list[float]]) -> list[float]:
-    examination = F.element_at(_chances(examinations[-1:])[0], F.col("cell.position"))
+    examination = _at(examinations[-1], F.col("cell.position"))
     looks = _expected(F.col("cell"), examination, F.col("appeal"))
     mean = F.sum(F.col("count") * looks) / F.sum(F.col("count") * F.col("cell.shown"))
     by_position = (
@@ -122,7 +122,7 @@ def _appeal_after(examinations: list[list[float]]) -> Column:
         likes = _total(lambda cell: _expected(cell, appeal, F.element_at(chances, cell["position"])))
         return likes / _total(lambda cell: cell["shown"])
 
-    return F.aggregate(_chances(examinations), F.lit(_START), updated)
+    return F.aggregate(constant_array(examinations, "array<double>"), F.lit(_START), updated)
 
 
 def _expected(cell: Column, cause: Column, other: Column) -> Column:
@@ -131,10 +131,10 @@ def _expected(cell: Column, cause: Column, other: Column) -> Column:
     return cell["opened"] + (cell["shown"] - cell["opened"]) * share
 
 
-def _total(term) -> Column:
+def _total(term: Callable[[Column], Column]) -> Column:
+    """The sum of a term over the cells of a row's history."""
     return F.aggregate("history", F.lit(0.0), lambda total, cell: total + term(cell))
 
 
-def _chances(examinations: list[list[float]]) -> Column:
-    # One constant, where `F.lit` would build an expression for every number.
-    return F.from_json(F.lit(json.dumps(examinations)), "array<array<double>>")
+def _at(examination: list[float], position: Column) -> Column:
+    return F.element_at(constant_array(examination, "double"), position)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.graphs.graph import Graph
+from searchtrail.graphs.graph import Graph, propagate, with_relays
 from searchtrail.operators.reading import read_together
-from searchtrail.storage.scratch import materialize
+from searchtrail.operators.skew import join_split
 
 
 def document_vectors(opens: DataFrame, dimensions: int = 48, steps: int = 3) -> DataFrame:
@@ -19,11 +19,11 @@ def document_vectors(opens: DataFrame, dimensions: int = 48, steps: int = 3) ->
     The vectors only ever exist as a table, so there is no limit on the number of documents.
     """
     graph = Graph.from_names(opens.select("doc_id"), read_together(opens))
-    contexts = materialize(_contexts(graph), "contexts")
+    contexts = with_relays(_contexts(graph), {"weight": 1.0})
     axes = [f"x{axis}" for axis in range(dimensions)]
     signs = [f"if(xxhash64('{axis}', name) < 0, -1d, 1d) AS {axis}" for axis in axes]
     means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes]
-    smoothed = graph.propagate(contexts, graph.nodes.selectExpr("node", *signs), means, steps)
+    smoothed = propagate(contexts, graph.nodes.selectExpr("node", *signs), means, steps)
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), x).cast("float"))
@@ -51,5 +51,5 @@ def _contexts(graph: Graph) -> DataFrame:
     links = graph.edges.select("node", "to", "closeness")
     looped = links.union(graph.nodes.select("node", "node", F.lit(1.0)))
     weight = F.col("closeness") / F.pow(1 + F.coalesce("degree", F.lit(0)), 0.5)
-    weighted = graph.attach(looped, degrees, "node", "left")
-    return weighted.select("node", "to", weight.alias("weight")).hint("rebalance", "to")
+    weighted = join_split(looped, degrees, ["node"], "left")
+    return weighted.select("node", "to", weight.alias("weight"))

@@ -18,11 +18,11 @@ from searchtrail.operators.skew import join_split
 from searchtrail.storage.outputs import write_table, write_tables
 from searchtrail.storage.scratch import materialize
 
-FEATURES = ("bias", "position_odds", "list_length", "document_lift", "pair_lift")
+FEATURES = ("bias", "position_odds", "depth", "document_lift", "pair_lift")
 
 # Each count table with its key. A lift is opens over the opens expected from position alone.
 _LIFT_KEYS = {"document": ["doc_id"], "pair": ["query_hash", "doc_id"]}
-_PRIOR_OPENS = 1.0
+_PRIOR_OPENS = 3.0
 _MARGIN = 1e-6
 
 
@@ -30,7 +30,7 @@ def train(quick: DataFrame, opens: DataFrame, model_folder: str) -> None:
     """Learn from all the given searches and store the model."""
     cells = (
         _entries(quick, opens)
-        .groupBy("query_hash", "doc_id", "position", "listed", "opened")
+        .groupBy("query_hash", "doc_id", "position", "opened")
         .agg(F.count("*").alias("entries"))
     )
     cells = materialize(cells, "open-cells")
@@ -69,10 +69,8 @@ def score(quick: DataFrame, opens: DataFrame, model_folder: str) -> DataFrame:
 
 
 def _entries(quick: DataFrame, opens: DataFrame) -> DataFrame:
-    described = quick.withColumns(
-        {"query_hash": F.xxhash64(query_key(F.col("query_text"))), "listed": F.size("result_docs")}
-    )
-    return result_entries(described, opens, "query_hash", "listed")
+    hashed = quick.withColumn("query_hash", F.xxhash64(query_key(F.col("query_text"))))
+    return result_entries(hashed, opens, "query_hash")
 
 
 def _default_rate() -> Column:
@@ -88,9 +86,8 @@ def _with_features(rows: DataFrame, tables: dict[str, DataFrame], leave_out: boo
         expected = F.col(f"{name}_expected") - own_rate + _PRIOR_OPENS
         lift = F.coalesce(F.log(seen / expected), F.lit(0.0))
         rows = join_split(rows, tables[name], keys, "left").withColumn(f"{name}_lift", lift)
-    return rows.withColumns(
-        {"bias": F.lit(1.0), "position_odds": F.log(rate / (1 - rate)), "list_length": F.log("listed")}
-    )
+    position = {"position_odds": F.log(rate / (1 - rate)), "depth": F.log("position")}
+    return rows.withColumns({"bias": F.lit(1.0), **position})
 
 
 def _fit_weights(examples: DataFrame) -> DataFrame:
@@ -100,7 +97,8 @@ def _fit_weights(examples: DataFrame) -> DataFrame:
         F.col("opened").cast("double").alias("label"),
     ).agg(F.sum("entries").alias("weight"))
     merged = materialize(merged, "open-examples")
-    if merged.isEmpty():
+    if merged.select("label").distinct().count() < 2:
+        # Without both outcomes there is nothing to regress on, and the position rates stand.
         weights = [float(name == "position_odds") for name in FEATURES]
     else:
         regression = GeneralizedLinearRegression(

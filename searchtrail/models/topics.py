@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import both_ways
 from searchtrail.functions.text import words_of
 from searchtrail.functions.times import month_of
 from searchtrail.graphs.communities import named_communities
@@ -57,10 +58,8 @@ def topic_words(keys: DataFrame, min_words: int = 5) -> DataFrame:
     typed = keys.select(_words().alias("words"))
     placed = typed.select("words", F.posexplode("words").alias("at", "word"))
     near = placed.select("word", F.explode(F.slice("words", F.col("at") + 2, _WORD_REACH)).alias("other"))
-    both_ways = F.array(
-        F.struct("word", "other"), F.struct(F.col("other").alias("word"), F.col("word").alias("other"))
-    )
-    links = near.select(F.inline(both_ways)).groupBy("word", "other").agg(F.count("*").alias("weight"))
+    links = near.select(both_ways("word", "other"))
+    links = links.groupBy("word", "other").agg(F.count("*").alias("weight"))
     communities = named_communities(Graph.from_names(placed.select("word"), links))
     return communities.where(F.col("community_size") >= min_words).select(
         F.col("name").alias("word"), F.col("community").alias("topic"), "degree"

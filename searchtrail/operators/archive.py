@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.log_syntax import CARD, NO_ID, OPEN, QUICK
 from searchtrail.functions.text import query_key
+from searchtrail.operators.ordering import CHUNK_WIDTH
 from searchtrail.operators.skew import join_split
+from searchtrail.storage.scratch import materialize
 
 EVENT_KEY = ("session_id", "seq")
 
@@ -77,6 +79,16 @@ def result_entries(searches: DataFrame, opens: DataFrame, *columns: str) -> Data
     return flagged.fillna({"opened": False}).drop("search_id")
 
 
+def with_long_flag(events: DataFrame) -> DataFrame:
+    """Add `is_long`: true if the event's session outgrows one chunk of `seq`, and otherwise null.
+
+    Parquet statistics on `seq` skip nearly all of the scan that finds those sessions.
+    """
+    beyond = events.where((F.col("seq") < 0) | (F.col("seq") >= CHUNK_WIDTH))
+    long = materialize(beyond.select("session_id").distinct(), "long-sessions")
+    return join_split(events, long.withColumn("is_long", F.lit(True)), ["session_id"], "left")
+
+
 def session_documents(opens: DataFrame) -> DataFrame:
     """The distinct documents that each session opened."""
     return opens.select("session_id", "doc_id").distinct()

@@ -58,22 +58,28 @@ def open_link_audit(
         F.bool_or(F.col("kind") == QUICK).alias("quick"),
         F.bool_or(F.col("kind") == CARD).alias("card"),
     )
-    listed = searches.select(
-        *LINK_KEY, F.explode("result_docs").alias("doc_id"), F.lit(True).alias("listed")
-    ).distinct()
+    entry = [*LINK_KEY, "doc_id"]
+    listed = searches.select(*LINK_KEY, F.explode("result_docs").alias("doc_id")).distinct()
+    # Counting opens per entry first leaves no hot key, so the many entries are shuffled only once.
+    counted = (
+        distinct_events(with_open_dates(opens, heads), "open_date", "search_id", "doc_id")
+        .groupBy(*entry, "open_date")
+        .count()
+        .join(listed.withColumn("listed", F.lit(True)), entry, "left")
+    )
 
-    dated = distinct_events(with_open_dates(opens, heads), "open_date", "search_id", "doc_id")
-    linked = join_split(dated, kinds, LINK_KEY, "left")
-    audited = join_split(linked, listed, [*LINK_KEY, "doc_id"], "left").fillna(False)
     by_quick, by_card = F.col("quick"), F.col("card")
-    return audited.groupBy("open_date").agg(
-        F.count("*").alias("opens"),
-        F.count_if(by_quick & ~by_card).alias("quick_only"),
-        F.count_if(by_card & ~by_quick).alias("card_only"),
-        F.count_if(by_quick & by_card).alias("both_kinds"),
-        F.count_if(~by_quick & ~by_card).alias("orphans"),
-        F.count_if((by_quick | by_card) & ~F.col("listed")).alias("off_list"),
-    )
+    cases = {
+        "opens": F.lit(True),
+        "quick_only": by_quick & ~by_card,
+        "card_only": by_card & ~by_quick,
+        "both_kinds": by_quick & by_card,
+        "orphans": ~by_quick & ~by_card,
+        "off_list": (by_quick | by_card) & ~F.col("listed"),
+    }
+    sums = [F.sum(case.cast("int") * F.col("count")).alias(name) for name, case in cases.items()]
+    audited = join_split(counted, kinds, LINK_KEY, "left").fillna(False)
+    return audited.groupBy("open_date").agg(*sums)
 
 
 def shared_search_ids(quick: DataFrame, cards: DataFrame, opens: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from searchtrail.operators.archive import (
     all_searches,
     distinct_events,
     keyed_searches,
+    with_long_flag,
 )
 from searchtrail.operators.links import with_open_dates
 from searchtrail.operators.ordering import chunk_of, running, with_ranks
@@ -96,17 +97,17 @@ def first_open_delays(
 
 def _next_opens(quick: DataFrame, cards: DataFrame, opens: DataFrame) -> DataFrame:
     """An as-of join: per link and second, its searches and the first open not before them."""
-    kind = F.col("kind")
+    dated = with_long_flag(all_events(quick, cards, opens).where(F.col("ts").isNotNull()))
     seconds = (
-        distinct_events(all_events(quick, cards, opens).dropna(subset="ts"), kind, "search_id", "ts")
-        .groupBy(*LINK_KEY, "ts")
-        .agg(*(F.count_if(kind == name).alias(name) for name in (QUICK, CARD, OPEN)))
+        distinct_events(dated, "kind", "search_id", "ts", "is_long")
+        .groupBy(*LINK_KEY, "ts", "is_long")
+        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in (QUICK, CARD, OPEN)))
         .withColumn("backwards", -epoch_second(F.col("ts")))
     )
     return running(
         seconds,
         LINK_KEY,
-        chunk=chunk_of(F.col("backwards"), SECONDS_PER_DAY),
+        chunk=F.when(F.col("is_long"), chunk_of(F.col("backwards"), SECONDS_PER_DAY)),
         order=["backwards"],
         next_open=(F.min, F.when(F.col(OPEN) > 0, F.col("ts"))),
     )

@@ -1,4 +1,4 @@
-"""The flat, typed tables of a log, each cut from the output of `parsing.log_events`.
+"""The flat, typed tables of a log, each cut from the output of `parsing.log_blocks`.
 
 `keys` names the columns that every row takes over from its session.
 """
@@ -12,25 +12,27 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions import log_syntax as syntax
 from searchtrail.functions.log_syntax import CARD, OPEN, QUICK, START
+from searchtrail.operators.parsing import kept_events, parse_events
 from searchtrail.sources.logs import SESSION_KEY
 
 
-def session_starts(events: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
+def session_starts(blocks: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """Every session with its start time, null if the header is unreadable."""
-    return events.where(F.col("kind") == START).select(*keys, F.col("ts").alias("start_ts"))
+    return blocks.where(F.col("kind") == START).select(*keys, "start_ts")
 
 
-def event_times(events: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
+def event_times(blocks: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """The time text of every header and complete event, and what became of it."""
-    return events.where("complete").select(
+    complete = parse_events(blocks).where("complete")
+    return complete.select(
         *keys, "seq", "kind", "time_text", F.col("logged_ts").alias("ts"), "ts_status"
     )
 
 
-def quick_searches(events: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
+def quick_searches(blocks: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """The quick searches that have their braces, with the list of documents found."""
     block = F.col("block")
-    return _kept(events, QUICK).select(
+    return kept_events(blocks, QUICK).select(
         *keys,
         "seq",
         "ts",
@@ -40,10 +42,10 @@ def quick_searches(events: DataFrame, keys: Sequence[str] = SESSION_KEY) -> Data
     )
 
 
-def card_searches(events: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
+def card_searches(blocks: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """All cards, with a map from field to values, and whether the card was closed."""
     block = F.col("block")
-    return _kept(events, CARD).select(
+    return kept_events(blocks, CARD).select(
         *keys,
         "seq",
         "ts",
@@ -54,30 +56,27 @@ def card_searches(events: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataF
     )
 
 
-def card_params(events: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
+def card_params(blocks: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """One row per card field value; `value_no` counts a field's values in log order."""
     return (
-        card_searches(events, keys)
+        card_searches(blocks, keys)
         .select(*keys, "seq", F.explode_outer("params").alias("field", "values"))
         .select(*keys, "seq", "field", F.posexplode("values").alias("value_no", "value"))
         .withColumn("value_no", F.col("value_no") + 1)
     )
 
 
-def search_results(events: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
+def search_results(blocks: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """One row per document that a search of either kind listed, with its `position` from 1."""
     listed = F.posexplode(syntax.results(F.col("block"))).alias("position", "doc_id")
     return (
-        _kept(events, QUICK, CARD)
+        parse_events(blocks.where(F.col("kind").isin(QUICK, CARD)))
+        .where("complete")
         .select(*keys, "seq", "kind", "search_id", listed)
         .withColumn("position", F.col("position") + 1)
     )
 
 
-def doc_opens(events: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
+def doc_opens(blocks: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """The well-formed opens, linked or not. Undated ones carry their session's start."""
-    return _kept(events, OPEN).select(*keys, "seq", "ts", "ts_imputed", "search_id", "doc_id")
-
-
-def _kept(events: DataFrame, *kinds: str) -> DataFrame:
-    return events.where(F.col("kind").isin(*kinds) & F.col("kept"))
+    return kept_events(blocks, OPEN).select(*keys, "seq", "ts", "ts_imputed", "search_id", "doc_id")

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.log_syntax import OPEN
-from searchtrail.operators.archive import EVENT_KEY, LINK_KEY, all_events, distinct_events
+from searchtrail.operators.archive import (
+    EVENT_KEY,
+    LINK_KEY,
+    all_events,
+    distinct_events,
+    with_long_flag,
+)
 from searchtrail.operators.ordering import chunk_of, running
 from searchtrail.operators.skew import join_split
 
@@ -93,9 +99,11 @@ def returns_to_earlier_search(quick: DataFrame, cards: DataFrame, opens: DataFra
     the session, and the latest search so far with the open's id.
     """
     is_search = F.col("is_search")
-    events = distinct_events(all_events(quick, cards, opens), "kind", "search_id", "doc_id")
+    events = with_long_flag(all_events(quick, cards, opens))
+    events = distinct_events(events, "kind", "search_id", "doc_id", "is_long")
+    chunk = F.when(F.col("is_long"), chunk_of(F.col("seq")))
     # An open sorts before a search with the same seq, which therefore isn't earlier than it.
-    in_log_order = {"chunk": chunk_of(F.col("seq")), "order": ["seq", "is_search"]}
+    in_log_order = {"chunk": chunk, "order": ["seq", "is_search"]}
     counted = running(
         events.withColumn("is_search", F.col("kind") != OPEN),
         ["session_id"],

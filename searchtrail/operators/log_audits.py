@@ -9,7 +9,7 @@ from searchtrail.functions import log_syntax as syntax
 from searchtrail.functions.arrays import count_equal
 from searchtrail.functions.text import first_line
 from searchtrail.functions.times import seconds_between, strict_time
-from searchtrail.operators.parsing import event_blocks, located_events, session_bodies
+from searchtrail.operators.parsing import event_blocks, located_blocks, parse_events, session_bodies
 from searchtrail.operators.skew import join_split
 from searchtrail.sources.logs import SESSION_KEY
 from searchtrail.storage.scratch import materialize
@@ -17,7 +17,7 @@ from searchtrail.storage.scratch import materialize
 
 def bad_lines(sessions: DataFrame) -> DataFrame:
     """One row per parse error: the line that caused it, and whether its event was dropped."""
-    raised = located_events(sessions).withColumn("code", F.explode_outer("errors"))
+    raised = parse_events(located_blocks(sessions)).withColumn("code", F.explode_outer("errors"))
     return raised.where(F.col("code").isNotNull()).select(
         *SESSION_KEY,
         "line_no",

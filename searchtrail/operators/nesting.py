@@ -31,10 +31,7 @@ def assemble_sessions(sessions: DataFrame) -> DataFrame:
     or not it listed the document. The session's own `doc_opens` also has those that no search
     carries. Everything happens inside the session's row.
     """
-    blocks = F.transform(
-        header_and_blocks(F.col("body")),
-        lambda block, seq: F.struct(seq.alias("seq"), block.alias("block")),
-    )
+    blocks = F.transform(header_and_blocks(F.col("body")), _block)
     parsed = session_bodies(sessions).withColumn("events", blocks)
     for step in EVENT_STEPS:
         parsed = parsed.withColumn("events", _extended(F.col("events"), step))
@@ -78,6 +75,11 @@ def session_overview(nested: DataFrame, keys: Sequence[str] = SESSION_KEY) -> Da
     )
 
 
+def _block(block: Column, seq: Column) -> Column:
+    kind = syntax.kind_of(seq, block)
+    return F.struct(seq.alias("seq"), kind.alias("kind"), block.alias("block"))
+
+
 def _extended(events: Column, step: Callable[[Fields], dict[str, Column]]) -> Column:
     def extend(event: Column) -> Column:
         for name, value in step(event.getField).items():

@@ -7,10 +7,12 @@ group into chunks along its order, work inside the chunks, and pass one row from
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import constant_array
 from searchtrail.storage.scratch import materialize
 
 CHUNK_WIDTH = 4096
@@ -31,31 +33,34 @@ def consecutive(
 
     Rows are ordered by the whole number `position`, then by `columns`. The result has the `key`
     and the structs `this` and `next`; `next` is null for a group's last row. Copies of a row are
-    merged before the shuffle, so a chunk holds a few rows for each of its `width` positions at
-    most.
+    merged before the shuffle, so a chunk holds at most a few rows for each of `width` positions.
+    Positions below zero, should there be any, join the first chunk.
     """
-    chunked = rows.select(
-        key,
-        chunk_of(F.col(position), width).alias("chunk"),
-        F.struct(position, *columns).alias("row"),
-    )
+
+    def chunk(at: Column) -> Column:
+        return F.greatest(chunk_of(at, width), F.lit(0)).alias("chunk")
+
+    placed = [key, chunk(F.col(position)), F.struct(position, *columns).alias("row")]
+    # Few groups reach a second chunk, and this filter finds their rows at the scan.
+    lent = _lent_rows(rows.where(F.col(position) >= width).select(placed), key)
     run = F.col("run")
-    pairs = F.arrays_zip(run.alias("this"), F.slice(run, 2, F.size(run)).alias("next"))
+    pairs = F.inline(F.arrays_zip(run, F.slice(run, 2, F.size(run)))).alias("this", "next")
     return (
-        chunked.unionByName(_lent_rows(chunked, key))
+        rows.select(placed)
+        .unionByName(lent)
         .groupBy(key, "chunk")
         .agg(F.sort_array(F.collect_set("row")).alias("run"))
-        .select(key, "chunk", F.inline(pairs).alias("this", "next"))
-        .where(chunk_of(F.col("this")[position], width) == F.col("chunk"))
+        .select(key, "chunk", pairs)
+        .where(chunk(F.col("this")[position]) == F.col("chunk"))
         .drop("chunk")
     )
 
 
-def _lent_rows(chunked: DataFrame, key: str) -> DataFrame:
-    """A copy of each chunk's first row, addressed to the chunk before it."""
-    firsts = chunked.groupBy(key, "chunk").agg(F.min("row").alias("row"))
-    before = F.lag("chunk").over(Window.partitionBy(key).orderBy("chunk"))
-    return firsts.withColumn("chunk", before).where(F.col("chunk").isNotNull())
+def _lent_rows(later: DataFrame, key: str) -> DataFrame:
+    """A copy of each later chunk's first row, addressed to the chunk before it."""
+    firsts = later.groupBy(key, "chunk").agg(F.min("row").alias("row"))
+    chunks = Window.partitionBy(key).orderBy("chunk")
+    return firsts.withColumn("chunk", F.lag("chunk", default=0).over(chunks))
 
 
 def running(
@@ -68,23 +73,19 @@ def running(
     """Add running aggregates over each group's rows, up to the current row and its ties.
 
     A measure is `name=(F.sum, value)`, or the same with `F.min` or `F.max`. Rows are ordered by
-    `chunk` and then by `order`, which must not be null.
+    `chunk` and then by `order`, which must not be null. A group that is known to be small may have
+    a null `chunk` throughout, and then costs no more than a plain window.
     """
     values = {name: value for name, (_, value) in measures.items()}
     chunked = rows.withColumns({**values, "_chunk": chunk, "_carried": F.lit(False)})
 
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        chunked.groupBy(*keys, "_chunk")
+        chunked.where(F.col("_chunk").isNotNull())
+        .groupBy(*keys, "_chunk")
         .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
-        .select(
-            *keys,
-            "_chunk",
-            F.count("*").over(earlier).alias("_earlier_chunks"),
-            *(combine(name).over(earlier).alias(name) for name, (combine, _) in measures.items()),
-        )
-        .where(F.col("_earlier_chunks") > 0)
-        .select(*keys, "_chunk", *measures, F.lit(True).alias("_carried"))
+        .withColumns({name: combine(name).over(earlier) for name, (combine, _) in measures.items()})
+        .withColumn("_carried", F.lit(True))
     )
 
     # The carried row has nulls in the order columns, so it comes first in its chunk.
@@ -112,15 +113,16 @@ def top_places(
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with a parallel sort.
 
-    Each sorted partition counts its own rows. Only the partitions' sizes, one row each, are
-    brought together and broadcast.
+    Each sorted partition numbers its own rows. Only the partitions' sizes are collected.
     """
     ids = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    placed = materialize(ids, "sorted").withColumn("_part", F.shiftright("_id", _PLACE_BITS))
-    offset = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
-    offsets = placed.groupBy("_part").count().select("_part", offset.alias("_offset"))
-    number = F.col("_offset") + F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1) + 1
-    return placed.join(F.broadcast(offsets), "_part").select(number.alias(name), *rows.columns)
+    placed = materialize(ids, "sorted")
+    part = F.shiftright("_id", _PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=1)
+    place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
+    number = F.get(constant_array(list(firsts), "bigint"), part) + place
+    return placed.select(number.alias(name), *rows.columns)
 
 
 def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

@@ -44,67 +44,74 @@ def session_starts(sessions: DataFrame) -> DataFrame:
     return session_bodies(sessions).drop("body")
 
 
-def event_blocks(sessions: DataFrame) -> DataFrame:
-    """One row per event, malformed or not: its `seq` from 1, its `kind` and its `block`."""
-    blocks = F.posexplode(syntax.event_blocks(F.col("body"))).alias("seq", "block")
-    return (
-        session_bodies(sessions)
-        .select("*", blocks)
-        .withColumns({"seq": F.col("seq") + 1, "kind": syntax.kind_of(F.col("block"))})
-        .drop("body", "start_ts")
-    )
-
+def log_blocks(sessions: DataFrame) -> DataFrame:
+    """One row per session header (`seq` 0) and per event, malformed or not.
 
-def normalize_times(rows: DataFrame, column: str, lenient: Column | bool = True) -> DataFrame:
-    """Add `ts` and `ts_status` for any column of logged time texts.
-
-    Where `lenient` is false, only the strict form of headers and opens is accepted.
+    Rows have the session's `start_ts` and their own `seq`, `kind` and `block`.
     """
-    text = F.col(column)
-    timed = rows.withColumn("ts", logged_time(text, F.lit(lenient)))
-    return timed.withColumn("ts_status", time_status(text, F.col("ts")))
-
+    blocks = F.posexplode(header_and_blocks(F.col("body"))).alias("seq", "block")
+    return _with_kind(session_bodies(sessions).select("*", blocks))
 
-def log_events(sessions: DataFrame) -> DataFrame:
-    """One row per session header (`seq` 0) and per event, dropped ones included.
 
-    Rows have `start_ts`, `seq`, `block` and the fields of `EVENT_STEPS`. Spark computes only the
-    fields that are used.
-    """
-    blocks = F.posexplode(header_and_blocks(F.col("body"))).alias("seq", "block")
-    return _with_event_fields(session_bodies(sessions).select("*", blocks))
+def event_blocks(sessions: DataFrame) -> DataFrame:
+    """`log_blocks` without the headers."""
+    return log_blocks(sessions).where(F.col("seq") > 0).drop("start_ts")
 
 
-def located_events(sessions: DataFrame) -> DataFrame:
-    """`log_events` with the `line_no` on which each event begins."""
+def located_blocks(sessions: DataFrame) -> DataFrame:
+    """`log_blocks` with the `line_no` on which each block begins."""
     body = F.col("body")
     line_numbers = F.concat(F.array(F.lit(1)), syntax.block_line_numbers(body))
-    events = F.arrays_zip(header_and_blocks(body), line_numbers)
-    return _unnest(session_bodies(sessions), events.cast("array<struct<block:string,line_no:int>>"))
+    blocks = F.arrays_zip(header_and_blocks(body), line_numbers)
+    return _unnest(session_bodies(sessions), blocks.cast("array<struct<block:string,line_no:int>>"))
 
 
-def linked_events(sessions: DataFrame) -> DataFrame:
-    """`log_events` with `quick_links`: how many kept quick searches share an open's search id.
+def linked_blocks(sessions: DataFrame) -> DataFrame:
+    """`log_blocks` with `quick_links`: how many kept quick searches share an open's search id.
 
     Links never leave a session, so they are counted inside its row and need no shuffle.
     """
 
-    def is_kept_quick(block: Column) -> Column:
-        return block.startswith(syntax.QUICK_SEARCH) & syntax.is_complete(F.lit(QUICK), block)
+    def is_kept_quick(block: Column, seq: Column) -> Column:
+        return (syntax.kind_of(seq, block) == QUICK) & syntax.is_complete(F.lit(QUICK), block)
 
-    def with_links(block: Column) -> Column:
+    def with_links(block: Column, seq: Column) -> Column:
         links = bind(syntax.opened_from(block), lambda id_: count_equal(F.col("quick_ids"), id_))
-        links = F.when(block.startswith(syntax.DOC_OPEN), links).otherwise(0)
-        return F.struct(block.alias("block"), links.alias("quick_links"))
+        may_link = (syntax.kind_of(seq, block) == OPEN) & (F.size("quick_ids") > 0)
+        return F.struct(block.alias("block"), F.when(may_link, links).alias("quick_links"))
 
-    # The header is left out: if it begins an event, that event has a block of its own.
-    quick = F.filter("blocks", lambda block, seq: (seq > 0) & is_kept_quick(block))
+    quick_ids = F.transform(F.filter("blocks", is_kept_quick), syntax.search_id)
     prepared = (
         session_bodies(sessions)
         .withColumn("blocks", header_and_blocks(F.col("body")))
-        .withColumn("quick_ids", F.sort_array(F.transform(quick, syntax.search_id)))
+        .withColumn("quick_ids", F.sort_array(quick_ids))
     )
-    return _unnest(prepared, F.transform("blocks", with_links)).drop("blocks", "quick_ids")
+    linked = _unnest(prepared, F.transform("blocks", with_links)).drop("blocks", "quick_ids")
+    return linked.fillna({"quick_links": 0})
+
+
+def parse_events(blocks: DataFrame) -> DataFrame:
+    """Add the fields of `EVENT_STEPS` to every block. Spark computes only those that are used."""
+    for step in EVENT_STEPS:
+        blocks = blocks.withColumns(step(F.col))
+    return blocks
+
+
+def kept_events(blocks: DataFrame, kind: str) -> DataFrame:
+    """`parse_events` for one kind, without the events that are dropped as malformed."""
+    # With the kind a constant, the optimizer removes the other kinds' expressions.
+    one_kind = blocks.where(F.col("kind") == kind).withColumn("kind", F.lit(kind))
+    return parse_events(one_kind).where("kept")
+
+
+def normalize_times(rows: DataFrame, column: str, lenient: Column | bool = True) -> DataFrame:
+    """Add `ts` and `ts_status` for any column of logged time texts.
+
+    Where `lenient` is false, only the strict form of headers and opens is accepted.
+    """
+    text = F.col(column)
+    timed = rows.withColumn("ts", logged_time(text, F.lit(lenient)))
+    return timed.withColumn("ts_status", time_status(text, F.col("ts")))
 
 
 def header_and_blocks(body: Column) -> Column:
@@ -112,10 +119,6 @@ def header_and_blocks(body: Column) -> Column:
     return F.concat(F.array(first_line(body)), syntax.event_blocks(body))
 
 
-def _kind(event: Fields) -> dict[str, Column]:
-    return {"kind": F.when(event("seq") == 0, START).otherwise(syntax.kind_of(event("block")))}
-
-
 def _texts(event: Fields) -> dict[str, Column]:
     kind, block = event("kind"), event("block")
     search_id = F.when(kind == OPEN, syntax.opened_from(block))
@@ -148,17 +151,15 @@ def _outcome(event: Fields) -> dict[str, Column]:
     }
 
 
-# Each step derives fields from `seq`, `block` and the steps before it, so that no text is matched
+# Each step derives fields from `kind`, `block` and the steps before it, so that no text is matched
 # twice. The flat and the nested tables are both built with these steps.
-EVENT_STEPS = (_kind, _texts, _logged_time, _outcome)
+EVENT_STEPS = (_texts, _logged_time, _outcome)
 
 
-def _unnest(bodies: DataFrame, events: Column) -> DataFrame:
-    rows = bodies.select("*", F.posexplode(events).alias("seq", "event"))
-    return _with_event_fields(rows.select("*", "event.*").drop("event"))
+def _unnest(bodies: DataFrame, blocks: Column) -> DataFrame:
+    rows = bodies.select("*", F.posexplode(blocks).alias("seq", "item"))
+    return _with_kind(rows.select("*", "item.*").drop("item"))
 
 
-def _with_event_fields(rows: DataFrame) -> DataFrame:
-    for step in EVENT_STEPS:
-        rows = rows.withColumns(step(F.col))
-    return rows.drop("body")
+def _with_kind(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("kind", syntax.kind_of(F.col("seq"), F.col("block"))).drop("body")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import both_ways
 from searchtrail.operators.ordering import chunk_of, consecutive
 
 
@@ -22,25 +23,21 @@ def reading_steps(opens: DataFrame) -> DataFrame:
 def read_together(opens: DataFrame, reach: int = 8) -> DataFrame:
     """The `closeness` of every `doc_id` and `other_doc_id` opened at most `reach` events apart.
 
-    Each such pair of opens adds one over the root of its distance, in both directions. An open
-    meets only the few around it, so the work is linear in the length of a session.
+    Neighbouring opens add 1 and more distant ones evenly less, in both directions. An open meets
+    only the few around it, so the work is linear in the length of a session.
     """
     band = chunk_of(F.col("seq"), reach)
-    early, late = F.col("early"), F.col("late")
-    distance = late["seq"].cast("long") - early["seq"]
-    both_ways = F.array(
-        F.struct(early["doc_id"].alias("doc_id"), late["doc_id"].alias("other_doc_id")),
-        F.struct(late["doc_id"].alias("doc_id"), early["doc_id"].alias("other_doc_id")),
-    )
+    distance = F.col("other_seq").cast("long") - F.col("seq")
+    # Each open is also shown to the band before its own, so no close pair is split between bands.
     return (
         opens.withColumn("band", F.explode(F.array(band - 1, band)))
         .groupBy("session_id", "band")
         .agg(F.collect_set(F.struct("seq", "doc_id")).alias("near"))
-        .withColumn("early", F.explode("near"))
-        .where(chunk_of(early["seq"], reach) == F.col("band"))
-        .withColumn("late", F.explode("near"))
-        .where(distance.between(1, reach) & (early["doc_id"] != late["doc_id"]))
-        .select(F.inline(both_ways), (1 / F.sqrt(distance)).alias("closeness"))
+        .select("band", "near", F.inline("near"))
+        .where(band == F.col("band"))
+        .select("seq", "doc_id", F.inline("near").alias("other_seq", "other_doc_id"))
+        .where(distance.between(1, reach) & (F.col("doc_id") != F.col("other_doc_id")))
+        .select(both_ways("doc_id", "other_doc_id"), (reach + 1 - distance).alias("nearness"))
         .groupBy("doc_id", "other_doc_id")
-        .agg(F.sum("closeness").alias("closeness"))
+        .agg((F.sum("nearness") / reach).alias("closeness"))
     )

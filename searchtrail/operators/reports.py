@@ -14,7 +14,7 @@ from searchtrail.functions.arrays import bind
 from searchtrail.functions.card_target import DEFAULT_TARGET, CardTarget
 from searchtrail.functions.log_syntax import CARD, ERROR_CODES, OPEN, START
 from searchtrail.operators.ordering import numbered
-from searchtrail.operators.parsing import event_blocks, linked_events, log_events
+from searchtrail.operators.parsing import kept_events, linked_blocks, log_blocks, parse_events
 from searchtrail.storage.scratch import materialize
 
 TOTAL = "total"
@@ -36,7 +36,7 @@ def session_count(sessions: DataFrame) -> DataFrame:
 
 def parse_error_report(sessions: DataFrame) -> DataFrame:
     """How often each parse error occurred, zeros included, and their total."""
-    return _error_report(log_events(sessions), F.lit(1))
+    return _error_report(parse_events(log_blocks(sessions)), F.lit(1))
 
 
 def card_match_counts(sessions: DataFrame, target: CardTarget = DEFAULT_TARGET) -> DataFrame:
@@ -45,7 +45,7 @@ def card_match_counts(sessions: DataFrame, target: CardTarget = DEFAULT_TARGET)
     Sessions whose text has none of the spellings, which is nearly all, are not parsed.
     """
     candidates = sessions.where(_mentions(F.col("text"), target))
-    return _match_counts(event_blocks(candidates), _card_matches(target), F.lit(1))
+    return _match_counts(log_blocks(candidates), _card_matches(target), F.lit(1))
 
 
 def card_match_total(sessions: DataFrame, target: CardTarget = DEFAULT_TARGET) -> DataFrame:
@@ -58,20 +58,18 @@ def card_match_report(sessions: DataFrame, target: CardTarget = DEFAULT_TARGET)
     return _with_match_total(card_match_counts(sessions, target))
 
 
-def quick_open_counts(sessions: DataFrame) -> DataFrame:
-    """One row per open from a quick search; `opens` is the number of searches with its id."""
-    counted = linked_events(sessions).where(_is_counted_open())
-    return counted.select(
-        F.col("ts").cast("date").alias("open_date"),
-        "doc_id",
-        F.col("quick_links").cast("long").alias("opens"),
-    )
-
-
 def daily_opens(sessions: DataFrame) -> DataFrame:
-    """Opens from quick search per day and document. Opens of unknown time form a null day."""
-    opens = quick_open_counts(sessions)
-    return opens.groupBy("open_date", "doc_id").agg(F.sum("opens").alias("opens"))
+    """Opens from quick search per day and document. Opens of unknown time form a null day.
+
+    An open counts once for each quick search of its session that has its id.
+    """
+    linked = linked_blocks(sessions).where(F.col("quick_links") > 0)
+    return (
+        kept_events(linked, OPEN)
+        .withColumn("open_date", F.col("ts").cast("date"))
+        .groupBy("open_date", "doc_id")
+        .agg(F.sum("quick_links").alias("opens"))
+    )
 
 
 def in_report_order(daily: DataFrame) -> DataFrame:
@@ -86,7 +84,8 @@ def all_reports(sessions: DataFrame, target: CardTarget = DEFAULT_TARGET) -> Rep
     Events that look the same to every report are merged by one aggregation. The stored digest is
     hardly larger than the daily report, and the reports are cut from it.
     """
-    events = linked_events(sessions).withColumn("counted", _is_counted_open())
+    events = parse_events(linked_blocks(sessions))
+    events = events.withColumn("counted", (F.col("quick_links") > 0) & F.col("kept"))
     digest = events.groupBy(
         "kind",
         "errors",
@@ -130,10 +129,6 @@ def _sum(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def _is_counted_open() -> Column:
-    return (F.col("quick_links") > 0) & (F.col("kind") == OPEN) & F.col("kept")
-
-
 def _mentions(text: Column, target: CardTarget) -> Column:
     return reduce(or_, (text.contains(each) for each in target.spellings.values()))
 

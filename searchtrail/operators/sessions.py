@@ -66,19 +66,16 @@ def peak_concurrency(
     """
     times = all_events(quick, cards, opens).select("session_id", "ts")
     times = times.union(heads.select("session_id", "start_ts")).dropna()
-    ends = F.array(
-        F.struct(F.min("ts").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
-        F.struct(F.max("ts").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
-    )
-    changes = times.groupBy("session_id").agg(ends.alias("span")).select(F.inline("span"))
-    changes = materialize(_per_second(changes), "session-changes")
+    spans = times.groupBy("session_id").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
+    changes = spans.selectExpr("stack(2, since, 1, 0, until, 0, 1) AS (at, starts, ends)")
 
     day = Window.partitionBy("active_date").orderBy("at")
-    active = F.sum(F.col("starts") - F.col("ends")).over(day) + F.col("ends")
     return (
-        _per_second(changes.unionByName(_midnight_restarts(changes)))
+        changes.unionByName(_midnight_restarts(spans))
+        .groupBy("at")
+        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
         .withColumn("active_date", F.col("at").cast("date"))
-        .withColumn("active", active)
+        .withColumn("active", F.sum(F.col("starts") - F.col("ends")).over(day) + F.col("ends"))
         .groupBy("active_date")
         .agg(
             F.sum("starts").alias("sessions"),
@@ -88,26 +85,20 @@ def peak_concurrency(
     )
 
 
-def _per_second(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-
-
-def _midnight_restarts(changes: DataFrame) -> DataFrame:
+def _midnight_restarts(spans: DataFrame) -> DataFrame:
     """The sessions still active at each midnight, as if they started then."""
-    days = changes.groupBy(F.col("at").cast("date").alias("day")).agg(
-        F.sum(F.col("starts") - F.col("ends")).alias("net")
-    )
-    # One row per calendar day, so a single partition is enough.
-    calendar = Window.orderBy("day")
-    carried = days.select(
-        F.sum("net").over(calendar).alias("starts"),
-        F.date_add("day", 1).alias("first"),
-        F.lead("day").over(calendar).alias("last"),
-    )
+    first, last = F.col("first"), F.col("last")
     return (
-        carried.where(F.col("starts") > 0)
-        .select("starts", F.explode(F.sequence("first", "last")).alias("day"))
-        .select(F.col("day").cast("timestamp_ntz").alias("at"), "starts", F.lit(0).alias("ends"))
+        spans.groupBy(F.col("since").cast("date"), F.col("until").cast("date"))
+        .count()
+        .toDF("first", "last", "starts")
+        .where(first < last)
+        .withColumn("day", F.explode(F.sequence(F.unix_date(first) + 1, F.unix_date(last))))
+        .select(
+            F.date_from_unix_date("day").cast("timestamp_ntz").alias("at"),
+            "starts",
+            F.lit(0).alias("ends"),
+        )
     )
 
 

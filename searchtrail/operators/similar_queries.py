@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import both_ways
 from searchtrail.operators.archive import keyed_searches
 from searchtrail.operators.skew import join_split, spread
 from searchtrail.storage.scratch import materialize
@@ -39,10 +40,8 @@ def similar_queries(quick: DataFrame, min_overlap: float = 0.6, min_documents: i
     members = join_split(documents, names, ["query_key"]).drop("query_key")
 
     pairs = _with_overlap(_candidates(keys, min_overlap), members)
-    both_ways = F.array(
-        F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
-    )
-    directed = pairs.where(F.col("overlap") >= min_overlap).select(F.inline(both_ways), "overlap")
+    directed = pairs.where(F.col("overlap") >= min_overlap)
+    directed = directed.select(both_ways("id", "other"), "overlap")
     best = (
         join_split(directed, names.toDF("other", "similar_key"), ["other"])
         .groupBy("id")

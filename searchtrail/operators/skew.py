@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SMALL_SCAN_BYTES_PER_CORE = 32 << 20
+SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 
 
 def join_split(
@@ -33,7 +33,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cluster busy by itself and is left alone, so that its rows are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) <= cores * _SMALL_SCAN_BYTES_PER_CORE:
+    if rows.isStreaming or _estimated_bytes(rows) <= cores * SMALL_SCAN_BYTES_PER_CORE:
         return rows.repartition(cores)
     return rows
 

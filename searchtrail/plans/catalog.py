@@ -33,8 +33,13 @@ def has_sql(name: str) -> bool:
 
 def sql_for(name: str) -> str:
     """One DuckDB statement for the query, over views that are named like the input tables."""
+    return with_shared_relations(_read(name))
+
+
+def with_shared_relations(select: str) -> str:
+    """Put the parsed logs and the deduplicated archive in front of a DuckDB statement."""
     shared = f"{_read('log_relations')},\n{_read('archive_relations')}"
-    return f"WITH\n{shared}\nSELECT * FROM (\n{_read(name)}\n)"
+    return f"WITH\n{shared}\nSELECT * FROM (\n{select}\n)"
 
 
 def _read(name: str) -> str:

@@ -38,12 +38,12 @@ def event_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header's and event's time text, its wall-clock time and its status."""
-    return event_tables.event_times(_events(spark, data_dir))
+    return event_tables.event_times(_blocks(spark, data_dir))
 
 
 def quick_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick searches, each with its result list as one string."""
-    searches = event_tables.quick_searches(_events(spark, data_dir))
+    searches = event_tables.quick_searches(_blocks(spark, data_dir))
     return searches.withColumn("results", F.array_join("results", " "))
 
 
@@ -53,24 +53,24 @@ def card_searches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.map_entries("params"),
         lambda field: F.transform(field["value"], lambda v: F.concat_ws(" ", field["key"], v)),
     )
-    return event_tables.card_searches(_events(spark, data_dir)).withColumns(
+    return event_tables.card_searches(_blocks(spark, data_dir)).withColumns(
         {"params": F.array_join(F.flatten(lines), "\n"), "results": F.array_join("results", " ")}
     )
 
 
 def card_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every card field."""
-    return event_tables.card_params(_events(spark, data_dir))
+    return event_tables.card_params(_blocks(spark, data_dir))
 
 
 def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that a search listed, with its position."""
-    return event_tables.search_results(_events(spark, data_dir))
+    return event_tables.search_results(_blocks(spark, data_dir))
 
 
 def doc_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed open, dated by its session's start if it has no time."""
-    return event_tables.doc_opens(_events(spark, data_dir))
+    return event_tables.doc_opens(_blocks(spark, data_dir))
 
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,5 +176,5 @@ def _landed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_sessions(Tables(spark, data_dir).log_files)
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.log_events(read_session_logs(spark, data_dir))
+def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.log_blocks(read_session_logs(spark, data_dir))

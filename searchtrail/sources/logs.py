@@ -11,8 +11,9 @@ import codecs
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from searchtrail.functions.log_syntax import SESSION_START
 from searchtrail.functions.text import has_content
@@ -24,6 +25,7 @@ SESSION_KEY = ("file_id", "session_seq")
 
 WHOLE_FILE_BYTES = 32 << 20
 _COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # With these, `decode` takes any charset of the JVM and replaces the bytes it cannot map. That is
 # ten times as fast as mapping characters with `translate`.
@@ -76,8 +78,10 @@ def read_session_logs(
     `whole_file_bytes`, and compressed ones, are read session by session, each split in a task of
     its own, so no file has to fit in memory.
     """
-    whole = (F.col("_metadata.file_size") <= whole_file_bytes) & ~_is_compressed()
-    small = _binary_files(spark, path).where(whole).select(*_file_columns(), "raw_bytes")
+    # The text source would give no row at all for a file that is only a byte order mark.
+    limit = max(whole_file_bytes, len(codecs.BOM_UTF8))
+    whole = (F.col("_metadata.file_size") <= limit) & ~_is_compressed()
+    small = _binary_files(spark.read, path).where(whole).select(*_file_columns(), "raw_bytes")
     large = spark.read.option("encoding", log_format.encoding).text(
         path, lineSep=log_format.marker, recursiveFileLookup=True
     )
@@ -88,11 +92,17 @@ def read_session_logs(
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder or glob as a `log_files` table, one row per non-empty file."""
-    return _binary_files(spark, path).select(*_file_columns(), "raw_bytes")
+    return _binary_files(spark.read, path).select(*_file_columns(), "raw_bytes")
 
 
-def _binary_files(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+def stream_log_files(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
+    """`read_log_files` as a stream. Files must be complete when they appear under their name."""
+    reader = spark.readStream.schema(_BINARY_FILE).option("maxFilesPerTrigger", files_per_batch)
+    return _binary_files(reader, path).select(*_file_columns(), "raw_bytes")
+
+
+def _binary_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    files = reader.load(path, format="binaryFile", recursiveFileLookup=True)
     return files.select("_metadata", F.col("content").alias("raw_bytes"))
 
 

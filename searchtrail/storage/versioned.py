@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.storage.files import Folder
+from searchtrail.storage.scratch import cached
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Change(NamedTuple):
@@ -26,6 +29,15 @@ class Change(NamedTuple):
     number: int = 0
 
 
+class _Version(NamedTuple):
+    number: int
+    folders: list[str]
+    applied: dict[str, int]
+
+    def has(self, change: Change) -> bool:
+        return self.applied.get(change.source, -1) >= change.number
+
+
 class VersionedTable:
     """The table stored at `path`, with the columns of the DDL string `schema`."""
 
@@ -45,11 +57,11 @@ class VersionedTable:
 
     def has(self, change: Change) -> bool:
         """Whether this change is already part of the table."""
-        return self._state()["applied"].get(change.source, -1) >= change.number
+        return self._current().has(change)
 
     def folders(self) -> list[str]:
         """The folders below the table's path that hold its current rows."""
-        return self._state()["folders"]
+        return self._current().folders
 
     def read(self) -> DataFrame:
         """The current rows. Later changes do not affect the returned DataFrame."""
@@ -57,60 +69,50 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, change: Change) -> None:
         """Add rows, unless this change was applied before."""
-        if self.has(change):
-            return
-        folder = self._new_folder()
-        rows.write.parquet(f"{self._path}/{folder}")
-        self._publish([*self.folders(), folder], change)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        change: Change,
-        partition: Column,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
+        base = self._current()
+        if not base.has(change):
+            self._publish(base, [*base.folders, self._write(base, rows)], change)
+
+    def merge(self, rows: DataFrame, change: Change, partition: Column, combine: Combine) -> None:
         """Rewrite the partitions that `rows` touch as `combine(stored rows, rows)`, once.
 
         `partition` is a day, a bucket number or the like: it has few values, and it is the same
         expression in every merge into one table. Other partitions are neither read nor written.
         """
-        if self.has(change):
+        base = self._current()
+        if base.has(change):
             return
         part = F.coalesce(partition.cast("string"), F.lit("unknown"))
-        current = {folder.rpartition("=")[2]: folder for folder in self.folders()}
-        folder = self._new_folder()
-        rows.persist()
-        try:
+        folders = {folder.rpartition("=")[2]: folder for folder in base.folders}
+        with cached(rows):
             touched = sorted(row[0] for row in rows.select(part).distinct().collect())
-            stored = self._read([current[name] for name in touched if name in current])
+            stored = self._read([folders[name] for name in touched if name in folders])
             merged = combine(stored, rows).withColumn("part", part).hint("rebalance", "part")
-            merged.write.parquet(f"{self._path}/{folder}", partitionBy="part")
-        finally:
-            rows.unpersist()
-        current.update({name: f"{folder}/part={name}" for name in touched})
-        self._publish(list(current.values()), change)
-
-    def _state(self) -> dict:
-        version = self.version
-        if version == 0:
-            return {"folders": [], "applied": {}}
-        return json.loads(self._versions.read_text(f"{version}.json"))
-
-    def _publish(self, folders: list[str], change: Change) -> None:
-        applied = {**self._state()["applied"], change.source: change.number}
-        state = json.dumps({"folders": folders, "applied": applied})
-        self._versions.publish_text(f"{self.version + 1}.json", state)
-
-    def _new_folder(self) -> str:
-        return f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+            written = self._write(base, merged, partition_by="part")
+        folders.update({name: f"{written}/part={name}" for name in touched})
+        self._publish(base, list(folders.values()), change)
+
+    def _current(self) -> _Version:
+        number = self.version
+        if number == 0:
+            return _Version(0, [], {})
+        return _Version(**json.loads(self._versions.read_text(f"{number}.json")))
 
     def _read(self, folders: list[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _write(self, base: _Version, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = f"v{base.number + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self._path}/{folder}", partitionBy=partition_by)
+        return folder
+
+    def _publish(self, base: _Version, folders: list[str], change: Change) -> None:
+        new = _Version(base.number + 1, folders, {**base.applied, change.source: change.number})
+        self._versions.publish_text(f"{new.number}.json", json.dumps(new._asdict()))
+
 
-def adding(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def adding(*keys: str) -> Combine:
     """A way to merge: sum all other columns per key. Null keys match each other."""
 
     def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:

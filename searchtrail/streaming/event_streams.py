@@ -14,6 +14,7 @@ from searchtrail.operators.archive import EVENT_KEY, LINK_KEY, all_events
 from searchtrail.operators.cards import spelling_hits
 from searchtrail.operators.skew import join_split
 from searchtrail.sources.tables import SCHEMAS
+from searchtrail.storage.scratch import cached
 from searchtrail.storage.versioned import Change, VersionedTable, adding
 from searchtrail.streaming.job import StreamJob, first_arrivals
 
@@ -39,7 +40,8 @@ class CardAlerts(StreamJob):
         """Follow a stream of cards. Only those that match are remembered."""
         hits = join_split(spelling_hits(cards, watch_terms), watch_terms.distinct(), ["spelling"])
         keys = [*EVENT_KEY, "doc_id", "spelling"]
-        return self._start(first_arrivals(hits.select(*keys, "ts", "loaded_at"), keys, forget_after))
+        new = first_arrivals(hits.select(*keys, "ts", "loaded_at"), keys, forget_after)
+        return self._start(new, cache=True)
 
     def read(self) -> DataFrame:
         """The stored alerts, each with the first of the document's spellings that matched."""
@@ -77,7 +79,7 @@ class OpenLinker(StreamJob):
         """Follow a stream of quick searches and a stream of opens."""
         searches = quick.select(F.lit(QUICK).alias("kind"), *EVENT_KEY, "search_id", "result_docs")
         opened = opens.select(F.lit(OPEN).alias("kind"), *EVENT_KEY, "search_id", "doc_id")
-        return self._start(searches.unionByName(opened, allowMissingColumns=True))
+        return self._start(searches.unionByName(opened, allowMissingColumns=True), cache=True)
 
     def read(self) -> DataFrame:
         """The stored links, each with the document's first position in the search's results."""
@@ -88,14 +90,11 @@ class OpenLinker(StreamJob):
             return
         lowest, highest = batch.agg(F.min("session_id"), F.max("session_id")).first()
         past = self._events.read().where(F.col("session_id").between(lowest, highest))
-        new = batch.distinct().join(past, ["kind", *EVENT_KEY], "anti").persist()
-        try:
+        with cached(batch.distinct().join(past, ["kind", *EVENT_KEY], "anti")) as new:
             # Links go first: until the events are stored too, a replay still finds them new.
             links = _links(new, new.unionByName(past)).union(_links(past, new))
             self._links.append(links, change)
             self._events.append(new.sortWithinPartitions("kind", "session_id"), change)
-        finally:
-            new.unpersist()
 
 
 def _links(search_side: DataFrame, open_side: DataFrame) -> DataFrame:
@@ -115,7 +114,8 @@ class SessionSummaries(StreamJob):
     """Keeps one row of counts and times per session.
 
     An open is split into two facts, the event and its document, and each fact passes only on its
-    first arrival. A session's state is then six numbers, however many documents it opens.
+    first arrival. A summary then only needs adding to, and no session's documents are ever held
+    together.
     """
 
     @cached_property
@@ -134,7 +134,8 @@ class SessionSummaries(StreamJob):
         document = F.struct(F.lit(_DOCUMENT).alias("kind"), F.col("doc_id").alias("item"))
         facts = F.when(F.col("kind") == OPEN, F.array(event, document)).otherwise(F.array(event))
         rows = all_events(quick, cards, opens).select("session_id", "ts", "loaded_at", F.inline(facts))
-        return self._start(first_arrivals(rows, ["session_id", "kind", "item"], forget_after))
+        new = first_arrivals(rows, ["session_id", "kind", "item"], forget_after)
+        return self._start(new, cache=True)
 
     def read(self) -> DataFrame:
         """The stored summaries."""
@@ -181,7 +182,7 @@ class DocumentWindows(StreamJob):
         late = arrived_late(F.col("ts"), F.col("loaded_at"), late_after_hours)
         reason = F.when(F.col("ts").isNull(), "undated").when(late, "late")
         distinct = first_arrivals(opens, list(EVENT_KEY), forget_after)
-        return self._start(distinct.withColumn("reason", reason))
+        return self._start(distinct.withColumn("reason", reason), cache=True)
 
     def read(self) -> DataFrame:
         """The stored `window_start, doc_id, opens`."""

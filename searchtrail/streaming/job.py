@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.session import scoped_settings
+from searchtrail.storage.scratch import cached
 from searchtrail.storage.versioned import Change, VersionedTable
 
 # State lives on the executors' disks and is logged to the checkpoint, so it can outgrow memory.
@@ -42,24 +43,24 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._folder}/{name}", schema)
 
-    def _start(self, rows: DataFrame, output_mode: str = "append") -> StreamingQuery:
+    def _start(self, rows: DataFrame, *, cache: bool = False) -> StreamingQuery:
+        """Start the stream. A job must `cache` its batches if it keeps state or rereads them."""
         writer = (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self._folder}/_checkpoint")
+            rows.writeStream.option("checkpointLocation", f"{self._folder}/_checkpoint")
             .trigger(**self._trigger)
-            .foreachBatch(self._handle)
+            .foreachBatch(self._handle_cached if cache else self._handle)
         )
         with scoped_settings(self._spark, _STATE_ON_DISK):
             return writer.start()
 
     def _handle(self, batch: DataFrame, number: int) -> None:
+        self._store(batch, Change("stream", number))
+
+    def _handle_cached(self, batch: DataFrame, number: int) -> None:
         # State advances only if the whole batch is computed, even when the tables have it already.
-        batch.persist()
-        try:
+        with cached(batch):
             if batch.count():
-                self._store(batch, Change("stream", number))
-        finally:
-            batch.unpersist()
+                self._handle(batch, number)
 
 
 def first_arrivals(rows: DataFrame, keys: list[str], forget_after: str | None) -> DataFrame:

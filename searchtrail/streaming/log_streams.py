@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.jobs.daily_table import DailyOpensTable
-from searchtrail.operators.nesting import assemble_sessions
+from searchtrail.operators.parsing import log_blocks, parse_events
 from searchtrail.operators.reports import daily_opens
-from searchtrail.sources.logs import DEFAULT_FORMAT, LogFormat, split_sessions
+from searchtrail.sources.logs import DEFAULT_FORMAT, SESSION_KEY, LogFormat, split_sessions
 from searchtrail.storage.versioned import Change, VersionedTable, adding
 from searchtrail.streaming.job import StreamJob
 
@@ -52,15 +52,10 @@ class ErrorMonitor(StreamJob):
 
     def start(self, files: DataFrame, log_format: LogFormat = DEFAULT_FORMAT) -> StreamingQuery:
         """Follow a stream of `log_files` rows."""
-        landed = files.select("folder", F.col("landed_at").cast("date").alias("landed_date"), "raw_bytes")
-        errors = F.col("errors")
-        sessions = (
-            assemble_sessions(split_sessions(landed, log_format))
-            .select("folder", "landed_date", F.size(errors).alias("errors"))
-            .withColumns({"sessions": F.lit(1), "bad_sessions": (errors > 0).cast("int")})
-        )
-        arrivals = landed.select("folder", "landed_date", F.lit(1).alias("file_count"))
-        return self._start(sessions.unionByName(arrivals, allowMissingColumns=True).fillna(0))
+        landed = files.withColumn("landed_date", F.col("landed_at").cast("date"))
+        # A row without text stands for the file itself, which may hold no session at all.
+        sessions = split_sessions(landed, log_format)
+        return self._start(sessions.unionByName(landed.drop("raw_bytes"), allowMissingColumns=True))
 
     def read(self, min_bad_sessions: int = 2, one_in: int = 5) -> DataFrame:
         """The stored counts, with an `alert` where more than one in `one_in` sessions is bad."""
@@ -69,5 +64,14 @@ class ErrorMonitor(StreamJob):
         return self._counts.read().withColumn("alert", alert)
 
     def _store(self, batch: DataFrame, change: Change) -> None:
-        month = F.trunc("landed_date", "month")
-        self._counts.merge(batch, change, month, adding("folder", "landed_date"))
+        keys = ("folder", "landed_date")
+        errors = F.sum(F.size("errors"))
+        sessions = (
+            parse_events(log_blocks(batch.where(F.col("text").isNotNull())))
+            .groupBy(*keys, *SESSION_KEY)
+            .agg(errors.alias("errors"), (errors > 0).cast("int").alias("bad_sessions"))
+            .select(*keys, "errors", "bad_sessions", F.lit(1).alias("sessions"))
+        )
+        files = batch.where(F.col("text").isNull()).select(*keys, F.lit(1).alias("file_count"))
+        counts = sessions.unionByName(files, allowMissingColumns=True).fillna(0)
+        self._counts.merge(counts, change, F.trunc("landed_date", "month"), adding(*keys))

@@ -7,15 +7,15 @@ import pytest
 
 from searchtrail.session import start_session
 from searchtrail.storage.scratch import CHECKPOINT_SETTING
-
-pytest.register_assert_rewrite("tests.support")
+from tests.messy import messy_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time exposes anything that isn't wall-clock arithmetic.
         "spark.sql.session.timeZone": "America/New_York",
@@ -45,3 +45,18 @@ def medium_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def messy_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_data", "messy_data", "empty_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)

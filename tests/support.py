@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import random
 from pathlib import Path
 
 import duckdb
@@ -11,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from searchtrail.plans.catalog import sql_for
+from searchtrail.plans.catalog import sql_for, with_shared_relations
 
 NOON = dt.datetime(2024, 1, 15, 12)
 
@@ -57,6 +60,16 @@ def readings(sessions):
     ]
 
 
+def planted_readings(chance: random.Random):
+    """Sessions that each keep to one of six subjects, apart from one document that all read."""
+    sessions = [["alone"]]
+    for number in range(600):
+        docs = [f"S{number % 6}_{doc}" for doc in chance.sample(range(20), 4)]
+        docs.insert(chance.randrange(5), "hub")
+        sessions.append(docs)
+    return readings(sessions)
+
+
 def arrow_table(name: str, rows) -> pa.Table:
     schema = ARROW_SCHEMAS[name]
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -81,7 +94,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    return run_sql(data_dir, sql)[1]
+    """The sorted rows of a statement that may use the relations of the library's own SQL."""
+    return in_order(run_sql(data_dir, with_shared_relations(sql))[1])
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -105,3 +119,26 @@ def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
             close = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
             assert row == tuple(close)
     assert len(found) == len(expected)
+
+
+def write_log_folder(folder: Path, log_files) -> str:
+    """Write `log_files` rows as real files, each in the subfolder of its server."""
+    for file_id, server, _, raw_bytes in log_files:
+        (folder / server).mkdir(parents=True, exist_ok=True)
+        (folder / server / str(file_id)).write_bytes(raw_bytes)
+    return str(folder)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text: the final one, if the DataFrame has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+class Crash(Exception):
+    """Stands for a job being killed."""
+
+
+def crash(*_arguments, **_keywords):
+    raise Crash

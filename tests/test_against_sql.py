@@ -5,18 +5,9 @@ from __future__ import annotations
 import pytest
 
 from searchtrail.plans.catalog import QUERIES, has_sql
-from tests.messy import messy_tables
-from tests.support import assert_matches_sql, write_tables
-
-
-@pytest.fixture(scope="module", params=["usual", "messy", "empty"])
-def data_dir(request, tmp_path_factory, medium_data):
-    if request.param == "usual":
-        return medium_data
-    rows = messy_tables(seed=1) if request.param == "messy" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), **rows)
+from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_sql(spark, any_data, name):
+    assert_matches_sql(QUERIES[name](spark, any_data), name, any_data)
