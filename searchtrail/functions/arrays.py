@@ -26,6 +26,12 @@ def both_ways(first: str, second: str) -> Column:
     return F.inline(F.array(F.struct(first, second), swapped))
 
 
+def without_repeats(items: Column) -> Column:
+    """The list with a null in place of each repeat, so that other items keep their positions."""
+    firsts = F.transform(items, lambda item, at: F.when(F.array_position(items, item) > at, item))
+    return F.when(F.size(F.array_distinct(items)) < F.size(items), firsts).otherwise(items)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
     return F.get(F.transform(F.array(value), body), 0)

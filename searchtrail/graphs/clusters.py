@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.arrays import both_ways
 from searchtrail.graphs.graph import Graph, propagate, relabelled, with_relays
-from searchtrail.operators.archive import LINK_KEY, keyed_searches
+from searchtrail.operators.query_documents import recurring_pairs
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import materialize
 
@@ -16,19 +16,13 @@ QUERY, DOCUMENT = "query", "document"
 _STEPS_PER_PASS = 5
 
 
-def query_document_clusters(quick: DataFrame, opens: DataFrame, min_sessions: int = 2) -> DataFrame:
+def query_document_clusters(quick: DataFrame, opens: DataFrame) -> DataFrame:
     """Each connected query and document, with its cluster's first query and size.
 
-    A query and a document are connected if the one led to the other in `min_sessions` sessions.
+    A query and a document are connected if the one led to the other in two sessions or more.
     """
-    asked = keyed_searches(quick).select(*LINK_KEY, "query_key").distinct()
-    opened = opens.select(*LINK_KEY, "doc_id").distinct()
-    connections = (
-        join_split(opened, asked, LINK_KEY)
-        .groupBy("query_key", "doc_id")
-        .agg(F.count_distinct("session_id").alias("sessions"))
-        .where(F.col("sessions") >= min_sessions)
-        .select(_member(QUERY, "query_key"), _member(DOCUMENT, "doc_id"))
+    connections = recurring_pairs(quick, opens).select(
+        _member(QUERY, "query_key"), _member(DOCUMENT, "doc_id")
     )
     connections = materialize(connections, "connections")
     graph = Graph.from_names(connections.select(F.explode(F.array(QUERY, DOCUMENT))), connections)

@@ -27,11 +27,13 @@ class ClickModel:
     """A fitted model.
 
     `pairs` has one row per query and document, with a `history` of how often it was `shown` and
-    `opened` at each `position`. `examinations` has the chance of a look at each position, first as
-    started and then after each iteration. Neither is longer than a single result list.
+    `opened` at each `position`, and `histories` counts the distinct ones. `examinations` has the
+    chance of a look at each position, first as started and then after each iteration. Neither a
+    history nor an examination is longer than a single result list.
     """
 
     pairs: DataFrame
+    histories: DataFrame
     examinations: list[list[float]]
 
     @classmethod
@@ -56,7 +58,7 @@ class ClickModel:
         examinations = [[_START] * depth]
         for _ in range(iterations):
             examinations.append(_next_examination(histories, examinations))
-        return cls(pairs, examinations)
+        return cls(pairs, histories, examinations)
 
     def positions(self) -> DataFrame:
         """Each position's number of observations and its final `examination`."""
@@ -69,8 +71,8 @@ class ClickModel:
 
     def appeals(self) -> DataFrame:
         """The final `appeal` of every query and document."""
-        appeal = _appeal_after(self.examinations[:-1])
-        return self.pairs.select("query_key", "doc_id", appeal.alias("appeal"))
+        appeals = self.histories.withColumn("appeal", _appeal_after(self.examinations[:-1]))
+        return join_split(self.pairs, appeals, ["history"]).select("query_key", "doc_id", "appeal")
 
     def ranking(self, prior_looks: float = 4.0) -> DataFrame:
         """All documents listed for each query, in the order that their opens suggest.

@@ -16,7 +16,7 @@ from searchtrail.functions.log_syntax import CARD, NO_ID, OPEN, QUICK
 from searchtrail.functions.text import query_key
 from searchtrail.operators.ordering import CHUNK_WIDTH
 from searchtrail.operators.skew import join_split
-from searchtrail.storage.scratch import materialize
+from searchtrail.storage.scratch import materialize_if_any
 
 EVENT_KEY = ("session_id", "seq")
 
@@ -62,31 +62,52 @@ def with_open_flag(searches: DataFrame, opens: DataFrame) -> DataFrame:
     return join_split(searches, opened, LINK_KEY, "left").fillna({"has_open": False})
 
 
+def long_sessions(events: DataFrame) -> DataFrame:
+    """The sessions that outgrow one chunk of `seq`. Any other has at most a chunk of events.
+
+    Parquet statistics on `seq` skip nearly all of this scan.
+    """
+    beyond = events.where((F.col("seq") < 0) | (F.col("seq") >= CHUNK_WIDTH))
+    return materialize_if_any(beyond.select("session_id").distinct(), "long-sessions")
+
+
+def with_long_flag(rows: DataFrame, long: DataFrame) -> DataFrame:
+    """Add `is_long`: true for the rows of `long_sessions`, and null for all others."""
+    return join_split(rows, long.withColumn("is_long", F.lit(True)), ["session_id"], "left")
+
+
 def result_entries(searches: DataFrame, opens: DataFrame, *columns: str) -> DataFrame:
     """One row per entry of each distinct search's result list.
 
     Rows have the event key, the given columns, the entry's `position` from 1, its `doc_id`, and
     `opened`: whether that document was opened from the search.
+
+    A list meets the set of its opened documents whole and is unnested only afterwards. In a long
+    session that set would have no bound, so there each document has a `slot` of its own.
     """
-    listed = F.posexplode("result_docs").alias("position", "doc_id")
-    entries = (
-        distinct_events(searches, "search_id", "result_docs", *columns)
-        .select(*EVENT_KEY, "search_id", *columns, listed)
-        .withColumn("position", F.col("position") + 1)
+    long, is_long = long_sessions(opens), F.col("is_long")
+    opened = (
+        with_long_flag(opens, long)
+        .withColumn("slot", F.when(is_long, F.col("doc_id")).otherwise(""))
+        .groupBy(*LINK_KEY, "slot")
+        .agg(F.collect_set("doc_id").alias("opened_docs"))
     )
-    opened = opens.select(*LINK_KEY, "doc_id", F.lit(True).alias("opened")).distinct()
-    flagged = join_split(entries, opened, [*LINK_KEY, "doc_id"], "left")
-    return flagged.fillna({"opened": False}).drop("search_id")
 
+    def piece(slot: Column, skipped: Column, docs: Column) -> Column:
+        return F.struct(slot.alias("slot"), skipped.alias("skipped"), docs.alias("docs"))
 
-def with_long_flag(events: DataFrame) -> DataFrame:
-    """Add `is_long`: true if the event's session outgrows one chunk of `seq`, and otherwise null.
+    singly = F.transform("result_docs", lambda doc, at: piece(doc, at, F.array(doc)))
+    whole = F.array(piece(F.lit(""), F.lit(0), F.col("result_docs")))
+    distinct = with_long_flag(distinct_events(searches, "search_id", "result_docs", *columns), long)
+    pieces = distinct.select("*", F.inline(F.when(is_long, singly).otherwise(whole)))
 
-    Parquet statistics on `seq` skip nearly all of the scan that finds those sessions.
-    """
-    beyond = events.where((F.col("seq") < 0) | (F.col("seq") >= CHUNK_WIDTH))
-    long = materialize(beyond.select("session_id").distinct(), "long-sessions")
-    return join_split(events, long.withColumn("is_long", F.lit(True)), ["session_id"], "left")
+    was_opened = F.coalesce(F.array_contains("opened_docs", F.col("doc_id")), F.lit(False))
+    position = F.col("skipped") + F.col("at") + 1
+    return (
+        join_split(pieces, opened, [*LINK_KEY, "slot"], "left")
+        .select("*", F.posexplode("docs").alias("at", "doc_id"))
+        .select(*EVENT_KEY, *columns, position.alias("position"), "doc_id", was_opened.alias("opened"))
+    )
 
 
 def session_documents(opens: DataFrame) -> DataFrame:

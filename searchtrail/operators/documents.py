@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import without_repeats
 from searchtrail.functions.log_syntax import OPEN
 from searchtrail.functions.text import collection_of
 from searchtrail.functions.times import month_of, seconds_between
-from searchtrail.operators.archive import EVENT_KEY, all_events, distinct_events, result_entries
+from searchtrail.operators.archive import all_events, distinct_events, result_entries
 from searchtrail.operators.links import with_open_dates
 from searchtrail.operators.ordering import consecutive, median_of, top_places, with_ranks
 
@@ -86,11 +87,8 @@ def trending_documents(
 
 def open_rates(quick: DataFrame, opens: DataFrame) -> DataFrame:
     """How often each document is opened when quick search lists it, and where it is listed."""
-    showings = (
-        result_entries(quick, opens)
-        .groupBy(*EVENT_KEY, "doc_id", "opened")
-        .agg(F.min("position").alias("position"))
-    )
+    lists = quick.withColumn("result_docs", without_repeats(F.col("result_docs")))
+    showings = result_entries(lists, opens).where(F.col("doc_id").isNotNull())
     return showings.groupBy("doc_id").agg(
         F.count("*").alias("shown"),
         F.count_if("opened").alias("opened"),

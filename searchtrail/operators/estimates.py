@@ -16,6 +16,7 @@ from searchtrail.operators.archive import (
     all_searches,
     distinct_events,
     keyed_searches,
+    long_sessions,
     with_long_flag,
 )
 from searchtrail.operators.links import with_open_dates
@@ -97,7 +98,8 @@ def first_open_delays(
 
 def _next_opens(quick: DataFrame, cards: DataFrame, opens: DataFrame) -> DataFrame:
     """An as-of join: per link and second, its searches and the first open not before them."""
-    dated = with_long_flag(all_events(quick, cards, opens).where(F.col("ts").isNotNull()))
+    dated = all_events(quick, cards, opens).where(F.col("ts").isNotNull())
+    dated = with_long_flag(dated, long_sessions(dated))
     seconds = (
         distinct_events(dated, "kind", "search_id", "ts", "is_long")
         .groupBy(*LINK_KEY, "ts", "is_long")

@@ -15,6 +15,7 @@ from searchtrail.operators.archive import (
     LINK_KEY,
     all_events,
     distinct_events,
+    long_sessions,
     with_long_flag,
 )
 from searchtrail.operators.ordering import chunk_of, running
@@ -99,7 +100,8 @@ def returns_to_earlier_search(quick: DataFrame, cards: DataFrame, opens: DataFra
     the session, and the latest search so far with the open's id.
     """
     is_search = F.col("is_search")
-    events = with_long_flag(all_events(quick, cards, opens))
+    events = all_events(quick, cards, opens)
+    events = with_long_flag(events, long_sessions(events))
     events = distinct_events(events, "kind", "search_id", "doc_id", "is_long")
     chunk = F.when(F.col("is_long"), chunk_of(F.col("seq")))
     # An open sorts before a search with the same seq, which therefore isn't earlier than it.

@@ -9,7 +9,6 @@ from searchtrail.functions.log_syntax import NO_ID
 from searchtrail.functions.times import month_of
 from searchtrail.operators.archive import (
     EVENT_KEY,
-    LINK_KEY,
     all_searches,
     distinct_events,
     found_nothing,
@@ -18,6 +17,7 @@ from searchtrail.operators.archive import (
     with_open_flag,
 )
 from searchtrail.operators.ordering import consecutive
+from searchtrail.operators.query_documents import open_entropy
 from searchtrail.operators.skew import join_split
 
 
@@ -76,26 +76,11 @@ def query_scorecard(quick: DataFrame, opens: DataFrame) -> DataFrame:
     )
     return (
         usage.join(ranks, "query_key", "left")
-        .join(_open_entropy(searches, opens), "query_key", "left")
+        .join(open_entropy(quick, opens), "query_key", "left")
         .withColumn("reciprocal_rank", F.coalesce("reciprocal_rank", F.lit(0)) / F.col("searches"))
     )
 
 
-def _open_entropy(searches: DataFrame, opens: DataFrame) -> DataFrame:
-    """The entropy in bits of the documents opened from each query that has any."""
-    asked = searches.groupBy(*LINK_KEY, "query_key").agg(F.count("*").alias("searches"))
-    opened = distinct_events(opens, "search_id", "doc_id").groupBy(*LINK_KEY, "doc_id").count()
-    pairs = F.col("pairs")
-    bits = F.log2(F.sum(pairs)) - F.sum(pairs * F.log2(pairs)) / F.sum(pairs)
-    return (
-        join_split(opened, asked, LINK_KEY)
-        .groupBy("query_key", "doc_id")
-        .agg(F.sum(F.col("searches") * F.col("count")).alias("pairs"))
-        .groupBy("query_key")
-        .agg(F.when(F.count("*") == 1, 0.0).otherwise(bits).alias("open_entropy"))
-    )
-
-
 def zero_result_queries(quick: DataFrame, opens: DataFrame) -> DataFrame:
     """Queries that found nothing, and how often the session then opened nothing more."""
     searches = distinct_events(keyed_searches(quick), "query_key", "ts", found_nothing().alias("failed"))

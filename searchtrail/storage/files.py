@@ -35,14 +35,18 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file so that readers see all of it or nothing. It must not exist yet."""
-        draft = self._entry(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._entry(name)):
-            raise FileExistsError(f"{self._entry(name)} was written by someone else")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is not taken."""
+        if self.has(new) or not self._files.rename(self._entry(old), self._entry(new)):
+            raise FileExistsError(f"cannot rename {old} to {self._entry(new)}")
 
     def make_temporary(self, label: str) -> str:
         """Create a uniquely named folder inside this one, to last until the application exits."""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from searchtrail.storage.files import Folder
+
 REPORT_FORMATS = ("parquet", "csv", "json")
 
 _OPTIONS = {
@@ -25,13 +28,18 @@ def replace_output(
 ) -> str:
     """Write the rows as the subfolder `name` of an output folder, and return its path.
 
-    The job's earlier output of that name is replaced whole, so a rerun neither doubles rows nor
-    leaves stale partitions. Nothing else in the output folder is touched.
+    A rerun replaces the earlier output whole, so it neither doubles rows nor leaves stale
+    partitions, and it does so only once the new one is complete. Nothing is deleted: the earlier
+    output is kept beside it as `_<name>-replaced-<id>`, which readers of the folder ignore.
     """
-    path = f"{folder}/{name}"
-    writer = rows.write.options(partitionOverwriteMode="static", **_OPTIONS.get(file_format, {}))
-    writer.save(path, format=file_format, mode="overwrite", partitionBy=partition_by)
-    return path
+    parent, run = Folder(rows.sparkSession, folder), uuid.uuid4().hex[:12]
+    target = f"_{name}-new-{run}" if parent.has(name) else name
+    writer = rows.write.options(**_OPTIONS.get(file_format, {}))
+    writer.save(f"{folder}/{target}", format=file_format, partitionBy=partition_by)
+    if target != name:
+        parent.rename(name, f"_{name}-replaced-{run}")
+        parent.rename(target, name)
+    return f"{folder}/{name}"
 
 
 def write_table(

@@ -30,6 +30,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_any(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` for rare rows. If there are none, the optimizer drops all work on them."""
+    return rows.limit(0) if rows.isEmpty() else materialize(rows, label)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a `with` block. Lost parts are computed again."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -14,10 +15,18 @@ from searchtrail.functions.arrays import constant_array, count_equal, entries_wi
 from searchtrail.operators.co_opens import related_documents
 from searchtrail.operators.ordering import chunk_of, consecutive, numbered, running
 from searchtrail.operators.skew import join_split
-from searchtrail.plans import archive
+from searchtrail.plans import archive, learning
 from searchtrail.session import scoped_settings
 from searchtrail.sources.tables import Tables
-from tests.support import assert_matches_sql, plan_of, quick, readings, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    opened,
+    plan_of,
+    quick,
+    readings,
+    rows_of,
+    write_tables,
+)
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 small_rows = st.lists(
@@ -106,6 +115,36 @@ def test_related_documents_of_robots_that_read_everything(spark):
     assert rows_of(found) == [(f"D_0000{n}", 3, 1.0, 49_999 if n < 5 else 5) for n in range(6)]
 
 
+class TestRobotWithOneSearchId:
+    """Its searches and opens make 1.6 billion pairs, which none of these queries may form."""
+
+    SIZE = 40_000
+
+    @pytest.fixture
+    def data(self, tmp_path):
+        searches = [quick(1, seq, f"q{seq}", [f"D_{seq}"], "NO_ID") for seq in range(self.SIZE)]
+        opens = [opened(1, self.SIZE + seq, f"D_{seq}", "NO_ID") for seq in range(self.SIZE)]
+        return write_tables(
+            tmp_path,
+            quick_events=[*searches, quick(2, 1, "q7")],
+            open_events=[*opens, opened(2, 2, "D_9")],
+        )
+
+    def test_daily_opens(self, spark, data):
+        counts = archive.daily_doc_opens(spark, data).groupBy("opens").count()
+        assert rows_of(counts) == [(self.SIZE, self.SIZE - 1), (self.SIZE + 1, 1)]
+
+    def test_entropy(self, spark, data):
+        found = dict(rows_of(archive.query_scorecard(spark, data), "query_key", "open_entropy"))
+        pairs = self.SIZE + 1
+        assert found["q8"] == pytest.approx(math.log2(self.SIZE), rel=1e-12)
+        assert found["q7"] == pytest.approx(math.log2(pairs) - 2 / pairs, rel=1e-12)
+
+    def test_clusters(self, spark, data):
+        found = learning.query_document_clusters(spark, data)
+        assert rows_of(found, "member") == [("D_9",), ("q7",)]
+
+
 def test_suggestions_find_an_edit_at_every_position_of_long_queries(spark, tmp_path):
     chance, searches = random.Random(4), []
     for length in (1, 2, 63, 64, 65, 128, 129, 200):

@@ -17,6 +17,7 @@ from searchtrail.operators import parsing, reports
 from searchtrail.session import scoped_settings
 from searchtrail.sources.logs import LogFormat, read_session_logs, split_sessions
 from searchtrail.sources.tables import Tables
+from searchtrail.storage.outputs import write_table
 from searchtrail.storage.versioned import Change
 from tests import example
 from tests.messy import messy_tables
@@ -60,6 +61,14 @@ def test_report_files_keep_the_order_and_a_rerun_replaces_them(spark, sessions,
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="made-up failure"):
+        failing = spark.range(3).where(F.raise_error("made-up failure").isNull())
+        write_table(failing, str(tmp_path), "numbers")
+    assert pq.read_table(tmp_path / "numbers").num_rows == 3
+
+
 def test_a_second_load_replaces_the_first(spark, sessions, messy_data, small_data, tmp_path):
     earlier = split_sessions(Tables(spark, small_data).log_files.limit(3))
     loads.load_event_tables(earlier.union(sessions), str(tmp_path))
