@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.functions.card_target import DEFAULT_TARGET, CardTarget
-from searchtrail.jobs import analysis, compaction, loads
+from searchtrail.jobs import analysis, archiving, compaction, loads
 from searchtrail.jobs.daily_table import DailyOpensTable
 from searchtrail.jobs.incremental import SessionStore
 from searchtrail.operators.reports import daily_opens
@@ -31,7 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _analyze(spark: SparkSession, arguments: Arguments) -> None:
     """Write the error, session, card and daily reports, and print the head of each."""
     target = CardTarget(
-        arguments.field or DEFAULT_TARGET.fields, dict(arguments.spelling or DEFAULT_TARGET.spellings)
+        arguments.field or DEFAULT_TARGET.fields,
+        dict(arguments.spelling or DEFAULT_TARGET.spellings),
     )
     reports = analysis.analyze_logs(
         spark,
@@ -53,6 +54,11 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
     write_table(loads.load_manifest(tables), arguments.output, "manifest")
 
 
+def _archive(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the logs as archive tables, on which `query` can then run."""
+    archiving.archive_logs(_sessions(spark, arguments), arguments.output)
+
+
 def _nest(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the table of nested sessions."""
     loads.load_nested_sessions(_sessions(spark, arguments), arguments.output)
@@ -135,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         help="text to look for in those fields; repeatable",
     )
     log_command("load", _load)
+    log_command("archive", _archive)
     log_command("nest", _nest)
     log_command("load-new", _load_new)
     log_command("merge", _merge).add_argument("delivery", help="a name unique to this delivery")

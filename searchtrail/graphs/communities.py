@@ -39,22 +39,18 @@ def named_communities(
     of the next level.
     """
     degrees = materialize(_degrees(graph.edges), "degrees")
-    total = degrees.agg(F.sum("degree")).first()[0] or 1
-    members = degrees.withColumn("label", F.col("node"))
+    penalty = resolution / (degrees.agg(F.sum("degree")).first()[0] or 1)
+    members = graph.nodes.join(degrees, "node", "left").fillna(0).withColumnRenamed("node", "label")
     edges = graph.edges
     for level in range(levels):
         labels = _degrees(edges).withColumn("label", F.col("node"))
-        for sweep in range(sweeps):
-            labels = materialize(_sweep(edges, labels, resolution / total, sweep), "labels")
+        for sweep in range(level * sweeps, (level + 1) * sweeps):
+            labels = materialize(_sweep(edges, labels, penalty, sweep), "labels")
         members = relabelled(members, labels, "label")
         if level + 1 < levels:
-            merged = relabelled(edges, labels, "node", "to")
-            merged = merged.groupBy("node", "to").agg(F.sum("weight").alias("weight"))
-            edges = materialize(merged, "merged")
+            merged = relabelled(edges, labels, "node", "to").groupBy("node", "to")
+            edges = materialize(merged.agg(F.sum("weight").alias("weight")), "merged")
 
-    members = graph.nodes.join(members, "node", "left").select(
-        "name", F.coalesce("degree", F.lit(0)).alias("degree"), F.coalesce("label", "node").alias("label")
-    )
     members = materialize(members, "members")
     communities = members.groupBy("label").agg(
         F.min(F.struct(-F.col("degree"), "name"))["name"].alias("community"),
@@ -82,5 +78,5 @@ def _sweep(edges: DataFrame, labels: DataFrame, penalty: float, sweep: int) -> D
     options = join_split(pulls, volumes, ["label"])
     options = join_split(options, labels.withColumnRenamed("label", "own"), ["node"])
     others = F.col("volume") - F.when(F.col("label") == F.col("own"), F.col("degree")).otherwise(0)
-    gain = F.col("pull") - penalty * F.col("degree") * others
-    return options.groupBy("node", "degree").agg(F.max_by("label", gain).alias("label"))
+    best = F.max(F.struct(F.col("pull") - penalty * F.col("degree") * others, "label"))
+    return options.groupBy("node", "degree").agg(best["label"].alias("label"))

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.ordering import numbered
 from searchtrail.operators.skew import join_split
-from searchtrail.storage.scratch import materialize
+from searchtrail.storage.scratch import materialize, materialize_if_any
 
 # A node with more outgoing edges than this is a hub.
 MAX_FANOUT = 20_000
@@ -19,16 +20,18 @@ _SIGN_BIT = -(1 << 63)
 
 @dataclass(frozen=True)
 class Graph:
-    """`nodes` has each `name` and its `node` number, 0 or more; `edges` go from `node` to `to`."""
+    """`nodes` has each `name` and its `node` number from 1; `edges` go from `node` to `to`."""
 
     nodes: DataFrame
     edges: DataFrame
 
     @classmethod
     def from_names(cls, names: DataFrame, edges: DataFrame) -> Graph:
-        """Number the distinct `names`, and translate the first two columns of `edges`."""
-        nodes = names.toDF("name").distinct().withColumn("node", F.monotonically_increasing_id())
-        nodes = materialize(nodes, "nodes")
+        """Number the distinct `names`, and translate the first two columns of `edges`.
+
+        Numbers follow the order of the names, so no result depends on how rows were partitioned.
+        """
+        nodes = numbered(names.toDF("name").distinct(), ["name"], "node").select("name", "node")
         for column, end in zip(edges.columns, ("node", "to")):
             edges = join_split(edges, nodes.toDF(column, end), [column]).drop(column)
         return cls(nodes, materialize(edges, "edges"))
@@ -47,7 +50,7 @@ def with_relays(edges: DataFrame, unchanged: Mapping[str, float]) -> DataFrame:
     """
     relays = F.col("relays")
     hubs = edges.groupBy("node").agg(F.ceil(F.count("*") / MAX_FANOUT).alias("relays"))
-    hubs = hubs.where(relays > 1)
+    hubs = materialize_if_any(hubs.where(relays > 1), "hubs")
 
     def relay(number: Column) -> Column:
         return F.xxhash64("node", number).bitwiseOR(_SIGN_BIT)

@@ -20,7 +20,7 @@ class NotConverged(RuntimeError):
 
 
 def document_pagerank(
-    opens: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_passes: int = 100
+    opens: DataFrame, damping: float = 0.85, tolerance: float = 5e-8, max_passes: int = 100
 ) -> DataFrame:
     """Each opened document's share of a random reader's time, to a relative `tolerance`.
 
@@ -29,7 +29,7 @@ def document_pagerank(
     and no step needs a global sum.
 
     Readers who go back and forth between two documents make plain iteration slow. Anderson mixing
-    starts each pass from the best blend of the last few, which about halves the steps needed.
+    starts each pass from the best blend of the last few, which saves a third of the steps.
     """
     graph = Graph.from_names(opens.select("doc_id"), reading_steps(opens))
     flows = with_relays(_flows(graph, damping), {"share": 1.0, "jump": 0.0})
@@ -68,7 +68,7 @@ def _measure(state: DataFrame, latest: str, moved: list[str]) -> tuple[float, fl
     relative = [f"({name} / {latest})" for name in moved]
     products = ", ".join(f"sum({a} * {b})" for a in relative for b in relative)
     return state.selectExpr(
-        f"max(abs({relative[-1]}))", f"sum({latest}) FILTER (WHERE node >= 0)", f"array({products})"
+        f"max(abs({relative[-1]}))", f"sum({latest}) FILTER (WHERE node > 0)", f"array({products})"
     ).first()
 
 

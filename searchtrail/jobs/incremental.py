@@ -13,6 +13,9 @@ from searchtrail.sources.logs import DEFAULT_FORMAT, SESSION_KEY, LogFormat, spl
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.versioned import Change, VersionedTable
 
+_SESSIONS = f"file_id bigint, session_seq int, {NESTED_COLUMNS}, run int"
+_LEDGER = "file_id bigint, loaded_on date, run int"
+
 
 class SessionStore:
     """A table of nested sessions and the ledger of the files they came from.
@@ -23,12 +26,8 @@ class SessionStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.sessions = VersionedTable(
-            spark, f"{folder}/sessions", f"file_id bigint, session_seq int, {NESTED_COLUMNS}, run int"
-        )
-        self.ledger = VersionedTable(
-            spark, f"{folder}/ledger", "file_id bigint, loaded_on date, run int"
-        )
+        self.sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS)
+        self.ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER)
 
     def load(
         self, files: DataFrame, loaded_on: dt.date, log_format: LogFormat = DEFAULT_FORMAT

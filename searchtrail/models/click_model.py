@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from searchtrail.functions.arrays import constant_array
 from searchtrail.operators.archive import keyed_searches, result_entries
 from searchtrail.operators.ordering import running
-from searchtrail.operators.skew import spread
+from searchtrail.operators.skew import join_split, spread
 from searchtrail.storage.scratch import materialize
 
 _START = 0.5
@@ -44,12 +44,13 @@ class ClickModel:
         inside its row and an iteration shuffles only sums per position. Most pairs have one of a
         few histories, such as "shown once in third place", and each history is worked on once.
         """
+        cell = F.struct("position", "shown", "opened")
         pairs = (
             result_entries(keyed_searches(quick), opens, "query_key")
             .groupBy("query_key", "doc_id", "position")
             .agg(F.count("*").alias("shown"), F.count_if("opened").alias("opened"))
             .groupBy("query_key", "doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "shown", "opened"))).alias("history"))
+            .agg(F.sort_array(F.collect_list(cell)).alias("history"))
         )
         pairs = materialize(pairs, "click-pairs")
         histories = materialize(spread(pairs.groupBy("history").count()), "click-histories")
@@ -121,8 +122,10 @@ def _appeal_after(examinations: list[list[float]]) -> Column:
     """A row's appeal after one update with each of the given examinations."""
 
     def updated(appeal: Column, chances: Column) -> Column:
-        likes = _total(lambda cell: _expected(cell, appeal, F.element_at(chances, cell["position"])))
-        return likes / _total(lambda cell: cell["shown"])
+        def likes(cell: Column) -> Column:
+            return _expected(cell, appeal, F.element_at(chances, cell["position"]))
+
+        return _total(likes) / _total(lambda cell: cell["shown"])
 
     return F.aggregate(constant_array(examinations, "array<double>"), F.lit(_START), updated)
 

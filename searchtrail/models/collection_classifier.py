@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.text import collection_of, query_key, words_of
 from searchtrail.operators.archive import EVENT_KEY, LINK_KEY, distinct_events
+from searchtrail.operators.ordering import top_places
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.outputs import write_table
 from searchtrail.storage.scratch import materialize
@@ -28,10 +29,11 @@ def labelled_searches(quick: DataFrame, opens: DataFrame) -> DataFrame:
     return join_split(distinct_events(quick, "ts", "search_id", key), labels, LINK_KEY)
 
 
-def train(searches: DataFrame, model_folder: str) -> None:
+def train(searches: DataFrame, model_folder: str, votes_per_term: int = 5) -> None:
     """Learn from `labelled_searches` and store the model.
 
-    A term's votes weigh more the more often it was seen and the more it favours one collection.
+    A term votes for its commonest collections. Its votes weigh more the more often it was seen and
+    the more it favours one of them.
     """
     examples = searches.groupBy("query_key", F.col("actual").alias("collection")).count()
     counts = _with_terms(examples).groupBy("term", "collection").agg(F.sum("count").alias("n"))
@@ -39,7 +41,8 @@ def train(searches: DataFrame, model_folder: str) -> None:
     n, seen = F.col("n").cast("double"), F.col("seen")
     terms = counts.groupBy("term").agg(F.sum(n).alias("seen"), F.sum(n * n).alias("squares"))
     purity, confidence = F.col("squares") / (seen * seen), seen / (seen + 2)
-    votes = join_split(counts, terms, ["term"]).select(
+    commonest = top_places(counts, ["term"], [F.desc("n"), "collection"], votes_per_term)
+    votes = commonest.join(terms, "term").select(
         "term", "collection", (purity * confidence * n / seen).alias("vote")
     )
     write_table(votes, model_folder, "votes")
@@ -56,7 +59,8 @@ def predict(searches: DataFrame, model_folder: str) -> DataFrame:
     )
     winner = F.min(F.struct(-F.col("votes"), "collection"))["collection"]
     winners = ballots.groupBy("query_key").agg(winner.alias("predicted"))
-    return join_split(searches, winners, ["query_key"], "left").select(*EVENT_KEY, "actual", "predicted")
+    predicted = join_split(searches, winners, ["query_key"], "left")
+    return predicted.select(*EVENT_KEY, "actual", "predicted")
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from searchtrail.operators.reading import read_together
 from searchtrail.operators.skew import join_split
 
 
-def document_vectors(opens: DataFrame, dimensions: int = 48, steps: int = 3) -> DataFrame:
+def document_vectors(opens: DataFrame, dimensions: int = 32, steps: int = 3) -> DataFrame:
     """A unit-length `vector` for every opened document.
 
     Documents start with random signs and repeatedly take on the weighted mean of those opened
@@ -38,8 +38,12 @@ def most_similar(vectors: DataFrame, doc_id: str, places: int = 10) -> DataFrame
         raise KeyError(f"no vector for document {doc_id!r}")
     products = F.zip_with("vector", F.lit(found["vector"]), lambda a, b: a * b)
     similarity = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-    others = vectors.where(F.col("doc_id") != doc_id).select("doc_id", similarity.alias("similarity"))
-    return others.orderBy(F.desc("similarity"), "doc_id").limit(places)
+    return (
+        vectors.where(F.col("doc_id") != doc_id)
+        .select("doc_id", similarity.alias("similarity"))
+        .orderBy(F.desc("similarity"), "doc_id")
+        .limit(places)
+    )
 
 
 def _contexts(graph: Graph) -> DataFrame:

@@ -1,17 +1,29 @@
-"""Forecasting each collection's daily opens."""
+"""Forecasting each collection's daily opens.
+
+A forecast is the usual traffic on that weekday, times the recent level of traffic, times the
+collection's share. The first two are pooled over all collections, as a small collection's own
+counts are mostly noise, and both are medians, so a holiday or a robot's burst moves neither.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import constant_array
 from searchtrail.functions.text import collection_of
 from searchtrail.operators.archive import distinct_events
 from searchtrail.operators.links import with_open_dates
 from searchtrail.storage.scratch import materialize
 
+_WEEK = 7
+_DAYS_LEARNED_FROM = 16 * _WEEK
+_DAYS_IN_LEVEL = 3 * _WEEK
+_SHARE_HALF_LIFE_DAYS = 60
+
 
 def daily_collection_opens(heads: DataFrame, opens: DataFrame) -> DataFrame:
     """The `actual` number of opens per collection and known day."""
@@ -24,28 +36,20 @@ def daily_collection_opens(heads: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
-def forecast_opens(
-    daily: DataFrame,
-    first_day: dt.date,
-    days: int = 14,
-    level_half_life: float = 14,
-    share_half_life: float = 60,
-) -> DataFrame:
-    """Forecast `days` days from `first_day`, using earlier days only, beside the actual counts.
-
-    A forecast is the level of all traffic, times the weekday's factor, times the collection's
-    share. The first two are pooled over collections, as a small collection's own counts are mostly
-    noise. Level and share forget old days at the given half-lives.
-    """
+def forecast_opens(daily: DataFrame, first_day: dt.date, days: int = 14) -> DataFrame:
+    """Forecast `days` days from `first_day`, using earlier days only, beside the actual counts."""
     daily = materialize(daily, "collection-days")
-    history = daily.where(F.col("open_date") < first_day)
-    traffic = _traffic_by_weekday(history, first_day, level_half_life)
+    # The last day before the forecast has age 0, and days a week apart agree in age modulo 7.
+    age = F.datediff(F.lit(first_day), "open_date") - 1
+    history = daily.where(age >= 0)
+    by_age = dict(history.where(age < _DAYS_LEARNED_FROM).groupBy(age).sum("actual").collect())
+    totals = [by_age.get(each, 0) for each in range(max(by_age, default=0) + 1)]
+    week = _coming_week(totals)
 
-    weighted = F.sum(F.col("actual") * _recency(first_day, share_half_life))
-    total = history.agg(weighted).first()[0] or 1.0
-    shares = history.groupBy("collection").agg((weighted / total).alias("share"))
-    horizon = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1))
-    forecast = F.col("share") * F.get(F.lit(traffic), F.weekday("open_date"))
+    weight = F.coalesce(F.get(constant_array(_day_weights(totals, week), "double"), age), F.lit(0))
+    shares = history.groupBy("collection").agg(F.sum(weight * F.col("actual")).alias("share"))
+    horizon = F.lit([first_day + dt.timedelta(offset) for offset in range(days)])
+    forecast = F.col("share") * F.get(constant_array(week, "double"), F.pmod(age, _WEEK))
     return (
         shares.withColumn("open_date", F.explode(horizon))
         .join(daily, ["collection", "open_date"], "left")
@@ -54,29 +58,20 @@ def forecast_opens(
     )
 
 
-def _traffic_by_weekday(history: DataFrame, first_day: dt.date, half_life: float) -> list[float]:
-    """The expected opens of all collections on a coming Monday, Tuesday and so on."""
-    calendar = history.agg(F.min("open_date").alias("since")).select(
-        F.explode(F.sequence("since", F.date_sub(F.lit(first_day), 1))).alias("open_date"),
-        F.lit(0).alias("actual"),
-    )
-    totals = calendar.union(history.select(calendar.columns)).groupBy("open_date").sum("actual")
-    opens, recency = F.col("sum(actual)"), _recency(first_day, half_life)
-    weekdays = (
-        totals.groupBy(F.weekday("open_date").alias("weekday"))
-        .agg(
-            F.avg(opens).alias("usual"),
-            F.sum(opens * recency).alias("recent"),
-            F.sum(recency).alias("weight"),
-        )
-        .collect()
-    )
-    usual_recently = sum(day.usual * day.weight for day in weekdays)
-    level = sum(day.recent for day in weekdays) / usual_recently if weekdays else 0.0
-    usual = {day.weekday: day.usual for day in weekdays}
-    average = sum(usual.values()) / max(len(usual), 1)
-    return [level * usual.get(weekday, average) for weekday in range(7)]
+def _coming_week(totals: list[int]) -> list[float]:
+    """The expected opens of all collections for each age modulo 7, from their totals by age."""
+    usual = [median(totals[day::_WEEK] or totals) for day in range(_WEEK)]
+    recent = zip(totals[:_DAYS_IN_LEVEL], usual * (_DAYS_IN_LEVEL // _WEEK))
+    level = median([total / expected for total, expected in recent if expected] or [1])
+    return [level * expected for expected in usual]
 
 
-def _recency(first_day: dt.date, half_life: float) -> Column:
-    return F.pow(0.5, F.datediff(F.lit(first_day), "open_date") / half_life)
+def _day_weights(totals: list[int], week: list[float]) -> list[float]:
+    """The weight of an open by its age, such that all opens sum to 1. Bursts are scaled down."""
+    burst = 2 * max(*week, 1)
+    weights = [
+        0.5 ** (age / _SHARE_HALF_LIFE_DAYS) * burst / max(total, burst)
+        for age, total in enumerate(totals)
+    ]
+    whole = sum(weight * total for weight, total in zip(weights, totals)) or 1
+    return [weight / whole for weight in weights]

@@ -57,10 +57,11 @@ def score(quick: DataFrame, opens: DataFrame, model_folder: str) -> DataFrame:
     `opens` only fills the column `opened`, for comparison. The prediction doesn't use it.
     """
     read = quick.sparkSession.read.parquet
-    entries = join_split(_entries(quick, opens), read(f"{model_folder}/position"), ["position"], "left")
-    entries = entries.withColumn("rate", F.coalesce("rate", _default_rate()))
-    tables = {name: read(f"{model_folder}/{name}") for name in _LIFT_KEYS}
+    tables = {name: read(f"{model_folder}/{name}") for name in ("position", *_LIFT_KEYS)}
     weights = read(f"{model_folder}/weights").first()
+
+    entries = join_split(_entries(quick, opens), tables["position"], ["position"], "left")
+    entries = entries.withColumn("rate", F.coalesce("rate", _default_rate()))
     odds = sum(F.col(name) * weights[name] for name in FEATURES)
     probability = _MARGIN + (1 - 2 * _MARGIN) / (1 + F.exp(-odds))
     return _with_features(entries, tables, leave_out=False).select(

@@ -21,41 +21,48 @@ def first_opens(opens: DataFrame) -> DataFrame:
 
 def hold_out_last(visits: DataFrame, min_documents: int = 3) -> tuple[DataFrame, DataFrame]:
     """Split `first_opens` into what stays visible and the last document of each longer session."""
-    visit = F.struct("seq", "doc_id")
-    ends = visits.groupBy("session_id").agg(F.count("*").alias("size"), F.max(visit).alias("last"))
-    is_hidden = (F.col("size") >= min_documents) & (visit == F.col("last"))
-    marked = join_split(visits, ends, ["session_id"]).select(*visits.columns, is_hidden.alias("hidden"))
+    is_hidden = (F.col("size") >= min_documents) & (F.col("seq") == F.col("last_seq"))
+    marked = _with_progress(visits).select(*visits.columns, is_hidden.alias("hidden"))
     marked = materialize(marked, "held-out")
     return marked.where(~F.col("hidden")).drop("hidden"), marked.where("hidden").drop("hidden")
 
 
-def recommend(visits: DataFrame, sessions: DataFrame, places: int = 10, neighbours: int = 20) -> DataFrame:
-    """The best `places` documents that each of the `sessions` hasn't opened, learned from `visits`.
+def recommend(
+    visits: DataFrame, sessions: DataFrame, places: int = 10, neighbours: int = 20
+) -> DataFrame:
+    """The best documents that each of the `sessions` hasn't opened, learned from `first_opens`.
 
     This is an item-to-item model: a document is described by its nearest `neighbours`, which it
     proposes in proportion to their closeness, and more strongly the later it was opened. Overall
     popularity is added, and fills the list wherever neighbours run out.
     """
-    progress = join_split(visits, sessions.select("session_id"), ["session_id"], "semi")
-    progress = progress.groupBy("session_id").agg(F.max("seq").alias("now"), F.count("*").alias("size"))
-    history = materialize(join_split(visits, progress, ["session_id"]), "histories")
+    history = _with_progress(join_split(visits, sessions, ["session_id"], "semi"))
+    history = materialize(history, "histories")
 
-    recency = 1 / (1 + (F.col("now").cast("long") - F.col("seq")) / 2)
+    recency = 2 / (2 + F.col("last_seq").cast("long") - F.col("seq"))
     proposed = join_split(history, _neighbours(visits, neighbours), ["doc_id"]).select(
-        "session_id", F.col("other_doc_id").alias("doc_id"), (recency * F.col("share")).alias("score")
+        "session_id",
+        F.col("other_doc_id").alias("doc_id"),
+        (recency * F.col("share")).alias("score"),
     )
-    seen = history.select("session_id", "doc_id", F.lit(float("-inf")))
     scores = (
-        proposed.union(_popular(visits, history, places))
-        .union(seen)
+        proposed.unionByName(_popular(visits, history, places))
+        .unionByName(history.select("session_id", "doc_id", "seq"), allowMissingColumns=True)
         .groupBy("session_id", "doc_id")
-        .agg(F.sum("score").cast("float").alias("score"))
-        .where(F.col("score") >= 0)
+        .agg(F.sum("score").cast("float").alias("score"), F.min("seq").alias("opened_at"))
+        .where(F.col("opened_at").isNull())
     )
     best = top_places(scores, ["session_id"], [F.desc("score"), "doc_id"], places)
     return best.select("session_id", "place", "doc_id")
 
 
+def _with_progress(visits: DataFrame) -> DataFrame:
+    progress = visits.groupBy("session_id").agg(
+        F.count("*").alias("size"), F.max("seq").alias("last_seq")
+    )
+    return join_split(visits, progress, ["session_id"])
+
+
 def _neighbours(visits: DataFrame, neighbours: int) -> DataFrame:
     links = materialize(read_together(visits), "closeness")
     totals = links.groupBy("doc_id").agg((F.sum("closeness") + _DOUBT).alias("total"))
@@ -70,10 +77,15 @@ def _popular(visits: DataFrame, history: DataFrame, places: int) -> DataFrame:
     Each of those follows within `places` ranks on the top of the chart or on a document that the
     session did open. So this holds even for a session that has opened nearly everything.
     """
+    rank = F.col("rank")
     chart = numbered(visits.groupBy("doc_id").count(), [F.desc("count"), "doc_id"], "rank")
-    taken = join_split(history, chart, ["doc_id"]).where(F.col("rank") < F.col("size") + places)
-    anchors = taken.select("session_id", "rank").union(history.select("session_id", F.lit(0)).distinct())
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + places))
-    wanted = anchors.select("session_id", following.alias("rank")).distinct()
+    taken = join_split(history, chart, ["doc_id"]).where(rank < F.col("size") + places)
+    top = history.where(F.col("seq") == F.col("last_seq")).select("session_id", F.lit(0))
+    wanted = (
+        taken.select("session_id", rank)
+        .union(top)
+        .withColumn("rank", F.explode(F.sequence(rank + 1, rank + places)))
+        .distinct()
+    )
     share = F.col("count") / max(visits.count(), 1)
-    return join_split(wanted, chart, ["rank"]).select("session_id", "doc_id", share)
+    return join_split(wanted, chart, ["rank"]).select("session_id", "doc_id", share.alias("score"))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import constant_array
 from searchtrail.functions.log_syntax import CARD, OPEN, QUICK
 from searchtrail.operators.archive import all_events, distinct_events
 from searchtrail.storage.outputs import write_table
@@ -28,22 +29,24 @@ def session_activity(quick: DataFrame, cards: DataFrame, opens: DataFrame) -> Da
     )
 
 
-def train(activity: DataFrame, model_folder: str, segments: int = 5, seed: int = 7) -> None:
+def train(activity: DataFrame, model_folder: str, segments: int = 5, starts: int = 2) -> None:
     """Store the centres of the segments, numbered from the least to the most active.
 
     Sessions are placed at the logarithms of their measures. Most sessions share their point with
-    very many others, so k-means runs on the distinct points, each weighted by its sessions.
+    very many others, so k-means runs on the distinct points, each weighted by its sessions. The
+    tightest of several `starts` is kept.
     """
-    points = activity.groupBy(*MEASURES).count().orderBy(*MEASURES)
-    points = materialize(points, "activity-points")
+    points = materialize(activity.groupBy(*MEASURES).count().orderBy(*MEASURES), "points")
     centres = [row[0] for row in points.select(_point()).take(segments + 1)]
     if len(centres) > segments:
-        kmeans = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed)
-        fitted = kmeans.fit(points.withColumn("features", array_to_vector(_point())))
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
-    ordered = F.lit(sorted(centres, key=sum)).cast("array<array<double>>")
-    table = activity.sparkSession.range(1, numPartitions=1)
-    write_table(table.select(F.posexplode(ordered).alias("segment", "centre")), model_folder, "centres")
+        examples = points.withColumn("features", array_to_vector(_point()))
+        kmeans = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=100, tol=1e-3)
+        fits = (kmeans.setSeed(seed).fit(examples) for seed in range(starts))
+        tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+        centres = [centre.tolist() for centre in tightest.clusterCenters()]
+    ordered = F.posexplode(constant_array(sorted(centres, key=sum), "array<double>"))
+    table = activity.sparkSession.range(1, numPartitions=1).select(ordered)
+    write_table(table.toDF("segment", "centre"), model_folder, "centres")
 
 
 def assign(activity: DataFrame, model_folder: str) -> DataFrame:

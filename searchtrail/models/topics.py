@@ -57,8 +57,8 @@ def topic_words(keys: DataFrame, min_words: int = 5) -> DataFrame:
     """Each `word` of a topic with its `degree`, learned from distinct query keys."""
     typed = keys.select(_words().alias("words"))
     placed = typed.select("words", F.posexplode("words").alias("at", "word"))
-    near = placed.select("word", F.explode(F.slice("words", F.col("at") + 2, _WORD_REACH)).alias("other"))
-    links = near.select(both_ways("word", "other"))
+    following = F.slice("words", F.col("at") + 2, _WORD_REACH)
+    links = placed.withColumn("other", F.explode(following)).select(both_ways("word", "other"))
     links = links.groupBy("word", "other").agg(F.count("*").alias("weight"))
     communities = named_communities(Graph.from_names(placed.select("word"), links))
     return communities.where(F.col("community_size") >= min_words).select(

@@ -102,11 +102,11 @@ def result_entries(searches: DataFrame, opens: DataFrame, *columns: str) -> Data
     pieces = distinct.select("*", F.inline(F.when(is_long, singly).otherwise(whole)))
 
     was_opened = F.coalesce(F.array_contains("opened_docs", F.col("doc_id")), F.lit(False))
-    position = F.col("skipped") + F.col("at") + 1
     return (
         join_split(pieces, opened, [*LINK_KEY, "slot"], "left")
         .select("*", F.posexplode("docs").alias("at", "doc_id"))
-        .select(*EVENT_KEY, *columns, position.alias("position"), "doc_id", was_opened.alias("opened"))
+        .withColumns({"position": F.col("skipped") + F.col("at") + 1, "opened": was_opened})
+        .select(*EVENT_KEY, *columns, "position", "doc_id", "opened")
     )
 
 

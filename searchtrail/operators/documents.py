@@ -36,13 +36,11 @@ def collection_rollup(heads: DataFrame, opens: DataFrame) -> DataFrame:
     multiplies them.
     """
     cell = ["open_month", "collection"]
-    members = F.array(
-        F.struct("doc_id", F.lit(None).cast("long").alias("session_id")),
-        F.struct(F.lit(None).cast("string").alias("doc_id"), "session_id"),
-    )
+    month = month_of(F.col("ts")).alias("open_month")
     cube = (
-        distinct_events(with_open_dates(opens, heads), month_of(F.col("ts")).alias(cell[0]), "doc_id")
-        .select(cell[0], collection_of(F.col("doc_id")).alias(cell[1]), F.inline(members))
+        distinct_events(with_open_dates(opens, heads), month, "doc_id")
+        .withColumn("collection", collection_of(F.col("doc_id")))
+        .selectExpr(*cell, "stack(2, doc_id, null, null, session_id) AS (doc_id, session_id)")
         .groupBy(*cell, "doc_id", "session_id")
         .agg(F.count("doc_id").alias("opens"))
         .cube(*cell)
@@ -105,7 +103,8 @@ def dwell_times(
     A pause above `longest_s` means that the user left. The median is exact and comes from counts
     per second of dwell, so a popular document needs no more memory than any other.
     """
-    steps = consecutive(all_events(quick, cards, opens), "session_id", "seq", "kind", "ts", "doc_id")
+    events = all_events(quick, cards, opens)
+    steps = consecutive(events, "session_id", "seq", "kind", "ts", "doc_id")
     dwell = F.col("dwell")
     histogram = (
         steps.where(F.col("this.kind") == OPEN)

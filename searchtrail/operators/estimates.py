@@ -122,8 +122,8 @@ def heavy_hitter_queries(quick: DataFrame, share: float = 0.002) -> DataFrame:
     share it, and estimates the number of distinct searches. Only queries whose counter is high
     enough are shuffled and counted, exactly, in the second pass; the long tail never is.
     """
-    counters = int(16 / share)
-    searches = keyed_searches(quick).withColumn("counter", F.pmod(F.xxhash64("query_key"), counters))
+    counter = F.pmod(F.xxhash64("query_key"), int(16 / share))
+    searches = keyed_searches(quick).withColumn("counter", counter)
     total = searches.agg(F.approx_count_distinct(F.xxhash64(*EVENT_KEY), 0.03)).first()[0]
     # Halfway between the two bounds, which leaves room for ten standard errors in the total.
     threshold = 0.75 * share * total

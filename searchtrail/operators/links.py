@@ -28,8 +28,9 @@ def with_open_times(opens: DataFrame, heads: DataFrame) -> DataFrame:
     The few undated rows are picked out at the scan, so the others never enter the join.
     """
     dated = opens.where(F.col("ts").isNotNull())
+    undated = opens.where(F.col("ts").isNull()).drop("ts")
     starts = heads.select("session_id", F.col("start_ts").alias("ts"))
-    repaired = join_split(opens.where(F.col("ts").isNull()).drop("ts"), starts, ["session_id"], "left")
+    repaired = join_split(undated, starts, ["session_id"], "left")
     return dated.withColumn("ts_imputed", F.lit(False)).unionByName(
         repaired.withColumn("ts_imputed", F.lit(True))
     )

@@ -59,13 +59,12 @@ def skipped_line_census(sessions: DataFrame) -> DataFrame:
         lambda line: F.regexp_extract(line, r"\A[A-Za-z_]*", 0),
     )
     per_session = F.transform(
-        F.array_distinct("kinds"),
-        lambda kind: F.struct(kind.alias("line_kind"), count_equal(F.col("kinds"), kind).alias("n")),
+        F.array_distinct("kinds"), lambda kind: F.struct(kind, count_equal(F.col("kinds"), kind))
     )
     return (
         session_bodies(sessions)
         .select("landed_at", F.sort_array(kinds).alias("kinds"))
-        .select("landed_at", F.inline(per_session))
+        .select("landed_at", F.inline(per_session).alias("line_kind", "n"))
         .groupBy("line_kind")
         .agg(
             F.sum("n").alias("line_count"),

@@ -37,7 +37,8 @@ def assemble_sessions(sessions: DataFrame) -> DataFrame:
         parsed = parsed.withColumn("events", _extended(F.col("events"), step))
 
     by_search = F.transform(
-        _kept(OPEN), lambda event: F.struct(event["search_id"].alias("id"), _open(event).alias("open"))
+        _kept(OPEN),
+        lambda event: F.struct(event["search_id"].alias("id"), _open(event).alias("open")),
     )
     return (
         parsed.withColumn("opens_by_search", F.sort_array(by_search))

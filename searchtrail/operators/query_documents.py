@@ -49,11 +49,16 @@ def open_entropy(quick: DataFrame, opens: DataFrame) -> DataFrame:
     additions = (
         links.groupBy("query_key", "doc_id")
         .agg(F.sum(pairs).alias("every"), F.sum(pairs * F.col("held")).alias("counted"))
-        .select("query_key", (counted == 0).cast("int"), every - counted, _bits(every) - _bits(counted))
+        .select(
+            "query_key",
+            (counted == 0).cast("int").alias("documents"),
+            (every - counted).alias("pairs"),
+            (_bits(every) - _bits(counted)).alias("bits"),
+        )
     )
     entropy = F.log2(F.sum("pairs")) - F.sum("bits") / F.sum("pairs")
     return (
-        held_totals.union(additions)
+        held_totals.unionByName(additions)
         .groupBy("query_key")
         .agg(F.when(F.sum("documents") == 1, 0.0).otherwise(entropy).alias("open_entropy"))
     )
@@ -75,8 +80,9 @@ def _links(asked: DataFrame, opened: DataFrame, long: DataFrame) -> tuple[DataFr
     held = materialize_if_any(largest, "held-ids")
 
     paired = join_split(opened, join_split(asked, held, [*LINK_KEY, "query_key"], "anti"), LINK_KEY)
-    probes = join_split(paired.select("query_key", "doc_id"), held.select(asked.columns), ["query_key"])
-    found = join_split(probes.distinct(), opened, [*LINK_KEY, "doc_id"])
+    elsewhere = paired.select("query_key", "doc_id")
+    probes = join_split(elsewhere, held.select(asked.columns), ["query_key"]).distinct()
+    found = join_split(probes, opened, [*LINK_KEY, "doc_id"])
     return paired.withColumn("held", F.lit(0)).unionByName(found.withColumn("held", F.lit(1))), held
 
 

@@ -17,7 +17,8 @@ _NOTHING_DELETED = 0
 def keyboard_layout_queries(quick: DataFrame) -> DataFrame:
     """Latin queries whose keystrokes spell, on the Russian layout, a query that was also made."""
     key = F.col("query_key")
-    counts = distinct_events(keyed_searches(quick), key).groupBy(key).agg(F.count("*").alias("searches"))
+    searches = distinct_events(keyed_searches(quick), key)
+    counts = searches.groupBy(key).agg(F.count("*").alias("searches"))
     meant = counts.toDF("meant_key", "meant_searches")
     return (
         counts.where(key.rlike("[a-z]") & ~key.rlike(r"[Ѐ-ӿ]"))
@@ -39,7 +40,8 @@ def completions(
         .where(F.col("sessions") >= min_sessions)
     )
     lengths = F.sequence(F.lit(1), F.least(F.length(key), F.lit(longest_typed)))
-    offers = offered.withColumn("length", F.explode(lengths)).withColumn("typed", F.left(key, "length"))
+    offers = offered.withColumn("length", F.explode(lengths))
+    offers = offers.withColumn("typed", F.left(key, "length"))
     best = top_places(offers, ["typed"], [F.desc("sessions"), key], places)
     return best.select("typed", "place", key, "sessions")
 

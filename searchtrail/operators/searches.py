@@ -83,7 +83,8 @@ def query_scorecard(quick: DataFrame, opens: DataFrame) -> DataFrame:
 
 def zero_result_queries(quick: DataFrame, opens: DataFrame) -> DataFrame:
     """Queries that found nothing, and how often the session then opened nothing more."""
-    searches = distinct_events(keyed_searches(quick), "query_key", "ts", found_nothing().alias("failed"))
+    failed = found_nothing().alias("failed")
+    searches = distinct_events(keyed_searches(quick), "query_key", "ts", failed)
     last_opens = opens.groupBy("session_id").agg(F.max("seq").alias("last_open"))
     went_on = F.coalesce(F.col("last_open") > F.col("seq"), F.lit(False))
     failures = (
@@ -101,8 +102,8 @@ def zero_result_queries(quick: DataFrame, opens: DataFrame) -> DataFrame:
 
 def reformulations(quick: DataFrame, opens: DataFrame) -> DataFrame:
     """Which query users type after which, and how often only the second led to an open."""
-    searches = keyed_searches(quick).select(*EVENT_KEY, "search_id", "query_key")
-    steps = consecutive(with_open_flag(searches, opens), "session_id", "seq", "query_key", "has_open")
+    searches = with_open_flag(keyed_searches(quick), opens)
+    steps = consecutive(searches, "session_id", "seq", "query_key", "has_open")
     before, after = F.col("this"), F.col("next")
     return (
         steps.where(before["query_key"] != after["query_key"])
@@ -126,6 +127,7 @@ def result_list_drift(quick: DataFrame) -> DataFrame:
     # The window holds one row per month, however common the query.
     history = Window.partitionBy("query_key").orderBy("search_month")
     now, then = F.col("docs"), F.col("earlier_docs")
+    overlap = F.size(F.array_intersect(now, then)) / F.size(F.array_union(now, then))
     return (
         monthly.withColumns(
             {
@@ -139,7 +141,7 @@ def result_list_drift(quick: DataFrame) -> DataFrame:
             "search_month",
             F.size(F.array_except(now, then)).cast("long").alias("added"),
             F.size(F.array_except(then, now)).cast("long").alias("removed"),
-            (F.size(F.array_intersect(now, then)) / F.size(F.array_union(now, then))).alias("overlap"),
+            overlap.alias("overlap"),
             (F.get(now, 0) != F.get(then, 0)).alias("top_changed"),
         )
     )

@@ -51,7 +51,8 @@ def _median_gaps(seconds: DataFrame) -> DataFrame:
     between = consecutive(seconds, "session_id", "second").select(
         "session_id", F.col("next.second") - F.col("this.second"), F.lit(1)
     )
-    histogram = within.union(between).dropna().groupBy("session_id", "gap").agg(F.sum("n").alias("n"))
+    gaps = within.union(between).dropna()
+    histogram = gaps.groupBy("session_id", "gap").agg(F.sum("n").alias("n"))
     ranked = with_ranks(histogram, ["session_id"], "gap", "n")
     return ranked.groupBy("session_id").agg(median_of("gap").alias("median_gap_s"))
 

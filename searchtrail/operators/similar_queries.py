@@ -17,7 +17,9 @@ _MIN_HASHES = 64
 _BAND_WIDTHS = (4, 8, 16)
 
 
-def similar_queries(quick: DataFrame, min_overlap: float = 0.6, min_documents: int = 5) -> DataFrame:
+def similar_queries(
+    quick: DataFrame, min_overlap: float = 0.6, min_documents: int = 5
+) -> DataFrame:
     """For each query, the most similar other that MinHash finds, with their exact Jaccard overlap.
 
     A query needs one good partner, not all of them. In each of its buckets it is compared with
@@ -57,9 +59,8 @@ def _candidates(keys: DataFrame, min_overlap: float) -> DataFrame:
         for width in _BAND_WIDTHS
         for start in range(1, _MIN_HASHES + 1, width)
     ]
-    buckets = keys.select(
-        "id", "size", F.xxhash64("query_key").alias("lot"), F.explode(F.array(*bands)).alias("bucket")
-    )
+    lots = keys.withColumn("lot", F.xxhash64("query_key"))
+    buckets = lots.select("id", "size", "lot", F.explode(F.array(*bands)).alias("bucket"))
     draw = F.xxhash64("bucket", "lot")
     drawn = (
         buckets.groupBy("bucket")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtrail.operators import (
     archive_audits,
     cards,
-    co_opens,
     documents,
     estimates,
+    frequent_sets,
     links,
     query_help,
+    related,
     searches,
     sessions,
     similar_queries,
@@ -148,12 +149,12 @@ def document_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the five others most often opened in the same session."""
-    return co_opens.related_documents(Tables(spark, data_dir).opens)
+    return related.related_documents(Tables(spark, data_dir).opens)
 
 
 def frequent_document_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of documents that are often opened together."""
-    return co_opens.frequent_document_sets(Tables(spark, data_dir).opens)
+    return frequent_sets.frequent_document_sets(Tables(spark, data_dir).opens)
 
 
 def daily_search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

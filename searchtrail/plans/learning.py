@@ -51,7 +51,7 @@ def document_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each document's appeal for each query, and list how often each position is looked at."""
+    """How often each position is looked at. Documents' appeal for each query is stored too."""
     tables = Tables(spark, data_dir)
     model = ClickModel.fit(tables.quick, tables.opens)
     write_table(model.appeals(), scratch_folder(spark, "click-model"), "appeals")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.jobs import analysis, compaction, loads
+from searchtrail.jobs import analysis, archiving, compaction, loads
 from searchtrail.jobs.daily_table import DailyOpensTable
 from searchtrail.jobs.incremental import SessionStore
 from searchtrail.operators import event_tables, links, log_audits, nesting, parsing, reports
+from searchtrail.plans.archive import archive_validation
 from searchtrail.sources.logs import SESSION_KEY, split_sessions
 from searchtrail.sources.tables import Tables
 from searchtrail.storage.scratch import scratch_folder
@@ -124,6 +125,13 @@ def load_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_manifest(loads.load_event_tables(sessions, scratch_folder(spark, "tables")))
 
 
+def archive_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the logs as archive tables, and validate those."""
+    output = scratch_folder(spark, "archive")
+    archiving.archive_logs(_landed_sessions(spark, data_dir), output)
+    return archive_validation(spark, output)
+
+
 def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logs month by month, each file once, and list the resulting ledger."""
     store = SessionStore(spark, scratch_folder(spark, "session-store"))

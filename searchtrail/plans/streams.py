@@ -1,4 +1,4 @@
-"""Queries that read the tables as streams until they have caught up, and return what they stored."""
+"""Queries that read the tables as streams until caught up, and return what they stored."""
 
 from __future__ import annotations
 

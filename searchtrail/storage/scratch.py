@@ -8,10 +8,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchtrail.session import is_local, scoped_settings
 from searchtrail.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, a cached plan keeps all its shuffle partitions, however empty or skewed.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach. It lasts as long as the application."""
@@ -38,8 +42,10 @@ def materialize_if_any(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a `with` block. Lost parts are computed again."""
+    with scoped_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
@@ -48,6 +54,6 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()

@@ -46,7 +46,8 @@ class VersionedTable:
         self._path = path
         self._schema = schema
         self._versions = Folder(spark, f"{path}/_versions")
-        self._last_seen = sum(name.endswith(".json") for name in self._versions.names())
+        stems = (name.removesuffix(".json") for name in self._versions.names())
+        self._last_seen = max(map(int, filter(str.isdigit, stems)), default=0)
 
     @property
     def version(self) -> int:

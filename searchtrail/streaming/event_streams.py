@@ -19,6 +19,7 @@ from searchtrail.storage.versioned import Change, VersionedTable, adding
 from searchtrail.streaming.job import StreamJob, first_arrivals
 
 _DOCUMENT = "document"
+_COUNTED = {"quick_searches": QUICK, "card_searches": CARD, "opens": OPEN, "documents": _DOCUMENT}
 
 # Sessions with neighbouring ids share a bucket, so a batch of recent ones rewrites few buckets.
 _IDS_PER_RUN_BITS = 16
@@ -133,7 +134,8 @@ class SessionSummaries(StreamJob):
         event = F.struct("kind", F.col("seq").cast("string").alias("item"))
         document = F.struct(F.lit(_DOCUMENT).alias("kind"), F.col("doc_id").alias("item"))
         facts = F.when(F.col("kind") == OPEN, F.array(event, document)).otherwise(F.array(event))
-        rows = all_events(quick, cards, opens).select("session_id", "ts", "loaded_at", F.inline(facts))
+        events = all_events(quick, cards, opens)
+        rows = events.select("session_id", "ts", "loaded_at", F.inline(facts))
         new = first_arrivals(rows, ["session_id", "kind", "item"], forget_after)
         return self._start(new, cache=True)
 
@@ -142,22 +144,25 @@ class SessionSummaries(StreamJob):
         return self._summaries.read()
 
     def _store(self, batch: DataFrame, change: Change) -> None:
-        kinds = {"quick_searches": QUICK, "card_searches": CARD, "opens": OPEN, "documents": _DOCUMENT}
+        bucket = F.pmod(F.shiftright("session_id", _IDS_PER_RUN_BITS), _SESSION_BUCKETS)
         news = batch.groupBy("session_id").agg(
-            *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()),
+            *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTED.items()),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
+        self._summaries.merge(news, change, bucket, _combined_summaries)
 
-        def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            return stored.unionByName(rows).groupBy("session_id").agg(
-                *(F.sum(name).alias(name) for name in kinds),
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-            )
 
-        bucket = F.pmod(F.shiftright("session_id", _IDS_PER_RUN_BITS), _SESSION_BUCKETS)
-        self._summaries.merge(news, change, bucket, combine)
+def _combined_summaries(stored: DataFrame, news: DataFrame) -> DataFrame:
+    return (
+        stored.unionByName(news)
+        .groupBy("session_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in _COUNTED),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+    )
 
 
 class DocumentWindows(StreamJob):

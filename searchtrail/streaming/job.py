@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from searchtrail.session import scoped_settings
+from searchtrail.session import is_local, scoped_settings
 from searchtrail.storage.scratch import cached
 from searchtrail.storage.versioned import Change, VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State lives on the executors' disks and is logged to the checkpoint, so it can outgrow memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,7 +52,11 @@ class StreamJob(ABC):
             .trigger(**self._trigger)
             .foreachBatch(self._handle_cached if cache else self._handle)
         )
-        with scoped_settings(self._spark, _STATE_ON_DISK):
+        settings = dict(_STATE_ON_DISK)
+        if is_local(self._spark) and self._spark.conf.get(_PARTITIONS, None) is None:
+            # Every partition is a state store, and the default of 200 only slows one machine down.
+            settings[_PARTITIONS] = str(self._spark.sparkContext.defaultParallelism)
+        with scoped_settings(self._spark, settings):
             return writer.start()
 
     def _handle(self, batch: DataFrame, number: int) -> None:

@@ -33,10 +33,15 @@ _CARD_VALUES = [
 ]
 _QUERIES = [
     "налог", "НАЛОГ", " налог\t", "налоги", "нлог", "налаг", "нлаог", "на лог", "yfkju", "YFKJU",
-    "yfkju b", "налог  и", "", " \x0b", "\xa0", "a", "b", "ab", "aa", "a{b}c", "x\ry", "12.03", "ёж",
-    "`;", "t;", "еж", "очень длинный запрос " * 8, "очень длинный запрос " * 7 + "очень длиный запрос",
+    "yfkju b", "налог  и", "", " \x0b", "\xa0", "a", "b", "ab", "aa", "a{b}c", "x\ry", "12.03",
+    "ёж", "`;", "t;", "еж", "очень длинный запрос " * 8,
+    "очень длинный запрос " * 7 + "очень длиный запрос",
 ]
 _FIELDS = ["$0", "$0", "$134", "$134", "$00", "$7", "$"]
+# Just before a midnight, a month's end, and both changes of daylight saving time.
+_START_HOURS = [
+    (2023, 11, 5, 0), (2023, 12, 31, 23), (2024, 1, 3, 23), (2024, 1, 31, 23), (2024, 3, 10, 1),
+]
 
 
 def messy_tables(seed: int, files: int = 150, sessions: int = 120) -> dict[str, list[tuple]]:
@@ -53,19 +58,20 @@ def messy_tables(seed: int, files: int = 150, sessions: int = 120) -> dict[str,
 
 
 def _log_file(chance: random.Random, file_id: int) -> tuple:
-    landed_at = dt.datetime(2024, chance.randint(1, 3), chance.choice([1, 29]), chance.choice([0, 23]))
+    pick = chance.choice
+    landed_at = dt.datetime(2024, chance.randint(1, 3), pick([1, 29]), pick([0, 23]))
     # Files with the same content seed hold the same sessions, laid out differently.
-    content = random.Random(chance.choice([1, 2, chance.random(), chance.random(), chance.random()]))
+    content = random.Random(pick([1, 2, chance.random(), chance.random(), chance.random()]))
     lines = [_log_line(content)] if content.random() < 0.15 else []
     for _ in range(content.choice([0, 1, 1, 2, 4])):
         lines.append(f"SESSION_START {_log_time(content)}")
         for _ in range(content.choice([0, 2, 8, 20])):
             lines.extend(_log_line(content).split("\n"))
     padding = ["", "", "", " ", "\t", "\x00", "\r", "\n", "\x1f "]
-    text = "\n".join(chance.choice(padding) + line + chance.choice(padding) for line in lines)
+    text = "\n".join(pick(padding) + line + pick(padding) for line in lines)
     raw = text.encode("cp1251").replace(b"284", b"2\x984")
     mark = b"\xef\xbb\xbf" if chance.random() < 0.1 else b""
-    return log_file(file_id, mark + raw, chance.choice(["front1", "front2"]), landed_at)
+    return log_file(file_id, mark + raw, pick(["front1", "front2"]), landed_at)
 
 
 def _log_time(chance: random.Random) -> str:
@@ -100,11 +106,9 @@ def _log_line(chance: random.Random) -> str:
 def _archive(chance: random.Random, sessions: int) -> dict[str, list[tuple]]:
     pick = chance.choice
     tables = {name: [] for name in ("session_heads", "quick_events", "card_events", "open_events")}
-    # Just before a midnight, a month's end, and both changes of daylight saving time.
-    starts = [(2023, 11, 5, 0), (2023, 12, 31, 23), (2024, 1, 3, 23), (2024, 1, 31, 23), (2024, 3, 10, 1)]
     for number in range(sessions):
         session = pick([number, -number - 1, 2**62 + number])
-        start = dt.datetime(*pick(starts), 58)
+        start = dt.datetime(*pick(_START_HOURS), 58)
         if chance.random() < 0.9:
             tables["session_heads"].append((session, pick([start] * 5 + [None])))
         pace = pick([[0, 1, 2, 9], [5, 6], [-40, 29, 30, 1800, 1801], [100, 200_000]])

@@ -18,20 +18,20 @@ from searchtrail.plans.catalog import sql_for, with_shared_relations
 
 NOON = dt.datetime(2024, 1, 15, 12)
 
-_TIME = pa.timestamp("us")
-_DOCS = ("result_docs", pa.list_(pa.string()))
-_PARAM = pa.struct([("field_code", pa.string()), ("field_value", pa.string())])
-_EVENT = [("session_id", pa.int64()), ("seq", pa.int32()), ("ts", _TIME), ("search_id", pa.string())]
+_TIME, _TEXT, _ID = pa.timestamp("us"), pa.string(), pa.int64()
+_DOCS = ("result_docs", pa.list_(_TEXT))
+_PARAM = pa.struct([("field_code", _TEXT), ("field_value", _TEXT)])
+_EVENT = [("session_id", _ID), ("seq", pa.int32()), ("ts", _TIME), ("search_id", _TEXT)]
 _LOADED = ("loaded_at", _TIME)
 ARROW_SCHEMAS = {
     "log_files": pa.schema(
-        [("file_id", pa.int64()), ("folder", pa.string()), ("landed_at", _TIME), ("raw_bytes", pa.binary())]
+        [("file_id", _ID), ("folder", _TEXT), ("landed_at", _TIME), ("raw_bytes", pa.binary())]
     ),
-    "session_heads": pa.schema([("session_id", pa.int64()), ("start_ts", _TIME)]),
-    "quick_events": pa.schema([*_EVENT, ("query_text", pa.string()), _DOCS, _LOADED]),
+    "session_heads": pa.schema([("session_id", _ID), ("start_ts", _TIME)]),
+    "quick_events": pa.schema([*_EVENT, ("query_text", _TEXT), _DOCS, _LOADED]),
     "card_events": pa.schema([*_EVENT, ("params", pa.list_(_PARAM)), _DOCS, _LOADED]),
-    "open_events": pa.schema([*_EVENT, ("doc_id", pa.string()), _LOADED]),
-    "watch_terms": pa.schema([("doc_id", pa.string()), ("spelling", pa.string())]),
+    "open_events": pa.schema([*_EVENT, ("doc_id", _TEXT), _LOADED]),
+    "watch_terms": pa.schema([("doc_id", _TEXT), ("spelling", _TEXT)]),
 }
 
 

@@ -9,7 +9,8 @@ from tests.support import quick, rows_of, sql_rows, write_tables
 
 QUERY_OVERLAPS = """
     WITH listed AS (SELECT DISTINCT query_key, unnest(result_docs) AS doc_id FROM keyed),
-    sized AS (SELECT *, count(*) OVER (PARTITION BY query_key) AS size FROM listed QUALIFY size >= 5)
+    sized AS (SELECT *, count(*) OVER (PARTITION BY query_key) AS size
+              FROM listed QUALIFY size >= 5)
     SELECT a.query_key, b.query_key, count(*) / (a.size + b.size - count(*)) AS overlap
     FROM sized a JOIN sized b USING (doc_id)
     WHERE a.query_key <> b.query_key

@@ -12,8 +12,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.arrays import constant_array, count_equal, entries_with
-from searchtrail.operators.co_opens import related_documents
 from searchtrail.operators.ordering import chunk_of, consecutive, numbered, running
+from searchtrail.operators.related import related_documents
 from searchtrail.operators.skew import join_split
 from searchtrail.plans import archive, learning
 from searchtrail.session import scoped_settings
@@ -29,12 +29,10 @@ from tests.support import (
 )
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
-small_rows = st.lists(
-    st.fixed_dictionaries(
-        {"key": st.integers(0, 1), "at": st.integers(-9, 30), "value": st.none() | st.integers(0, 3)}
-    ),
-    min_size=20,
+small_row = st.fixed_dictionaries(
+    {"key": st.integers(0, 1), "at": st.integers(-9, 30), "value": st.none() | st.integers(0, 3)}
 )
+small_rows = st.lists(small_row, min_size=20)
 
 
 def frame_of(spark, rows):
@@ -46,7 +44,8 @@ def frame_of(spark, rows):
 @given(rows=small_rows, width=st.integers(1, 8))
 def test_consecutive_equals_lead(spark, rows, width):
     frame, row = frame_of(spark, rows), F.struct("at", "value")
-    plain = frame.distinct().select("key", row, F.lead(row).over(Window.partitionBy("key").orderBy(row)))
+    window = Window.partitionBy("key").orderBy(row)
+    plain = frame.distinct().select("key", row, F.lead(row).over(window))
     found = consecutive(frame, "key", "at", "value", width=width).collect()
     assert len(found) == len(set(found)) and set(found) == set(plain.collect())
 
@@ -70,7 +69,8 @@ def test_numbering_runs_across_partitions(spark):
 
 
 def test_binary_search_equals_a_scan(spark):
-    items = F.transform(F.array_repeat("id", F.col("id").cast("int")), lambda n, i: F.hash(n, i) % 9)
+    size = F.col("id").cast("int")
+    items = F.transform(F.array_repeat(size, size), lambda n, i: F.hash(n, i) % 9)
     probes = spark.range(70).select(F.sort_array(items).alias("items"))
     probes = probes.withColumn("structs", F.arrays_zip("items"))
     probes = probes.withColumn("x", F.explode(F.sequence(F.lit(-10), F.lit(10))))

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtrail import cli
-from searchtrail.jobs import analysis, compaction, loads
+from searchtrail.jobs import analysis, archiving, compaction, loads
 from searchtrail.jobs.daily_table import DailyOpensTable
 from searchtrail.jobs.incremental import SessionStore
-from searchtrail.operators import parsing, reports
+from searchtrail.operators import links, parsing, reports
 from searchtrail.session import scoped_settings
 from searchtrail.sources.logs import LogFormat, read_session_logs, split_sessions
 from searchtrail.sources.tables import Tables
@@ -79,6 +79,12 @@ def test_a_second_load_replaces_the_first(spark, sessions, messy_data, small_dat
     assert all((tmp_path / name / "session_date=2021-03-01").is_dir() for name in tables)
 
 
+def test_archived_logs_give_the_same_daily_opens_as_the_logs(sessions, tmp_path):
+    stored = archiving.archive_logs(sessions, str(tmp_path))
+    from_archive = links.daily_doc_opens(stored.heads, stored.quick, stored.opens)
+    assert rows_of(from_archive) == rows_of(reports.daily_opens(sessions))
+
+
 def test_quarantine_is_divided_by_code_and_never_doubled(sessions, messy_data, tmp_path):
     loads.quarantine_bad_lines(sessions, str(tmp_path))
     stored = loads.quarantine_bad_lines(sessions, str(tmp_path))
@@ -165,6 +171,7 @@ class TestCommandLine:
         ("command", "written"),
         [
             (["load"], "manifest"),
+            (["archive"], "open_events.parquet"),
             (["nest"], "sessions"),
             (["load-new"], "ledger"),
             (["merge", "monday"], "daily_open_counts"),

@@ -186,7 +186,8 @@ def test_worked_example(sessions_of):
     assert rows_of(found.session_count) == [(2,)]
     assert rows_of(found.daily_opens) == example.DAILY_OPENS
     assert rows_of(found.card_matches) == example.CARD_MATCHES
-    assert dict(rows_of(found.parse_errors)) == dict.fromkeys(syntax.ERROR_CODES, 0) | example.ERRORS
+    zeros = dict.fromkeys(syntax.ERROR_CODES, 0)
+    assert dict(rows_of(found.parse_errors)) == zeros | example.ERRORS
 
 
 @pytest.mark.parametrize("name", ["quick_searches", "card_searches", "doc_opens"])

@@ -67,7 +67,8 @@ class TestOpenProbability:
 
 class TestCollectionClassifier:
     LABELLED = """
-        SELECT session_id, s.seq, s.ts, query_text, arg_min(split_part(doc_id, '_', 1), o.seq) AS actual
+        SELECT session_id, s.seq, s.ts, query_text,
+               arg_min(split_part(doc_id, '_', 1), o.seq) AS actual
         FROM quick s JOIN opened o USING (session_id, search_id) GROUP BY ALL
     """
 
@@ -81,13 +82,15 @@ class TestCollectionClassifier:
         assert len({(text, row[-1]) for text, row in zip(texts, found)}) == len(set(texts))
 
     def test_beats_the_commonest_label(self, spark, medium_data):
-        found = rows_of(learning.query_collection_classifier(spark, medium_data), "actual", "predicted")
-        [(_, commonest)] = Counter(actual for actual, _ in found).most_common(1)
-        assert sum(actual == predicted for actual, predicted in found) >= commonest + 0.1 * len(found)
+        found = learning.query_collection_classifier(spark, medium_data).collect()
+        [(_, commonest)] = Counter(row.actual for row in found).most_common(1)
+        assert sum(row.actual == row.predicted for row in found) >= commonest + 0.1 * len(found)
 
     def test_predicts_null_without_training(self, spark, tmp_path):
         data = write_tables(
-            tmp_path, quick_events=[quick(1, 1, "a", ts=FEBRUARY)], open_events=[opened(1, 2, "A_1")]
+            tmp_path,
+            quick_events=[quick(1, 1, "a", ts=FEBRUARY)],
+            open_events=[opened(1, 2, "A_1")],
         )
         assert rows_of(learning.query_collection_classifier(spark, data)) == [(1, 1, "A", None)]
 
@@ -95,7 +98,7 @@ class TestCollectionClassifier:
 class TestRecommendations:
     @staticmethod
     def run(spark, data_dir):
-        """The recommended, visible and hidden documents by session, and the chart of visible ones."""
+        """Recommended, visible and hidden documents by session, and the popularity chart."""
         visible = dict(
             sql_rows(
                 data_dir,
@@ -153,9 +156,12 @@ class TestSegments:
         means = np.array([points[segment == each].mean(axis=0) for each in range(5)])
         nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
         assert np.mean(nearest == segment) >= 0.99
-        assert ((points - means[segment]) ** 2).sum() <= 0.3 * points.var(axis=0).sum() * len(points)
+        scatter = ((points - means[segment]) ** 2).sum()
+        assert scatter <= 0.3 * points.var(axis=0).sum() * len(points)
 
-    @pytest.mark.parametrize("lengths", [[1, 1, 2], [1, 2, 3, 4, 5], [1] * 50 + [60, 61, 62, 63, 900]])
+    @pytest.mark.parametrize(
+        "lengths", [[1, 1, 2], [1, 2, 3, 4, 5], [1] * 50 + [60, 61, 62, 63, 900]]
+    )
     def test_uses_as_many_segments_as_it_can(self, spark, tmp_path, lengths):
         data = write_tables(tmp_path, open_events=readings([["A_1"] * n for n in lengths]))
         used = set(rows_of(learning.session_segments(spark, data), "segment"))
@@ -167,9 +173,10 @@ class TestForecast:
         found = rows_of(learning.daily_opens_forecast(spark, any_data))
         assert [row[:-1] for row in found] == sql_rows(
             any_data,
-            """WITH o AS (SELECT split_part(doc_id, '_', 1) AS collection, open_date, seq FROM opened)
+            """WITH o AS (SELECT split_part(doc_id, '_', 1) AS collection, * FROM opened)
                SELECT collection, open_date, count(seq)
-               FROM (SELECT DISTINCT collection, DATE '2024-02-16' + unnest(range(14))::INT AS open_date
+               FROM (SELECT DISTINCT collection,
+                            DATE '2024-02-16' + unnest(range(14))::INT AS open_date
                      FROM o WHERE o.open_date < '2024-02-16')
                LEFT JOIN o USING (collection, open_date) GROUP BY ALL""",
         )
@@ -220,7 +227,7 @@ class TestClickModel:
                 if chance.random() < (0.9 if doc.startswith("GOOD") else 0.3) / position:
                     opens.append(opened(session, 1 + position, doc))
         data = write_tables(tmp_path, quick_events=searches, open_events=opens)
-        ranking = rows_of(learning.learned_result_ranking(spark, data), "query_key", "place", "doc_id")
+        ranking = [row[:3] for row in rows_of(learning.learned_result_ranking(spark, data))]
         assert [row[1:] for row in ranking[:3]] == [(1, "C_1"), (2, "B_1"), (3, "A_1")]
         assert [place for _, place, _ in ranking[3:]] == [1, 2, 3, 4, 5] * 20
         assert all(doc.startswith("GOOD") == (place == 1) for _, place, doc in ranking[3:])
@@ -229,7 +236,8 @@ class TestClickModel:
 class TestDocumentVectors:
     def test_every_document_gets_a_unit_vector(self, spark, any_data):
         found = rows_of(learning.document_vectors(spark, any_data))
-        assert [row[:1] for row in found] == sql_rows(any_data, "SELECT DISTINCT doc_id FROM visits")
+        documents = sql_rows(any_data, "SELECT DISTINCT doc_id FROM visits")
+        assert [row[:1] for row in found] == documents
         assert np.allclose([np.linalg.norm(vector) for _, vector in found], 1)
 
     def test_nearest_documents_share_the_planted_subject(self, spark, tmp_path):
@@ -248,7 +256,8 @@ class TestDocumentVectors:
             """SELECT doc_id, lead(doc_id) OVER (PARTITION BY session_id ORDER BY seq) AS following
                FROM opened WHERE session_id % 5 = 0 QUALIFY doc_id <> following""",
         )
-        steps = np.array([(vectors[a], vectors[b]) for a, b in held_out if {a, b} <= vectors.keys()])
+        known = [(a, b) for a, b in held_out if a in vectors and b in vectors]
+        steps = np.array([(vectors[a], vectors[b]) for a, b in known])
         true = (steps[:, 0] * steps[:, 1]).sum(axis=1)
         shuffled = (steps[:, 0] * np.random.default_rng(1).permutation(steps[:, 1])).sum(axis=1)
         assert np.mean(true > shuffled) >= 0.65
@@ -273,5 +282,9 @@ class TestTopics:
         found = learning.query_topics(spark, write_tables(tmp_path, quick_events=searches))
         stem = F.regexp_extract("top_words", "tax|rent", 0)
         assert rows_of(found.select(F.month("search_month"), stem, "share")) == [
-            (None, "", 1.0), (1, "rent", 0.25), (1, "tax", 0.75), (2, "rent", 0.75), (2, "tax", 0.25),
+            (None, "", 1.0),
+            (1, "rent", 0.25),
+            (1, "tax", 0.75),
+            (2, "rent", 0.75),
+            (2, "tax", 0.25),
         ]

@@ -22,7 +22,10 @@ ARCHIVE_QUERIES = [name for name, query in QUERIES.items() if query.__module__ =
 def as_if_large(spark, monkeypatch):
     """Plan as for inputs that are too large to spread out or to broadcast."""
     monkeypatch.setattr(skew, "SMALL_SCAN_BYTES_PER_CORE", 0)
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with scoped_settings(spark, large):
         yield
 
@@ -51,7 +54,9 @@ def test_archive_scans_are_pruned(spark, small_data):
     assert "GreaterThanOrEqual(seq,4096)" in plan_of(archive.event_transitions(spark, small_data))
 
 
-@pytest.mark.parametrize("name", ["top_documents_per_day", "query_completions", "related_documents"])
+@pytest.mark.parametrize(
+    "name", ["top_documents_per_day", "query_completions", "related_documents"]
+)
 def test_top_lists_are_cut_before_the_shuffle(spark, small_data, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, small_data)))
 

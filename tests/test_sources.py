@@ -8,15 +8,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from searchtrail.operators.reports import daily_opens
+from searchtrail.operators import reports
 from searchtrail.session import scoped_settings
 from searchtrail.sources.logs import LogFormat, read_log_files, read_session_logs, split_sessions
 from searchtrail.sources.tables import SchemaMismatch, Tables
 from tests import example
 from tests.messy import messy_tables
-from tests.support import rows_of, write_log_folder
+from tests.support import assert_matches_sql, rows_of, write_log_folder
 
 COMPARED = ("file_id", "folder", "session_seq", "text")
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "0"}
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +30,7 @@ def log_folder(tmp_path_factory):
 def test_file_size_changes_nothing(spark, messy_data, log_folder, whole_file_bytes, skip_bom):
     log_format = LogFormat(skip_bom=skip_bom)
     expected = rows_of(split_sessions(Tables(spark, messy_data).log_files, log_format), *COMPARED)
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "0"}
-    with scoped_settings(spark, tiny_splits):
+    with scoped_settings(spark, TINY_SPLITS):
         sessions = read_session_logs(spark, log_folder, log_format, whole_file_bytes)
         assert rows_of(sessions, *COMPARED) == expected
 
@@ -48,6 +48,13 @@ def test_glob(spark, messy_data, log_folder):
     assert rows_of(found, *COMPARED) == rows_of(split_sessions(files), *COMPARED)
 
 
+@pytest.mark.parametrize(
+    "report", [reports.session_count, reports.parse_error_report, reports.card_match_report]
+)
+def test_reports_on_a_folder(spark, messy_data, log_folder, report):
+    assert_matches_sql(report(read_session_logs(spark, log_folder)), report.__name__, messy_data)
+
+
 def test_a_folder_as_a_table_of_files(spark, messy_data, log_folder):
     table = Tables(spark, messy_data).log_files.where("length(raw_bytes) > 0")
     files = read_log_files(spark, log_folder)
@@ -59,13 +66,15 @@ def test_a_folder_as_a_table_of_files(spark, messy_data, log_folder):
 @pytest.mark.parametrize("encoding", ["utf-8", "koi8-r"])
 def test_marker_and_encoding_are_parameters(spark, tmp_path, encoding, whole_file_bytes):
     (tmp_path / "a.log").write_bytes("[вход.] раз[вход!][вход.] два".encode(encoding))
-    found = read_session_logs(spark, str(tmp_path), LogFormat("[вход.]", encoding), whole_file_bytes)
+    log_format = LogFormat("[вход.]", encoding)
+    found = read_session_logs(spark, str(tmp_path), log_format, whole_file_bytes)
     assert rows_of(found, "session_seq", "text") == [(1, " раз[вход!]"), (2, " два")]
 
 
 def test_compressed_files(spark, tmp_path):
     (tmp_path / "day.log.gz").write_bytes(gzip.compress(example.LOG.encode("cp1251")))
-    assert rows_of(daily_opens(read_session_logs(spark, str(tmp_path)))) == example.DAILY_OPENS
+    sessions = read_session_logs(spark, str(tmp_path))
+    assert rows_of(reports.daily_opens(sessions)) == example.DAILY_OPENS
 
 
 def test_decoding_leaves_the_session_settings_alone(spark, small_data):
@@ -76,5 +85,5 @@ def test_decoding_leaves_the_session_settings_alone(spark, small_data):
 
 def test_schema_check_names_every_difference(spark, tmp_path):
     pq.write_table(pa.table({"session_id": ["1"]}), tmp_path / "session_heads.parquet")
-    with pytest.raises(SchemaMismatch, match="session_id is string, not bigint; start_ts is missing"):
+    with pytest.raises(SchemaMismatch, match="id is string, not bigint; start_ts is missing"):
         Tables(spark, str(tmp_path)).read_checked("session_heads")

@@ -30,7 +30,7 @@ def add(spark, table):
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
     copy = scratch.materialize(spark.range(3), "test")
     assert rows_of(copy) == [(0,), (1,), (2,)]
     assert all(shared.removeprefix("file:") in path for path in copy.inputFiles())
