@@ -21,7 +21,7 @@ def keyboard_layout_queries(quick: DataFrame) -> DataFrame:
     counts = searches.groupBy(key).agg(F.count("*").alias("searches"))
     meant = counts.toDF("meant_key", "meant_searches")
     return (
-        counts.where(key.rlike("[a-z]") & ~key.rlike(r"[Ѐ-ӿ]"))
+        counts.where(key.rlike("[a-z]") & ~key.rlike(r"\p{InCyrillic}"))
         .withColumn("meant_key", on_russian_layout(key))
         .join(meant, "meant_key")
         .select(key, "meant_key", "searches", "meant_searches")

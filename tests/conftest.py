@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from searchtrail.plans.catalog import QUERIES
 from searchtrail.session import start_session
-from searchtrail.storage.scratch import CHECKPOINT_SETTING
+from searchtrail.storage.scratch import CHECKPOINT_SETTING, materialize
 from tests.messy import messy_tables
 from tests.support import write_tables
 
@@ -16,6 +18,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time exposes anything that isn't wall-clock arithmetic.
         "spark.sql.session.timeZone": "America/New_York",
@@ -60,3 +65,25 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture(params=["medium_data", "messy_data", "empty_data"])
 def any_data(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def finished_queries(request, spark):
+    """Every `result` that the module's selected tests need. Small jobs overlap well."""
+
+    def run(name, data_dir):
+        return materialize(QUERIES[name](spark, data_dir), "result")
+
+    wanted = dict.fromkeys(
+        (test.callspec.params["name"], request.getfixturevalue(test.callspec.params["any_data"]))
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in wanted}
+
+
+@pytest.fixture
+def result(finished_queries, name, any_data):
+    """What the query `name` returns on `any_data`."""
+    return finished_queries[name, any_data].result()

@@ -35,6 +35,11 @@ ARROW_SCHEMAS = {
 }
 
 
+def of_query(*names: str):
+    """Name the queries whose `result` a test is given."""
+    return pytest.mark.parametrize("name", names)
+
+
 def log_file(file_id, text, folder="front", landed_at=NOON):
     return file_id, folder, landed_at, text if isinstance(text, bytes) else text.encode("cp1251")
 

@@ -1,13 +1,9 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
-from __future__ import annotations
-
-import pytest
-
 from searchtrail.plans.catalog import QUERIES, has_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, of_query
 
 
-@pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
-def test_query_matches_its_sql(spark, any_data, name):
-    assert_matches_sql(QUERIES[name](spark, any_data), name, any_data)
+@of_query(*filter(has_sql, QUERIES))
+def test_query_matches_its_sql(result, name, any_data):
+    assert_matches_sql(result, name, any_data)

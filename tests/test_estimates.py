@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from searchtrail.plans import archive
-from tests.support import quick, rows_of, sql_rows, write_tables
+from tests.support import of_query, quick, rows_of, sql_rows, write_tables
 
 QUERY_OVERLAPS = """
     WITH listed AS (SELECT DISTINCT query_key, unnest(result_docs) AS doc_id FROM keyed),
@@ -19,7 +19,8 @@ QUERY_OVERLAPS = """
 """
 
 
-def test_document_reach(spark, any_data):
+@of_query("approx_document_reach")
+def test_document_reach(result, any_data):
     exact = sql_rows(
         any_data,
         """SELECT doc_id, count(DISTINCT shown_in), count(DISTINCT opened_in)
@@ -27,14 +28,15 @@ def test_document_reach(spark, any_data):
                  UNION ALL SELECT doc_id, NULL, session_id FROM opened)
            GROUP BY ALL""",
     )
-    found = rows_of(archive.approx_document_reach(spark, any_data))
+    found = rows_of(result)
     assert [row[0] for row in found] == [row[0] for row in exact]
     for estimates, counts in zip(found, exact):
         for estimate, count in zip(estimates[1:], counts[1:]):
             assert abs(estimate - count) <= max(0.05 * count, min(count, 1))
 
 
-def test_rolling_distinct_documents(spark, any_data):
+@of_query("rolling_distinct_documents")
+def test_rolling_distinct_documents(result, any_data):
     exact = sql_rows(
         any_data,
         """SELECT d.open_date, count(DISTINCT doc_id) FILTER (d.open_date = o.open_date),
@@ -44,16 +46,17 @@ def test_rolling_distinct_documents(spark, any_data):
            JOIN opened o ON d.open_date - o.open_date BETWEEN 0 AND 29
            GROUP BY ALL""",
     )
-    found = rows_of(archive.rolling_distinct_documents(spark, any_data))
+    found = rows_of(result)
     assert [row[0] for row in found] == [row[0] for row in exact]
     for estimates, counts in zip(found, exact):
         assert estimates[1:] == pytest.approx(counts[1:], rel=0.05, abs=2)
 
 
-def test_heavy_hitters(spark, any_data):
+@of_query("heavy_hitter_queries")
+def test_heavy_hitters(result, any_data):
     exact = dict(sql_rows(any_data, "SELECT query_key, count(*) FROM keyed GROUP BY ALL"))
     total = sum(exact.values())
-    found = dict(rows_of(archive.heavy_hitter_queries(spark, any_data)))
+    found = dict(rows_of(result))
     assert {key for key, searches in exact.items() if searches >= 0.002 * total} <= set(found)
     assert all(exact[key] == searches >= 0.001 * total for key, searches in found.items())
 
@@ -65,9 +68,10 @@ def test_copies_of_one_search_make_no_heavy_hitter(spark, tmp_path):
     assert rows_of(archive.heavy_hitter_queries(spark, data)) == [("common", 7)]
 
 
-def test_similar_queries(spark, any_data):
+@of_query("similar_queries_by_results")
+def test_similar_queries(result, any_data):
     overlaps = {(key, other): value for key, other, value in sql_rows(any_data, QUERY_OVERLAPS)}
-    found = rows_of(archive.similar_queries_by_results(spark, any_data))
+    found = rows_of(result)
     reported = {key: overlap for key, _, overlap in found}
     assert len(reported) == len(found)
     assert all(overlap == pytest.approx(overlaps[key, other]) for key, other, overlap in found)

@@ -15,6 +15,7 @@ from searchtrail.plans import learning
 from searchtrail.sources.tables import Tables
 from tests.support import (
     assert_matches_sql,
+    of_query,
     opened,
     planted_readings,
     quick,
@@ -39,8 +40,9 @@ def walked_scores(data_dir: str) -> dict[str, float]:
     return dict(zip(docs, scores))
 
 
-def test_pagerank_converges(spark, any_data):
-    scores = dict(rows_of(learning.document_pagerank(spark, any_data)))
+@of_query("document_pagerank")
+def test_pagerank_converges(result, any_data):
+    scores = dict(rows_of(result))
     assert scores == pytest.approx(walked_scores(any_data), rel=1e-7, abs=0)
 
 
@@ -107,8 +109,9 @@ def test_communities_recover_planted_subjects_despite_a_hub(spark, tmp_path):
     assert sum(largest.values()) >= 0.9 * len(found)
 
 
-def test_communities_cover_every_document_once(spark, any_data):
-    found = rows_of(learning.document_communities(spark, any_data))
+@of_query("document_communities")
+def test_communities_cover_every_document_once(result, any_data):
+    found = rows_of(result)
     assert [row[:1] for row in found] == sql_rows(any_data, "SELECT DISTINCT doc_id FROM visits")
     sizes = Counter(community for _, community, _ in found)
     assert all(size == sizes[community] <= len(found) / 2 for _, community, size in found)

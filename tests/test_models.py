@@ -17,7 +17,16 @@ from searchtrail.models.click_model import ClickModel
 from searchtrail.operators.archive import split_at
 from searchtrail.plans import learning
 from searchtrail.sources.tables import Tables
-from tests.support import opened, planted_readings, quick, readings, rows_of, sql_rows, write_tables
+from tests.support import (
+    of_query,
+    opened,
+    planted_readings,
+    quick,
+    readings,
+    rows_of,
+    sql_rows,
+    write_tables,
+)
 
 FEBRUARY = dt.datetime(2024, 2, 10)
 
@@ -27,8 +36,9 @@ def log_loss(outcomes) -> float:
 
 
 class TestOpenProbability:
-    def test_scores_every_later_entry(self, spark, any_data):
-        found = rows_of(learning.open_probability_model(spark, any_data))
+    @of_query("open_probability_model")
+    def test_scores_every_later_entry(self, result, any_data):
+        found = rows_of(result)
         assert [row[:-1] for row in found] == sql_rows(
             any_data,
             """SELECT session_id, seq, position, doc_id, was_opened FROM result_entries
@@ -72,8 +82,9 @@ class TestCollectionClassifier:
         FROM quick s JOIN opened o USING (session_id, search_id) GROUP BY ALL
     """
 
-    def test_predicts_a_training_label_from_the_text_alone(self, spark, any_data):
-        found = rows_of(learning.query_collection_classifier(spark, any_data))
+    @of_query("query_collection_classifier")
+    def test_predicts_a_training_label_from_the_text_alone(self, result, any_data):
+        found = rows_of(result)
         later = sql_rows(any_data, f"FROM ({self.LABELLED}) WHERE ts >= '2024-02-01'")
         earlier = sql_rows(any_data, f"FROM ({self.LABELLED}) WHERE ts < '2024-02-01'")
         assert [row[:3] for row in found] == [(*row[:2], row[-1]) for row in later]
@@ -97,7 +108,7 @@ class TestCollectionClassifier:
 
 class TestRecommendations:
     @staticmethod
-    def run(spark, data_dir):
+    def examine(result, data_dir):
         """Recommended, visible and hidden documents by session, and the popularity chart."""
         visible = dict(
             sql_rows(
@@ -110,20 +121,22 @@ class TestRecommendations:
         hidden = {session: docs.pop() for session, docs in visible.items() if len(docs) >= 3}
         counts = Counter(doc for docs in visible.values() for doc in docs)
         recommended = defaultdict(list)
-        for session, place, doc in rows_of(learning.next_document_recommendations(spark, data_dir)):
+        for session, place, doc in rows_of(result):
             recommended[session].append(doc)
             assert place == len(recommended[session])
         return recommended, visible, hidden, sorted(counts, key=lambda doc: (-counts[doc], doc))
 
-    def test_gives_ten_new_visible_documents(self, spark, any_data):
-        recommended, visible, hidden, chart = self.run(spark, any_data)
+    @of_query("next_document_recommendations")
+    def test_gives_ten_new_visible_documents(self, result, any_data):
+        recommended, visible, hidden, chart = self.examine(result, any_data)
         assert set(recommended) == set(hidden)
         known = set(chart)
         for session, docs in recommended.items():
             assert len(docs) == len(known.intersection(docs).difference(visible[session])) == 10
 
     def test_beats_the_most_popular_documents(self, spark, medium_data):
-        recommended, visible, hidden, chart = self.run(spark, medium_data)
+        result = learning.next_document_recommendations(spark, medium_data)
+        recommended, visible, hidden, chart = self.examine(result, medium_data)
         hits = sum(doc in recommended[session] for session, doc in hidden.items())
         baseline = sum(
             doc in islice((each for each in chart if each not in visible[session]), 10)
@@ -134,13 +147,15 @@ class TestRecommendations:
     def test_a_session_that_opened_nearly_everything_gets_the_rest(self, spark, tmp_path):
         most = [f"A_{number}" for number in range(200)]
         data = write_tables(tmp_path, open_events=readings([[*most, "secret"], ["Z_1", "Z_2"]]))
-        recommended, *_ = self.run(spark, data)
+        result = learning.next_document_recommendations(spark, data)
+        recommended, *_ = self.examine(result, data)
         assert recommended == {0: ["Z_1", "Z_2"]}
 
 
 class TestSegments:
-    def test_lists_every_sessions_activity(self, spark, any_data):
-        found = rows_of(learning.session_segments(spark, any_data))
+    @of_query("session_segments")
+    def test_lists_every_sessions_activity(self, result, any_data):
+        found = rows_of(result)
         assert [row[:-1] for row in found] == sql_rows(
             any_data,
             """SELECT session_id, count(*) FILTER (kind = 'quick'), count(*) FILTER (kind = 'card'),
@@ -169,8 +184,9 @@ class TestSegments:
 
 
 class TestForecast:
-    def test_covers_every_trained_collection_and_day(self, spark, any_data):
-        found = rows_of(learning.daily_opens_forecast(spark, any_data))
+    @of_query("daily_opens_forecast")
+    def test_covers_every_trained_collection_and_day(self, result, any_data):
+        found = rows_of(result)
         assert [row[:-1] for row in found] == sql_rows(
             any_data,
             """WITH o AS (SELECT split_part(doc_id, '_', 1) AS collection, * FROM opened)
@@ -234,8 +250,9 @@ class TestClickModel:
 
 
 class TestDocumentVectors:
-    def test_every_document_gets_a_unit_vector(self, spark, any_data):
-        found = rows_of(learning.document_vectors(spark, any_data))
+    @of_query("document_vectors")
+    def test_every_document_gets_a_unit_vector(self, result, any_data):
+        found = rows_of(result)
         documents = sql_rows(any_data, "SELECT DISTINCT doc_id FROM visits")
         assert [row[:1] for row in found] == documents
         assert np.allclose([np.linalg.norm(vector) for _, vector in found], 1)
@@ -264,8 +281,9 @@ class TestDocumentVectors:
 
 
 class TestTopics:
-    def test_every_search_is_in_one_topic(self, spark, any_data):
-        months = learning.query_topics(spark, any_data).groupBy("search_month")
+    @of_query("query_topics")
+    def test_every_search_is_in_one_topic(self, result, any_data):
+        months = result.groupBy("search_month")
         assert rows_of(months.agg(F.sum("searches"), F.round(F.sum("share"), 9))) == sql_rows(
             any_data, "SELECT date_trunc('month', ts)::DATE, count(*), 1 FROM keyed GROUP BY 1"
         )
