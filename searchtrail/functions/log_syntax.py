@@ -171,8 +171,9 @@ def inner_lines_starting(block: Column, keyword: str) -> Column:
 
 def card_params(block: Column) -> Column:
     """A card's filled fields in log order, as `(field_code, field_value)` structs."""
-    codes = F.regexp_extract_all(block, F.lit(_CARD_FIELD_VALUE), 1)
-    values = F.regexp_extract_all(block, F.lit(_CARD_FIELD_VALUE), 2)
+    inside = F.substring_index(block, "\n" + CARD_END, 1)
+    codes = F.regexp_extract_all(inside, F.lit(_CARD_FIELD_VALUE), 1)
+    values = F.regexp_extract_all(inside, F.lit(_CARD_FIELD_VALUE), 2)
     return F.arrays_zip(codes, values).cast("array<struct<field_code:string,field_value:string>>")
 
 

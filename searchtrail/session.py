@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Adaptive execution is what splits the hot keys of joins and of partitioned writes.
     "spark.sql.adaptive.enabled": "true",
+    # The default of 4 MB would give a task only 32 log files, each of a kilobyte or so.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,9 +11,8 @@ import codecs
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from searchtrail.functions.log_syntax import SESSION_START
 from searchtrail.functions.text import has_content
@@ -26,6 +25,8 @@ SESSION_KEY = ("file_id", "session_seq")
 WHOLE_FILE_BYTES = 32 << 20
 _COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 32
 
 # With these, `decode` takes any charset of the JVM and replaces the bytes it cannot map. That is
 # ten times as fast as mapping characters with `translate`.
@@ -81,29 +82,35 @@ def read_session_logs(
     # The text source would give no row at all for a file that is only a byte order mark.
     limit = max(whole_file_bytes, len(codecs.BOM_UTF8))
     whole = (F.col("_metadata.file_size") <= limit) & ~_is_compressed()
-    small = _binary_files(spark.read, path).where(whole).select(*_file_columns(), "raw_bytes")
-    large = spark.read.option("encoding", log_format.encoding).text(
-        path, lineSep=log_format.marker, recursiveFileLookup=True
-    )
-    return split_sessions(small, log_format).unionByName(
+    small = _scan(spark, path, "binaryFile").where(whole)
+    large = _scan(spark, path, "text", lineSep=log_format.marker, encoding=log_format.encoding)
+    return split_sessions(_as_log_files(small), log_format).unionByName(
         _number_pieces(large.where(~whole), log_format)
     )
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder or glob as a `log_files` table, one row per non-empty file."""
-    return _binary_files(spark.read, path).select(*_file_columns(), "raw_bytes")
+    """A folder or glob as a `log_files` table, one row per non-empty file of under 2 GB."""
+    return _as_log_files(_scan(spark, path, "binaryFile"))
 
 
 def stream_log_files(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
     """`read_log_files` as a stream. Files must be complete when they appear under their name."""
     reader = spark.readStream.schema(_BINARY_FILE).option("maxFilesPerTrigger", files_per_batch)
-    return _binary_files(reader, path).select(*_file_columns(), "raw_bytes")
+    return _as_log_files(reader.load(path, format="binaryFile", recursiveFileLookup=True))
+
+
+def _scan(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
+    # Spark looks up every file that a glob matches by itself, and in a task of its own unless told
+    # otherwise. For a plain `folder/*`, one listing of the folder finds the same files.
+    path = re.sub(r"\A([^*?\[{]+)/\*\Z", r"\1", path)
+    tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    with scoped_settings(spark, {_LISTING_TASKS: str(tasks)}):
+        return spark.read.load(path, format=source, recursiveFileLookup=True, **options)
 
 
-def _binary_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    files = reader.load(path, format="binaryFile", recursiveFileLookup=True)
-    return files.select("_metadata", F.col("content").alias("raw_bytes"))
+def _as_log_files(scan: DataFrame) -> DataFrame:
+    return scan.select(*_file_columns(), F.col("content").alias("raw_bytes"))
 
 
 def _file_columns() -> list[Column]:

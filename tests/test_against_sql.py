@@ -1,9 +1,25 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+import pytest
+
 from searchtrail.plans.catalog import QUERIES, has_sql
-from tests.support import assert_matches_sql, of_query
+from tests.messy import messy_tables
+from tests.support import assert_matches_sql, of_query, write_tables
 
 
 @of_query(*filter(has_sql, QUERIES))
 def test_query_matches_its_sql(result, name, any_data):
     assert_matches_sql(result, name, any_data)
+
+
+@pytest.fixture(scope="module")
+def many_messy_logs(tmp_path_factory):
+    tables = messy_tables(seed=2, files=5000, sessions=0)
+    return write_tables(tmp_path_factory.mktemp("many"), **tables)
+
+
+@pytest.mark.parametrize(
+    "name", ["quick_searches", "card_searches", "doc_opens", "quarantine_bad_lines"]
+)
+def test_rare_sequences_of_odd_lines(spark, many_messy_logs, name):
+    assert_matches_sql(QUERIES[name](spark, many_messy_logs), name, many_messy_logs)

@@ -65,6 +65,7 @@ CASES = {
         [CARD, "$0", "$1 b  a", "$2\tx", "$1 a", "$1 b  a", END],
         {"cards": [("NO_ID", {"$1": ["b  a", "a", "b  a"], "$2": ["x"]}, True)]},
     ),
+    "field after the end line": ([CARD, END, "$0 A"], {"cards": [("$0", {}, True)]}),
     "extra open tokens": ([f"DOC_OPEN {T} 1 A_1 extra"], {"opens": [("1", "A_1", 10)]}),
     "malformed opens": (
         ["DOC_OPEN bad 1 A_1", "DOC_OPEN 1.03.2021_10:00:00 1 A_1", "DOC_OPEN 1"],

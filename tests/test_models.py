@@ -198,18 +198,20 @@ class TestForecast:
         )
         assert all(0 <= row[-1] < math.inf for row in found)
 
-    def test_beats_the_daily_mean(self, spark, large_data):
+    @pytest.mark.parametrize(("size", "most"), [("medium_data", 1.0), ("large_data", 0.7)])
+    def test_beats_the_daily_mean(self, spark, request, size, most):
+        data = request.getfixturevalue(size)
         means = dict(
             sql_rows(
-                large_data,
+                data,
                 """SELECT split_part(doc_id, '_', 1),
                           count(*) / (SELECT DATE '2024-02-16' - min(open_date) FROM opened)
                    FROM opened WHERE open_date < '2024-02-16' GROUP BY 1""",
             )
         )
-        found = learning.daily_opens_forecast(spark, large_data).collect()
+        found = learning.daily_opens_forecast(spark, data).collect()
         baseline = sum(abs(row.actual - means[row.collection]) for row in found)
-        assert sum(abs(row.actual - row.forecast) for row in found) <= 0.7 * baseline
+        assert sum(abs(row.actual - row.forecast) for row in found) <= most * baseline
 
     def test_repeats_a_steady_week_and_ignores_the_future(self, spark):
         first_day = dt.date(2024, 1, 29)

@@ -42,9 +42,12 @@ def test_a_split_may_fall_inside_the_marker(spark, tmp_path):
     assert found == [(number, str(number)) for number in range(1, 41)]
 
 
-def test_glob(spark, messy_data, log_folder):
-    files = Tables(spark, messy_data).log_files.where("folder = 'front1' AND file_id LIKE '1%'")
-    found = read_session_logs(spark, f"{log_folder}/front1/1*")
+@pytest.mark.parametrize(
+    ("glob", "condition"), [("front1/*", "folder = 'front1'"), ("*/1*", "file_id LIKE '1%'")]
+)
+def test_glob(spark, messy_data, log_folder, glob, condition):
+    files = Tables(spark, messy_data).log_files.where(condition)
+    found = read_session_logs(spark, f"{log_folder}/{glob}")
     assert rows_of(found, *COMPARED) == rows_of(split_sessions(files), *COMPARED)
 
 
