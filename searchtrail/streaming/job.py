@@ -12,8 +12,6 @@ from searchtrail.session import is_local, scoped_settings
 from searchtrail.storage.scratch import cached
 from searchtrail.storage.versioned import Change, VersionedTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # State lives on the executors' disks and is logged to the checkpoint, so it can outgrow memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,11 +50,7 @@ class StreamJob(ABC):
             .trigger(**self._trigger)
             .foreachBatch(self._handle_cached if cache else self._handle)
         )
-        settings = dict(_STATE_ON_DISK)
-        if is_local(self._spark) and self._spark.conf.get(_PARTITIONS, None) is None:
-            # Every partition is a state store, and the default of 200 only slows one machine down.
-            settings[_PARTITIONS] = str(self._spark.sparkContext.defaultParallelism)
-        with scoped_settings(self._spark, settings):
+        with scoped_settings(self._spark, _stream_settings(self._spark)):
             return writer.start()
 
     def _handle(self, batch: DataFrame, number: int) -> None:
@@ -69,6 +63,15 @@ class StreamJob(ABC):
                 self._handle(batch, number)
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for the settings that the session leaves unset."""
+    settings = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every partition is a state store, and the usual 200 only slow one machine down.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def first_arrivals(rows: DataFrame, keys: list[str], forget_after: str | None) -> DataFrame:
     """Drop the rows of a stream whose keys were seen before. Only the keys are kept as state.
 
