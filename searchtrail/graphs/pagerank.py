@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.graphs.graph import Graph, propagate, with_relays
@@ -11,8 +10,7 @@ from searchtrail.operators.reading import reading_steps
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import materialize
 
-_STEPS_PER_PASS = 6
-_PASSES_REMEMBERED = 8
+_STEPS_PER_PASS = 16
 
 
 class NotConverged(RuntimeError):
@@ -26,30 +24,24 @@ def document_pagerank(
 
     Jumps, those from dead ends included, reach all documents alike. So the scores are
     proportional to the solution of `visits = 1 + damping * (visits passed on along the steps)`,
-    and no step needs a global sum.
-
-    Readers who go back and forth between two documents make plain iteration slow. Anderson mixing
-    starts each pass from the best blend of the last few, which saves a third of the steps.
+    and no step needs a global sum. Many steps are chained between two checkpoints.
     """
     graph = Graph.from_names(opens.select("doc_id"), reading_steps(opens))
     flows = with_relays(_flows(graph, damping), {"share": 1.0, "jump": 0.0})
     arriving = F.sum(F.col("jump") + F.col("share") * F.col("visits")).alias("visits")
-
-    state = flows.select("node", F.lit(1.0).alias("visits")).distinct()
-    for number in range(max_passes):
-        remembered = range(max(number + 1 - _PASSES_REMEMBERED, 0), number + 1)
-        reached = [f"reached_{each}" for each in remembered]
-        moved = [f"moved_{each}" for each in remembered]
-        result = propagate(flows, state.select("node", "visits"), [arriving], _STEPS_PER_PASS)
-        state = result.toDF("node", reached[-1]).join(state, "node")
-        state = state.withColumn(moved[-1], F.col(reached[-1]) - F.col("visits"))
-        state = materialize(state.select("node", *reached, *moved), "pagerank")
-
-        largest_move, total, gram = _measure(state, reached[-1], moved)
-        if (largest_move or 0) <= tolerance:
-            scores = state.select("node", (F.col(reached[-1]) / total).alias("score"))
+    # A pass moves the values by about this part of the last one's move, which bounds what is left.
+    shrink = damping**_STEPS_PER_PASS
+
+    visits = flows.select("node", F.lit(1.0).alias("visits")).distinct()
+    for _ in range(max_passes):
+        before = visits.toDF("node", "before")
+        visits = materialize(propagate(flows, visits, [arriving], _STEPS_PER_PASS), "pagerank")
+        documents = visits.join(before, "node").where(F.col("node") > 0)
+        move = F.abs(1 - F.col("before") / F.col("visits"))
+        largest_move, total = documents.agg(F.max(move), F.sum("visits")).first()
+        if (largest_move or 0) * shrink / (1 - shrink) <= tolerance:
+            scores = visits.select("node", (F.col("visits") / total).alias("score"))
             return graph.named(scores, "doc_id")
-        state = state.withColumn("visits", _blend(reached, gram))
     raise NotConverged(f"PageRank did not reach {tolerance} in {max_passes} passes")
 
 
@@ -61,23 +53,3 @@ def _flows(graph: Graph, damping: float) -> DataFrame:
         "node", "to", share.alias("share"), F.lit(0.0).alias("jump")
     )
     return steps.union(graph.nodes.select("node", "node", F.lit(0.0), F.lit(1.0)))
-
-
-def _measure(state: DataFrame, latest: str, moved: list[str]) -> tuple[float, float, list[float]]:
-    """The last pass's largest relative move, the documents' total, and the moves' dot products."""
-    relative = [f"({name} / {latest})" for name in moved]
-    products = ", ".join(f"sum({a} * {b})" for a in relative for b in relative)
-    return state.selectExpr(
-        f"max(abs({relative[-1]}))", f"sum({latest}) FILTER (WHERE node > 0)", f"array({products})"
-    ).first()
-
-
-def _blend(reached: list[str], gram: list[float]) -> Column:
-    """The mix of the remembered results, with weights that sum to 1, whose move is smallest."""
-    products = np.reshape(gram, (len(reached), -1))
-    scale = 1 / np.sqrt(np.diag(products))
-    ridge = 1e-10 * np.eye(len(reached))
-    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + ridge, scale)
-    blend = sum(F.col(name) * float(w) for name, w in zip(reached, weights / weights.sum()))
-    # The solution is at least 1 everywhere, and staying there keeps every score positive.
-    return F.greatest(blend, F.lit(1.0))
