@@ -42,7 +42,8 @@ def first_line(text: Column) -> Column:
 
 def query_key(query_text: Column) -> Column:
     """A query in lower case with single spaces, so that retypings of it are equal."""
-    return F.trim(F.regexp_replace(F.lower(query_text), r"\s+", " "))
+    # A key that cannot be null isn't computed a second time for the null check of a join.
+    return F.coalesce(F.trim(F.regexp_replace(F.lower(query_text), r"\s+", " ")), F.lit(""))
 
 
 def words_of(text: Column) -> Column:

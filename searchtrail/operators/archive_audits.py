@@ -61,11 +61,12 @@ def open_link_audit(
     entry = [*LINK_KEY, "doc_id"]
     listed = searches.select(*LINK_KEY, F.explode("result_docs").alias("doc_id")).distinct()
     # Counting opens per entry first leaves no hot key, so the many entries are shuffled only once.
+    # Spark's size estimate overlooks the unnesting; the hint stops it from broadcasting them.
     counted = (
         distinct_events(with_open_dates(opens, heads), "open_date", "search_id", "doc_id")
         .groupBy(*entry, "open_date")
         .count()
-        .join(listed.withColumn("listed", F.lit(True)), entry, "left")
+        .join(listed.withColumn("listed", F.lit(True)).hint("merge"), entry, "left")
     )
 
     by_quick, by_card = F.col("quick"), F.col("card")

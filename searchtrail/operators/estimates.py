@@ -125,7 +125,7 @@ def heavy_hitter_queries(quick: DataFrame, share: float = 0.002) -> DataFrame:
     counter = F.pmod(F.xxhash64("query_key"), int(16 / share))
     searches = keyed_searches(quick).withColumn("counter", counter)
     total = searches.agg(F.approx_count_distinct(F.xxhash64(*EVENT_KEY), 0.03)).first()[0]
-    # Halfway between the two bounds, which leaves room for ten standard errors in the total.
+    # Halfway between the two bounds, which leaves room for eight standard errors in the total.
     threshold = 0.75 * share * total
     high = searches.groupBy("counter").count().where(F.col("count") >= threshold)
     candidates = searches.join(F.broadcast(materialize(high, "counters")), "counter", "semi")

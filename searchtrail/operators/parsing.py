@@ -1,7 +1,7 @@
 """From session texts to lines, blocks and typed events.
 
-Every operator takes a DataFrame with one session per row in `text` and passes its other columns
-through. Errors are columns like any other, so a retried task cannot count one twice.
+`sessions` is a DataFrame with one session per row in `text`; its other columns are passed through.
+Errors are columns like any other, so a retried task cannot count one twice.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.text import on_russian_layout
@@ -18,13 +18,17 @@ def keyboard_layout_queries(quick: DataFrame) -> DataFrame:
     """Latin queries whose keystrokes spell, on the Russian layout, a query that was also made."""
     key = F.col("query_key")
     searches = distinct_events(keyed_searches(quick), key)
-    counts = searches.groupBy(key).agg(F.count("*").alias("searches"))
-    meant = counts.toDF("meant_key", "meant_searches")
+    is_latin = key.rlike("[a-z]") & ~key.rlike(r"\p{InCyrillic}")
+    as_meant = key == F.col("meant_key")
+    # The window holds two rows at most: a query, and its keystrokes on the other layout.
+    twins = Window.partitionBy("meant_key")
+    meant_searches = F.max(F.when(as_meant, F.col("searches"))).over(twins)
     return (
-        counts.where(key.rlike("[a-z]") & ~key.rlike(r"\p{InCyrillic}"))
-        .withColumn("meant_key", on_russian_layout(key))
-        .join(meant, "meant_key")
-        .select(key, "meant_key", "searches", "meant_searches")
+        searches.groupBy(key)
+        .agg(F.count("*").alias("searches"))
+        .withColumn("meant_key", F.when(is_latin, on_russian_layout(key)).otherwise(key))
+        .select(key, "meant_key", "searches", meant_searches.alias("meant_searches"))
+        .where(~as_meant & F.col("meant_searches").isNotNull())
     )
 
 

@@ -12,7 +12,7 @@ two observations:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.operators.archive import session_documents
@@ -41,7 +41,7 @@ def related_documents(
 
     is_long = F.col("size") > long_session
     ordinary, long = visits.where(~is_long), visits.where(is_long)
-    baskets = ordinary.groupBy("session_id").agg(F.collect_list("doc_id").alias("down"))
+    baskets = ordinary.groupBy("session_id").agg(_listed(F.col("doc_id")).alias("down"))
     shared = _count_shared(baskets.withColumn("across", F.col("down")))
     if not long.isEmpty():
         shared = _with_long_sessions(shared, long, places, long_session)
@@ -59,6 +59,11 @@ def related_documents(
     )
 
 
+def _listed(doc_id: Column) -> Column:
+    # Sorted, so that a retried task deals out exactly the same rows.
+    return F.sort_array(F.collect_list(doc_id))
+
+
 def _count_shared(tiles: DataFrame) -> DataFrame:
     """How often each document of a list `down` meets each of the list `across` beside it."""
     return (
@@ -144,8 +149,8 @@ def _tiles(visits: DataFrame, tile: int) -> DataFrame:
         .selectExpr("*", "stack(2, own, other, true, other, own, false) AS (y, x, is_down)")
         .groupBy("session_id", "y", "x")
         .agg(
-            F.collect_list(F.when(is_down, F.col("doc_id"))).alias("down"),
-            F.collect_list(F.when(~is_down, F.col("doc_id"))).alias("across"),
+            _listed(F.when(is_down, F.col("doc_id"))).alias("down"),
+            _listed(F.when(~is_down, F.col("doc_id"))).alias("across"),
         )
     )
 

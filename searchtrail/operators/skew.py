@@ -30,7 +30,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of expensive work on each row.
 
     A small scan has few tasks, and one big file can fill most of one. A large scan keeps the
-    cluster busy by itself and is left alone, so that its rows are never shuffled for this.
+    cluster busy by itself and is left alone, so that its rows are never shuffled for this. The
+    rows must come out the same when they are computed again after a failure.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or _estimated_bytes(rows) <= cores * SMALL_SCAN_BYTES_PER_CORE:

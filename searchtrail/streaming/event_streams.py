@@ -92,6 +92,9 @@ class OpenLinker(StreamJob):
         lowest, highest = batch.agg(F.min("session_id"), F.max("session_id")).first()
         past = self._events.read().where(F.col("session_id").between(lowest, highest))
         with cached(batch.distinct().join(past, ["kind", *EVENT_KEY], "anti")) as new:
+            # Counting fills the cache, so the joins are planned with the batch's real size.
+            if not new.count():
+                return
             # Links go first: until the events are stored too, a replay still finds them new.
             links = _links(new, new.unionByName(past)).union(_links(past, new))
             self._links.append(links, change)

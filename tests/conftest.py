@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time exposes anything that isn't wall-clock arithmetic.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = start_session("local[*]", settings)
+    # Tasks get a second attempt, so that tests can make the first one fail.
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

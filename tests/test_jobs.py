@@ -7,13 +7,14 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from searchtrail import cli
 from searchtrail.jobs import analysis, archiving, compaction, loads
 from searchtrail.jobs.daily_table import DailyOpensTable
 from searchtrail.jobs.incremental import SessionStore
-from searchtrail.operators import links, parsing, reports
+from searchtrail.operators import links, parsing, reports, skew
 from searchtrail.session import scoped_settings
 from searchtrail.sources.logs import LogFormat, read_session_logs, split_sessions
 from searchtrail.sources.tables import Tables
@@ -43,6 +44,23 @@ def test_analysis_of_a_folder(spark, messy_data, tmp_path):
     assert {path.name for path in (tmp_path / "out").iterdir()} == set(written._fields)
 
 
+def test_retried_tasks_count_nothing_twice(sessions, messy_data, tmp_path, monkeypatch):
+    failed = tmp_path / "failed"
+
+    def survives(file_id):
+        if file_id > 100 and TaskContext.get().attemptNumber() == 0:
+            failed.touch()
+            raise OSError("made-up loss of a task")
+        return True
+
+    # Without the spreading shuffle, the task that fails is the one that parses and counts.
+    monkeypatch.setattr(skew, "SMALL_SCAN_BYTES_PER_CORE", 0)
+    unreliable = sessions.where(F.udf(survives, "boolean")("file_id"))
+    written = analysis.analyze_sessions(unreliable, str(tmp_path))
+    assert failed.exists()
+    assert_matches_sql(reports.as_one_table(written), "log_analysis_run", messy_data)
+
+
 def test_report_files_keep_the_order_and_a_rerun_replaces_them(spark, sessions, tmp_path):
     def stored_rows():
         files = sorted((tmp_path / "daily_opens").glob("*.parquet"))
