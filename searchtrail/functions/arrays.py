@@ -14,6 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many items, reading an array from the front is the faster way after all.
+_SHORT = 32
+
 
 def constant_array(values: Sequence, element_type: str) -> Column:
     """A list as one constant, where `F.lit` would build an expression for every item."""
@@ -39,17 +42,21 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def count_equal(ordered: Column, value: Column) -> Column:
     """How often a sorted array holds the value."""
+    size = F.size(ordered)
     below = _leading(ordered, lambda item: item < value)
-    return _leading(ordered, lambda item: item <= value) - below
+    searched = _leading(ordered, lambda item: item <= value) - below
+    return F.when(size <= _SHORT, size - F.size(F.array_remove(ordered, value))).otherwise(searched)
 
 
 def entries_with(ordered: Column, field: str, value: Column) -> Column:
     """The structs whose `field` equals the value, from an array sorted by that field."""
     below = _leading(ordered, lambda item: item[field] < value)
     through = _leading(ordered, lambda item: item[field] <= value)
-    return F.transform(
+    searched = F.transform(
         F.array_repeat(below, through - below), lambda start, step: F.get(ordered, start + step)
     )
+    scanned = F.filter(ordered, lambda item: item[field] == value)
+    return F.when(F.size(ordered) <= _SHORT, scanned).otherwise(searched)
 
 
 def _leading(ordered: Column, holds: Callable[[Column], Column]) -> Column:
