@@ -21,6 +21,9 @@ from searchtrail.storage.scratch import materialize
 
 _START = 0.5
 
+# A common query has very many documents, so they are placed in this many bands of relevance.
+_RELEVANCE_BANDS = 1024
+
 
 @dataclass(frozen=True)
 class ClickModel:
@@ -96,7 +99,7 @@ class ClickModel:
         placed = running(
             evidence.withColumns({"relevance": relevance, "descending": -relevance}),
             ["query_key"],
-            chunk=F.floor(F.col("descending") * 4096),
+            chunk=F.floor(F.col("descending") * _RELEVANCE_BANDS),
             order=["descending", "doc_id"],
             place=(F.sum, F.lit(1)),
         )

@@ -22,7 +22,12 @@ FEATURES = ("bias", "position_odds", "depth", "document_lift", "pair_lift")
 
 # Each count table with its key. A lift is opens over the opens expected from position alone.
 _LIFT_KEYS = {"document": ["doc_id"], "pair": ["query_hash", "doc_id"]}
+
+# Imaginary evidence, which keeps the lifts and the position rates of rare things moderate.
 _PRIOR_OPENS = 3.0
+_PRIOR_ENTRIES = 4
+
+# No probability comes closer than this to 0 or 1.
 _MARGIN = 1e-6
 
 
@@ -37,7 +42,8 @@ def train(quick: DataFrame, opens: DataFrame, model_folder: str) -> None:
     entries, opened = F.col("entries"), F.col("opened").cast("int")
 
     # Deep positions are seldom seen, so each rate leans on one that falls with depth.
-    rate = (F.sum(entries * opened) + 4 * _default_rate()) / (F.sum(entries) + 4)
+    prior_opens = _PRIOR_ENTRIES * _default_rate()
+    rate = (F.sum(entries * opened) + prior_opens) / (F.sum(entries) + _PRIOR_ENTRIES)
     rates = write_table(cells.groupBy("position").agg(rate.alias("rate")), model_folder, "position")
     cells = join_split(cells, rates, ["position"])
     tables = {

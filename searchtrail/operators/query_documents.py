@@ -1,9 +1,9 @@
 """Which documents each query led to.
 
-Queries and documents meet through a search id. In an ordinary session an id has few of either,
-but a robot that logs everything under `NO_ID` has a great many of both, and pairing them all
-would take quadratic time. So each query's largest id in a long session is *held back*: it is asked
-only about the documents that the query also led to elsewhere, and otherwise counts by its totals.
+Queries and documents meet through a search id. An id usually has few of either, but a robot that
+logs everything under `NO_ID` has a great many of both, and pairing them all would take quadratic
+time. So the widest such id of each query is *held back*: it is asked only about the documents that
+the query also led to elsewhere, and otherwise counts by its totals.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from searchtrail.operators.archive import LINK_KEY, distinct_events, keyed_searches, long_sessions
 from searchtrail.operators.ordering import top_places
 from searchtrail.operators.skew import join_split
-from searchtrail.storage.scratch import materialize_if_any
+from searchtrail.storage.scratch import materialize, materialize_if_any
+
+# A search id of a long session is wide if more documents than this were opened from it.
+WIDE_ID = 256
 
 
 def recurring_pairs(quick: DataFrame, opens: DataFrame) -> DataFrame:
@@ -66,6 +69,9 @@ def open_entropy(quick: DataFrame, opens: DataFrame) -> DataFrame:
 
 def _links(asked: DataFrame, opened: DataFrame, long: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links between queries and documents that must be listed, and each query's held id."""
+    if not long.isEmpty():
+        # Only then are they read more than once.
+        asked, opened = materialize(asked, "asked"), materialize(opened, "opened")
     sizes = (
         join_split(opened, long, ["session_id"], "semi")
         .groupBy(*LINK_KEY)
@@ -75,14 +81,18 @@ def _links(asked: DataFrame, opened: DataFrame, long: DataFrame) -> tuple[DataFr
             F.sum(_bits(F.col("opens"))).alias("bits"),
         )
     )
-    sized = join_split(join_split(asked, long, ["session_id"], "semi"), sizes, LINK_KEY)
-    largest = top_places(sized, ["query_key"], [F.desc("documents"), *LINK_KEY], 1)
-    held = materialize_if_any(largest, "held-ids")
+    wide = materialize_if_any(sizes.where(F.col("documents") > WIDE_ID), "wide-ids")
+    order = [F.desc("documents"), *LINK_KEY]
+    widest = top_places(join_split(asked, wide, LINK_KEY), ["query_key"], order, 1)
+    held = materialize_if_any(widest, "held-ids")
 
-    paired = join_split(opened, join_split(asked, held, [*LINK_KEY, "query_key"], "anti"), LINK_KEY)
-    elsewhere = paired.select("query_key", "doc_id")
-    probes = join_split(elsewhere, held.select(asked.columns), ["query_key"]).distinct()
-    found = join_split(probes, opened, [*LINK_KEY, "doc_id"])
+    others = join_split(asked, held, [*LINK_KEY, "query_key"], "anti")
+    paired = join_split(opened, others, LINK_KEY)
+    elsewhere = join_split(opened, join_split(others, held, ["query_key"], "semi"), LINK_KEY)
+    elsewhere = elsewhere.select("query_key", "doc_id").distinct()
+    probes = join_split(elsewhere, held.select(asked.columns), ["query_key"])
+    in_wide_ids = join_split(opened, wide, LINK_KEY, "semi")
+    found = join_split(probes, in_wide_ids, [*LINK_KEY, "doc_id"])
     return paired.withColumn("held", F.lit(0)).unionByName(found.withColumn("held", F.lit(1))), held
 
 

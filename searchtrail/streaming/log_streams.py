@@ -20,26 +20,33 @@ from searchtrail.storage.versioned import Change, VersionedTable, adding
 from searchtrail.streaming.job import StreamJob
 
 
-class DailyOpensStream(StreamJob):
+class LogStream(StreamJob):
+    """A job on a stream of `log_files` rows."""
+
+    _log_format = DEFAULT_FORMAT
+
+    def start(self, files: DataFrame, log_format: LogFormat = DEFAULT_FORMAT) -> StreamingQuery:
+        """Follow the stream, which `Tables.stream` or `stream_log_files` gives."""
+        self._log_format = log_format
+        return self._start(files)
+
+
+class DailyOpensStream(LogStream):
     """Keeps the table of daily quick-search opens current."""
 
     @cached_property
     def _counts(self) -> DailyOpensTable:
         return DailyOpensTable(self._spark, self._folder)
 
-    def start(self, files: DataFrame, log_format: LogFormat = DEFAULT_FORMAT) -> StreamingQuery:
-        """Follow a stream of `log_files` rows."""
-        return self._start(split_sessions(files, log_format).select("text"))
-
     def read(self) -> DataFrame:
         """The stored `open_date, doc_id, opens`."""
         return self._counts.read()
 
     def _store(self, batch: DataFrame, change: Change) -> None:
-        self._counts.add(daily_opens(batch), change)
+        self._counts.add(daily_opens(split_sessions(batch, self._log_format)), change)
 
 
-class ErrorMonitor(StreamJob):
+class ErrorMonitor(LogStream):
     """Counts files, sessions and parse errors per server folder and day of landing."""
 
     @cached_property
@@ -50,13 +57,6 @@ class ErrorMonitor(StreamJob):
             "file_count bigint, sessions bigint, bad_sessions bigint, errors bigint",
         )
 
-    def start(self, files: DataFrame, log_format: LogFormat = DEFAULT_FORMAT) -> StreamingQuery:
-        """Follow a stream of `log_files` rows."""
-        landed = files.withColumn("landed_date", F.col("landed_at").cast("date"))
-        # A row without text stands for the file itself, which may hold no session at all.
-        sessions = split_sessions(landed, log_format)
-        return self._start(sessions.unionByName(landed.drop("raw_bytes"), allowMissingColumns=True))
-
     def read(self, min_bad_sessions: int = 2, one_in: int = 5) -> DataFrame:
         """The stored counts, with an `alert` where more than one in `one_in` sessions is bad."""
         bad = F.col("bad_sessions")
@@ -65,13 +65,14 @@ class ErrorMonitor(StreamJob):
 
     def _store(self, batch: DataFrame, change: Change) -> None:
         keys = ("folder", "landed_date")
+        landed = batch.withColumn("landed_date", F.col("landed_at").cast("date"))
         errors = F.sum(F.size("errors"))
         sessions = (
-            parse_events(log_blocks(batch.where(F.col("text").isNotNull())))
+            parse_events(log_blocks(split_sessions(landed, self._log_format)))
             .groupBy(*keys, *SESSION_KEY)
             .agg(errors.alias("errors"), (errors > 0).cast("int").alias("bad_sessions"))
             .select(*keys, "errors", "bad_sessions", F.lit(1).alias("sessions"))
         )
-        files = batch.where(F.col("text").isNull()).select(*keys, F.lit(1).alias("file_count"))
+        files = landed.select(*keys, F.lit(1).alias("file_count"))
         counts = sessions.unionByName(files, allowMissingColumns=True).fillna(0)
         self._counts.merge(counts, change, F.trunc("landed_date", "month"), adding(*keys))

@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.arrays import constant_array, count_equal, entries_with
+from searchtrail.operators import query_documents
 from searchtrail.operators.ordering import chunk_of, consecutive, numbered, running
 from searchtrail.operators.related import related_documents
 from searchtrail.operators.skew import join_split
@@ -115,6 +116,12 @@ def test_related_documents_of_robots_that_read_everything(spark):
     assert rows_of(found) == [(f"D_0000{n}", 3, 1.0, 49_999 if n < 5 else 5) for n in range(6)]
 
 
+@pytest.mark.parametrize("query", [archive.query_scorecard, learning.query_document_clusters])
+def test_holding_ids_back_changes_no_result(spark, messy_data, monkeypatch, query):
+    monkeypatch.setattr(query_documents, "WIDE_ID", 1)
+    assert_matches_sql(query(spark, messy_data), query.__name__, messy_data)
+
+
 class TestRobotWithOneSearchId:
     """Its searches and opens make 1.6 billion pairs, which none of these queries may form."""
 
