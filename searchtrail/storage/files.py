@@ -48,12 +48,20 @@ class Folder:
         if self.has(new) or not self._files.rename(self._entry(old), self._entry(new)):
             raise FileExistsError(f"cannot rename {old} to {self._entry(new)}")
 
-    def make_temporary(self, label: str) -> str:
-        """Create a uniquely named folder inside this one, to last until the application exits."""
-        created = self._entry(f"{label}-{uuid.uuid4().hex}")
-        self._files.mkdirs(created)
-        self._files.deleteOnExit(created)
-        return created.toString()
-
     def _entry(self, name: str):
         return self._hadoop_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside `parent`. At the latest it goes with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+        self.path: str = self._path.toString()
+
+    def remove(self) -> None:
+        """Delete the folder that this object made."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.session import is_local, scoped_settings
-from searchtrail.storage.files import Folder
+from searchtrail.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Without this, a cached plan keeps all its shuffle partitions, however empty or skewed.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach. It lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"searchtrail-{label}")
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -28,10 +30,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The copy cuts the lineage and survives the loss of any executor. Its size is known too, so
     Spark broadcasts it in later joins only if it really is small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _new_folder(rows.sparkSession, label))
 
 
 def materialize_if_any(rows: DataFrame, label: str) -> DataFrame:
@@ -39,6 +38,29 @@ def materialize_if_any(rows: DataFrame, label: str) -> DataFrame:
     return rows.limit(0) if rows.isEmpty() else materialize(rows, label)
 
 
+class Workspace:
+    """Stored results that are needed only inside a `with` block, and are deleted at its end."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, TemporaryFolder] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        while self._folders:
+            self._folders.popitem()[1].remove()
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like `materialize`. It supersedes the label's last copy, so a loop keeps only one."""
+        folder = _new_folder(rows.sparkSession, label)
+        stored = _stored(rows, folder)
+        if label in self._folders:
+            self._folders[label].remove()
+        self._folders[label] = folder
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a `with` block. Lost parts are computed again."""
@@ -50,6 +72,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this `with` block, Spark frees a step's shuffle files as soon as its result is stored."""
+    return scoped_settings(spark, _EAGER_CLEANUP)
+
+
+def _stored(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"searchtrail-{label}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
