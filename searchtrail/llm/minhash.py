@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.llm.batches import hashed_shingles, hashed_words, over_texts
 from searchtrail.llm.components import smallest_reachable, with_component
+from searchtrail.llm.joins import having_hash
 from searchtrail.llm.tiles import BLOCK_ROWS, compare_in_tiles
 from searchtrail.operators.ordering import top_places
 from searchtrail.operators.skew import join_split
@@ -94,7 +95,7 @@ def near_duplicates(
         guesses = work.store(_central_partners(sharers), "guesses")
         met = F.array_append("centres.member", F.col("member"))
         wanted = guesses.select(F.explode(met).alias("member")).distinct()
-        texts = work.store(join_split(docs, wanted, ["member"], "left_semi").distinct(), "texts")
+        texts = work.store(having_hash(docs, F.col("member"), wanted).distinct(), "texts")
 
         components = smallest_reachable(copies.union(_confirmed(guesses, texts, likeness)), work)
         others = _remaining_candidates(sharers, texts, components, likeness, block_rows, work)
