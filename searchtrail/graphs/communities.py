@@ -7,13 +7,16 @@ leaves hubs without that pull.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import both_ways
 from searchtrail.graphs.graph import Graph, relabelled
-from searchtrail.operators.reading import read_together
+from searchtrail.operators.archive import session_documents
 from searchtrail.operators.skew import join_split
-from searchtrail.storage.scratch import materialize
+from searchtrail.storage.scratch import Workspace, materialize
 
 
 def document_communities(opens: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -22,41 +25,63 @@ def document_communities(opens: DataFrame, resolution: float = 1.0) -> DataFrame
     A higher `resolution` gives smaller communities. A document never read with another one is a
     community by itself.
     """
-    links = read_together(opens).withColumnRenamed("closeness", "weight")
-    graph = Graph.from_names(opens.select("doc_id"), links)
-    return named_communities(graph, resolution).select(
-        F.col("name").alias("doc_id"), "community", "community_size"
+    return communities_of_items(session_documents(opens), resolution).select(
+        F.col("item").alias("doc_id"), "community", "community_size"
     )
 
 
-def named_communities(
-    graph: Graph, resolution: float = 1.0, levels: int = 3, sweeps: int = 4
+def communities_of_items(
+    baskets: DataFrame, resolution: float = 1.0, tolerance: float = 0.01
 ) -> DataFrame:
-    """Each node's `name`, weighted `degree`, `community` and `community_size`.
+    """From distinct rows of a basket and an item: `item, degree, community, community_size`.
 
-    The graph holds every edge in both directions, with a `weight`. At each level nodes move to the
-    neighbouring community that gains the most modularity, and communities then become the nodes
-    of the next level.
+    Baskets are nodes as well as items. So the graph holds every pair that shares a basket, and yet
+    has only one edge for each row, however large a basket is.
     """
-    degrees = materialize(_degrees(graph.edges), "degrees")
-    penalty = resolution / (degrees.agg(F.sum("degree")).first()[0] or 1)
-    members = graph.nodes.join(degrees, "node", "left").fillna(0).withColumnRenamed("node", "label")
-    edges = graph.edges
-    for level in range(levels):
-        labels = _degrees(edges).withColumn("label", F.col("node"))
-        for sweep in range(level * sweeps, (level + 1) * sweeps):
-            labels = materialize(_sweep(edges, labels, penalty, sweep), "labels")
-        members = relabelled(members, labels, "label")
-        if level + 1 < levels:
-            merged = relabelled(edges, labels, "node", "to").groupBy("node", "to")
-            edges = materialize(merged.agg(F.sum("weight").alias("weight")), "merged")
+    baskets = materialize(baskets.toDF("basket", "item"), "baskets")
+    shared = join_split(baskets, baskets.groupBy("basket").count().where("count > 1"), ["basket"])
+    links = shared.select(_node("basket"), _node("item"))
+    graph = Graph.from_names(baskets.select(_node("item")).union(links.select("basket")), links)
+    edges = graph.edges.select(both_ways("node", "to"), F.lit(1).alias("weight"))
 
-    members = materialize(members, "members")
-    communities = members.groupBy("label").agg(
-        F.min(F.struct(-F.col("degree"), "name"))["name"].alias("community"),
+    items = graph.nodes.where("name.kind = 'item'").join(_degrees(edges), "node", "left").fillna(0)
+    items = items.select(F.col("name.id").alias("item"), "degree", F.col("node").alias("label"))
+    # From item to item takes two edges here, which halving the resolution makes up for.
+    items = _louvain(edges, items, resolution / 2, tolerance)
+    communities = items.groupBy("label").agg(
+        F.min(F.struct(-F.col("degree"), "item"))["item"].alias("community"),
         F.count("*").alias("community_size"),
     )
-    return join_split(members, communities, ["label"]).drop("label")
+    return join_split(items, communities, ["label"]).drop("label")
+
+
+def _node(kind: str) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.col(kind).cast("string").alias("id")).alias(kind)
+
+
+def _louvain(edges: DataFrame, rows: DataFrame, resolution: float, tolerance: float) -> DataFrame:
+    """Replace the node in each row's `label` by its community.
+
+    Nodes move to the neighbouring community that gains the most modularity, until a sweep over all
+    of them gains less than `tolerance`. Communities then become the nodes of the next level, until
+    a whole level gains less than that.
+    """
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+    half_sweeps = count()
+    with Workspace() as work:
+        while True:
+            labels = _degrees(edges).withColumn("label", F.col("node"))
+            history: list[float] = []
+            while len(history) < 3 or history[-1] - history[-3] >= tolerance:
+                swept = _sweep(edges, labels, resolution / total, next(half_sweeps))
+                labels = work.store(swept, "labels")
+                history.append((labels.agg(F.sum("earlier_gain")).first()[0] or 0) / total)
+            rows = relabelled(rows, labels, "label")
+            if history[-1] < tolerance:
+                return materialize(rows, "communities")
+            rows = work.store(rows, "members")
+            merged = relabelled(edges, labels, "node", "to").groupBy("node", "to")
+            edges = work.store(merged.agg(F.sum("weight").alias("weight")), "merged")
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -64,7 +89,10 @@ def _degrees(edges: DataFrame) -> DataFrame:
 
 
 def _sweep(edges: DataFrame, labels: DataFrame, penalty: float, sweep: int) -> DataFrame:
-    """Let half of the nodes choose a label. If all chose at once, neighbours would just swap."""
+    """Let half of the nodes choose a label. If all chose at once, neighbours would just swap.
+
+    `earlier_gain` is what the label that a node had before the sweep gave it over standing alone.
+    """
     chooses = F.pmod(F.xxhash64(F.lit(sweep // 2), "node"), 2) == sweep % 2
     links = edges.where(chooses & (F.col("node") != F.col("to")))
     offers = join_split(links, labels.select(F.col("node").alias("to"), "label"), ["to"])
@@ -78,5 +106,8 @@ def _sweep(edges: DataFrame, labels: DataFrame, penalty: float, sweep: int) -> D
     options = join_split(pulls, volumes, ["label"])
     options = join_split(options, labels.withColumnRenamed("label", "own"), ["node"])
     others = F.col("volume") - F.when(F.col("label") == F.col("own"), F.col("degree")).otherwise(0)
-    best = F.max(F.struct(F.col("pull") - penalty * F.col("degree") * others, "label"))
-    return options.groupBy("node", "degree").agg(best["label"].alias("label"))
+    gain = F.col("pull") - penalty * F.col("degree") * others
+    return options.groupBy("node", "degree").agg(
+        F.max(F.struct(gain, "label"))["label"].alias("label"),
+        F.max(F.when(F.col("label") == F.col("own"), gain)).alias("earlier_gain"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchtrail.graphs.graph import Graph, propagate, with_relays
 from searchtrail.operators.reading import reading_steps
 from searchtrail.operators.skew import join_split
-from searchtrail.storage.scratch import materialize
+from searchtrail.storage.scratch import Workspace, materialize
 
 _STEPS_PER_PASS = 16
 
@@ -33,15 +33,17 @@ def document_pagerank(
     shrink = damping**_STEPS_PER_PASS
 
     visits = flows.select("node", F.lit(1.0).alias("visits")).distinct()
-    for _ in range(max_passes):
-        before = visits.toDF("node", "before")
-        visits = materialize(propagate(flows, visits, [arriving], _STEPS_PER_PASS), "pagerank")
-        documents = visits.join(before, "node").where(F.col("node") > 0)
-        move = F.abs(1 - F.col("before") / F.col("visits"))
-        largest_move, total = documents.agg(F.max(move), F.sum("visits")).first()
-        if (largest_move or 0) * shrink / (1 - shrink) <= tolerance:
-            scores = visits.select("node", (F.col("visits") / total).alias("score"))
-            return graph.named(scores, "doc_id")
+    with Workspace() as work:
+        for number in range(max_passes):
+            before = visits.toDF("node", "before")
+            visits = propagate(flows, visits, [arriving], _STEPS_PER_PASS)
+            visits = work.store(visits, f"visits-{number % 2}")
+            documents = visits.join(before, "node").where(F.col("node") > 0)
+            move = F.abs(1 - F.col("before") / F.col("visits"))
+            largest_move, total = documents.agg(F.max(move), F.sum("visits")).first()
+            if (largest_move or 0) * shrink / (1 - shrink) <= tolerance:
+                scores = visits.select("node", (F.col("visits") / total).alias("score"))
+                return graph.named(materialize(scores, "pagerank"), "doc_id")
     raise NotConverged(f"PageRank did not reach {tolerance} in {max_passes} passes")
 
 

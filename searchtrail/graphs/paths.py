@@ -9,9 +9,9 @@ from searchtrail.functions.card_target import TRACKED_DOCUMENT
 from searchtrail.graphs.graph import Graph, propagate, with_relays
 from searchtrail.operators.reading import reading_steps
 from searchtrail.operators.skew import join_split
-from searchtrail.storage.scratch import materialize
+from searchtrail.storage.scratch import Workspace, materialize
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 3
 
 
 def hops_to_document(opens: DataFrame, target: str = TRACKED_DOCUMENT) -> DataFrame:
@@ -33,21 +33,26 @@ def hops_to_document(opens: DataFrame, target: str = TRACKED_DOCUMENT) -> DataFr
 
 
 def _distances(edges: DataFrame, goal: DataFrame) -> DataFrame:
-    """The `hops` of every node that reaches the goal, by relaxing edges until nothing improves."""
-    backwards = _skip_chains(edges).toDF("to", "node", "length")
-    backwards = with_relays(backwards.union(goal.select("node", "node", F.lit(0))), {"length": 0})
-    shortest = F.min(F.col("hops") + F.col("length")).alias("hops")
+    """The `hops` of every node that reaches the goal, by relaxing edges until nothing improves.
 
-    distances, progress = goal.withColumn("hops", F.lit(0)), None
-    while True:
-        relaxed = propagate(backwards, distances, [shortest], _STEPS_PER_PASS)
-        distances = materialize(relaxed, "distances")
-        before, progress = progress, distances.agg(F.count("*"), F.sum("hops")).first()
-        if progress == before:
-            return distances
+    A pass starts only from the nodes whose best distance has not been passed on yet.
+    """
+    shortest = F.min(F.col("hops") + F.col("length")).alias("hops")
+    with Workspace() as work:
+        backwards = _skip_chains(edges, work).toDF("to", "node", "length")
+        backwards = with_relays(backwards, {"length": 0})
+        known = goal.withColumns({"hops": F.lit(0), "sent": F.lit(None).cast("long")})
+        while not (wave := known.where("hops IS DISTINCT FROM sent")).isEmpty():
+            for _ in range(_STEPS_PER_PASS):
+                known = known.unionByName(wave.withColumn("sent", F.col("hops")))
+                wave = propagate(backwards, wave, [shortest], 1)
+            arrived = known.unionByName(wave, allowMissingColumns=True).groupBy("node")
+            best = arrived.agg(F.min("hops").alias("hops"), F.min("sent").alias("sent"))
+            known = work.store(best, "distances")
+        return materialize(known.drop("sent"), "distances")
 
 
-def _skip_chains(edges: DataFrame) -> DataFrame:
+def _skip_chains(edges: DataFrame, work: Workspace) -> DataFrame:
     """Edges `node, to, length` that lead each node with one way out to the end of that way.
 
     A robot that walks through unread documents leaves a chain thousands of steps long. Every pass
@@ -55,13 +60,13 @@ def _skip_chains(edges: DataFrame) -> DataFrame:
     """
     exits = edges.groupBy("node").agg(F.count("*").alias("exits"), F.min("to").alias("to"))
     one = F.lit(1).cast("long").alias("length")
-    forced = materialize(exits.where(F.col("exits") == 1).select("node", "to", one), "chains")
+    forced = work.store(exits.where(F.col("exits") == 1).select("node", "to", one), "forced")
     branching = join_split(edges, forced, ["node"], "anti").select("node", "to", one)
 
     extended = None
     while True:
         joined = join_split(forced, forced.toDF("to", "beyond", "further"), ["to"], "left")
-        joined = materialize(joined, "chains")
+        joined = work.store(joined, "chains")
         forced = joined.select(
             "node",
             F.coalesce("beyond", "to").alias("to"),

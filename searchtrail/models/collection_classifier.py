@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.text import collection_of, query_key, words_of
 from searchtrail.operators.archive import EVENT_KEY, LINK_KEY, distinct_events
-from searchtrail.operators.ordering import top_places
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.outputs import write_table
 from searchtrail.storage.scratch import materialize
@@ -29,11 +28,11 @@ def labelled_searches(quick: DataFrame, opens: DataFrame) -> DataFrame:
     return join_split(distinct_events(quick, "ts", "search_id", key), labels, LINK_KEY)
 
 
-def train(searches: DataFrame, model_folder: str, votes_per_term: int = 5) -> None:
+def train(searches: DataFrame, model_folder: str) -> None:
     """Learn from `labelled_searches` and store the model.
 
-    A term votes for its commonest collections. Its votes weigh more the more often it was seen and
-    the more it favours one of them.
+    A term votes for every collection it led to. Its votes weigh more the more often it was seen
+    and the more it favours one of them.
     """
     examples = searches.groupBy("query_key", F.col("actual").alias("collection")).count()
     counts = _with_terms(examples).groupBy("term", "collection").agg(F.sum("count").alias("n"))
@@ -41,8 +40,7 @@ def train(searches: DataFrame, model_folder: str, votes_per_term: int = 5) -> No
     n, seen = F.col("n").cast("double"), F.col("seen")
     terms = counts.groupBy("term").agg(F.sum(n).alias("seen"), F.sum(n * n).alias("squares"))
     purity, confidence = F.col("squares") / (seen * seen), seen / (seen + 2)
-    commonest = top_places(counts, ["term"], [F.desc("n"), "collection"], votes_per_term)
-    votes = commonest.join(terms, "term").select(
+    votes = join_split(counts, terms, ["term"]).select(
         "term", "collection", (purity * confidence * n / seen).alias("vote")
     )
     write_table(votes, model_folder, "votes")
@@ -52,12 +50,18 @@ def predict(searches: DataFrame, model_folder: str) -> DataFrame:
     """Each labelled search with the stored model's `predicted` collection."""
     votes = searches.sparkSession.read.parquet(f"{model_folder}/votes")
     # Decimal sums don't depend on the order of adding, so neither does the winner of a tie.
+    votes = votes.withColumn("vote", F.col("vote").cast("decimal(8,7)"))
+    # The votes that all queries share are added afterwards. On them alone only the first can win.
+    common = votes.where(F.col("term") == _ANY_QUERY)
+    first = common.orderBy(F.desc("vote"), "collection").limit(1).withColumn("vote", F.lit(0))
+    own = votes.where(F.col("term") != _ANY_QUERY).unionByName(first)
     ballots = (
-        join_split(_with_terms(searches.select("query_key").distinct()), votes, ["term"])
+        join_split(_with_terms(searches.select("query_key").distinct()), own, ["term"])
         .groupBy("query_key", "collection")
-        .agg(F.sum(F.col("vote").cast("decimal(8,7)")).alias("votes"))
+        .agg(F.sum("vote").alias("votes"))
     )
-    winner = F.min(F.struct(-F.col("votes"), "collection"))["collection"]
+    ballots = join_split(ballots, common, ["collection"])
+    winner = F.min(F.struct(-F.col("votes") - F.col("vote"), "collection"))["collection"]
     winners = ballots.groupBy("query_key").agg(winner.alias("predicted"))
     predicted = join_split(searches, winners, ["query_key"], "left")
     return predicted.select(*EVENT_KEY, "actual", "predicted")

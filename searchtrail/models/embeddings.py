@@ -6,24 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.graphs.graph import Graph, propagate, with_relays
-from searchtrail.operators.reading import read_together
+from searchtrail.operators.reading import adjacent_documents
 from searchtrail.operators.skew import join_split
 
 
 def document_vectors(opens: DataFrame, dimensions: int = 32, steps: int = 3) -> DataFrame:
     """A unit-length `vector` for every opened document.
 
-    Documents start with random signs and repeatedly take on the weighted mean of those opened
-    close to them. The result is a random projection of where a short walk from each document ends
+    Documents start with random signs and repeatedly take on the weighted mean of those opened just
+    before or after. The result is a random projection of where a short walk from each document ends
     (Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019).
     The vectors only ever exist as a table, so there is no limit on the number of documents.
     """
-    graph = Graph.from_names(opens.select("doc_id"), read_together(opens))
-    contexts = with_relays(_contexts(graph), {"weight": 1.0})
+    graph = Graph.from_names(opens.select("doc_id"), adjacent_documents(opens))
+    links = graph.edges.select("node", "to", "steps")
+    links = links.union(graph.nodes.select("node", "node", F.lit(1)))
+    degrees = links.groupBy("node").agg(F.sum("steps").alias("degree"))
+    # A document read with everything says little about any neighbour, so its links are discounted.
+    weight = (F.col("steps") / F.sqrt("degree")).alias("weight")
+    weighted = join_split(links, degrees, ["node"]).select("node", "to", weight)
+    contexts = with_relays(weighted, {"weight": 1.0})
+
+    # A document seen only once or twice is mostly noise as a landmark, so it starts out shorter.
+    sized = graph.nodes.join(degrees, "node").withColumn("size", F.pow("degree", 0.25))
     axes = [f"x{axis}" for axis in range(dimensions)]
-    signs = [f"if(xxhash64('{axis}', name) < 0, -1d, 1d) AS {axis}" for axis in axes]
+    signs = [f"if(xxhash64('{axis}', name) < 0, -size, size) AS {axis}" for axis in axes]
     means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes]
-    smoothed = propagate(contexts, graph.nodes.selectExpr("node", *signs), means, steps)
+    smoothed = propagate(contexts, sized.selectExpr("node", *signs), means, steps)
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), x).cast("float"))
@@ -44,16 +53,3 @@ def most_similar(vectors: DataFrame, doc_id: str, places: int = 10) -> DataFrame
         .orderBy(F.desc("similarity"), "doc_id")
         .limit(places)
     )
-
-
-def _contexts(graph: Graph) -> DataFrame:
-    """How much each document counts for its neighbours and for itself.
-
-    A document read with everything says little about any neighbour, so its links are discounted.
-    """
-    degrees = graph.edges.groupBy("node").agg(F.sum("closeness").alias("degree"))
-    links = graph.edges.select("node", "to", "closeness")
-    looped = links.union(graph.nodes.select("node", "node", F.lit(1.0)))
-    weight = F.col("closeness") / F.pow(1 + F.coalesce("degree", F.lit(0)), 0.5)
-    weighted = join_split(looped, degrees, ["node"], "left")
-    return weighted.select("node", "to", weight.alias("weight"))

@@ -3,12 +3,15 @@
 A forecast is the usual traffic on that weekday, times the recent level of traffic, times the
 collection's share. The first two are pooled over all collections, as a small collection's own
 counts are mostly noise, and both are medians, so a holiday or a robot's burst moves neither.
+Every earlier day counts, with a weight that fades with its age.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from statistics import median
+from bisect import bisect_left
+from collections.abc import Collection, Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +23,8 @@ from searchtrail.operators.links import with_open_dates
 from searchtrail.storage.scratch import materialize
 
 _WEEK = 7
-_DAYS_LEARNED_FROM = 16 * _WEEK
-_DAYS_IN_LEVEL = 3 * _WEEK
-_SHARE_HALF_LIFE_DAYS = 60
+_HALF_LIFE_DAYS = 60
+_LEVEL_HALF_LIFE_DAYS = 10
 
 
 def daily_collection_opens(heads: DataFrame, opens: DataFrame) -> DataFrame:
@@ -42,12 +44,13 @@ def forecast_opens(daily: DataFrame, first_day: dt.date, days: int = 14) -> Data
     # The last day before the forecast has age 0, and days a week apart agree in age modulo 7.
     age = F.datediff(F.lit(first_day), "open_date") - 1
     history = daily.where(age >= 0)
-    by_age = dict(history.where(age < _DAYS_LEARNED_FROM).groupBy(age).sum("actual").collect())
-    totals = [by_age.get(each, 0) for each in range(max(by_age, default=0) + 1)]
+    totals = _logged_days(dict(history.groupBy(age).sum("actual").collect()))
     week = _coming_week(totals)
 
-    weight = F.coalesce(F.get(constant_array(_day_weights(totals, week), "double"), age), F.lit(0))
-    shares = history.groupBy("collection").agg(F.sum(weight * F.col("actual")).alias("share"))
+    weights = constant_array(_day_weights(totals, week), "struct<age:int,weight:double>")
+    weights = daily.sparkSession.range(1, numPartitions=1).select(F.inline(weights))
+    weighted = history.withColumn("age", age).join(weights, "age").groupBy("collection")
+    shares = weighted.agg(F.sum(F.col("weight") * F.col("actual")).alias("share"))
     horizon = F.lit([first_day + dt.timedelta(offset) for offset in range(days)])
     forecast = F.col("share") * F.get(constant_array(week, "double"), F.pmod(age, _WEEK))
     return (
@@ -58,20 +61,40 @@ def forecast_opens(daily: DataFrame, first_day: dt.date, days: int = 14) -> Data
     )
 
 
-def _coming_week(totals: list[int]) -> list[float]:
+def _logged_days(opens_by_age: dict[int, int]) -> dict[int, int]:
+    """Add the quiet days of weeks with opens. A week without any is a gap in the logs."""
+    weeks = {age // _WEEK for age in opens_by_age}
+    days = (week * _WEEK + day for week in sorted(weeks) for day in range(_WEEK))
+    oldest = max(opens_by_age, default=0)
+    return {age: opens_by_age.get(age, 0) for age in days if age <= oldest}
+
+
+def _coming_week(totals: dict[int, int]) -> list[float]:
     """The expected opens of all collections for each age modulo 7, from their totals by age."""
-    usual = [median(totals[day::_WEEK] or totals) for day in range(_WEEK)]
-    recent = zip(totals[:_DAYS_IN_LEVEL], usual * (_DAYS_IN_LEVEL // _WEEK))
-    level = median([total / expected for total, expected in recent if expected] or [1])
+    weekdays = ({age: totals[age] for age in totals if age % _WEEK == day} for day in range(_WEEK))
+    usual = [_fading_median(days or totals, _HALF_LIFE_DAYS) for days in weekdays]
+    ratios = {age: totals[age] / usual[age % _WEEK] for age in totals if usual[age % _WEEK]}
+    level = _fading_median(ratios, _LEVEL_HALF_LIFE_DAYS)
     return [level * expected for expected in usual]
 
 
-def _day_weights(totals: list[int], week: list[float]) -> list[float]:
+def _day_weights(totals: dict[int, int], week: list[float]) -> list[dict]:
     """The weight of an open by its age, such that all opens sum to 1. Bursts are scaled down."""
     burst = 2 * max(*week, 1)
-    weights = [
-        0.5 ** (age / _SHARE_HALF_LIFE_DAYS) * burst / max(total, burst)
-        for age, total in enumerate(totals)
-    ]
-    whole = sum(weight * total for weight, total in zip(weights, totals)) or 1
-    return [weight / whole for weight in weights]
+    fading = _fading(totals, _HALF_LIFE_DAYS)
+    weights = {age: fading[age] * burst / max(total, burst) for age, total in totals.items()}
+    whole = sum(weights[age] * total for age, total in totals.items())
+    return [{"age": age, "weight": weight / whole} for age, weight in weights.items()]
+
+
+def _fading(ages: Collection[int], half_life: float) -> dict[int, float]:
+    youngest = min(ages, default=0)
+    return {age: 0.5 ** ((age - youngest) / half_life) for age in ages}
+
+
+def _fading_median(by_age: Mapping[int, float], half_life: float) -> float:
+    """The median of values whose weight halves with every `half_life` of age; 0 of none."""
+    weights = _fading(by_age, half_life)
+    ages = sorted(by_age, key=by_age.__getitem__)
+    through = list(accumulate(weights[age] for age in ages))
+    return by_age[ages[bisect_left(through, through[-1] / 2)]] if ages else 0.0

@@ -98,11 +98,9 @@ def _with_features(rows: DataFrame, tables: dict[str, DataFrame], leave_out: boo
 
 
 def _fit_weights(examples: DataFrame) -> DataFrame:
-    """One row with a weight per feature. Examples that agree to one decimal are merged first."""
-    merged = examples.groupBy(
-        *((F.rint(10 * F.col(name)) / 10).alias(name) for name in FEATURES),
-        F.col("opened").cast("double").alias("label"),
-    ).agg(F.sum("entries").alias("weight"))
+    """One row with a weight per feature. Equal examples are merged first."""
+    label = F.col("opened").cast("double").alias("label")
+    merged = examples.groupBy(*FEATURES, label).agg(F.sum("entries").alias("weight"))
     merged = materialize(merged, "open-examples")
     if merged.select("label").distinct().count() < 2:
         # Without both outcomes there is nothing to regress on, and the position rates stand.

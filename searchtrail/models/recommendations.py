@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.operators.ordering import numbered, top_places
-from searchtrail.operators.reading import read_together
+from searchtrail.operators.ordering import chunk_of, numbered, running, top_places
+from searchtrail.operators.reading import adjacent_documents
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import materialize
 
-# Closeness added to each document's total, so that one chance meeting isn't taken for a rule.
+# Steps added to each document's total, so that one chance meeting isn't taken for a rule.
 _DOUBT = 4.0
 
+# A document that was opened this many before the latest counts half.
+_RECENT = 1.0
+
 
 def first_opens(opens: DataFrame) -> DataFrame:
     """Each session's distinct documents, with the `seq` at which it first opened them."""
@@ -27,29 +30,26 @@ def hold_out_last(visits: DataFrame, min_documents: int = 3) -> tuple[DataFrame,
     return marked.where(~F.col("hidden")).drop("hidden"), marked.where("hidden").drop("hidden")
 
 
-def recommend(
-    visits: DataFrame, sessions: DataFrame, places: int = 10, neighbours: int = 20
-) -> DataFrame:
+def recommend(visits: DataFrame, sessions: DataFrame, places: int = 10) -> DataFrame:
     """The best documents that each of the `sessions` hasn't opened, learned from `first_opens`.
 
-    This is an item-to-item model: a document is described by its nearest `neighbours`, which it
-    proposes in proportion to their closeness, and more strongly the later it was opened. Overall
-    popularity is added, and fills the list wherever neighbours run out.
+    This is an item-to-item model: a document proposes all that were ever opened next to it, by
+    their share of its steps, and more strongly the later it was opened. Overall popularity is one
+    more proposal, and a document scores its best one.
     """
     history = _with_progress(join_split(visits, sessions, ["session_id"], "semi"))
+    turn = (F.sum, F.lit(1))
+    history = running(history, ["session_id"], chunk_of(F.col("seq")), ["seq"], turn=turn)
     history = materialize(history, "histories")
+    chart = numbered(visits.groupBy("doc_id").count(), [F.desc("count"), "doc_id"], "rank")
+    chart = chart.withColumn("popularity", F.col("count") / max(visits.count(), 1))
 
-    recency = 2 / (2 + F.col("last_seq").cast("long") - F.col("seq"))
-    proposed = join_split(history, _neighbours(visits, neighbours), ["doc_id"]).select(
-        "session_id",
-        F.col("other_doc_id").alias("doc_id"),
-        (recency * F.col("share")).alias("score"),
-    )
     scores = (
-        proposed.unionByName(_popular(visits, history, places))
+        _adjacent(visits, chart, history, places)
+        .unionByName(_popular(chart, history, places))
         .unionByName(history.select("session_id", "doc_id", "seq"), allowMissingColumns=True)
         .groupBy("session_id", "doc_id")
-        .agg(F.sum("score").cast("float").alias("score"), F.min("seq").alias("opened_at"))
+        .agg(F.max("score").alias("score"), F.min("seq").alias("opened_at"))
         .where(F.col("opened_at").isNull())
     )
     best = top_places(scores, ["session_id"], [F.desc("score"), "doc_id"], places)
@@ -63,22 +63,37 @@ def _with_progress(visits: DataFrame) -> DataFrame:
     return join_split(visits, progress, ["session_id"])
 
 
-def _neighbours(visits: DataFrame, neighbours: int) -> DataFrame:
-    links = materialize(read_together(visits), "closeness")
-    totals = links.groupBy("doc_id").agg((F.sum("closeness") + _DOUBT).alias("total"))
-    nearest = top_places(links, ["doc_id"], [F.desc("closeness"), "other_doc_id"], neighbours)
-    share = F.col("closeness") / F.col("total")
-    return nearest.join(totals, "doc_id").select("doc_id", "other_doc_id", share.alias("share"))
+def _adjacent(visits: DataFrame, chart: DataFrame, history: DataFrame, places: int) -> DataFrame:
+    """The proposals of each session's documents, less those that cannot take a place.
+
+    Among a document's best `size + places` proposals, `places` are new to the session and outscore
+    all its others. So a hub's long list is looked up by number, and never joined whole.
+    """
+    links = materialize(adjacent_documents(visits).toDF("source", "doc_id", "steps"), "adjacent")
+    totals = links.groupBy("source").agg((F.sum("steps") + _DOUBT).alias("total"))
+    share = F.col("steps") / F.col("total") + F.col("popularity")
+    links = join_split(join_split(links, totals, ["source"]), chart, ["doc_id"])
+    links = links.select("source", "doc_id", share.alias("share"))
+    listed = numbered(links, ["source", F.desc("share"), "doc_id"], "entry")
+    lists = listed.groupBy(F.col("source").alias("doc_id")).agg(
+        F.min("entry").alias("first"), F.max("entry").alias("last")
+    )
 
+    last = F.least("last", F.col("first") + F.col("size") + places - 1)
+    recency = (_RECENT / (_RECENT + F.col("size") - F.col("turn"))).alias("recency")
+    entry = F.explode(F.sequence("first", last)).alias("entry")
+    wanted = join_split(history, lists, ["doc_id"]).select("session_id", recency, entry)
+    score = (F.col("recency") * F.col("share")).alias("score")
+    return join_split(wanted, listed, ["entry"]).select("session_id", "doc_id", score)
 
-def _popular(visits: DataFrame, history: DataFrame, places: int) -> DataFrame:
+
+def _popular(chart: DataFrame, history: DataFrame, places: int) -> DataFrame:
     """For each session, documents that include its `places` most popular unopened ones.
 
     Each of those follows within `places` ranks on the top of the chart or on a document that the
     session did open. So this holds even for a session that has opened nearly everything.
     """
     rank = F.col("rank")
-    chart = numbered(visits.groupBy("doc_id").count(), [F.desc("count"), "doc_id"], "rank")
     taken = join_split(history, chart, ["doc_id"]).where(rank < F.col("size") + places)
     top = history.where(F.col("seq") == F.col("last_seq")).select("session_id", F.lit(0))
     wanted = (
@@ -87,5 +102,5 @@ def _popular(visits: DataFrame, history: DataFrame, places: int) -> DataFrame:
         .withColumn("rank", F.explode(F.sequence(rank + 1, rank + places)))
         .distinct()
     )
-    share = F.col("count") / max(visits.count(), 1)
-    return join_split(wanted, chart, ["rank"]).select("session_id", "doc_id", share.alias("score"))
+    score = F.col("popularity").alias("score")
+    return join_split(wanted, chart, ["rank"]).select("session_id", "doc_id", score)

@@ -1,6 +1,6 @@
 """The topics of quick-search queries, and their share from month to month.
 
-Queries are too short for models that mix several topics in a text. Words that are typed together
+Queries are too short for models that mix several topics in a text. Queries and their words
 form a graph instead, whose communities are the topics, and a query belongs to one of them.
 Neither the vocabulary nor the number of topics has to be fixed beforehand.
 """
@@ -10,23 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.functions.arrays import both_ways
 from searchtrail.functions.text import words_of
 from searchtrail.functions.times import month_of
-from searchtrail.graphs.communities import named_communities
-from searchtrail.graphs.graph import Graph
+from searchtrail.graphs.communities import communities_of_items
 from searchtrail.operators.archive import distinct_events, keyed_searches
 from searchtrail.operators.ordering import top_places
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import materialize
 
-# Queries without a word, such as paper numbers and dates, and those of too small a community.
-NO_WORDS, MISCELLANEOUS = "(numbers and dates)", "(miscellaneous)"
+# The topic of queries without a letter or digit.
+NO_WORDS = "(no words)"
 
-_WORD_REACH = 3
 
-
-def monthly_topics(quick: DataFrame, min_words: int = 5, words_shown: int = 8) -> DataFrame:
+def monthly_topics(quick: DataFrame, words_shown: int = 8) -> DataFrame:
     """Each topic's searches and `share` per month; undated searches form a null month.
 
     A topic is named after its most central word and described by `top_words`.
@@ -35,7 +31,7 @@ def monthly_topics(quick: DataFrame, min_words: int = 5, words_shown: int = 8) -
     usage = distinct_events(keyed_searches(quick), "query_key", month)
     usage = materialize(usage.groupBy("query_key", "search_month").count(), "query-months")
     keys = usage.select("query_key").distinct()
-    words = materialize(topic_words(keys, min_words), "topic-words")
+    words = materialize(topic_words(keys), "topic-words")
 
     monthly = (
         usage.join(assign_topics(keys, words), "query_key")
@@ -53,26 +49,20 @@ def monthly_topics(quick: DataFrame, min_words: int = 5, words_shown: int = 8) -
     )
 
 
-def topic_words(keys: DataFrame, min_words: int = 5) -> DataFrame:
-    """Each `word` of a topic with its `degree`, learned from distinct query keys."""
-    typed = keys.select(_words().alias("words"))
-    placed = typed.select("words", F.posexplode("words").alias("at", "word"))
-    following = F.slice("words", F.col("at") + 2, _WORD_REACH)
-    links = placed.withColumn("other", F.explode(following)).select(both_ways("word", "other"))
-    links = links.groupBy("word", "other").agg(F.count("*").alias("weight"))
-    communities = named_communities(Graph.from_names(placed.select("word"), links))
-    return communities.where(F.col("community_size") >= min_words).select(
-        F.col("name").alias("word"), F.col("community").alias("topic"), "degree"
+def topic_words(keys: DataFrame) -> DataFrame:
+    """Every `word` with its `topic` and `degree`, learned from distinct query keys."""
+    communities = communities_of_items(keys.select("query_key", F.explode(_words())))
+    return communities.select(
+        F.col("item").alias("word"), F.col("community").alias("topic"), "degree"
     )
 
 
 def assign_topics(keys: DataFrame, words: DataFrame) -> DataFrame:
     """Each query key's `topic`: the one that has most of its words, or the more central ones."""
     typed = keys.select("query_key", F.explode_outer(_words()).alias("word"))
-    fallback = F.when(F.col("word").isNull(), NO_WORDS).otherwise(MISCELLANEOUS)
     return (
         join_split(typed, words, ["word"], "left")
-        .groupBy("query_key", F.coalesce("topic", fallback).alias("topic"))
+        .groupBy("query_key", F.coalesce("topic", F.lit(NO_WORDS)).alias("topic"))
         .agg(F.count("degree").alias("words"), F.sum("degree").alias("degree"))
         .groupBy("query_key")
         .agg(F.max(F.struct("words", "degree", "topic"))["topic"].alias("topic"))
@@ -80,8 +70,7 @@ def assign_topics(keys: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    distinct = F.array_distinct(words_of(F.col("query_key")))
-    return F.filter(distinct, lambda word: word.rlike(r"\p{L}{3}"))
+    return F.array_distinct(words_of(F.col("query_key")))
 
 
 def _descriptions(words: DataFrame, words_shown: int) -> DataFrame:

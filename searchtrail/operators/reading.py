@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.arrays import both_ways
-from searchtrail.operators.ordering import chunk_of, consecutive
+from searchtrail.operators.ordering import consecutive
 
 
 def reading_steps(opens: DataFrame) -> DataFrame:
@@ -20,24 +20,7 @@ def reading_steps(opens: DataFrame) -> DataFrame:
     )
 
 
-def read_together(opens: DataFrame, reach: int = 8) -> DataFrame:
-    """The `closeness` of every `doc_id` and `other_doc_id` opened at most `reach` events apart.
-
-    Neighbouring opens add 1 and more distant ones evenly less, in both directions. An open meets
-    only the few around it, so the work is linear in the length of a session.
-    """
-    band = chunk_of(F.col("seq"), reach)
-    distance = F.col("other_seq").cast("long") - F.col("seq")
-    # Each open is also shown to the band before its own, so no close pair is split between bands.
-    return (
-        opens.withColumn("band", F.explode(F.array(band - 1, band)))
-        .groupBy("session_id", "band")
-        .agg(F.collect_set(F.struct("seq", "doc_id")).alias("near"))
-        .select("band", "near", F.inline("near"))
-        .where(band == F.col("band"))
-        .select("seq", "doc_id", F.inline("near").alias("other_seq", "other_doc_id"))
-        .where(distance.between(1, reach) & (F.col("doc_id") != F.col("other_doc_id")))
-        .select(both_ways("doc_id", "other_doc_id"), (reach + 1 - distance).alias("nearness"))
-        .groupBy("doc_id", "other_doc_id")
-        .agg((F.sum("nearness") / reach).alias("closeness"))
-    )
+def adjacent_documents(opens: DataFrame) -> DataFrame:
+    """The `steps` between `doc_id` and `next_doc_id` in either direction, listed both ways."""
+    mirrored = reading_steps(opens).select(both_ways("doc_id", "next_doc_id"), "steps")
+    return mirrored.groupBy("doc_id", "next_doc_id").agg(F.sum("steps").alias("steps"))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.arrays import both_ways
 from searchtrail.operators.archive import keyed_searches
+from searchtrail.operators.ordering import numbered
 from searchtrail.operators.skew import join_split, spread
 from searchtrail.storage.scratch import materialize
 
 _MIN_HASHES = 64
+_ROUNDING = 1e-9
 
 # Narrow bands find any partner with an overlap of 0.7 about 99 times in 100. Wide bands pick out
 # the closest ones where a query has many.
@@ -18,13 +20,14 @@ _BAND_WIDTHS = (4, 8, 16)
 
 
 def similar_queries(
-    quick: DataFrame, min_overlap: float = 0.6, min_documents: int = 5
+    quick: DataFrame, min_overlap: float = 0.6, min_documents: int = 5, slack: float = 0.1
 ) -> DataFrame:
-    """For each query, the most similar other that MinHash finds, with their exact Jaccard overlap.
+    """For each query a similar other, with their exact Jaccard overlap of `min_overlap` or more.
 
-    A query needs one good partner, not all of them. In each of its buckets it is compared with
-    one member drawn afresh for that bucket, so a crowded bucket costs as much per query as a
-    nearly empty one. A query's documents are never gathered into a list.
+    If a query's best overlap is `min_overlap + slack` or more, it is sure to get a partner within
+    `slack` of that. MinHash gives each query a first partner, drawn from each of its buckets, which
+    settles a crowd of alike queries in linear work. An exact search through the rarest documents
+    then finds any that is better by `slack`. A query's documents are never gathered into a list.
     """
     listed = spread(keyed_searches(quick).select("query_key", "result_docs"))
     listed = listed.select("query_key", F.explode("result_docs").alias("doc_id"))
@@ -41,9 +44,14 @@ def similar_queries(
     names = keys.select("id", "query_key")
     members = join_split(documents, names, ["query_key"]).drop("query_key")
 
-    pairs = _with_overlap(_candidates(keys, min_overlap), members)
-    directed = pairs.where(F.col("overlap") >= min_overlap)
-    directed = directed.select(both_ways("id", "other"), "overlap")
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        pairs = _with_overlap(candidates, members).where(F.col("overlap") >= min_overlap)
+        return pairs.select(both_ways("id", "other"), "overlap")
+
+    drawn = materialize(confirmed(_bucket_mates(keys, min_overlap)), "drawn-partners")
+    reached = drawn.select("id", "overlap").union(keys.select("id", F.lit(min_overlap)))
+    goals = reached.groupBy("id").agg((F.max("overlap") + slack - _ROUNDING).alias("goal"))
+    directed = drawn.union(confirmed(_able_to_reach(goals, members)))
     best = (
         join_split(directed, names.toDF("other", "similar_key"), ["other"])
         .groupBy("id")
@@ -52,7 +60,7 @@ def similar_queries(
     return best.join(names, "id").select("query_key", "best.similar_key", "best.overlap")
 
 
-def _candidates(keys: DataFrame, min_overlap: float) -> DataFrame:
+def _bucket_mates(keys: DataFrame, min_overlap: float) -> DataFrame:
     """Unordered pairs `id, other` of bucket mates whose sizes allow the overlap."""
     bands = [
         F.xxhash64(F.lit(start), F.slice("signature", start, width))
@@ -72,9 +80,34 @@ def _candidates(keys: DataFrame, min_overlap: float) -> DataFrame:
         .where(F.col("members") > 1)
     )
     ceiling = F.least("size", "other_size") / F.greatest("size", "other_size")
+    return _unordered(join_split(buckets, drawn, ["bucket"]).where(ceiling >= min_overlap))
+
+
+def _able_to_reach(goals: DataFrame, members: DataFrame) -> DataFrame:
+    """Unordered pairs that include all whose overlap reaches the `goal` of either query.
+
+    With documents ordered from rare to common, two sets share no more than either has left from
+    their first common document on. Queries that agree in a document, their size and what is left
+    are tested together, so a document that all of them have pairs none by itself.
+    """
+    counted = join_split(members, members.groupBy("doc_id").count(), ["doc_id"])
+    entries = numbered(counted, ["id", "count", "doc_id"], "entry")
+    ends = entries.groupBy("id").agg(F.count("*").alias("size"), F.max("entry").alias("last"))
+    left = (F.col("last") - F.col("entry") + 1).alias("left")
+    entries = join_split(entries, ends, ["id"]).select("id", "doc_id", "size", left)
+
+    others = entries.toDF("other", "doc_id", "other_size", "other_left")
+    kinds = others.drop("other").distinct()
+    goal, size, common = F.col("goal"), F.col("size"), F.least("left", "other_left")
+    probes = join_split(entries, goals, ["id"]).where(F.col("left") >= goal * size)
+    hopeful = join_split(probes, kinds, ["doc_id"])
+    hopeful = hopeful.where(common >= goal * (size + F.col("other_size") - common))
+    return _unordered(join_split(hopeful, others, kinds.columns))
+
+
+def _unordered(pairs: DataFrame) -> DataFrame:
     return (
-        join_split(buckets, drawn, ["bucket"])
-        .where((F.col("id") != F.col("other")) & (ceiling >= min_overlap))
+        pairs.where(F.col("id") != F.col("other"))
         .select(
             F.least("id", "other").alias("id"),
             F.greatest("id", "other").alias("other"),

@@ -89,3 +89,14 @@ def test_every_query_of_a_crowd_gets_a_partner(spark, tmp_path):
     found = rows_of(archive.similar_queries_by_results(spark, data))
     assert len(found) == len(crowd)
     assert all(key != other and overlap == 1 for key, other, overlap in found)
+
+
+@pytest.mark.parametrize("keys", [2000, 20_000])
+def test_twins_are_found_among_queries_that_share_most_documents(spark, tmp_path, keys):
+    def documents(key):
+        parts = {"common": 28, f"twins{key // 2}": 4, f"own{key}": 6}
+        return [f"{name}_{number}" for name, count in parts.items() for number in range(count)]
+
+    searches = [quick(key, 1, str(key), documents(key)) for key in range(keys)]
+    found = archive.similar_queries_by_results(spark, write_tables(tmp_path, quick_events=searches))
+    assert rows_of(found) == sorted((str(key), str(key ^ 1), 32 / 44) for key in range(keys))

@@ -10,7 +10,6 @@ import pytest
 
 from searchtrail.graphs import graph
 from searchtrail.graphs.pagerank import NotConverged, document_pagerank
-from searchtrail.operators.reading import read_together
 from searchtrail.plans import learning
 from searchtrail.sources.tables import Tables
 from tests.support import (
@@ -87,15 +86,20 @@ def test_a_very_long_path_is_one_cluster(spark, tmp_path):
     assert rows_of(clusters, "cluster_key", "cluster_size") == [("q0000", 2001)] * 2001
 
 
-def test_read_together_is_a_band_join(spark, messy_data):
-    expected = sql_rows(
-        messy_data,
-        """SELECT a.doc_id, b.doc_id, sum(9 - abs(a.seq - b.seq)) / 8
-           FROM opened a JOIN opened b USING (session_id)
-           WHERE abs(a.seq - b.seq) BETWEEN 1 AND 8 AND a.doc_id <> b.doc_id
-           GROUP BY ALL""",
-    )
-    assert rows_of(read_together(Tables(spark, messy_data).opens)) == expected
+@pytest.mark.parametrize(
+    "query",
+    [
+        learning.document_communities,
+        learning.document_vectors,
+        learning.next_document_recommendations,
+    ],
+)
+def test_gaps_in_seq_change_nothing(spark, tmp_path, query):
+    sessions = [["A_1", "A_2", "A_3", "A_4"], ["A_3", "A_1", "B_1"], ["B_1", "B_2", "B_3", "B_4"]]
+    dense = readings(sessions)
+    sparse = [(session, 5000 * seq, *rest) for session, seq, *rest in dense]
+    expected = rows_of(query(spark, write_tables(tmp_path / "dense", open_events=dense)))
+    assert rows_of(query(spark, write_tables(tmp_path / "sparse", open_events=sparse))) == expected
 
 
 def test_communities_recover_planted_subjects_despite_a_hub(spark, tmp_path):

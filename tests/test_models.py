@@ -151,6 +151,15 @@ class TestRecommendations:
         recommended, *_ = self.examine(result, data)
         assert recommended == {0: ["Z_1", "Z_2"]}
 
+    def test_a_robot_needs_no_cap_and_a_rare_neighbour_is_not_cut_off(self, spark, tmp_path):
+        robot = [f"R_{number}" for number in range(40_000)]
+        usual = [f"N_{number}" for number in range(30)]
+        pairs = [["hub", doc] for doc in usual] * 2 + [["hub", "rare"]]
+        sessions = [[*usual, "hub", "hidden"], robot, *pairs]
+        data = write_tables(tmp_path, open_events=readings(sessions))
+        recommended, *_ = self.examine(learning.next_document_recommendations(spark, data), data)
+        assert recommended[0][0] == "rare" and len(recommended[1]) == 10
+
 
 class TestSegments:
     @of_query("session_segments")
@@ -221,6 +230,14 @@ class TestForecast:
         found = rows_of(forecast.forecast_opens(daily, first_day))
         assert [row[-1] for row in found] == pytest.approx(([10] * 5 + [0] * 2) * 2)
 
+    def test_learns_from_days_over_a_year_before_a_gap(self, spark):
+        first_day = dt.date(2024, 1, 29)
+        rows = [("A", first_day - dt.timedelta(age), 1000) for age in range(113, 500)]
+        rows.append(("B", first_day - dt.timedelta(450), 500))
+        daily = spark.createDataFrame(rows, "collection string, open_date date, actual bigint")
+        found = dict(rows_of(forecast.forecast_opens(daily, first_day), "collection", "forecast"))
+        assert found["A"] == pytest.approx(1000, rel=0.01) and found["B"] > 0
+
 
 class TestClickModel:
     def test_one_iteration_by_hand(self, spark, tmp_path):
