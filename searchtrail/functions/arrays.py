@@ -40,11 +40,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many items of a sorted array are less than the value."""
+    return _leading(ordered, lambda item: item < value)
+
+
 def count_equal(ordered: Column, value: Column) -> Column:
     """How often a sorted array holds the value."""
     size = F.size(ordered)
-    below = _leading(ordered, lambda item: item < value)
-    searched = _leading(ordered, lambda item: item <= value) - below
+    searched = _leading(ordered, lambda item: item <= value) - count_below(ordered, value)
     return F.when(size <= _SHORT, size - F.size(F.array_remove(ordered, value))).otherwise(searched)
 
 

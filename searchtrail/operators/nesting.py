@@ -1,4 +1,9 @@
-"""The nested session table: one row per session, each search carrying its opens."""
+"""The nested session table: one row per session, each search leading to its opens.
+
+Searches that share an id share its opens, and a copy for each would make a robot's row quadratic.
+So a session lists its opens once, `link_order` holds their places grouped by search id, and a search
+names its group there by `first_link` and `links`. `searches_with_opens` resolves them.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions import log_syntax as syntax
-from searchtrail.functions.arrays import count_equal, entries_with
+from searchtrail.functions.arrays import count_below, count_equal
 from searchtrail.functions.log_syntax import CARD, OPEN, QUICK
 from searchtrail.operators.parsing import EVENT_STEPS, Fields, header_and_blocks, session_bodies
 from searchtrail.sources.logs import SESSION_KEY
 
 _OPENS = "array<struct<seq:int,ts:timestamp_ntz,ts_imputed:boolean,search_id:string,doc_id:string>>"
-_SEARCH = f"seq:int,ts:timestamp_ntz,search_id:string,results:array<string>,doc_opens:{_OPENS}"
+_SEARCH = "seq:int,ts:timestamp_ntz,search_id:string,results:array<string>,first_link:int,links:int"
 NESTED_COLUMNS = (
     "start_ts timestamp_ntz, "
     f"quick_searches array<struct<{_SEARCH},query:string>>, "
     f"card_searches array<struct<{_SEARCH},params:map<string,array<string>>,terminated:boolean>>, "
     f"doc_opens {_OPENS}, "
+    "link_order array<int>, "
     "errors array<struct<seq:int,code:string>>"
 )
 
@@ -38,19 +44,32 @@ def assemble_sessions(sessions: DataFrame) -> DataFrame:
 
     by_search = F.transform(
         _kept(OPEN),
-        lambda event: F.struct(event["search_id"].alias("id"), _open(event).alias("open")),
+        lambda event, place: F.struct(event["search_id"].alias("id"), place.alias("place")),
     )
     return (
-        parsed.withColumn("opens_by_search", F.sort_array(by_search))
+        parsed.withColumn("open_ids", F.sort_array(_kept(OPEN)["search_id"]))
         .withColumns(
             {
                 "quick_searches": F.transform(_kept(QUICK), _quick_search),
                 "card_searches": F.transform(_kept(CARD), _card_search),
                 "doc_opens": F.transform(_kept(OPEN), _open),
+                "link_order": F.sort_array(by_search)["place"],
                 "errors": F.flatten(F.transform("events", _errors)),
             }
         )
-        .drop("body", "events", "opens_by_search")
+        .drop("body", "events", "open_ids")
+    )
+
+
+def searches_with_opens(
+    nested: DataFrame, searches: str = "quick_searches", keys: Sequence[str] = SESSION_KEY
+) -> DataFrame:
+    """One row per search of the list `searches`, with its linked `doc_opens` in log order."""
+    places = F.slice("link_order", F.col("first_link") + 1, F.col("links"))
+    return (
+        nested.select(*keys, F.inline(searches), "link_order", "doc_opens")
+        .withColumn("doc_opens", F.transform(places, lambda place: F.get("doc_opens", place)))
+        .drop("link_order", "first_link", "links")
     )
 
 
@@ -58,7 +77,7 @@ def session_overview(nested: DataFrame, keys: Sequence[str] = SESSION_KEY) -> Da
     """Count each nested session's events, links, orphaned opens and errors."""
 
     def links(searches: str) -> Column:
-        return F.size(F.flatten(F.col(searches)["doc_opens"]))
+        return F.aggregate(f"{searches}.links", F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
 
     search_ids = F.sort_array(F.concat("quick_searches.search_id", "card_searches.search_id"))
     orphans = F.filter("doc_opens.search_id", lambda id_: count_equal(F.col("ids"), id_) == 0)
@@ -103,11 +122,11 @@ def _open(event: Column) -> Column:
 
 
 def _search(event: Column, *own_fields: Column) -> Column:
-    opens = entries_with(F.col("opens_by_search"), "id", event["search_id"])["open"]
     return F.struct(
         *_pick(event, "seq", "ts", "search_id"),
         syntax.results(event["block"]).alias("results"),
-        opens.alias("doc_opens"),
+        count_below(F.col("open_ids"), event["search_id"]).alias("first_link"),
+        count_equal(F.col("open_ids"), event["search_id"]).alias("links"),
         *own_fields,
     )
 

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from searchtrail.functions import log_syntax as syntax
 from searchtrail.functions.card_target import CardTarget
 from searchtrail.operators import event_tables, parsing, reports
-from searchtrail.operators.nesting import NESTED_COLUMNS, assemble_sessions, session_overview
+from searchtrail.operators.nesting import (
+    NESTED_COLUMNS,
+    assemble_sessions,
+    searches_with_opens,
+    session_overview,
+)
 from searchtrail.session import scoped_settings
 from searchtrail.sources.logs import SESSION_KEY, split_sessions
 from searchtrail.sources.tables import Tables
+from searchtrail.storage.scratch import materialize
 from tests import example
 from tests.support import log_file, rows_of, write_tables
 
@@ -212,3 +218,22 @@ def test_a_huge_session(sessions_of):
     assert rows_of(reports.daily_opens(sessions)) == [(dt.date(2021, 3, 1), "A_1", size)]
     assert rows_of(session_overview(assemble_sessions(sessions)), "quick_links") == [(size,)]
     assert event_tables.card_params(parsing.log_blocks(sessions)).count() == size
+
+
+def test_searches_that_share_an_id_do_not_copy_its_opens(sessions_of):
+    sessions = sessions_of(session(*["QS {q}"] * 40_000, *["DOC_OPEN NO_ID A_1"] * 40_000))
+    stored = materialize(assemble_sessions(sessions), "nested")
+    assert rows_of(session_overview(stored), "quick_links") == [(1_600_000_000,)]
+
+
+def test_each_nested_search_leads_to_its_opens(sessions_of):
+    opens = [f"DOC_OPEN {link}" for link in ("7 C_1", "007 B_1", "7 A_1", "9 D_1", "0 E_1")]
+    searches = ["QS {a}", "7", "QS {b}", "007", "QS {c}", "8", "QS {d}", "7", CARD, END, "9"]
+    nested = materialize(assemble_sessions(sessions_of(session(*opens, *searches))), "nested")
+    assert rows_of(searches_with_opens(nested), "query", "doc_opens.doc_id") == [
+        ("a", ["C_1", "A_1"]),
+        ("b", ["B_1"]),
+        ("c", []),
+        ("d", ["C_1", "A_1"]),
+    ]
+    assert rows_of(searches_with_opens(nested, "card_searches"), "doc_opens.doc_id") == [(["D_1"],)]
