@@ -20,6 +20,9 @@ from searchtrail.storage.files import Folder
 from searchtrail.storage.scratch import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Fold = Callable[[DataFrame], DataFrame]
+
+FOLD_EVERY = 8
 
 
 class Change(NamedTuple):
@@ -68,11 +71,22 @@ class VersionedTable:
         """The current rows. Later changes do not affect the returned DataFrame."""
         return self._read(self.folders())
 
-    def append(self, rows: DataFrame, change: Change) -> None:
-        """Add rows, unless this change was applied before."""
+    def append(self, rows: DataFrame, change: Change, fold: Fold | None = None) -> None:
+        """Add rows, unless this change was applied before.
+
+        With `fold`, given to every append of a table, folders carry over like the digits of a
+        counter: each `FOLD_EVERY` of one size are rewritten as `fold(their rows)`. The number of
+        folders, and how often a row is written, then grow with the logarithm of the changes.
+        """
         base = self._current()
-        if not base.has(change):
-            self._publish(base, [*base.folders, self._write(base, rows)], change)
+        if base.has(change):
+            return
+        kept, counter = len(base.folders), base.number + 1
+        while fold and counter % FOLD_EVERY == 0:
+            kept, counter = kept - (FOLD_EVERY - 1), counter // FOLD_EVERY
+        if kept < len(base.folders):
+            rows = fold(self._read(base.folders[kept:]).unionByName(rows))
+        self._publish(base, [*base.folders[:kept], self._write(base, rows)], change)
 
     def merge(self, rows: DataFrame, change: Change, partition: Column, combine: Combine) -> None:
         """Rewrite the partitions that `rows` touch as `combine(stored rows, rows)`, once.

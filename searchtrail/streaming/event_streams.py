@@ -15,16 +15,12 @@ from searchtrail.operators.cards import spelling_hits
 from searchtrail.operators.skew import join_split
 from searchtrail.sources.tables import SCHEMAS
 from searchtrail.storage.scratch import cached
-from searchtrail.storage.versioned import Change, VersionedTable, adding
+from searchtrail.storage.versioned import Change, VersionedTable
 from searchtrail.streaming.job import StreamJob, first_arrivals
 
 _DOCUMENT = "document"
 _COUNTED = {"quick_searches": QUICK, "card_searches": CARD, "opens": OPEN, "documents": _DOCUMENT}
 
-# Sessions with neighbouring ids share a bucket, so a batch of recent ones rewrites few buckets.
-_IDS_PER_RUN_BITS = 16
-_SESSION_BUCKETS = 1024
-
 
 class CardAlerts(StreamJob):
     """Appends one alert for each card and each watched document that the card asks for."""
@@ -41,7 +37,7 @@ class CardAlerts(StreamJob):
         """Follow a stream of cards. Only those that match are remembered."""
         hits = join_split(spelling_hits(cards, watch_terms), watch_terms.distinct(), ["spelling"])
         keys = [*EVENT_KEY, "doc_id", "spelling"]
-        new = first_arrivals(hits.select(*keys, "ts", "loaded_at"), keys, forget_after)
+        new = first_arrivals(hits.select(*keys, "ts"), keys, forget_after)
         return self._start(new, cache=True)
 
     def read(self) -> DataFrame:
@@ -51,25 +47,16 @@ class CardAlerts(StreamJob):
     def _store(self, batch: DataFrame, change: Change) -> None:
         # A card is one input row, so all its hits are in the same batch.
         alerts = batch.groupBy(*EVENT_KEY, "doc_id", "ts").agg(F.min("spelling").alias("spelling"))
-        self._alerts.append(alerts, change)
+        self._alerts.append(alerts, change, _repacked)
 
 
 class OpenLinker(StreamJob):
     """Appends a link for each quick search and open of one id, when the second of them arrives.
 
-    Either side may come at any time, so a stream-stream join could never release its state and
-    would hold every result list on the executors. Past events are kept in a table instead, sorted
-    by session, and a batch reads back only the range of sessions that it touches.
+    This is Spark's join of two streams. Either side may come at any time, so there is no
+    watermark and its state keeps every event, on disk. A batch looks up only its own ids there.
     """
 
-    @cached_property
-    def _events(self) -> VersionedTable:
-        return self._table(
-            "events",
-            "kind string, session_id bigint, seq int, search_id string, "
-            "result_docs array<string>, doc_id string",
-        )
-
     @cached_property
     def _links(self) -> VersionedTable:
         return self._table(
@@ -78,40 +65,22 @@ class OpenLinker(StreamJob):
 
     def start(self, quick: DataFrame, opens: DataFrame) -> StreamingQuery:
         """Follow a stream of quick searches and a stream of opens."""
-        searches = quick.select(F.lit(QUICK).alias("kind"), *EVENT_KEY, "search_id", "result_docs")
-        opened = opens.select(F.lit(OPEN).alias("kind"), *EVENT_KEY, "search_id", "doc_id")
-        return self._start(searches.unionByName(opened, allowMissingColumns=True), cache=True)
+        searches = quick.select(*LINK_KEY, F.col("seq").alias("search_seq"), "result_docs")
+        searches = searches.dropDuplicates([*LINK_KEY, "search_seq"])
+        opened = opens.select(*LINK_KEY, F.col("seq").alias("open_seq"), "doc_id")
+        opened = opened.dropDuplicates([*LINK_KEY, "open_seq"])
+        position = F.nullifzero(F.array_position("result_docs", F.col("doc_id"))).cast("int")
+        links = opened.join(searches, list(LINK_KEY)).select(
+            "session_id", "search_seq", "open_seq", "doc_id", position.alias("position")
+        )
+        return self._start(links, cache=True)
 
     def read(self) -> DataFrame:
         """The stored links, each with the document's first position in the search's results."""
         return self._links.read()
 
     def _store(self, batch: DataFrame, change: Change) -> None:
-        if self._events.has(change):
-            return
-        lowest, highest = batch.agg(F.min("session_id"), F.max("session_id")).first()
-        past = self._events.read().where(F.col("session_id").between(lowest, highest))
-        with cached(batch.distinct().join(past, ["kind", *EVENT_KEY], "anti")) as new:
-            # Counting fills the cache, so the joins are planned with the batch's real size.
-            if not new.count():
-                return
-            # Links go first: until the events are stored too, a replay still finds them new.
-            links = _links(new, new.unionByName(past)).union(_links(past, new))
-            self._links.append(links, change)
-            self._events.append(new.sortWithinPartitions("kind", "session_id"), change)
-
-
-def _links(search_side: DataFrame, open_side: DataFrame) -> DataFrame:
-    searches = search_side.where(F.col("kind") == QUICK).select(
-        *LINK_KEY, F.col("seq").alias("search_seq"), "result_docs"
-    )
-    opens = open_side.where(F.col("kind") == OPEN).select(
-        *LINK_KEY, F.col("seq").alias("open_seq"), "doc_id"
-    )
-    position = F.nullifzero(F.array_position("result_docs", F.col("doc_id"))).cast("int")
-    return join_split(opens, searches, LINK_KEY).select(
-        "session_id", "search_seq", "open_seq", "doc_id", position.alias("position")
-    )
+        self._links.append(batch, change, _repacked)
 
 
 class SessionSummaries(StreamJob):
@@ -119,7 +88,7 @@ class SessionSummaries(StreamJob):
 
     An open is split into two facts, the event and its document, and each fact passes only on its
     first arrival. A summary then only needs adding to, and no session's documents are ever held
-    together.
+    together. A batch writes one row for each session it changed, and reading adds those up.
     """
 
     @cached_property
@@ -138,33 +107,28 @@ class SessionSummaries(StreamJob):
         document = F.struct(F.lit(_DOCUMENT).alias("kind"), F.col("doc_id").alias("item"))
         facts = F.when(F.col("kind") == OPEN, F.array(event, document)).otherwise(F.array(event))
         events = all_events(quick, cards, opens)
-        rows = events.select("session_id", "ts", "loaded_at", F.inline(facts))
+        rows = events.select("session_id", "ts", F.inline(facts))
         new = first_arrivals(rows, ["session_id", "kind", "item"], forget_after)
         return self._start(new, cache=True)
 
     def read(self) -> DataFrame:
         """The stored summaries."""
-        return self._summaries.read()
+        return _combined_summaries(self._summaries.read())
 
     def _store(self, batch: DataFrame, change: Change) -> None:
-        bucket = F.pmod(F.shiftright("session_id", _IDS_PER_RUN_BITS), _SESSION_BUCKETS)
         news = batch.groupBy("session_id").agg(
             *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTED.items()),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
-        self._summaries.merge(news, change, bucket, _combined_summaries)
+        self._summaries.append(news, change, _combined_summaries)
 
 
-def _combined_summaries(stored: DataFrame, news: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(news)
-        .groupBy("session_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in _COUNTED),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-        )
+def _combined_summaries(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("session_id").agg(
+        *(F.sum(name).alias(name) for name in _COUNTED),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 
@@ -194,7 +158,7 @@ class DocumentWindows(StreamJob):
 
     def read(self) -> DataFrame:
         """The stored `window_start, doc_id, opens`."""
-        return self._windows.read()
+        return _combined_windows(self._windows.read())
 
     def read_set_aside(self) -> DataFrame:
         """The opens that no window counts, with the `reason`."""
@@ -207,6 +171,14 @@ class DocumentWindows(StreamJob):
             .agg(F.count("*").alias("opens"))
             .select(F.col("window.start").alias("window_start"), "doc_id", "opens")
         )
-        day = F.col("window_start").cast("date")
-        self._windows.merge(counts, change, day, adding("window_start", "doc_id"))
-        self._set_aside.append(batch.where(F.col("reason").isNotNull()), change)
+        self._windows.append(counts, change, _combined_windows)
+        self._set_aside.append(batch.where(F.col("reason").isNotNull()), change, _repacked)
+
+
+def _combined_windows(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("window_start", "doc_id").agg(F.sum("opens").alias("opens"))
+
+
+def _repacked(rows: DataFrame) -> DataFrame:
+    """The same rows. Reading packs small files together, so they are written as fewer."""
+    return rows

@@ -76,11 +76,11 @@ def first_arrivals(rows: DataFrame, keys: list[str], forget_after: str | None) -
     """Drop the rows of a stream whose keys were seen before. Only the keys are kept as state.
 
     By default a repeat is recognised however late it comes. If repeats are known to follow within
-    some time, such as "14 days" of `loaded_at`, `forget_after` bounds the state to that span. It
-    is a watermark, so a row whose `loaded_at` trails the stream by more than that is then ignored.
+    some time, such as "14 days", `forget_after` bounds the state to that span. It is measured on
+    the stream's own clock, so no row is ever dropped for being old.
     """
     if forget_after is None:
         return rows.dropDuplicates(keys)
-    timed = rows.withColumn("arrival", F.col("loaded_at").cast("timestamp"))
+    timed = rows.withColumn("arrival", F.current_timestamp())
     recent = timed.withWatermark("arrival", forget_after).dropDuplicatesWithinWatermark(keys)
     return recent.drop("arrival")

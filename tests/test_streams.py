@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from itertools import count
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from searchtrail.sources.logs import stream_log_files
 from searchtrail.sources.tables import Tables
 from searchtrail.storage.files import Folder
+from searchtrail.storage.versioned import FOLD_EVERY
 from searchtrail.streaming.event_streams import (
     CardAlerts,
     DocumentWindows,
@@ -29,6 +31,7 @@ from tests.support import (
     assert_matches_sql,
     log_file,
     opened,
+    quick,
     rows_of,
     sql_rows,
     write_log_folder,
@@ -101,17 +104,43 @@ def test_undated_and_late_opens_are_stored_apart(spark, messy_data, tmp_path):
     )
 
 
-def test_forgetting_bounds_the_state(spark, tmp_path):
+def test_forgetting_bounds_the_state_and_drops_no_old_row(spark, tmp_path):
     for day in range(5):
-        deliver(tmp_path, "open_events", [opened(day, 1, "A_1", ts=NOON + dt.timedelta(day))] * 2)
+        deliver(tmp_path, "open_events", [opened(day, 1, "A_1", ts=NOON - dt.timedelta(day))] * 2)
     job = DocumentWindows(spark, str(tmp_path / "job"))
     opens = Tables(spark, str(tmp_path)).stream("open_events", files_per_batch=1)
-    query = job.start(opens, forget_after="1 hour")
+    query = job.start(opens, forget_after="1 millisecond")
     query.awaitTermination()
     assert rows_of(job.read(), "opens") == [(1,)] * 10
     assert sum(each.stateOperators[0].numRowsRemoved for each in query.recentProgress) == 4
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "rows_per_session"),
+    [
+        ("stream_link_opens", "links", 1),
+        ("stream_session_summaries", "summaries", 1),
+        ("stream_document_windows", "windows", 2),
+    ],
+)
+def test_a_batch_writes_no_more_as_history_grows(spark, tmp_path, name, table, rows_per_session):
+    chance, batches = random.Random(1), 2 * FOLD_EVERY + 1
+    for _ in range(batches):
+        ids = [chance.getrandbits(64) - 2**63 for _ in range(10)]
+        deliver(tmp_path, "quick_events", [quick(each, 1, "q") for each in ids])
+        deliver(tmp_path, "open_events", [opened(each, 2, f"D_{each}") for each in ids])
+    deliver(tmp_path, "card_events", [])
+    job_type, inputs = JOBS[name]
+    job, inbox = job_type(spark, str(tmp_path / "job")), Tables(spark, str(tmp_path))
+    job.start(*(inbox.stream(each, files_per_batch=1) for each in inputs)).awaitTermination()
+
+    own = 10 * rows_per_session
+    written = [pq.read_table(folder).num_rows for folder in (tmp_path / "job" / table).glob("v*")]
+    assert sorted(written) == [own] * (batches - 2) + [own * FOLD_EVERY] * 2
+    assert job.read().count() == own * batches
+    assert len({Path(file).parent for file in job.read().inputFiles()}) == 3
+
+
 def test_following_a_folder_of_raw_logs(spark, tmp_path):
     logs = write_log_folder(tmp_path / "logs", [log_file(1, example.LOG)])
     job = DailyOpensStream(spark, str(tmp_path / "job"), interval="1 second")
