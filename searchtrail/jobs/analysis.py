@@ -33,10 +33,12 @@ def analyze_sessions(
 ) -> Reports:
     """Parse the sessions once, write one folder per report, and return the written reports."""
     reports = all_reports(sessions, target)
-    ordered = reports._replace(daily_opens=in_report_order(reports.daily_opens))
-    return Reports(**write_tables(ordered._asdict(), output, file_format=file_format))
+    with in_report_order(reports.daily_opens) as ordered:
+        tables = reports._replace(daily_opens=ordered)._asdict()
+        return Reports(**write_tables(tables, output, file_format=file_format))
 
 
 def export_daily_opens(daily: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
     """Write `output/daily_opens`, whose files hold the report in order when read by name."""
-    return write_table(in_report_order(daily), output, "daily_opens", file_format=file_format)
+    with in_report_order(daily) as ordered:
+        return write_table(ordered, output, "daily_opens", file_format=file_format)

@@ -81,33 +81,42 @@ def result_entries(searches: DataFrame, opens: DataFrame, *columns: str) -> Data
 
     Rows have the event key, the given columns, the entry's `position` from 1, its `doc_id`, and
     `opened`: whether that document was opened from the search.
+    """
+    was_opened = F.coalesce(F.array_contains("opened_docs", F.col("doc_id")), F.lit(False))
+    return (
+        result_pieces(searches, opens, *columns)
+        .select("*", F.posexplode("docs").alias("at", "doc_id"))
+        .withColumns({"position": F.col("skipped") + F.col("at") + 1, "opened": was_opened})
+        .select(*EVENT_KEY, *columns, "position", "doc_id", "opened")
+    )
+
 
-    A list meets the set of its opened documents whole and is unnested only afterwards. In a long
-    session that set would have no bound, so there each document has a `slot` of its own.
+def result_pieces(searches: DataFrame, opens: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct search's results as runs of `docs`, after `skipped` others, with `opened_docs`.
+
+    A list meets the set of its opened documents whole. In a long session that set would have no
+    bound, so there each document has a `slot` of its own, beside an empty piece. Either way a
+    search has an open exactly if `opened_docs` isn't null in one of its pieces.
     """
-    long, is_long = long_sessions(opens), F.col("is_long")
+    long, is_long, whole = long_sessions(opens), F.col("is_long"), F.lit(" ")
+    slots = F.when(is_long, F.array(whole, "doc_id")).otherwise(F.array(whole))
+    in_slot = F.when(is_long.isNull() | (F.col("slot") == F.col("doc_id")), F.col("doc_id"))
     opened = (
         with_long_flag(opens, long)
-        .withColumn("slot", F.when(is_long, F.col("doc_id")).otherwise(""))
+        .withColumn("slot", F.explode(slots))
         .groupBy(*LINK_KEY, "slot")
-        .agg(F.collect_set("doc_id").alias("opened_docs"))
+        .agg(F.collect_set(in_slot).alias("opened_docs"))
     )
 
     def piece(slot: Column, skipped: Column, docs: Column) -> Column:
         return F.struct(slot.alias("slot"), skipped.alias("skipped"), docs.alias("docs"))
 
     singly = F.transform("result_docs", lambda doc, at: piece(doc, at, F.array(doc)))
-    whole = F.array(piece(F.lit(""), F.lit(0), F.col("result_docs")))
+    singly = F.concat(singly, F.array(piece(whole, F.lit(0), F.slice("result_docs", 1, 0))))
+    at_once = F.array(piece(whole, F.lit(0), F.col("result_docs")))
     distinct = with_long_flag(distinct_events(searches, "search_id", "result_docs", *columns), long)
-    pieces = distinct.select("*", F.inline(F.when(is_long, singly).otherwise(whole)))
-
-    was_opened = F.coalesce(F.array_contains("opened_docs", F.col("doc_id")), F.lit(False))
-    return (
-        join_split(pieces, opened, [*LINK_KEY, "slot"], "left")
-        .select("*", F.posexplode("docs").alias("at", "doc_id"))
-        .withColumns({"position": F.col("skipped") + F.col("at") + 1, "opened": was_opened})
-        .select(*EVENT_KEY, *columns, "position", "doc_id", "opened")
-    )
+    pieces = distinct.select("*", F.inline(F.when(is_long, singly).otherwise(at_once)))
+    return join_split(pieces, opened, [*LINK_KEY, "slot"], "left")
 
 
 def session_documents(opens: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ Order, time and the result list play no part, and `NO_ID` is an id like any othe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from searchtrail.operators.archive import (
 from searchtrail.operators.ordering import chunk_of, running
 from searchtrail.operators.skew import join_split
 
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
 def with_open_times(opens: DataFrame, heads: DataFrame) -> DataFrame:
     """Give undated opens their session's start, if known, and add `ts_imputed`. Copies stay.
@@ -56,27 +60,31 @@ def link_opens(searches: DataFrame, opens: DataFrame) -> DataFrame:
     def in_order(position: str, text: str) -> Column:
         return F.sort_array(F.collect_set(F.struct(position, text)))[text]
 
-    documents = in_order("seq", "doc_id")
-    linked = (
-        opens.groupBy(*LINK_KEY, chunk_of(F.col("seq")).alias("chunk"))
-        .agg(F.size(documents).alias("opens"), F.array_join(documents, " ").alias("docs"))
-        .groupBy(*LINK_KEY)
-        .agg(
-            F.sum("opens").alias("opens"),
-            F.array_join(in_order("chunk", "docs"), " ").alias("opened_docs"),
+    def link(searches: DataFrame, opens: DataFrame, join: Join) -> DataFrame:
+        documents = in_order("seq", "doc_id")
+        linked = (
+            opens.groupBy(*LINK_KEY, chunk_of(F.col("seq")).alias("chunk"))
+            .agg(F.size(documents).alias("opens"), F.array_join(documents, " ").alias("docs"))
+            .groupBy(*LINK_KEY)
+            .agg(
+                F.sum("opens").alias("opens"),
+                F.array_join(in_order("chunk", "docs"), " ").alias("opened_docs"),
+            )
         )
-    )
-    return (
-        join_split(distinct_events(searches, "search_id"), linked, LINK_KEY, "left")
-        .fillna({"opens": 0, "opened_docs": ""})
-        .select(*EVENT_KEY, "search_id", "opens", "opened_docs")
-    )
+        return join(distinct_events(searches, "search_id"), linked, [*LINK_KEY], "left")
+
+    linked = _by_session_length(searches, opens, link).fillna({"opens": 0, "opened_docs": ""})
+    return linked.select(*EVENT_KEY, "search_id", "opens", "opened_docs")
 
 
 def quick_search_opens(heads: DataFrame, quick: DataFrame, opens: DataFrame) -> DataFrame:
     """One row per linked pair of a quick search and an open, with the day of the open."""
-    searches = distinct_events(quick, "search_id").withColumnRenamed("seq", "search_seq")
-    return join_split(_dated_opens(opens, heads), searches, LINK_KEY).select(
+
+    def link(searches: DataFrame, dated: DataFrame, join: Join) -> DataFrame:
+        searches = distinct_events(searches, "search_id").withColumnRenamed("seq", "search_seq")
+        return join(_distinct_opens(dated), searches, [*LINK_KEY], "inner")
+
+    return _by_session_length(quick, with_open_dates(opens, heads), link).select(
         "session_id", "search_seq", F.col("seq").alias("open_seq"), "open_date", "doc_id"
     )
 
@@ -86,12 +94,13 @@ def daily_doc_opens(heads: DataFrame, quick: DataFrame, opens: DataFrame) -> Dat
 
     The pairs are never formed: each open is weighted by the number of searches with its id.
     """
-    searches = distinct_events(quick, "search_id").groupBy(*LINK_KEY).count()
-    return (
-        join_split(_dated_opens(opens, heads), searches, LINK_KEY)
-        .groupBy("open_date", "doc_id")
-        .agg(F.sum("count").alias("opens"))
-    )
+
+    def link(searches: DataFrame, dated: DataFrame, join: Join) -> DataFrame:
+        counts = distinct_events(searches, "search_id").groupBy(*LINK_KEY).count()
+        return join(_distinct_opens(dated), counts, [*LINK_KEY], "inner")
+
+    linked = _by_session_length(quick, with_open_dates(opens, heads), link)
+    return linked.groupBy("open_date", "doc_id").agg(F.sum("count").alias("opens"))
 
 
 def returns_to_earlier_search(quick: DataFrame, cards: DataFrame, opens: DataFrame) -> DataFrame:
@@ -130,5 +139,20 @@ def returns_to_earlier_search(quick: DataFrame, cards: DataFrame, opens: DataFra
     )
 
 
-def _dated_opens(opens: DataFrame, heads: DataFrame) -> DataFrame:
-    return distinct_events(with_open_dates(opens, heads), "search_id", "open_date", "doc_id")
+def _by_session_length(
+    searches: DataFrame, opens: DataFrame, link: Callable[[DataFrame, DataFrame, Join], DataFrame]
+) -> DataFrame:
+    """Apply `link` to ordinary sessions and to long ones, each with the join that suits them.
+
+    An ordinary session's rows are shuffled once, by link, and merging copies, counting and joining
+    all happen there. Only long sessions pay for partial aggregates and a join that can be split.
+    """
+    sides = (searches, opens)
+    long = long_sessions(searches.select(*EVENT_KEY).union(opens.select(*EVENT_KEY)))
+    ordinary = (side.join(long, "session_id", "anti").repartition(*LINK_KEY) for side in sides)
+    robots = (side.join(long, "session_id", "semi") for side in sides)
+    return link(*ordinary, type(searches).join).unionByName(link(*robots, join_split))
+
+
+def _distinct_opens(dated: DataFrame) -> DataFrame:
+    return distinct_events(dated, "search_id", "open_date", "doc_id")

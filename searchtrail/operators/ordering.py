@@ -6,14 +6,15 @@ group into chunks along its order, work inside the chunks, and pass one row from
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.arrays import constant_array
-from searchtrail.storage.scratch import materialize
+from searchtrail.storage.scratch import cached, materialize
 
 CHUNK_WIDTH = 4096
 
@@ -115,14 +116,29 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 
     Each sorted partition numbers its own rows. Only the partitions' sizes are collected.
     """
-    ids = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    placed = materialize(ids, "sorted")
+    return _with_numbers(materialize(_placed(rows, order), "sorted"), name)
+
+
+@contextmanager
+def numbered_in_order(
+    rows: DataFrame, order: Sequence[Column | str], name: str
+) -> Iterator[DataFrame]:
+    """`numbered` for a `with` block, still in its sorted partitions and so ready to be written."""
+    with cached(_placed(rows, order)) as placed:
+        yield _with_numbers(placed, name)
+
+
+def _placed(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+
+
+def _with_numbers(placed: DataFrame, name: str) -> DataFrame:
     part = F.shiftright("_id", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())
     firsts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=1)
     place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
     number = F.get(constant_array(list(firsts), "bigint"), part) + place
-    return placed.select(number.alias(name), *rows.columns)
+    return placed.select(number.alias(name), "*").drop("_id")
 
 
 def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.arrays import both_ways
 from searchtrail.operators.archive import session_documents
 from searchtrail.operators.ordering import top_places
 from searchtrail.operators.skew import join_split, spread
@@ -41,8 +42,7 @@ def related_documents(
 
     is_long = F.col("size") > long_session
     ordinary, long = visits.where(~is_long), visits.where(is_long)
-    baskets = ordinary.groupBy("session_id").agg(_listed(F.col("doc_id")).alias("down"))
-    shared = _count_shared(baskets.withColumn("across", F.col("down")))
+    shared = _count_within(ordinary).select(both_ways(*_PAIR), "shared")
     if not long.isEmpty():
         shared = _with_long_sessions(shared, long, places, long_session)
 
@@ -64,6 +64,19 @@ def _listed(doc_id: Column) -> Column:
     return F.sort_array(F.collect_list(doc_id))
 
 
+def _count_within(visits: DataFrame) -> DataFrame:
+    """The sessions that each two documents share, with the one that sorts first as `doc_id`."""
+    baskets = visits.groupBy("session_id").agg(_listed(F.col("doc_id")).alias("docs"))
+    later = F.slice("docs", F.col("at") + 2, F.size("docs"))
+    return (
+        spread(baskets)
+        .select("docs", F.posexplode("docs").alias("at", "doc_id"))
+        .select("doc_id", F.explode(later).alias("related_doc_id"))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 def _count_shared(tiles: DataFrame) -> DataFrame:
     """How often each document of a list `down` meets each of the list `across` beside it."""
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from searchtrail.functions import log_syntax as syntax
 from searchtrail.functions.arrays import bind
 from searchtrail.functions.card_target import DEFAULT_TARGET, CardTarget
 from searchtrail.functions.log_syntax import CARD, ERROR_CODES, OPEN, START
-from searchtrail.operators.ordering import numbered
+from searchtrail.operators.ordering import numbered_in_order
 from searchtrail.operators.parsing import kept_events, linked_blocks, log_blocks, parse_events
 from searchtrail.storage.scratch import materialize
 
@@ -72,10 +73,9 @@ def daily_opens(sessions: DataFrame) -> DataFrame:
     )
 
 
-def in_report_order(daily: DataFrame) -> DataFrame:
+def in_report_order(daily: DataFrame) -> AbstractContextManager[DataFrame]:
     """Sort daily opens by day, the unknown one first, then by document, and add `row_no`."""
-    order = [F.asc_nulls_first("open_date"), "doc_id"]
-    return numbered(daily, order, "row_no").orderBy("row_no")
+    return numbered_in_order(daily, [F.asc_nulls_first("open_date"), "doc_id"], "row_no")
 
 
 def all_reports(sessions: DataFrame, target: CardTarget = DEFAULT_TARGET) -> Reports:

@@ -14,6 +14,7 @@ from searchtrail.operators.archive import (
     found_nothing,
     keyed_searches,
     result_entries,
+    result_pieces,
     with_open_flag,
 )
 from searchtrail.operators.ordering import consecutive
@@ -55,30 +56,22 @@ def position_open_rates(quick: DataFrame, cards: DataFrame, opens: DataFrame) ->
 
 def query_scorecard(quick: DataFrame, opens: DataFrame) -> DataFrame:
     """Each query's use, abandonment, mean reciprocal rank and entropy of opened documents."""
-    keyed = keyed_searches(quick)
-    searches = distinct_events(keyed, "search_id", "query_key")
+    was_opened = F.transform("docs", lambda doc: F.array_contains("opened_docs", doc))
+    position = F.col("skipped") + F.nullifzero(F.array_position(was_opened, True))
     usage = (
-        with_open_flag(searches, opens)
+        result_pieces(keyed_searches(quick), opens, "query_key")
+        .withColumn("position", position)
+        .groupBy(*EVENT_KEY, "query_key")
+        .agg(F.min("position").alias("position"), F.count("opened_docs").alias("opened"))
         .groupBy("query_key")
         .agg(
             F.count("*").alias("searches"),
             F.count_distinct("session_id").alias("sessions"),
-            F.count_if(~F.col("has_open")).alias("abandoned"),
+            F.count_if(F.col("opened") == 0).alias("abandoned"),
+            F.avg(F.coalesce(1 / F.col("position"), F.lit(0))).alias("reciprocal_rank"),
         )
     )
-    ranks = (
-        result_entries(keyed, opens, "query_key")
-        .where("opened")
-        .groupBy(*EVENT_KEY, "query_key")
-        .agg(F.min("position").alias("position"))
-        .groupBy("query_key")
-        .agg(F.sum(1 / F.col("position")).alias("reciprocal_rank"))
-    )
-    return (
-        usage.join(ranks, "query_key", "left")
-        .join(open_entropy(quick, opens), "query_key", "left")
-        .withColumn("reciprocal_rank", F.coalesce("reciprocal_rank", F.lit(0)) / F.col("searches"))
-    )
+    return usage.join(open_entropy(quick, opens), "query_key", "left")
 
 
 def zero_result_queries(quick: DataFrame, opens: DataFrame) -> DataFrame:

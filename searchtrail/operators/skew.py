@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_SCAN_BYTES_PER_CORE = 32 << 20
-
 
 def join_split(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,17 +25,11 @@ def join_split(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of expensive work on each row.
+    """Deal rows out evenly ahead of work on each one that costs far more than moving it.
 
-    A small scan has few tasks, and one big file can fill most of one. A large scan keeps the
-    cluster busy by itself and is left alone, so that its rows are never shuffled for this. The
-    rows must come out the same when they are computed again after a failure.
+    One big file can fill a scan's task however large the whole input is, so this holds at every
+    size. The rows must come out the same when they are computed again after a failure.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) <= cores * SMALL_SCAN_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism))

@@ -5,23 +5,23 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from searchtrail.operators import reports, skew
+from searchtrail.operators import reports
 from searchtrail.operators.nesting import assemble_sessions
 from searchtrail.plans import archive, logs
 from searchtrail.plans.catalog import QUERIES
 from searchtrail.session import scoped_settings
 from searchtrail.sources.logs import LogFormat, read_session_logs
 from tests import example
-from tests.support import log_file, plan_of, write_log_folder
+from tests.support import log_file, plan_of, write_log_folder, write_tables
 
 ARCHIVE_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == archive.__name__]
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark, monkeypatch):
-    """Plan as for inputs that are too large to spread out or to broadcast."""
-    monkeypatch.setattr(skew, "SMALL_SCAN_BYTES_PER_CORE", 0)
+def as_if_large(spark):
+    """Plan as for inputs that are too large to broadcast."""
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "999",
@@ -30,15 +30,30 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
-def test_daily_opens_take_one_scan_and_one_shuffle_of_partial_sums(spark, small_data):
+def test_daily_opens_take_one_scan_one_deal_and_one_shuffle_of_sums(spark, small_data):
     plan = plan_of(reports.daily_opens(logs.read_session_logs(spark, small_data)))
-    assert plan.count("FileScan") == plan.count("Exchange") == plan.count("decode(") == 1
+    assert plan.count("FileScan") == plan.count("decode(") == 1
+    assert re.findall(r"Exchange (\w+)", plan) == ["hashpartitioning", "RoundRobinPartitioning"]
     assert re.search(r"Exchange hashpartitioning\(open_date.*\n.*partial_sum", plan)
     assert "ReadSchema: struct<raw_bytes:binary>" in plan
 
 
-def test_nesting_needs_no_shuffle(spark, small_data):
-    assert "Exchange" not in plan_of(assemble_sessions(logs.read_session_logs(spark, small_data)))
+def test_nesting_shuffles_only_to_deal_sessions_out(spark, small_data):
+    plan = plan_of(assemble_sessions(logs.read_session_logs(spark, small_data)))
+    assert re.findall(r"Exchange (\w+)", plan) == ["RoundRobinPartitioning"]
+
+
+def test_one_big_file_is_parsed_by_many_tasks(spark, tmp_path):
+    data = write_tables(tmp_path, log_files=[log_file(1, "SESSION_START x" * 800)])
+    tasks = logs.session_starts(spark, data).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tasks.collect()) <= 100
+
+
+@pytest.mark.parametrize(
+    ("name", "most"), [("link_quick_opens", 2), ("daily_doc_opens", 5), ("query_scorecard", 15)]
+)
+def test_number_of_shuffles(spark, small_data, name, most):
+    assert plan_of(QUERIES[name](spark, small_data)).count("Exchange") <= most
 
 
 def test_large_files_are_numbered_only_if_the_numbers_are_used(spark, tmp_path):
