@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from searchtrail.jobs.incremental import SessionStore
 from searchtrail.operators.reports import daily_opens
 from searchtrail.plans.catalog import QUERIES
 from searchtrail.session import start_session
-from searchtrail.sources.logs import DEFAULT_FORMAT, LogFormat, read_log_files, read_session_logs
+from searchtrail.sources.logs import DEFAULT_FORMAT, LogFormat, read_session_logs
 from searchtrail.storage.outputs import REPORT_FORMATS, write_table
 from searchtrail.storage.versioned import Change
 
@@ -66,9 +68,9 @@ def _nest(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load_new(spark: SparkSession, arguments: Arguments) -> None:
     """Add the files that were not loaded before to a growing table of nested sessions."""
-    files = read_log_files(spark, arguments.logs)
     store = SessionStore(spark, arguments.output)
-    print(f"{store.load(files, dt.date.today(), _log_format(arguments))} new files")
+    count = store.load_folder(arguments.logs, dt.date.today(), _log_format(arguments))
+    print(f"{count} new files")
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
@@ -90,7 +92,10 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named query on a folder of tables."""
-    result = QUERIES[arguments.name](spark, arguments.tables)
+    query = QUERIES[arguments.name]
+    if arguments.output and "output" in inspect.signature(query).parameters:
+        query = partial(query, output=f"{arguments.output}/{arguments.name}_products")
+    result = query(spark, arguments.tables)
     if arguments.output:
         result = write_table(result, arguments.output, arguments.name)
     result.show(truncate=60)
@@ -101,7 +106,9 @@ def _sessions(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _log_format(arguments: Arguments) -> LogFormat:
-    return LogFormat(arguments.marker, arguments.encoding, arguments.skip_bom)
+    return LogFormat(
+        arguments.marker, arguments.encoding, arguments.skip_bom, arguments.ids_from_path
+    )
 
 
 def _named_spelling(text: str) -> tuple[str, str]:
@@ -128,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--encoding", default=DEFAULT_FORMAT.encoding)
         added.add_argument("--marker", default=DEFAULT_FORMAT.marker, help="begins a session")
         added.add_argument("--skip-bom", action="store_true", help="ignore byte order marks")
+        added.add_argument(
+            "--ids-from-path", action="store_true", help="tell files apart by path, not by name"
+        )
         return added
 
     analyze = log_command("analyze", _analyze)
@@ -153,5 +163,5 @@ def _parser() -> argparse.ArgumentParser:
     query.epilog = "\n".join(f"{name:32}{run.__doc__}" for name, run in QUERIES.items())
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("tables", help="folder of input tables")
-    query.add_argument("--output", help="folder to store the whole result in")
+    query.add_argument("--output", help="folder for the result and any models or tables it stores")
     return parser

@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions import log_syntax as syntax
 from searchtrail.functions.log_syntax import CARD, OPEN, QUICK, START
+from searchtrail.operators.ordering import numbered
 from searchtrail.operators.parsing import kept_events, log_blocks
 from searchtrail.sources.logs import SESSION_KEY
 from searchtrail.sources.tables import Tables
 from searchtrail.storage.outputs import write_tables
 from searchtrail.storage.scratch import materialize
 
-_SEQ_BITS = 24
-
 
 def archive_logs(sessions: DataFrame, output: str) -> Tables:
     """Write the session heads and the three event tables into a folder that `Tables` can read.
 
-    Like the archive, the tables hold times as logged and no links. A session has the same id in
-    every run, and `session_sources` leads from it back to the session's file.
+    Like the archive, the tables hold times as logged and no links. Sessions are numbered from 1
+    by file and place, so no two share an id, and `session_sources` leads back to their files.
     """
-    identified = sessions.withColumn("session_id", _session_id())
-    blocks = materialize(log_blocks(identified.drop("folder")), "blocks")
+    identified = numbered(sessions.drop("folder"), SESSION_KEY, "session_id")
+    blocks = materialize(log_blocks(identified), "blocks")
     block, heads = F.col("block"), blocks.where(F.col("kind") == START)
     results = syntax.results(block).alias("result_docs")
 
@@ -41,11 +40,3 @@ def archive_logs(sessions: DataFrame, output: str) -> Tables:
     }
     write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, output)
     return Tables(sessions.sparkSession, output)
-
-
-def _session_id() -> Column:
-    """The file's id and the session's number side by side or, if they don't fit, a hash of both."""
-    file_id, number = F.col("file_id"), F.col("session_seq")
-    fits = file_id.between(0, (1 << (63 - _SEQ_BITS)) - 1) & (number < (1 << _SEQ_BITS))
-    packed = F.shiftleft(file_id, _SEQ_BITS).bitwiseOR(number)
-    return F.when(fits, packed).otherwise(F.xxhash64(file_id, number))

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import month_of
 from searchtrail.operators.nesting import NESTED_COLUMNS, assemble_sessions
-from searchtrail.sources.logs import DEFAULT_FORMAT, SESSION_KEY, LogFormat, split_sessions
+from searchtrail.sources.logs import (
+    DEFAULT_FORMAT,
+    SESSION_KEY,
+    LogFormat,
+    list_log_files,
+    read_session_logs,
+    split_sessions,
+)
 from searchtrail.storage.scratch import materialize
 from searchtrail.storage.versioned import Change, VersionedTable
 
@@ -26,6 +34,7 @@ class SessionStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
         self.sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS)
         self.ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER)
 
@@ -33,22 +42,23 @@ class SessionStore:
         self, files: DataFrame, loaded_on: dt.date, log_format: LogFormat = DEFAULT_FORMAT
     ) -> int:
         """Load those of the `log_files` rows that the ledger lacks; return how many there were."""
-        run = self.ledger.version + 1
-        # Only ids meet the ledger, so the bytes of files loaded long ago are not shuffled.
-        listed = files.select("file_id", "landed_at").join(self.ledger.read(), "file_id", "anti")
-        unrecorded = self.sessions.read().where(F.col("run") == run).select("file_id", "run")
-        new = materialize(listed.join(unrecorded.distinct(), "file_id", "full"), "new-files")
 
-        is_unread = F.col("run").isNull()
-        earliest = F.min(F.when(is_unread, F.col("landed_at"))).cast("string")
-        count, since = new.agg(F.count("*"), earliest).first()
-        if since is not None:
+        def read(unread: DataFrame, since: str) -> DataFrame:
             recent = files.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
-            unread = recent.join(new.where(is_unread), "file_id", "semi")
-            self._append_sessions(unread, run, log_format)
-        if count:
-            self._record(new, run, loaded_on)
-        return count
+            return split_sessions(recent.join(unread, "file_id", "semi"), log_format)
+
+        return self._load(files.select("file_id", "landed_at"), read, loaded_on)
+
+    def load_folder(
+        self, path: str, loaded_on: dt.date, log_format: LogFormat = DEFAULT_FORMAT
+    ) -> int:
+        """`load` for the files of a folder or glob, which may be empty, compressed or huge."""
+
+        def read(unread: DataFrame, since: str) -> DataFrame:
+            recent = read_session_logs(self._spark, path, log_format, landed_since=since)
+            return recent.join(unread, "file_id", "semi")
+
+        return self._load(list_log_files(self._spark, path, log_format), read, loaded_on)
 
     def catch_up_by_month(self, files: DataFrame, log_format: LogFormat = DEFAULT_FORMAT) -> None:
         """Work through a backlog with one run per month of landing, dated the month's first day."""
@@ -69,10 +79,26 @@ class SessionStore:
         summary = self.ledger.read().drop("run").join(held, "file_id", "left")
         return summary.fillna(0, list(counts))
 
-    def _append_sessions(self, files: DataFrame, run: int, log_format: LogFormat) -> None:
-        texts = split_sessions(files, log_format).select(*SESSION_KEY, "text")
-        nested = assemble_sessions(texts).withColumn("run", F.lit(run))
-        self.sessions.append(nested, Change("load", self.sessions.version))
+    def _load(
+        self, listing: DataFrame, read: Callable[[DataFrame, str], DataFrame], loaded_on: dt.date
+    ) -> int:
+        """`read` gives the sessions of some files, none of which landed before a given time."""
+        run = self.ledger.version + 1
+        # Only ids meet the ledger, so the bytes of files loaded long ago are not shuffled.
+        listed = listing.join(self.ledger.read(), "file_id", "anti")
+        unrecorded = self.sessions.read().where(F.col("run") == run).select("file_id", "run")
+        new = materialize(listed.join(unrecorded.distinct(), "file_id", "full"), "new-files")
+
+        is_unread = F.col("run").isNull()
+        earliest = F.min(F.when(is_unread, F.col("landed_at"))).cast("string")
+        count, since = new.agg(F.count("*"), earliest).first()
+        if since is not None:
+            texts = read(new.where(is_unread), since).select(*SESSION_KEY, "text")
+            nested = assemble_sessions(texts).withColumn("run", F.lit(run))
+            self.sessions.append(nested, Change("load", self.sessions.version))
+        if count:
+            self._record(new, run, loaded_on)
+        return count
 
     def _record(self, files: DataFrame, run: int, loaded_on: dt.date) -> None:
         entries = files.select(

@@ -2,4 +2,5 @@
 
 A query that stores something does so in a fresh scratch folder and returns what it stored. To
 keep the output, call the job it wraps with a folder of your own.
+Queries that store tables or models put them in the folder `output`, or else in a scratch folder.
 """

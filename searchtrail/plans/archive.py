@@ -218,11 +218,14 @@ def approx_document_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.document_reach(tables.quick, tables.cards, tables.opens)
 
 
-def rolling_distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_distinct_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a sketch per day, and estimate the distinct documents of 1, 7 and 30 days from them."""
+    output = output or scratch_folder(spark, "sketches")
     tables = Tables(spark, data_dir)
     sketches = estimates.daily_document_sketches(tables.heads, tables.opens)
-    stored = write_table(sketches, scratch_folder(spark, "sketches"), "daily_document_sketches")
+    stored = write_table(sketches, output, "daily_document_sketches")
     return estimates.rolling_distinct_documents(stored)
 
 

@@ -50,11 +50,12 @@ def document_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.document_communities(Tables(spark, data_dir).opens)
 
 
-def position_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_bias_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How often each position is looked at. Documents' appeal for each query is stored too."""
+    output = output or scratch_folder(spark, "click-model")
     tables = Tables(spark, data_dir)
     model = ClickModel.fit(tables.quick, tables.opens)
-    write_table(model.appeals(), scratch_folder(spark, "click-model"), "appeals")
+    write_table(model.appeals(), output, "appeals")
     return model.positions()
 
 
@@ -65,24 +66,30 @@ def learned_result_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_probability_model(
-    spark: SparkSession, data_dir: str, train_until: dt.date = TRAIN_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    train_until: dt.date = TRAIN_UNTIL,
+    output: str | None = None,
 ) -> DataFrame:
     """Learn the chance of an open from earlier searches, and score the results of later ones."""
     tables = Tables(spark, data_dir)
     earlier, later = split_at(tables.quick, train_until)
-    model_folder = scratch_folder(spark, "open-model")
+    model_folder = output or scratch_folder(spark, "open-model")
     open_probability.train(earlier, tables.opens, model_folder)
     return open_probability.score(later, tables.opens, model_folder)
 
 
 def query_collection_classifier(
-    spark: SparkSession, data_dir: str, train_until: dt.date = TRAIN_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    train_until: dt.date = TRAIN_UNTIL,
+    output: str | None = None,
 ) -> DataFrame:
     """Learn from earlier searches which collection a query wants, and predict it for later ones."""
     tables = Tables(spark, data_dir)
     labelled = collection_classifier.labelled_searches(tables.quick, tables.opens)
     earlier, later = split_at(materialize(labelled, "labelled"), train_until)
-    model_folder = scratch_folder(spark, "collection-model")
+    model_folder = output or scratch_folder(spark, "collection-model")
     collection_classifier.train(earlier, model_folder)
     return collection_classifier.predict(later, model_folder)
 
@@ -94,12 +101,12 @@ def next_document_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     return recommendations.recommend(visible, hidden.select("session_id"))
 
 
-def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn five kinds of session behaviour, and give every session its kind."""
     tables = Tables(spark, data_dir)
     activity = segments.session_activity(tables.quick, tables.cards, tables.opens)
     activity = materialize(activity, "activity")
-    model_folder = scratch_folder(spark, "segment-model")
+    model_folder = output or scratch_folder(spark, "segment-model")
     segments.train(activity, model_folder)
     return segments.assign(activity, model_folder)
 

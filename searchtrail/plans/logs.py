@@ -99,65 +99,77 @@ def card_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.card_match_report(read_session_logs(spark, data_dir))
 
 
-def daily_opens_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_opens_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ordered, exported count of quick-search opens per day and document."""
+    output = output or scratch_folder(spark, "daily-report")
     daily = reports.daily_opens(read_session_logs(spark, data_dir))
-    return analysis.export_daily_opens(daily, scratch_folder(spark, "daily-report"))
+    return analysis.export_daily_opens(daily, output)
 
 
-def log_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_analysis_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All four reports from one pass, written and then listed figure by figure."""
+    output = output or scratch_folder(spark, "reports")
     sessions = read_session_logs(spark, data_dir)
-    written = analysis.analyze_sessions(sessions, scratch_folder(spark, "reports"))
+    written = analysis.analyze_sessions(sessions, output)
     return reports.as_one_table(written)
 
 
-def assemble_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the nested sessions and count what each holds."""
+    output = output or scratch_folder(spark, "nested")
     sessions = read_session_logs(spark, data_dir)
-    stored = loads.load_nested_sessions(sessions, scratch_folder(spark, "nested"))
+    stored = loads.load_nested_sessions(sessions, output)
     return nesting.session_overview(stored)
 
 
-def load_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_event_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the six flat tables and count their rows per session date."""
+    output = output or scratch_folder(spark, "tables")
     sessions = read_session_logs(spark, data_dir)
-    return loads.load_manifest(loads.load_event_tables(sessions, scratch_folder(spark, "tables")))
+    return loads.load_manifest(loads.load_event_tables(sessions, output))
 
 
-def archive_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_log_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the logs as archive tables, and validate those."""
-    output = scratch_folder(spark, "archive")
+    output = output or scratch_folder(spark, "archive")
     archiving.archive_logs(_landed_sessions(spark, data_dir), output)
     return archive_validation(spark, output)
 
 
-def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_log_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the logs month by month, each file once, and list the resulting ledger."""
-    store = SessionStore(spark, scratch_folder(spark, "session-store"))
+    output = output or scratch_folder(spark, "session-store")
+    store = SessionStore(spark, output)
     store.catch_up_by_month(Tables(spark, data_dir).log_files)
     return store.file_summary().withColumnRenamed("loaded_on", "load_month")
 
 
-def merge_daily_opens(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_daily_opens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start the daily table from the archive, add the logs to it, and show what changed."""
+    output = output or scratch_folder(spark, "daily-table")
     tables = Tables(spark, data_dir)
-    standing = DailyOpensTable(spark, scratch_folder(spark, "daily-table"))
+    standing = DailyOpensTable(spark, output)
     standing.add(links.daily_doc_opens(tables.heads, tables.quick, tables.opens), Change("archive"))
     standing.add(reports.daily_opens(read_session_logs(spark, data_dir)), Change("log_files"))
     return standing.outcomes()
 
 
-def compact_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_log_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the logs as a few UTF-8 files per day and summarise each day."""
+    output = output or scratch_folder(spark, "compaction")
     sessions = read_session_logs(spark, data_dir)
-    return compaction.compact_logs(sessions, scratch_folder(spark, "compaction"))
+    return compaction.compact_logs(sessions, output)
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store and list every line that raised a parse error."""
+    output = output or scratch_folder(spark, "quarantine")
     sessions = read_session_logs(spark, data_dir)
-    return loads.quarantine_bad_lines(sessions, scratch_folder(spark, "quarantine"))
+    return loads.quarantine_bad_lines(sessions, output)
 
 
 def unclosed_card_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,47 +15,63 @@ from searchtrail.streaming.event_streams import (
 from searchtrail.streaming.log_streams import DailyOpensStream, ErrorMonitor
 
 
-def stream_daily_doc_opens(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_doc_opens(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Daily quick-search opens, kept current as log files land."""
-    job = DailyOpensStream(spark, scratch_folder(spark, "daily-stream"))
+    output = output or scratch_folder(spark, "daily-stream")
+    job = DailyOpensStream(spark, output)
     job.start(Tables(spark, data_dir).stream("log_files")).awaitTermination()
     return job.read()
 
 
-def stream_parse_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parse_error_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Parse errors per server folder and day as files land, with bad days flagged."""
-    job = ErrorMonitor(spark, scratch_folder(spark, "error-stream"))
+    output = output or scratch_folder(spark, "error-stream")
+    job = ErrorMonitor(spark, output)
     job.start(Tables(spark, data_dir).stream("log_files")).awaitTermination()
     return job.read()
 
 
-def stream_card_match_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_match_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One alert for each arriving card and each watched document it asks for."""
+    output = output or scratch_folder(spark, "alert-stream")
     tables = Tables(spark, data_dir)
-    job = CardAlerts(spark, scratch_folder(spark, "alert-stream"))
+    job = CardAlerts(spark, output)
     job.start(tables.stream("card_events"), tables.watch_terms).awaitTermination()
     return job.read()
 
 
-def stream_link_opens(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_opens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Opens linked to quick searches, whichever of the two arrives first."""
+    output = output or scratch_folder(spark, "link-stream")
     tables = Tables(spark, data_dir)
-    job = OpenLinker(spark, scratch_folder(spark, "link-stream"))
+    job = OpenLinker(spark, output)
     job.start(tables.stream("quick_events"), tables.stream("open_events")).awaitTermination()
     return job.read()
 
 
-def stream_session_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_summaries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A running summary of every session."""
+    output = output or scratch_folder(spark, "summary-stream")
     tables = Tables(spark, data_dir)
     streams = map(tables.stream, ("quick_events", "card_events", "open_events"))
-    job = SessionSummaries(spark, scratch_folder(spark, "summary-stream"))
+    job = SessionSummaries(spark, output)
     job.start(*streams).awaitTermination()
     return job.read()
 
 
-def stream_document_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_document_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Opens per document in sliding one-hour windows, without undated and late ones."""
-    job = DocumentWindows(spark, scratch_folder(spark, "window-stream"))
+    output = output or scratch_folder(spark, "window-stream")
+    job = DocumentWindows(spark, output)
     job.start(Tables(spark, data_dir).stream("open_events")).awaitTermination()
     return job.read()

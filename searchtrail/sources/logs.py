@@ -19,6 +19,7 @@ from searchtrail.functions.text import has_content
 from searchtrail.operators.ordering import running
 from searchtrail.operators.skew import join_split
 from searchtrail.session import scoped_settings
+from searchtrail.storage.files import Folder
 
 SESSION_KEY = ("file_id", "session_seq")
 
@@ -38,15 +39,23 @@ _ANY_CHARSET = {
 
 @dataclass(frozen=True)
 class LogFormat:
-    """How log files are encoded and where their sessions begin.
+    """How log files are named and encoded, and where their sessions begin.
 
     By default every byte is decoded, so a UTF-8 byte order mark in a Windows-1251 log shows up
     as a malformed session. `skip_bom` ignores such a mark instead.
+
+    A file's id is its name if that is a number, and otherwise a hash of its path below the folder
+    that is read. Where servers reuse each other's numbers, `ids_from_path` hashes all paths.
     """
 
     marker: str = SESSION_START
     encoding: str = "windows-1251"
     skip_bom: bool = False
+    ids_from_path: bool = False
+
+
+class DuplicateFileId(ValueError):
+    """Two files would get the same id, and their sessions could not be told apart."""
 
 
 DEFAULT_FORMAT = LogFormat()
@@ -72,32 +81,62 @@ def read_session_logs(
     path: str,
     log_format: LogFormat = DEFAULT_FORMAT,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    landed_since: str | None = None,
 ) -> DataFrame:
     """Read the sessions of every file in a folder, with its subfolders, or matching a glob.
 
     Small files are read whole, many to a task and without a shuffle. Files above
     `whole_file_bytes`, and compressed ones, are read session by session, each split in a task of
-    its own, so no file has to fit in memory.
+    its own, so no file has to fit in memory. Files changed before `landed_since` aren't opened.
+    Raises `DuplicateFileId` before anything is read if two files share an id.
     """
+    files = _file_columns(spark, path, log_format)
+    binary = _scan(spark, path, "binaryFile")
+    _require_unique_ids(binary.select(*files, "path"))
+    text = _scan(spark, path, "text", lineSep=log_format.marker, encoding=log_format.encoding)
+    if landed_since is not None:
+        is_recent = _landed_at() >= F.lit(landed_since).cast("timestamp_ntz")
+        binary, text = binary.where(is_recent), text.where(is_recent)
+
     # The text source would give no row at all for a file that is only a byte order mark.
     limit = max(whole_file_bytes, len(codecs.BOM_UTF8))
     whole = (F.col("_metadata.file_size") <= limit) & ~_is_compressed()
-    small = _scan(spark, path, "binaryFile").where(whole)
-    large = _scan(spark, path, "text", lineSep=log_format.marker, encoding=log_format.encoding)
-    return split_sessions(_as_log_files(small), log_format).unionByName(
-        _number_pieces(large.where(~whole), log_format)
-    )
+    small = binary.where(whole).select(*files, F.col("content").alias("raw_bytes"))
+    large = _number_pieces(text.where(~whole), files, log_format)
+    return split_sessions(small, log_format).unionByName(large)
+
 
+def list_log_files(
+    spark: SparkSession, path: str, log_format: LogFormat = DEFAULT_FORMAT
+) -> DataFrame:
+    """`file_id, landed_at` of every file that `read_session_logs` covers, without reading any.
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder or glob as a `log_files` table, one row per non-empty file of under 2 GB."""
-    return _as_log_files(_scan(spark, path, "binaryFile"))
+    Spark's scans pass over empty files. They come from its listing, and their time is null.
+    """
+    scan = _scan(spark, path, "binaryFile")
+    paths = spark.createDataFrame([(name,) for name in scan.inputFiles()], "path string")
+    listed = paths.withColumn("file_id", _file_id(spark, path, log_format, F.col("path")))
+    _require_unique_ids(listed)
+    filled = scan.select(_file_columns(spark, path, log_format))
+    return listed.join(filled, "file_id", "left").select("file_id", "landed_at")
 
 
-def stream_log_files(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
-    """`read_log_files` as a stream. Files must be complete when they appear under their name."""
+def stream_log_files(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int = 100_000,
+    log_format: LogFormat = DEFAULT_FORMAT,
+) -> DataFrame:
+    """A folder or glob as a stream of `log_files` rows, one for each file that isn't empty.
+
+    Files must be complete when they appear under their name. One that is compressed, or 2 GB or
+    larger, stops the stream with an error; `read_session_logs` reads those.
+    """
     reader = spark.readStream.schema(_BINARY_FILE).option("maxFilesPerTrigger", files_per_batch)
-    return _as_log_files(reader.load(path, format="binaryFile", recursiveFileLookup=True))
+    refusal = F.raise_error(F.concat(F.lit("cannot stream the compressed file "), "path"))
+    raw_bytes = F.when(_is_compressed(), refusal).otherwise(F.col("content")).alias("raw_bytes")
+    scan = reader.load(path, format="binaryFile", recursiveFileLookup=True)
+    return scan.select(*_file_columns(spark, path, log_format), raw_bytes)
 
 
 def _scan(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
@@ -109,22 +148,38 @@ def _scan(spark: SparkSession, path: str, source: str, **options: str) -> DataFr
         return spark.read.load(path, format=source, recursiveFileLookup=True, **options)
 
 
-def _as_log_files(scan: DataFrame) -> DataFrame:
-    return scan.select(*_file_columns(), F.col("content").alias("raw_bytes"))
-
-
-def _file_columns() -> list[Column]:
-    """A file's id is its numeric name or else a hash of its path; it landed when last changed."""
+def _file_columns(spark: SparkSession, root: str, log_format: LogFormat) -> list[Column]:
     path = F.col("_metadata.file_path")
-    changed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    number = F.col("_metadata.file_name").try_cast("bigint")
     return [
-        F.coalesce(number, F.xxhash64(path)).alias("file_id"),
+        _file_id(spark, root, log_format, path).alias("file_id"),
         F.split_part(path, F.lit("/"), F.lit(-2)).alias("folder"),
-        changed.alias("landed_at"),
+        _landed_at().alias("landed_at"),
     ]
 
 
+def _file_id(spark: SparkSession, root: str, log_format: LogFormat, uri: Column) -> Column:
+    """The id of a file found below `root`, or below the last plain folder of that glob."""
+    depth = Folder(spark, re.sub(r"[^/]*[*?\[{].*", "", root) or ".").depth()
+    names = F.split(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?/", ""), "/")
+    below = F.slice(names, F.least(F.lit(depth + 1), F.size(names)), F.size(names))
+    hashed = F.xxhash64(F.array_join(below, "/"))
+    number = F.element_at(names, -1).try_cast("bigint")
+    return hashed if log_format.ids_from_path else F.coalesce(number, hashed)
+
+
+def _require_unique_ids(files: DataFrame) -> None:
+    ids = files.groupBy("file_id").agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    if clash := ids.where(F.col("one") != F.col("other")).first():
+        raise DuplicateFileId(
+            f"{clash.one} and {clash.other} both have the id {clash.file_id}; "
+            "rename one, or take ids from the paths"
+        )
+
+
+def _landed_at() -> Column:
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+
+
 def _is_compressed() -> Column:
     return F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
 
@@ -137,10 +192,10 @@ def _with_decoded(rows: DataFrame, log_format: LogFormat, **columns: Column) ->
         )
 
 
-def _number_pieces(scan: DataFrame, log_format: LogFormat) -> DataFrame:
+def _number_pieces(scan: DataFrame, files: list[Column], log_format: LogFormat) -> DataFrame:
     """Turn the pieces that the text source cut from split files into numbered sessions."""
     pieces = scan.select(
-        *_file_columns(),
+        *files,
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.when(~_is_compressed(), F.col("_metadata.file_size")).alias("file_bytes"),

@@ -15,6 +15,10 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._files.makeQualified(self._path).depth()
+
     def names(self) -> list[str]:
         """The names of the folder's entries in order; none if the folder does not exist."""
         if not self._files.exists(self._path):

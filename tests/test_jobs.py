@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import gzip
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +15,9 @@ from searchtrail import cli
 from searchtrail.jobs import analysis, archiving, compaction, loads
 from searchtrail.jobs.daily_table import DailyOpensTable
 from searchtrail.jobs.incremental import SessionStore
-from searchtrail.operators import links, parsing, reports, skew
+from searchtrail.operators import links, parsing, reports
 from searchtrail.session import scoped_settings
-from searchtrail.sources.logs import LogFormat, read_session_logs, split_sessions
+from searchtrail.sources.logs import DuplicateFileId, LogFormat, read_session_logs, split_sessions
 from searchtrail.sources.tables import Tables
 from searchtrail.storage.outputs import write_table
 from searchtrail.storage.versioned import Change
@@ -54,7 +55,7 @@ def test_retried_tasks_count_nothing_twice(sessions, messy_data, tmp_path, monke
         return True
 
     # Without the spreading shuffle, the task that fails is the one that parses and counts.
-    monkeypatch.setattr(skew, "SMALL_SCAN_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(parsing, "spread", lambda rows: rows)
     unreliable = sessions.where(F.udf(survives, "boolean")("file_id"))
     written = analysis.analyze_sessions(unreliable, str(tmp_path))
     assert failed.exists()
@@ -204,3 +205,24 @@ class TestCommandLine:
     def test_query(self, small_data, tmp_path):
         cli.main(["query", "parse_error_report", small_data, "--output", str(tmp_path)])
         assert pq.read_table(tmp_path / "parse_error_report").num_rows == 9
+
+    def test_query_keeps_its_model(self, small_data, tmp_path):
+        cli.main(["query", "query_collection_classifier", small_data, "--output", str(tmp_path)])
+        assert pq.read_table(tmp_path / "query_collection_classifier_products" / "votes").num_rows
+
+    def test_equal_names_and_empty_and_compressed_files_lose_nothing(self, spark, tmp_path):
+        packed = gzip.compress(example.LOG.encode("cp1251"))
+        files = [log_file(7, example.LOG, "front 1"), log_file(7, example.LOG, "front2")]
+        files += [log_file(8, ""), log_file("9.gz", packed)]
+        logs, out = write_log_folder(tmp_path / "logs", files), str(tmp_path / "out")
+        for command in ("archive", "load-new"):
+            with pytest.raises(DuplicateFileId, match="both have the id 7"):
+                cli.main([command, logs, out])
+            cli.main([command, logs, out, "--ids-from-path"])
+
+        stored, store = Tables(spark, out), SessionStore(spark, out)
+        daily = links.daily_doc_opens(stored.heads, stored.quick, stored.opens)
+        assert rows_of(daily) == [(day, doc, 3 * n) for day, doc, n in example.DAILY_OPENS]
+        each = example.LOG.count("SESSION_START")
+        assert rows_of(store.file_summary(), "sessions") == [(0,), (each,), (each,), (each,)]
+        assert store.load_folder(f"{logs}/*/*", TODAY, LogFormat(ids_from_path=True)) == 0

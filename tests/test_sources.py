@@ -10,7 +10,7 @@ import pytest
 
 from searchtrail.operators import reports
 from searchtrail.session import scoped_settings
-from searchtrail.sources.logs import LogFormat, read_log_files, read_session_logs, split_sessions
+from searchtrail.sources.logs import LogFormat, list_log_files, read_session_logs, split_sessions
 from searchtrail.sources.tables import SchemaMismatch, Tables
 from tests import example
 from tests.messy import messy_tables
@@ -58,11 +58,10 @@ def test_reports_on_a_folder(spark, messy_data, log_folder, report):
     assert_matches_sql(report(read_session_logs(spark, log_folder)), report.__name__, messy_data)
 
 
-def test_a_folder_as_a_table_of_files(spark, messy_data, log_folder):
-    table = Tables(spark, messy_data).log_files.where("length(raw_bytes) > 0")
-    files = read_log_files(spark, log_folder)
-    assert files.dtypes == table.dtypes
-    assert rows_of(files.drop("landed_at")) == rows_of(table.drop("landed_at"))
+def test_the_listing_has_every_file_even_empty_ones(spark, messy_data, log_folder):
+    table = Tables(spark, messy_data).log_files
+    assert not table.where("length(raw_bytes) = 0").isEmpty()
+    assert rows_of(list_log_files(spark, log_folder), "file_id") == rows_of(table, "file_id")
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
