@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -9,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -29,6 +31,16 @@ def over_texts(
     return F.arrow_udf(apply, from_arrow_type(result))(F.make_valid_utf8(text))
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its classes. A worker loads it once for all its tasks."""
+
+    class Packed:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Packed())
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts, with nulls as empty ones, in runs of about `SLICE_BYTES`. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
@@ -49,7 +61,7 @@ def hashed_words(texts: pa.Array) -> list[np.ndarray]:
     """For each text, 64-bit hashes of its words: runs without ASCII white space, A-Z lowered."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     coded = pieces.flatten().cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(coded.dictionary)), np.uint64)
     codes = coded.indices.to_numpy()
     is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
     ends = np.append(0, np.cumsum(is_word))[pieces.offsets.to_numpy()]
@@ -73,6 +85,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def as_list(values: pa.Array) -> list:
+    """Texts or bytes as Python objects, several times as fast as `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of numbers as the rows of a matrix, filled up with zeros to `width` columns."""
     values = pc.list_flatten(vectors).to_numpy()

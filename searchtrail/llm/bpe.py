@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from searchtrail.functions.arrays import constant_array
-from searchtrail.llm.batches import over_texts, utf8_bytes
+from searchtrail.llm.batches import as_list, broadcast_with_code, over_texts, utf8_bytes
 
-# What a task remembers of the words and the token pairs it has seen, in entries each.
+# What a worker remembers of the words and the token pairs it has seen, in entries each.
 MEMO_ENTRIES = 500_000
 
 _NO_TOKEN = -1
+# Latin and Cyrillic letters, which normalizers and pre-tokenizers treat alike wherever they stand.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+")
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -41,7 +43,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     time. Rows are encoded one by one, so null and repeated ids pass through, and no rows give no rows.
     """
     encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return docs.select("doc_id", over_texts("text", encoder.encode, pa.list_(pa.int32())).alias("ids"))
+    shared = broadcast_with_code(docs.sparkSession, encoder)
+    ids = over_texts("text", lambda texts: shared.value.encode(texts), pa.list_(pa.int32()))
+    return docs.select("doc_id", ids.alias("ids"))
 
 
 def decoded(ids: Column | str, tokenizer_file: str) -> Column:
@@ -128,6 +132,7 @@ class WordEncoder:
         }
         self.ranks = {(vocab[left], vocab[right]): at for at, (left, right) in enumerate(merges)}
         self.origin = dict.fromkeys(self.symbols.values(), (-1, _NO_TOKEN, _NO_TOKEN))
+        self.tokens = max(vocab.values()) + 1
         self.verdicts: dict[int, bool] = {}
 
         spellings = {number: (number,) for number in self.symbols.values()}
@@ -148,9 +153,7 @@ class WordEncoder:
     def encode(self, word: str) -> list[int]:
         """Find the last token of every prefix, then follow them back from the word's end."""
         steps, link, length = self.automaton.steps, self.automaton.link, self.automaton.length
-        endings, verdicts = self.endings, self.verdicts
-        if len(verdicts) > MEMO_ENTRIES:
-            verdicts.clear()
+        endings, verdicts, tokens = self.endings, self.verdicts, self.tokens
         spelled = map(self.symbols.get, [*word[:-1], word[-1:] + self.word_end])
 
         last, back = [_NO_TOKEN], [0]
@@ -164,7 +167,7 @@ class WordEncoder:
             for token, size in endings[state if matched == length[state] else link[state]]:
                 if size == end:
                     break
-                pair = last[end - size] << 32 | token
+                pair = last[end - size] * tokens + token
                 fits = verdicts.get(pair)
                 if fits is None:
                     fits = verdicts[pair] = self._stay_apart(last[end - size], token)
@@ -209,9 +212,12 @@ class TextEncoder:
             raise ValueError(f"only plain BPE with a pre-tokenizer is supported; found {refused}")
 
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        probe = "It's one,  two.\n\n3 words! (More?)"
+        letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(0x500))))
+        self.plain = {ord(letter): "".join(self._split(letter)) for letter in letters}
+        self.plain[ord(" ")] = "".join(self._split(" a"))[:-1]
+        probe = f"It's one,  two.\n\n3 words! (More?) {letters}"
         in_chunks = [self._words(chunk) for chunk in _chunks(pa.array([probe]))[0].to_pylist()]
-        if sum(in_chunks, []) != self._words(probe):
+        if sum(in_chunks, []) != self._split(probe):
             raise ValueError("the tokenizer's words must not reach across spaces or punctuation")
 
         self.added = {token["content"]: token["id"] for token in added}
@@ -224,10 +230,12 @@ class TextEncoder:
         """Each text's ids. A chunk that recurs is encoded once."""
         chunks, firsts = _chunks(texts)
         coded = chunks.dictionary_encode()
-        if len(self.memo) > MEMO_ENTRIES:
-            self.memo.clear()
+        for memo in (self.memo, self.word_encoder.verdicts):
+            # Common entries come early, so a full memo drops its later half.
+            for _ in range(len(memo) // 2 if len(memo) > MEMO_ENTRIES else 0):
+                memo.popitem()
         known = self.memo.get
-        packed = [known(chunk) or self._packed_ids(chunk) for chunk in coded.dictionary.to_pylist()]
+        packed = [known(chunk) or self._packed_ids(chunk) for chunk in as_list(coded.dictionary)]
         data, offsets = utf8_bytes(pa.array(packed, pa.binary()).take(coded.indices))
         return pa.ListArray.from_arrays(offsets[firsts] // 4, data.view(np.int32))
 
@@ -242,7 +250,10 @@ class TextEncoder:
         self.memo[chunk] = packed = ids.tobytes()
         return packed
 
-    def _words(self, text: str) -> list[str]:
+    def _words(self, chunk: str) -> list[str]:
+        return [chunk.translate(self.plain)] if _PLAIN_WORD.fullmatch(chunk) else self._split(chunk)
+
+    def _split(self, text: str) -> list[str]:
         if self.normalizer is not None:
             text = self.normalizer.normalize_str(text)
         return [word for word, _ in self.splitter.pre_tokenize_str(text)]
