@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.arrays import bind
 from searchtrail.llm.columns import WORD
+from searchtrail.llm.joins import having_hash
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import Workspace, materialize, shuffles_freed
 
@@ -103,8 +104,7 @@ def _repeated_places(docs: DataFrame, max_edits: int, work: Workspace) -> DataFr
     if max_edits == 1:
         halves = seen.select("hash", F.explode("halves").alias("key"))
         suspects = work.store(_with_partner(halves).select("hash").distinct(), "suspects")
-        lines = lines.select("place", "line")
-        lines = lines.join(suspects, F.xxhash64("line") == suspects["hash"], "left_semi")
+        lines = having_hash(lines, F.col("hash"), suspects)
     firsts = lines.groupBy("line").agg(F.min("place").alias("place"))
     firsts = work.store(firsts.withColumn("hash", F.xxhash64("line")), "distinct-lines")
 
