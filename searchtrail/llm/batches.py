@@ -17,16 +17,25 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def over_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array | list], result: pa.DataType
 ) -> Column:
-    """A column that `compute` makes from `text_slices` of another, one value for each text."""
+    """A column that `compute` makes from `text_slices` of another, one value for each text.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it gets a modest one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 4 * SLICE_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in text_slices(batch):
                 yield pa.array(compute(texts), result)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, from_arrow_type(result))(F.make_valid_utf8(text))
 
