@@ -29,7 +29,9 @@ MEMO_ENTRIES = 500_000
 _NO_TOKEN = -1
 # Latin and Cyrillic letters, which normalizers and pre-tokenizers treat alike wherever they stand.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+")
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = (
+    "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
+)
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
 
 
@@ -40,7 +42,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     the application's own process reads it. Special tokens in a text are recognised; none are added.
 
     Null and empty texts have no ids. Texts and words of any length are encoded whole, in linear
-    time. Rows are encoded one by one, so null and repeated ids pass through, and no rows give no rows.
+    time. Rows are encoded one by one, so null and repeated ids pass through, and no rows give no
+    rows.
     """
     encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     shared = broadcast_with_code(docs.sparkSession, encoder)
@@ -183,7 +186,7 @@ class WordEncoder:
         return ids[::-1]
 
     def _stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
-        """Whether two tokens are compatible: no merge of a rank below `before` would join their texts.
+        """Whether two tokens are compatible: no merge ranked below `before` joins their texts.
 
         Their own merges are undone, latest first, checking each pair that meets at the boundary.
         Of two merges with the same rank, the one further left comes first.
@@ -201,7 +204,7 @@ class WordEncoder:
 
 
 class TextEncoder:
-    """Encodes batches of texts. The file's own normalizer and pre-tokenizer say what the words are."""
+    """Encodes batches of texts. The file's normalizer and pre-tokenizer say what words are."""
 
     def __init__(self, tokenizer_json: str) -> None:
         spec, tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)

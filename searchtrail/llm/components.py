@@ -10,7 +10,7 @@ from searchtrail.storage.scratch import Workspace
 
 
 def smallest_reachable(links: DataFrame, work: Workspace) -> DataFrame:
-    """From pairs of ids, each `node` that reaches a smaller one, and the smallest as `component_id`.
+    """Each `node` that pairs of ids link to a smaller one, and the smallest as `component_id`.
 
     Every edge points to its smaller end. In a pass, a node keeps its lowest edge and hands the
     others over to that neighbour, and then every edge skips one node ahead. Passes go on until only

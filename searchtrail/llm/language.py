@@ -55,10 +55,11 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Count features over all rows that have a `text` and a `lang`.
 
-    Every task sums its own counts first. The model has a fixed size for each language, and more than
-    `max_languages` are an error. Languages without a single letter are not learned.
+    Every task sums its own counts first. The model has a fixed size for each language, and more
+    than `max_languages` are an error. Languages without a single letter are not learned.
     """
-    labelled = labelled.select("lang", F.make_valid_utf8("text").alias("text")).dropna(subset="lang")
+    labelled = labelled.select("lang", F.make_valid_utf8("text").alias("text"))
+    labelled = labelled.dropna(subset="lang")
     distinct = labelled.select("lang").distinct().orderBy("lang").limit(max_languages + 1)
     names = [row.lang for row in distinct.collect()]
     if len(names) > max_languages:
@@ -71,30 +72,35 @@ def learn_languages(labelled: DataFrame, max_languages: int = 256) -> LanguageMo
             for language in batch["language"].unique().to_pylist():
                 own = batch["text"].filter(pc.equal(batch["language"], language))
                 for words in (_Words(texts, script_of) for texts in text_slices(own)):
-                    for seen in (words.letters, words.triples, words.wholes, _FEATURES + words.scripts):
+                    scripts = _FEATURES + words.scripts
+                    for seen in (words.letters, words.triples, words.wholes, scripts):
                         counts[language] += np.bincount(seen, minlength=_COUNTERS)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 
     language = F.array_position(constant_array(names, "string"), F.col("lang")) - 1
     numbered = labelled.select(language.alias("language"), "text")
-    summed = numbered.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    partial = numbered.mapInArrow(count, "cell long, count long")
+    summed = partial.groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(names), _COUNTERS), np.float32)
     counts.flat[summed[0].to_numpy()] = summed[1].to_numpy()
     learned = np.flatnonzero(counts.any(axis=1))
     return _fitted([names[at] for at in learned], counts[learned])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 30) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, switch_penalty: float = 30
+) -> DataFrame:
     """For every row, `doc_id, lang_pred, score, spans`, from its text alone.
 
-    A span has `start`, `end` (code points, the end excluded) and `lang`. `lang_pred` is the language
-    with most letters and `score` its share of them. `switch_penalty` is a natural logarithm.
+    A span has `start`, `end` (code points, the end excluded) and `lang`. `lang_pred` is the
+    language with most letters and `score` its share of them. `switch_penalty` is a natural
+    logarithm.
 
     A text that is null or has no letter is `und` with score 0 and no spans, and so is every text if
-    the model has no language. A script that no language is written in rules none out. Ties go to the
-    language that sorts first. Texts of any length are read whole. Rows are labelled one by one, so
-    null and repeated ids pass through, and no rows give no rows.
+    the model has no language. A script that no language is written in rules none out. Ties go to
+    the language that sorts first. Texts of any length are read whole. Rows are labelled one by one,
+    so null and repeated ids pass through, and no rows give no rows.
     """
     script_of = _script_table()
 

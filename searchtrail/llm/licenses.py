@@ -57,7 +57,9 @@ FREEDOM = {
 }
 
 # Exceptions that allow linking, which leaves a copyleft licence as free as the lesser GPL.
-LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "llvm-exception", "linux-syscall-note")
+LINKING_EXCEPTIONS = (
+    "classpath-exception", "gcc-exception", "llvm-exception", "linux-syscall-note"
+)
 
 _TAG = "spdx license identifier"
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -168,7 +170,8 @@ def _combined(operator: str, left: Terms | str, right: Terms | str) -> Terms:
     """A choice is as free as its best side, and a conjunction as its worst."""
     left = _terms(left)
     if operator == "with":
-        relaxes = left.freedom > 0 and isinstance(right, str) and right.startswith(LINKING_EXCEPTIONS)
+        allows_linking = isinstance(right, str) and right.startswith(LINKING_EXCEPTIONS)
+        relaxes = allows_linking and left.freedom > 0
         return Terms(left.labels, max(left.freedom, FREEDOM["lgpl"])) if relaxes else left
     right = _terms(right)
     choose = max if operator == "or" else min
@@ -198,5 +201,7 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list[tupl
             start = word_ends[words_read - 1]
             terms, expression_end = read_expression(text, start)
             stated = text[start:expression_end].lstrip(b" \t:").decode()
-            findings.append(("tag", words_read - length, stated, sorted(terms.labels), terms.freedom))
+            findings.append(
+                ("tag", words_read - length, stated, sorted(terms.labels), terms.freedom)
+            )
     return len(words), findings

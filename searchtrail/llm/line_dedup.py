@@ -1,9 +1,9 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Two lines are one edit apart exactly if deleting at most one character from each, in the same place,
-makes them equal. So each line's deletion variants are hashed, and equal hashes are joined. A variant
-keeps the place of its deletion. All lines that share one are then within the bound of each other,
-and comparing each with the earliest is enough: no bucket is ever expanded into pairs.
+makes them equal. So each line's deletion variants are hashed, and equal hashes are joined. A
+variant keeps the place of its deletion. All lines that share one are then within the bound of each
+other, and comparing each with the earliest is enough: no bucket is ever expanded into pairs.
 
 A long line has many variants and hardly any has a partner. They are therefore reached from coarse
 to fine: a whole stretch of the line is deleted first, and only if another line agrees on all that
@@ -58,9 +58,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """`doc_id, line_no` of every line that is within `max_edits` of some earlier line.
 
     Lines end at LF and count from 0. An edit inserts, deletes or replaces one code point. Earlier
-    means a smaller id, then a smaller line number, and it doesn't matter whether the earlier line is
-    a repeat itself. With one edit the work is linear in lines of any length. With more, a line of n
-    characters has about (2n) ** max_edits variants, which suits only short lines.
+    means a smaller id, then a smaller line number, and it doesn't matter whether the earlier line
+    is a repeat itself. With one edit the work is linear in lines of any length. With more, a line
+    of n characters has about (2n) ** max_edits variants, which suits only short lines.
 
     Blank lines never repeat, and null and empty texts have no lines. Null ids come last, and texts
     under one id are ordered by their hash. Rows with the same id and text are one document, so they
@@ -90,12 +90,14 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_places(docs: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
-    """The places of exact repeats, and the first place of each line that has an earlier neighbour."""
+    """The places of exact repeats, and the first place of each line with an earlier neighbour."""
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     lines = _lines(docs)
     seen = work.store(lines.select("place", *_FINGERPRINT, _halves().alias("halves")), "lines")
-    counted = seen.groupBy(*_FINGERPRINT).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    counted = seen.groupBy(*_FINGERPRINT).agg(
+        F.min("place").alias("first"), F.count("*").alias("n")
+    )
     copies = join_split(seen, counted.where("n > 1"), _FINGERPRINT)
     copies = copies.where(F.col("place") > F.col("first")).select("place")
     if max_edits == 0:
@@ -119,7 +121,7 @@ def _repeated_places(docs: DataFrame, max_edits: int, work: Workspace) -> DataFr
 
 
 def _halves() -> Column:
-    """Hashes of a line's two ends, of up to half its length each. One edit leaves one of them intact.
+    """Hashes of a line's two ends, each up to half of it. One edit leaves one of them intact.
 
     The ends are measured for the line's own length and for one less, to meet a shorter neighbour.
     """
@@ -182,7 +184,8 @@ def _earliest_partners(variants: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The places of the pairs whose lines themselves are within the edit distance."""
     lines, head, tail = firsts.select("place", "line"), F.col("head"), F.col("tail")
-    both = join_split(join_split(pairs, lines, ["place"]), lines.toDF("earlier", "other"), ["earlier"])
+    both = join_split(pairs, lines, ["place"])
+    both = join_split(both, lines.toDF("earlier", "other"), ["earlier"])
 
     def ends(line: str) -> Column:
         return F.concat(F.left(line, head), F.right(line, tail))

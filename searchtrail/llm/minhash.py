@@ -107,7 +107,8 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row, with all its columns, of each component of `near_duplicates`.
 
-    Of rows that share the kept id, the one with the longest text stays. Rows without an id all stay.
+    Of rows that share the kept id, the one with the longest text stays. Rows without an id all
+    stay.
     """
     by_id = near_duplicates(docs, likeness).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
     ids = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
@@ -125,7 +126,8 @@ def _sketch(text: str, likeness: Likeness) -> Column:
     """The size and fingerprint of a text's shingle set, and its left and then right half keys."""
     halves = 2 * likeness.collection_size
     chance = np.random.default_rng(likeness.seed)
-    orders, blend = chance.integers(2**64, size=(2, halves, MINHASHES_PER_HALF), dtype=np.uint64) | 1
+    shape = (2, halves, MINHASHES_PER_HALF)
+    orders, blend = chance.integers(2**64, size=shape, dtype=np.uint64) | 1
 
     def sketch(words: np.ndarray) -> tuple:
         shingles = hashed_shingles(words, likeness.shingle_words)

@@ -57,7 +57,8 @@ def mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     The sample stops short of the target, and the next documents in line that fit close the gap. A
     source therefore misses its target by half a document at most, and usually by a few words.
     A document longer than its source's whole target is taken only if that comes closest.
-    Random numbers are hashes of the seed, id and text, so reruns agree however rows are partitioned.
+    Random numbers are hashes of the seed, id and text, so reruns agree however rows are
+    partitioned.
 
     Null is a source like any other. A source with no positive weight gives nothing. Null and blank
     texts have size 0, and like documents without a positive priority they get only the whole
@@ -118,7 +119,9 @@ def _plan(measured: DataFrame, recipe: Recipe) -> DataFrame:
         left = join_split(units, fronts, ["key"], "left")
         left = left.where(F.coalesce(rank > F.col("last_rank"), F.lit(True)))
         reserves = top_places(left, ["key"], [rank], _RESERVES).groupBy("key")
-        reserves = reserves.agg(F.sort_array(F.collect_list(F.struct(rank, size))).alias("reserves"))
+        reserves = reserves.agg(
+            F.sort_array(F.collect_list(F.struct(rank, size))).alias("reserves")
+        )
         plan = sources.join(fronts, "key", "left").join(reserves, "key", "left")
         closing = _closing_ranks(F.col("reserves"), remainder - F.coalesce("sampled", F.lit(0)))
         return materialize(plan.withColumn("closing_ranks", closing).drop("reserves"), "mix")
@@ -135,7 +138,9 @@ def _closing_ranks(reserves: Column, gap: Column) -> Column:
         return F.when(reserve["size"] <= so_far.miss, taken).otherwise(so_far)
 
     in_turn = F.aggregate(reserves, choice(gap, F.array()), take_if_it_fits)
-    alone = F.transform(reserves, lambda one: choice(F.abs(gap - one["size"]), F.array(one["rank"])))
+    alone = F.transform(
+        reserves, lambda one: choice(F.abs(gap - one["size"]), F.array(one["rank"]))
+    )
     return F.least(in_turn, F.array_min(alone)).ranks
 
 

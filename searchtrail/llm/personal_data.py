@@ -36,15 +36,15 @@ _TRUST = "decimal(7, 6)"
 def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float = 0.7) -> DataFrame:
     """For every row, `doc_id` and its `spans`: `kind, start, end, confidence`.
 
-    Positions are code points from 0, with the end excluded. Spans are ordered as `KINDS` is, then by
-    start. Seeds are the leftmost matches of their format that don't overlap and pass its check, and
-    have confidence 1. Matches that fail the check count against their patterns and are never
+    Positions are code points from 0, with the end excluded. Spans are ordered as `KINDS` is, then
+    by start. Seeds are the leftmost matches of their format that don't overlap and pass its check,
+    and have confidence 1. Matches that fail the check count against their patterns and are never
     reported. A discovered identifier overlaps no seed. It is at most `passes` patterns away from
     one, which keeps the meaning from drifting, and each of those reaches `min_confidence`.
 
-    Null and empty texts have no spans. Seeds of different kinds may overlap. A value counts once for
-    a pattern, so repeated rows add no evidence, though each gets its spans. Null and repeated ids
-    pass through, texts of any length are read whole, and no rows give no rows.
+    Null and empty texts have no spans. Seeds of different kinds may overlap. A value counts once
+    for a pattern, so repeated rows add no evidence, though each gets its spans. Null and repeated
+    ids pass through, texts of any length are read whole, and no rows give no rows.
     """
     text = F.col("text")
     formats = enumerate([*SEED_FORMATS.values(), _FILLER])
@@ -126,7 +126,9 @@ def _passes_check() -> Column:
         "card": F.when(F.length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False),
         "phone": F.length(digits).between(8, 15),
     }
-    return F.coalesce(*(F.when(F.col("kind") == KINDS.index(kind), checks[kind]) for kind in checks))
+    return F.coalesce(
+        *(F.when(F.col("kind") == KINDS.index(kind), checks[kind]) for kind in checks)
+    )
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -152,7 +154,9 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*(F.concat(*shape) for shape in shapes)))
 
 
-def _bootstrap(mentions: DataFrame, passes: int, min_confidence: float, work: Workspace) -> DataFrame:
+def _bootstrap(
+    mentions: DataFrame, passes: int, min_confidence: float, work: Workspace
+) -> DataFrame:
     """The `trust` in each `value` that a confident pattern vouches for."""
     fills = mentions.select(F.explode("patterns").alias("pattern"), "value", "is_seed")
     edges = fills.groupBy("pattern", "value").agg(F.max("is_seed").alias("is_seed"))

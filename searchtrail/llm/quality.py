@@ -59,13 +59,18 @@ class Ranker:
         def strengths(texts: pa.Array) -> np.ndarray:
             features = text_features(texts)
             linear = ((features - self.centre) * self.weights).sum(axis=1)
-            return np.where(features.any(axis=1), linear, -np.inf).clip(-_MAX_STRENGTH, _MAX_STRENGTH)
+            return np.where(features.any(axis=1), linear, -np.inf).clip(
+                -_MAX_STRENGTH, _MAX_STRENGTH
+            )
 
         return over_texts(text, strengths, pa.float64())
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, reject_share: float | None = None, max_pairs: int = MAX_PAIRS
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    max_pairs: int = MAX_PAIRS,
 ) -> DataFrame:
     """For every row, `doc_id, strength, score, predicted`, from its text alone.
 
@@ -74,8 +79,8 @@ def score_quality(
 
     Null and blank texts have the lowest score. Labels that are null, contradict each other or name
     no document are ignored; unless both kinds remain, nothing is learned and every text with a word
-    passes. Equal texts tie and share their fate, so null and repeated ids pass through. Texts of any
-    length are read whole, and no rows give no rows.
+    passes. Equal texts tie and share their fate, so null and repeated ids pass through. Texts of
+    any length are read whole, and no rows give no rows.
     """
     _, strengths, threshold = _trained(docs, labels, reject_share, max_pairs)
     score = _score(F.col("strength"), threshold)
@@ -83,7 +88,10 @@ def score_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, reject_share: float | None = None, max_pairs: int = MAX_PAIRS
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    max_pairs: int = MAX_PAIRS,
 ) -> DataFrame:
     """The rows that `score_quality` passes, with all their columns. No text is shuffled."""
     ranker, _, threshold = _trained(docs, labels, reject_share, max_pairs)
@@ -139,7 +147,9 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     return Ranker(weights / scale, matrix.mean(axis=0))
 
 
-def strength_threshold(strengths: DataFrame, labels: DataFrame, reject_share: float | None) -> float:
+def strength_threshold(
+    strengths: DataFrame, labels: DataFrame, reject_share: float | None
+) -> float:
     """The quantile of all strengths that has `reject_share` of the documents below it.
 
     It comes from an exact histogram with a fixed number of bins, and lies midway between two
@@ -153,7 +163,9 @@ def strength_threshold(strengths: DataFrame, labels: DataFrame, reject_share: fl
         return 1 - _MAX_STRENGTH
 
     middles = (bins + 0.5) / _BINS_PER_UNIT
-    quantiles = np.concatenate([middles[:1] - 1, (middles[1:] + middles[:-1]) / 2, middles[-1:] + 1])
+    quantiles = np.concatenate(
+        [middles[:1] - 1, (middles[1:] + middles[:-1]) / 2, middles[-1:] + 1]
+    )
     shares = np.append(0, np.cumsum(rows)) / rows.sum()
     if reject_share is None:
         # Soft error counts favour a wide margin, and a wrong label costs one at most.
@@ -197,10 +209,14 @@ def _trained(
     """The ranker, every row's `doc_id` and `strength`, and the threshold."""
     docs = docs.select("doc_id", "text")
     marked = labels.select("doc_id", F.col("quality").cast("int")).where("quality in (0, 1)")
-    agreed = marked.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("top"))
+    agreed = marked.groupBy("doc_id").agg(
+        F.min("quality").alias("quality"), F.max("quality").alias("top")
+    )
     agreed = agreed.where("quality = top").drop("top")
     with Workspace() as work:
-        labels = work.store(join_split(agreed, docs.select("doc_id").distinct(), ["doc_id"]), "labels")
+        labels = work.store(
+            join_split(agreed, docs.select("doc_id").distinct(), ["doc_id"]), "labels"
+        )
         ranker = fit_ranker(docs, preferences_from_labels(labels, max_pairs), max_pairs)
         strengths = docs.select("doc_id", ranker.strength("text").alias("strength"))
         strengths = materialize(strengths, "strengths")

@@ -63,7 +63,9 @@ def top_matches(
         raise ValueError("k, block_rows and shard_values must be positive")
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     queries, query_shards = _sharded(queries, "query_shard", shard_values, at_least=1)
-    candidates, shards = _sharded(candidates, "shard", shard_values, math.ceil(cores / query_shards))
+    candidates, shards = _sharded(
+        candidates, "shard", shard_values, math.ceil(cores / query_shards)
+    )
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_shard(asking, offered, k, block_rows)
@@ -72,7 +74,9 @@ def top_matches(
         numbers = F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))
         return rows.withColumn(name, F.explode(numbers)).groupBy("query_shard", "shard")
 
-    cells = copied(queries, "shard", shards).cogroup(copied(candidates, "query_shard", query_shards))
+    cells = copied(queries, "shard", shards).cogroup(
+        copied(candidates, "query_shard", query_shards)
+    )
     hits = cells.applyInArrow(search, from_arrow_schema(_HITS))
     best = top_places(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
@@ -108,7 +112,8 @@ class BlockIndex:
             rows = self.forward[blocks].reshape(len(active), -1, weights.shape[1])
             found = (rows @ weights[active, :, None])[..., 0].astype(np.int64)
             found_ids = self.ids[blocks].reshape(found.shape)
-            counts = self.is_real[blocks].reshape(found.shape) & (found_ids != own_ids[active, None])
+            is_other = found_ids != own_ids[active, None]
+            counts = self.is_real[blocks].reshape(found.shape) & is_other
             good = np.nonzero(counts & (found >= scores[active, -1:]))
             scores, ids = _merged(scores, ids, active[good[0]], found[good], found_ids[good])
             done += blocks.shape[1]

@@ -110,7 +110,9 @@ def near_duplicate_vectors(
         classes = distinct.drop("embedding").join(counts, "member", "left")
         n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
         counted = join_split(rows, classes, ["fingerprint"], "left")
-        counted = work.store(counted.select("vec_id", n_links.alias("n_links"), "first_id"), "links")
+        counted = work.store(
+            counted.select("vec_id", n_links.alias("n_links"), "first_id"), "links"
+        )
 
         edges = counted.select("vec_id", "first_id").union(findings.select("first_id", "reached"))
         components = smallest_reachable(edges, work)

@@ -29,7 +29,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *more: str) -> DataFra
 
 def vectors(spark: SparkSession, rows: Iterable[tuple], kind=pa.float32()) -> DataFrame:
     """`vec_id` and `embedding`, among extra columns with clashing names."""
-    return _among_extras(spark, rows, pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(kind)}))
+    return _among_extras(
+        spark, rows, pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(kind)})
+    )
 
 
 def _among_extras(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema) -> DataFrame:
@@ -39,7 +41,9 @@ def _among_extras(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema)
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values())
+    )
 
 
 def words(chance: random.Random, count: int, letters: str = "abcdefghijklmnop") -> list[str]:

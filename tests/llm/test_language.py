@@ -53,7 +53,9 @@ def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 🙂 ́!"), (4, "漢字"), (5, late_majority), (None, "где")]
     found = identify_languages(documents(spark, [*rows, rows[0]]), model)
     expected = [(None, "east", 1), (1, "und", 0), (1, "und", 0), (2, "und", 0), (3, "und", 0)]
-    assert rows_of(found, "doc_id", "lang_pred", "score") == [*expected, (4, "east", 1), (5, "south", 0.6)]
+    assert rows_of(found, "doc_id", "lang_pred", "score") == [
+        *expected, (4, "east", 1), (5, "south", 0.6)
+    ]
     assert model.languages == sorted(ALPHABETS)
 
 

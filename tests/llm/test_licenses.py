@@ -20,7 +20,8 @@ def base_notices(doc_id, text):
         if words[at : at + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, labels
 
 
 @pytest.mark.parametrize(

@@ -38,8 +38,11 @@ def edited_corpus(lengths):
         for edits in (0, 0, 1, 1, 1, 1, 2, 2, 3):
             line = original
             for _ in range(edits):
-                at = chance.choice([0, len(line), len(line) // 2, *[chance.randint(0, len(line))] * 5])
-                line = line[:at] + chance.choice(["", "", *letters]) + line[at + chance.randint(0, 1) :]
+                at = chance.choice(
+                    [0, len(line), len(line) // 2, *[chance.randint(0, len(line))] * 5]
+                )
+                new = chance.choice(["", "", *letters])
+                line = line[:at] + new + line[at + chance.randint(0, 1) :]
             lines.append(line)
     chance.shuffle(lines)
     return [(-at, "\n".join(lines[at : at + 7])) for at in range(0, len(lines), 7)]
@@ -79,7 +82,9 @@ def test_query(spark, small_data):
     rows = stored_rows(small_data, "documents", "doc_id", "text")
     gone, expected = set(brute_force(rows, 1)), []
     for doc_id, text in rows:
-        left = "\n".join(line for at, line in enumerate(text.split("\n")) if (doc_id, at) not in gone)
+        left = "\n".join(
+            line for at, line in enumerate(text.split("\n")) if (doc_id, at) not in gone
+        )
         expected.append((doc_id, left, len(left)))
     found = queries.line_dedup(spark, small_data)
     assert rows_of(found, "doc_id", "text", "n_chars") == in_order(expected)

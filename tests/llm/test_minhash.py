@@ -17,7 +17,8 @@ from tests.support import in_order, rows_of
 def brute_force(rows, width, threshold):
     def shingles(text):
         found = (text or "").encode().lower().split()
-        return {tuple(found[at : at + width]) for at in range(max(1, len(found) - width + 1))} - {()}
+        starts = range(max(1, len(found) - width + 1))
+        return {tuple(found[at : at + width]) for at in starts} - {()}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     named = [(doc_id, own) for doc_id, own in sets if doc_id is not None]
@@ -50,7 +51,9 @@ def test_groups_around_the_threshold_and_odd_rows_match_brute_force(spark):
     texts += map(" ".join, (enough, enough[:19], short, short[:18]))
     very_long = prose(chance, 150_000)
     texts += [very_long, f"{very_long} end", f"{very_long[:300_000]} {prose(chance, 20_000)}"]
-    texts += [None, None, "", " \t\n", "One", "one\x0b", "one two", "ONE\r\nTWO", "É", "é", "a\xa0b"]
+    texts += [
+        None, None, "", " \t\n", "One", "one\x0b", "one two", "ONE\r\nTWO", "É", "é", "a\xa0b"
+    ]
     chance.shuffle(texts)
     rows = list(enumerate(texts, -5))
     rows += [rows[0], rows[0], (None, "one"), (None, None), (900, "one"), (900, "one two")]

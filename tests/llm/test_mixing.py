@@ -47,7 +47,8 @@ def test_query_meets_its_targets_on_usual_and_odd_rows(spark, medium_data, tmp_p
         taken[row.source] += row.taken
     targets = standing_targets(sizes)
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
     # The long document is far over its source's target, so all the others twice come closest.
     assert taken.pop("src0") == 2 * (sizes["src0"] - 100_000) < targets.pop("src0")
@@ -57,7 +58,8 @@ def test_query_meets_its_targets_on_usual_and_odd_rows(spark, medium_data, tmp_p
 def test_documents_repeat_as_decided_whatever_the_partitioning(spark):
     chance = random.Random(1)
     rows = [(at, "w " * chance.randint(1, 50), "abc"[at % 3]) for at in range(300)]
-    docs, recipe = documents(spark, rows, "source"), Recipe(weights(spark, a=5.0, b=1.0), max_copies=3)
+    docs = documents(spark, rows, "source")
+    recipe = Recipe(weights(spark, a=5.0, b=1.0), max_copies=3)
     copies = dict(rows_of(mixture(docs, recipe), "doc_id", "copies"))
     assert [{copies[at] for at in range(first, 300, 3)} for first in range(3)] == [{2, 3}, {0, 1}, {0}]
 

@@ -11,7 +11,9 @@ from tests.llm.corpus import documents, prose, words
 def write_tables(spark, folder, rows, marks):
     docs = documents(spark, rows, "lang", "source").selectExpr("*", "bigint(length(text)) n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -23,14 +25,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     texts |= {60: texts[0], 61: f"new start {texts[1]}", 62: None, 63: "", None: prose(chance, 150)}
     texts[64] = prose(chance, 30_000)
     rows = [(at, text, None, ("a", "b", None)[(at or 0) % 3]) for at, text in texts.items()]
-    docs = write_tables(spark, tmp_path, [*rows, rows[2]], [(at, int(at < 40)) for at in range(5, 55)])
+    docs = write_tables(
+        spark, tmp_path, [*rows, rows[2]], [(at, int(at < 40)) for at in range(5, 55)]
+    )
 
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, str(tmp_path)), "stage")
         kept.append(docs.collect())
-    filtered, shortened, distinct, mixed, encoded = (Counter(r.doc_id for r in each) for each in kept)
+    filtered, shortened, distinct, mixed, encoded = (
+        Counter(r.doc_id for r in each) for each in kept
+    )
 
     clean = [*range(40), 64, None]
     assert filtered == Counter([*clean, 2, 60, 61])

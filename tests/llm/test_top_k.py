@@ -46,7 +46,9 @@ def test_fewer_candidates_than_places(spark, rows):
 
 def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     chance = np.random.default_rng(2)
-    terms = np.repeat(chance.integers(-99, 99, (100, 16)), 40, axis=0) + chance.integers(-5, 5, (4000, 16))
+    terms = np.repeat(chance.integers(-99, 99, (100, 16)), 40, axis=0) + chance.integers(
+        -5, 5, (4000, 16)
+    )
     index, asking = BlockIndex(np.arange(4000), terms, 8), np.arange(0, 4000, 100)
     _, _, scores = index.search(asking, terms[asking], 5)
 
