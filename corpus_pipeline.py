@@ -28,7 +28,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, of each group: 5-word shingles, a similarity of 0.8 or more.
+    """Keep the first row of each group: 5-word shingles, a similarity of 0.8 or more.
 
     Null and blank texts and rows without an id belong to no group and pass through.
     """
@@ -36,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the mix takes it: not at all, once or twice. Null is a source too."""
+    """Give each row as often as the mix takes it, twice at most. Null is a source too."""
     return mixing.mixed_documents(docs, queries.standing_recipe(docs))
 
 
