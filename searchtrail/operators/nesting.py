@@ -1,8 +1,8 @@
 """The nested session table: one row per session, each search leading to its opens.
 
 Searches that share an id share its opens, and a copy for each would make a robot's row quadratic.
-So a session lists its opens once, `link_order` holds their places grouped by search id, and a search
-names its group there by `first_link` and `links`. `searches_with_opens` resolves them.
+So a session lists its opens once, `link_order` holds their places grouped by search id, and a
+search names its group there by `first_link` and `links`. `searches_with_opens` resolves them.
 """
 
 from __future__ import annotations
