@@ -93,12 +93,12 @@ def near_duplicates(
 
         sharers = work.store(_shared_halves(firsts, likeness.collection_size), "sharers")
         guesses = work.store(_central_partners(sharers), "guesses")
-        met = F.array_append("centres.member", F.col("member"))
-        wanted = guesses.select(F.explode(met).alias("member")).distinct()
+        circles = work.store(_circles(guesses), "circles")
+        wanted = circles.select("member").distinct()
         texts = work.store(having_hash(docs, F.col("member"), wanted).distinct(), "texts")
 
         components = smallest_reachable(copies.union(_confirmed(guesses, texts, likeness)), work)
-        others = _remaining_candidates(sharers, texts, components, likeness, block_rows, work)
+        others = _remaining_candidates(circles, texts, components, likeness, block_rows, work)
         components = smallest_reachable(components.union(_confirmed(others, texts, likeness)), work)
         labelled = with_component(sketches.select("doc_id", "n_shingles"), "doc_id", components)
         return materialize(labelled, "near-duplicates")
@@ -180,27 +180,32 @@ def _central_partners(sharers: DataFrame) -> DataFrame:
     )
 
 
+def _circles(guesses: DataFrame) -> DataFrame:
+    """All buckets with the same centre merged into one `bucket`, which is named after it.
+
+    Alike texts meet in many tables. Merging keeps every such meeting, but only once.
+    """
+    met = guesses.select(F.explode("centres.member").alias("bucket"), "member")
+    return met.select("bucket", F.explode(F.array("member", "bucket")).alias("member")).distinct()
+
+
 def _remaining_candidates(
-    sharers: DataFrame,
+    circles: DataFrame,
     texts: DataFrame,
     components: DataFrame,
     likeness: Likeness,
     block_rows: int,
     work: Workspace,
 ) -> DataFrame:
-    """The pairs that share a bucket, are not yet connected, and that no exact bound rules out."""
-    members = _in_buckets(with_component(sharers, "doc_id", components))
-    parts = members.groupBy("bucket", "component_id").agg(
-        F.count("*").alias("size"), F.bit_xor("member").alias("roster")
-    )
+    """The pairs that share a circle, are not yet connected, and that no exact bound rules out."""
+    labels = with_component(texts.select("doc_id", "member"), "doc_id", components)
+    members = circles.join(labels, "member")
+    parts = members.groupBy("bucket", "component_id").agg(F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("parts"),
         F.max(F.struct("size", "component_id"))["component_id"].alias("largest"),
-        F.bit_xor("roster").alias("roster"),
     )
-    # The same few texts meet in many tables, and one of those buckets is enough.
-    mixed = buckets.where("parts > 1").groupBy("roster", "largest")
-    mixed = join_split(members, mixed.agg(F.min("bucket").alias("bucket")), ["bucket"])
+    mixed = join_split(members, buckets.where("parts > 1"), ["bucket"])
     settled = (F.col("component_id") == F.col("largest")).alias("settled")
     mixed = work.store(mixed.select("bucket", "member", settled), "mixed-buckets")
 
