@@ -14,11 +14,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.llm.batches import as_matrix, hashed_shingles, hashed_words, over_texts, utf8_bytes
-from searchtrail.operators.ordering import top_places
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import Workspace, materialize
 
@@ -100,15 +99,19 @@ def drop_low_quality(
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
     """Up to `max_pairs` rows of `better_id, worse_id`, drawn by hash from the good and the bad."""
-    drawn = top_places(labels, ["quality"], [F.xxhash64("doc_id"), "doc_id"], max_pairs)
-    drawn = materialize(drawn, "drawn-labels")
-    good, bad = (drawn.where(F.col("quality") == quality) for quality in (1, 0))
-    sizes = dict(drawn.groupBy("quality").count().collect())
-
-    pairs = labels.sparkSession.range(min(max_pairs, sizes.get(1, 0) * sizes.get(0, 0)))
-    for name, side, size in (("better_id", good, sizes.get(1)), ("worse_id", bad, sizes.get(0))):
-        place = F.pmod(F.xxhash64(F.lit(name), "id"), F.lit(size or 1)) + 1
-        ids = F.broadcast(side.select("place", F.col("doc_id").alias(name)))
+    by_hash = [F.xxhash64("doc_id"), "doc_id"]
+
+    def drawn(quality: int) -> DataFrame:
+        first = labels.where(F.col("quality") == quality).orderBy(*by_hash).limit(max_pairs)
+        place = F.row_number().over(Window.partitionBy("quality").orderBy(*by_hash)) - 1
+        return materialize(first.select(place.alias("place"), "doc_id"), "drawn-labels")
+
+    sides = {"better_id": drawn(1), "worse_id": drawn(0)}
+    sizes = {name: side.count() for name, side in sides.items()}
+    pairs = labels.sparkSession.range(min(max_pairs, math.prod(sizes.values())))
+    for name, side in sides.items():
+        place = F.pmod(F.xxhash64(F.lit(name), "id"), F.lit(sizes[name] or 1))
+        ids = F.broadcast(side.toDF("place", name))
         pairs = pairs.withColumn("place", place).join(ids, "place")
     return pairs.select("better_id", "worse_id")
 
