@@ -24,7 +24,7 @@ from searchtrail.functions.arrays import constant_array
 from searchtrail.llm.batches import as_list, broadcast_with_code, over_texts, utf8_bytes
 
 # What a worker remembers of the words and the token pairs it has seen, in entries each.
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 280_000
 
 _NO_TOKEN = -1
 # Latin and Cyrillic letters, which normalizers and pre-tokenizers treat alike wherever they stand.
