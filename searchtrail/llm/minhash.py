@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.llm.batches import hashed_shingles, hashed_words, over_texts
+from searchtrail.llm.batches import hashed_shingles, hashed_words, over_texts, text_slices
 from searchtrail.llm.components import smallest_reachable, with_component
 from searchtrail.llm.joins import having_hash
 from searchtrail.llm.tiles import BLOCK_ROWS, compare_in_tiles
@@ -29,11 +29,12 @@ MINHASHES_PER_HALF = 3
 
 _SHINGLES_AT_ONCE = 2048
 _PARITY_BITS_PER_SHINGLE = 4
+# Every so many bytes of a text count as one more row of its block, which bounds a tile's memory.
+_BYTES_PER_ROW = 16 << 10
 _SKETCH = pa.struct(
     {"n_shingles": pa.int64(), "fingerprint": pa.binary(), "halves": pa.list_(pa.int64())}
 )
-_PARITY = pa.struct({"n_shingles": pa.int64(), "bits": pa.binary()})
-_PAIRS = pa.schema({"member": pa.int64(), "partner": pa.int64()})
+_LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,16 @@ class Likeness:
         differs = 1 - self.threshold**MINHASHES_PER_HALF
         return math.ceil(math.log(self.miss_rate / 2, differs)) if differs else 1
 
+    def holds_for(self, one: pa.Scalar, other: pa.Scalar) -> bool:
+        """Whether the shingles of two texts themselves, not hashes of them, reach the threshold."""
+
+        def shingles(text: pa.Scalar) -> set[tuple[bytes, ...]]:
+            words = text.as_buffer().to_pybytes().lower().split()
+            return set(zip(*(words[at:] for at in range(min(self.shingle_words, len(words))))))
+
+        ours, theirs = shingles(one), shingles(other)
+        return len(ours & theirs) >= Fraction(str(self.threshold)) * len(ours | theirs)
+
 
 def near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), block_rows: int = BLOCK_ROWS
@@ -98,8 +109,8 @@ def near_duplicates(
         texts = work.store(having_hash(docs, F.col("member"), wanted).distinct(), "texts")
 
         components = smallest_reachable(copies.union(_confirmed(guesses, texts, likeness)), work)
-        others = _remaining_candidates(circles, texts, components, likeness, block_rows, work)
-        components = smallest_reachable(components.union(_confirmed(others, texts, likeness)), work)
+        others = _remaining_links(circles, texts, components, likeness, block_rows, work)
+        components = smallest_reachable(components.union(others), work)
         labelled = with_component(sketches.select("doc_id", "n_shingles"), "doc_id", components)
         return materialize(labelled, "near-duplicates")
 
@@ -189,7 +200,7 @@ def _circles(guesses: DataFrame) -> DataFrame:
     return met.select("bucket", F.explode(F.array("member", "bucket")).alias("member")).distinct()
 
 
-def _remaining_candidates(
+def _remaining_links(
     circles: DataFrame,
     texts: DataFrame,
     components: DataFrame,
@@ -197,8 +208,10 @@ def _remaining_candidates(
     block_rows: int,
     work: Workspace,
 ) -> DataFrame:
-    """The pairs that share a circle, are not yet connected, and that no exact bound rules out."""
-    labels = with_component(texts.select("doc_id", "member"), "doc_id", components)
+    """Enough links between components to connect all near duplicates that share a circle."""
+    weight = (1 + F.octet_length("text") / _BYTES_PER_ROW).alias("weight")
+    labels = with_component(texts.select("doc_id", "member", weight), "doc_id", components)
+    labels = work.store(labels, "labels")
     members = circles.join(labels, "member")
     parts = members.groupBy("bucket", "component_id").agg(F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(
@@ -207,79 +220,62 @@ def _remaining_candidates(
     )
     mixed = join_split(members, buckets.where("parts > 1"), ["bucket"])
     settled = (F.col("component_id") == F.col("largest")).alias("settled")
-    mixed = work.store(mixed.select("bucket", "member", settled), "mixed-buckets")
+    mixed = work.store(mixed.select("bucket", "member", "weight", settled), "mixed-buckets")
 
-    parities = texts.select("doc_id", "member", _parity("text", likeness).alias("parity"))
-    payload = with_component(parities.select("doc_id", "member", "parity.*"), "doc_id", components)
+    payload = texts.select("member", "text").join(labels.select("member", "component_id"), "member")
     return compare_in_tiles(
-        mixed,
-        payload,
-        lambda left, right: _within_bound(left, right, likeness.threshold),
-        _PAIRS,
-        block_rows,
-    ).distinct()
+        mixed, payload, lambda left, right: _connect(left, right, likeness), _LINKS, block_rows
+    )
 
 
-def _parity(text: str, likeness: Likeness) -> Column:
-    """A bitmap in which each shingle flips one bit.
+def _connect(left: pa.Table, right: pa.Table, likeness: Likeness) -> pa.Table:
+    """A spanning forest of the links between the components of two blocks.
 
-    Two sets differ in at least as many shingles as their bitmaps do in bits. The length is a power
-    of two, so that a longer bitmap can be folded to match a shorter one.
+    Sizes, parity bitmaps and shingle hashes rule pairs out in turn, before texts confirm one.
     """
-
-    def parity(words: np.ndarray) -> tuple:
-        shingles = hashed_shingles(words, likeness.shingle_words)
-        length = max(64, 1 << (_PARITY_BITS_PER_SHINGLE * len(shingles)).bit_length())
-        flips = np.bincount((shingles % length).astype(np.intp), minlength=length)
-        return len(shingles), np.packbits(flips.astype(np.uint8) & 1).tobytes()
-
-    return over_texts(text, lambda texts: list(map(parity, hashed_words(texts))), _PARITY)
-
-
-def _within_bound(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
-    """The pairs from different components whose sizes and parity bitmaps allow the threshold."""
-    names = ("member", "component_id", "n_shingles")
-    members, groups, sizes = (left[name].to_numpy() for name in names)
-    partners, their_groups, their_sizes = (right[name].to_numpy() for name in names)
-    slack = (1 - threshold) / (1 + threshold) + 1e-9
-
-    def bitmaps(block: pa.Table, rows: np.ndarray) -> list[np.ndarray]:
-        return [np.frombuffer(bits, np.uint64) for bits in block["bits"].take(rows).to_pylist()]
-
-    def folded(maps: list[np.ndarray], width: int) -> np.ndarray:
-        return np.array([np.bitwise_xor.reduce(bits.reshape(-1, width)) for bits in maps])
-
-    pairs = [np.empty((0, 2), np.int64)]
-    magnitudes = np.log2(sizes).astype(int)
-    for magnitude in np.unique(magnitudes):
-        rows = np.flatnonzero(magnitudes == magnitude)
-        least, most = sizes[rows].min() * threshold - 1, sizes[rows].max() / threshold + 1
-        near = np.flatnonzero((their_sizes >= least) & (their_sizes <= most))
+    tile = left if left is right else pa.concat_tables([left, right])
+    texts, groups = tile["text"].combine_chunks(), tile["component_id"].to_numpy().copy()
+    worded = (words for part in text_slices(texts) for words in hashed_words(part))
+    sets = [hashed_shingles(words, likeness.shingle_words) for words in worded]
+    sizes, theirs = np.array(list(map(len, sets))), np.arange(len(tile) - len(right), len(tile))
+    slack = (1 - likeness.threshold) / (1 + likeness.threshold) + 1e-9
+
+    def are_alike(row: int, other: int) -> bool:
+        differing = len(np.setxor1d(sets[row], sets[other], assume_unique=True))
+        is_close = differing <= slack * (sizes[row] + sizes[other])
+        return is_close and likeness.holds_for(texts[row], texts[other])
+
+    links = []
+    magnitudes = np.log2(sizes[: len(left)]).astype(int)
+    for magnitude in np.unique(magnitudes).tolist():
+        least, most = 2**magnitude * likeness.threshold - 1, 2 * 2**magnitude / likeness.threshold
+        near = theirs[(sizes[theirs] >= least) & (sizes[theirs] <= most)]
         if not len(near):
             continue
-        ours, theirs = bitmaps(left, rows), bitmaps(right, near)
-        width = min(map(len, ours + theirs))
-        theirs = folded(theirs, width)
-        for row, bits in zip(rows, folded(ours, width)):
-            differing = np.bitwise_count(theirs ^ bits).sum(axis=1)
-            found = near[differing <= slack * (sizes[row] + their_sizes[near])]
-            found = partners[found[their_groups[found] != groups[row]]]
-            pairs.append(np.column_stack([np.full_like(found, members[row]), found]))
-    return pa.table(list(np.sort(np.concatenate(pairs), axis=1).T), schema=_PAIRS)
+        bits = max(64, _PARITY_BITS_PER_SHINGLE << (magnitude + 1))
+        parities = np.array([_parity(sets[other], bits) for other in near])
+        for row in np.flatnonzero(magnitudes == magnitude):
+            differing = np.bitwise_count(parities ^ _parity(sets[row], bits)).sum(axis=1)
+            is_open = (near > row) & (groups[near] != groups[row])
+            for other in near[is_open & (differing <= slack * (sizes[row] + sizes[near]))]:
+                if groups[other] != groups[row] and are_alike(row, other):
+                    links.append({"one": groups[row], "other": groups[other]})
+                    groups[groups == groups[other]] = groups[row]
+    return pa.Table.from_pylist(links, _LINKS)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ids of the pairs whose shingles themselves, not hashes of them, reach the threshold."""
-    needed = Fraction(str(likeness.threshold))
+def _parity(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit. Sets differ at least as much as these do."""
+    flips = np.bincount((shingles % bits).astype(np.intp), minlength=bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.uint64)
+
 
-    def shingles(text: pa.Scalar) -> set[tuple[bytes, ...]]:
-        words = text.as_buffer().to_pybytes().lower().split()
-        return set(zip(*(words[at:] for at in range(min(likeness.shingle_words, len(words))))))
+def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ids of those pairs of `member` and `partner` that are near duplicates."""
 
     @F.arrow_udf("boolean")
     def are_alike(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        sets = zip(map(shingles, ours), map(shingles, theirs))
-        return pa.array([len(a & b) >= needed * len(a | b) for a, b in sets], pa.bool_())
+        return pa.array(list(map(likeness.holds_for, ours, theirs)), pa.bool_())
 
     texts = texts.select("member", "doc_id", "text")
     both = join_split(pairs, texts, ["member"])

@@ -24,17 +24,17 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Bring any two members of a bucket together once, unless both are `settled`.
 
-    `members` has `bucket`, `member` and `settled`, and `payload` holds each `member`'s data. A
-    bucket is dealt into blocks of about `block_rows` members, and `compare` gets two blocks at a
+    `members` has `bucket, member, weight, settled`, and `payload` holds each `member`'s data. A
+    bucket is dealt into blocks that weigh about `block_rows`, and `compare` gets two blocks at a
     time, or the same object twice for a block that meets itself. Pairs never become rows, and a
     large bucket is shared by many tasks. Data moves only for members that have something to meet.
     """
-    settled, block = F.col("settled"), F.col("block")
+    settled, weight, block = F.col("settled"), F.col("weight"), F.col("block")
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
-        F.ceil(F.count_if(~settled) / block_rows).alias("open_blocks"),
-        F.ceil(F.count_if(settled) / block_rows).alias("settled_blocks"),
+        F.ceil(F.sum(F.when(settled, 0).otherwise(weight)) / block_rows).alias("open_blocks"),
+        F.ceil(F.sum(F.when(settled, weight).otherwise(0)) / block_rows).alias("settled_blocks"),
     )
     sizes = sizes.where((F.col("size") > 1) & (open_blocks > 0))
 

@@ -124,7 +124,7 @@ def _in_buckets(distinct: DataFrame) -> DataFrame:
     width = F.size("embedding").alias("width")
     keyed = distinct.select("member", width, F.posexplode("keys").alias("table", "key"))
     bucket = F.struct("table", "key", "width").alias("bucket")
-    return keyed.select(bucket, "member", F.lit(False).alias("settled"))
+    return keyed.select(bucket, "member", F.lit(1).alias("weight"), F.lit(False).alias("settled"))
 
 
 def _link(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:

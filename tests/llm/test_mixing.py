@@ -21,7 +21,8 @@ def standing_targets(sizes):
     sharing = {source: (3, 1, 2)[at % 3] for at, source in enumerate(ordered)}
     targets, left = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(sharing.values()) for source, weight in sharing.items()}
+        level = left / sum(sharing.values())
+        shares = {source: level * weight for source, weight in sharing.items()}
         full = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not full:
             return targets | shares
