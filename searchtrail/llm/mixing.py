@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.arrays import constant_array
 from searchtrail.llm.columns import word_count
-from searchtrail.operators.ordering import numbered, running, top_places
+from searchtrail.operators.ordering import numbered, running
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import Workspace, materialize
 
@@ -111,15 +111,20 @@ def _plan(measured: DataFrame, recipe: Recipe) -> DataFrame:
 
         # A rank is a logistic variable, and so its density is nowhere above a quarter.
         chunk = F.floor(rank * F.col("rows") / (4 * _RANKS_PER_CHUNK))
-        summed = running(units, ["key"], chunk, ["rank"], through=(F.sum, size))
-        fronts = summed.where(F.col("through") <= remainder).groupBy("key")
-        fronts = fronts.agg(F.max(rank).alias("last_rank"), F.max("through").alias("sampled"))
+        sums = {"through": (F.sum, size), "place": (F.sum, F.lit(1))}
+        line = work.store(running(units, ["key"], chunk, ["rank"], **sums), "ranks")
+        fronts = line.where(F.col("through") <= remainder).groupBy("key")
+        fronts = fronts.agg(
+            F.max(rank).alias("last_rank"),
+            F.max("place").alias("last_place"),
+            F.max("through").alias("sampled"),
+        )
         fronts = work.store(fronts, "fronts")
 
-        left = join_split(units, fronts, ["key"], "left")
-        left = left.where(F.coalesce(rank > F.col("last_rank"), F.lit(True)))
-        reserves = top_places(left, ["key"], [rank], _RESERVES).groupBy("key")
-        reserves = reserves.agg(
+        # Places are known already, so only the reserves themselves travel to their source's task.
+        behind = F.col("place") - F.coalesce("last_place", F.lit(0))
+        reserves = join_split(line, fronts, ["key"], "left").where(behind.between(1, _RESERVES))
+        reserves = reserves.groupBy("key").agg(
             F.sort_array(F.collect_list(F.struct(rank, size))).alias("reserves")
         )
         plan = sources.join(fronts, "key", "left").join(reserves, "key", "left")
