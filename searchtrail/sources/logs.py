@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import codecs
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from searchtrail.functions.text import has_content
 from searchtrail.operators.ordering import running
 from searchtrail.operators.skew import join_split
 from searchtrail.session import scoped_settings
+from searchtrail.sources.tables import file_stream
 from searchtrail.storage.files import Folder
 
 SESSION_KEY = ("file_id", "session_seq")
@@ -130,13 +131,15 @@ def stream_log_files(
     """A folder or glob as a stream of `log_files` rows, one for each file that isn't empty.
 
     Files must be complete when they appear under their name. One that is compressed, or 2 GB or
-    larger, stops the stream with an error; `read_session_logs` reads those.
+    larger, stops the stream with an error; `read_session_logs` reads those. Names that are yet to
+    come can't be checked for clashes, so ids are always taken from the paths.
     """
-    reader = spark.readStream.schema(_BINARY_FILE).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch)
+    files = _file_columns(spark, path, replace(log_format, ids_from_path=True))
     refusal = F.raise_error(F.concat(F.lit("cannot stream the compressed file "), "path"))
     raw_bytes = F.when(_is_compressed(), refusal).otherwise(F.col("content")).alias("raw_bytes")
     scan = reader.load(path, format="binaryFile", recursiveFileLookup=True)
-    return scan.select(*_file_columns(spark, path, log_format), raw_bytes)
+    return scan.select(*files, raw_bytes)
 
 
 def _scan(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:

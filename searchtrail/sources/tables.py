@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _EVENT = "session_id bigint, seq int, ts timestamp_ntz, search_id string"
@@ -83,10 +84,19 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """Read a table's Parquet files, present and future, as a stream."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
         # A stream needs a folder or a pattern, and the braces make a pattern of a single file.
         pattern = f"{self.folder}/{{{name}}}.parquet"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return file_stream(self.spark, SCHEMAS[name], files_per_batch).parquet(pattern)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, however old its date.
+
+    By default Spark passes over files dated a week before the newest one, and a late file that is
+    moved or copied into place often keeps its date.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from itertools import count
 from pathlib import Path
@@ -154,3 +155,22 @@ def test_following_a_folder_of_raw_logs(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(job.read()) == [(day, doc, 2 * n) for day, doc, n in example.DAILY_OPENS]
+
+
+def test_a_file_that_lands_with_an_old_date_is_counted(spark, tmp_path):
+    logs = write_log_folder(tmp_path / "logs", [log_file(1, example.LOG)])
+    job = DailyOpensStream(spark, str(tmp_path / "job"))
+    job.start(stream_log_files(spark, logs)).awaitTermination()
+    late = tmp_path / "logs" / "front" / "2"
+    late.write_bytes(example.LOG.encode("cp1251"))
+    os.utime(late, (0, 0))
+    job.start(stream_log_files(spark, logs)).awaitTermination()
+    assert rows_of(job.read()) == [(day, doc, 2 * n) for day, doc, n in example.DAILY_OPENS]
+
+
+def test_streamed_files_with_one_name_stay_apart(spark, tmp_path):
+    for site in ("east", "west"):
+        write_log_folder(tmp_path / "logs" / site, [log_file(7, "SESSION_START never")])
+    job = ErrorMonitor(spark, str(tmp_path / "job"))
+    job.start(stream_log_files(spark, str(tmp_path / "logs"))).awaitTermination()
+    assert rows_of(job.read(), "file_count", "sessions", "bad_sessions") == [(2, 2, 2)]
