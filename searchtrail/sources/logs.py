@@ -25,7 +25,7 @@ from searchtrail.storage.files import Folder
 SESSION_KEY = ("file_id", "session_seq")
 
 WHOLE_FILE_BYTES = 32 << 20
-_COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+_COMPRESSED_ENDINGS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 32
@@ -130,16 +130,22 @@ def stream_log_files(
 ) -> DataFrame:
     """A folder or glob as a stream of `log_files` rows, one for each file that isn't empty.
 
-    Files must be complete when they appear under their name. One that is compressed, or 2 GB or
-    larger, stops the stream with an error; `read_session_logs` reads those. Names that are yet to
-    come can't be checked for clashes, so ids are always taken from the paths.
+    Files must be complete when they appear under their name. Compressed ones are unpacked. A file
+    that holds 2 GB or more stops the stream with an error; `read_session_logs` reads those. Names
+    that are yet to come can't be checked for clashes, so ids are always taken from the paths.
     """
-    reader = file_stream(spark, _BINARY_FILE, files_per_batch)
+
+    def scan(source: str, schema: str, **options: str | bool) -> DataFrame:
+        reader = file_stream(spark, schema, files_per_batch)
+        return reader.load(path, format=source, recursiveFileLookup=True, **options)
+
     files = _file_columns(spark, path, replace(log_format, ids_from_path=True))
-    refusal = F.raise_error(F.concat(F.lit("cannot stream the compressed file "), "path"))
-    raw_bytes = F.when(_is_compressed(), refusal).otherwise(F.col("content")).alias("raw_bytes")
-    scan = reader.load(path, format="binaryFile", recursiveFileLookup=True)
-    return scan.select(*files, raw_bytes)
+    plain = scan("binaryFile", _BINARY_FILE).where(~_is_compressed())
+    compressed_names = f"*.{{{','.join(_COMPRESSED_ENDINGS)}}}"
+    unpacked = scan("text", "value string", wholetext=True, pathGlobFilter=compressed_names)
+    return plain.select(*files, F.col("content").alias("raw_bytes")).union(
+        unpacked.select(*files, F.col("value").cast("binary"))
+    )
 
 
 def _scan(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
@@ -184,7 +190,7 @@ def _landed_at() -> Column:
 
 
 def _is_compressed() -> Column:
-    return F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    return F.col("_metadata.file_name").rlike(rf"\.({'|'.join(_COMPRESSED_ENDINGS)})\z")
 
 
 def _with_decoded(rows: DataFrame, log_format: LogFormat, **columns: Column) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bz2
 import datetime as dt
+import gzip
 import os
 import random
 from itertools import count
@@ -168,6 +170,15 @@ def test_a_file_that_lands_with_an_old_date_is_counted(spark, tmp_path):
     assert rows_of(job.read()) == [(day, doc, 2 * n) for day, doc, n in example.DAILY_OPENS]
 
 
+def test_compressed_files_are_streamed_once_beside_plain_ones(spark, tmp_path):
+    logs = write_log_folder(tmp_path / "logs", [log_file(1, example.LOG)])
+    job = DailyOpensStream(spark, str(tmp_path / "job"))
+    for name, codec in (("2.gz", gzip), ("3.bz2", bz2)):
+        Path(logs, "front", name).write_bytes(codec.compress(example.LOG.encode("cp1251")))
+        job.start(stream_log_files(spark, logs)).awaitTermination()
+    assert rows_of(job.read()) == [(day, doc, 3 * n) for day, doc, n in example.DAILY_OPENS]
+
+
 def test_streamed_files_with_one_name_stay_apart(spark, tmp_path):
     for site in ("east", "west"):
         write_log_folder(tmp_path / "logs" / site, [log_file(7, "SESSION_START never")])
