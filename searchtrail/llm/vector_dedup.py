@@ -1,4 +1,9 @@
-"""Near-duplicate embeddings, by random-hyperplane hashing and exact cosines."""
+"""Near-duplicate embeddings, by random-hyperplane hashing and exact cosines.
+
+A vector's *signature* has one bit for the side it takes of each hyperplane. Only signatures are
+sent to every table. The vector itself follows to the few buckets in which its signature first
+meets a similar one, so the many tables don't each cost a shuffle of all vectors.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.polynomial.polynomial import polypow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.llm.batches import as_matrix
+from searchtrail.llm.batches import as_list, as_matrix
 from searchtrail.llm.columns import is_finite_vector
 from searchtrail.llm.components import smallest_reachable, with_component
 from searchtrail.llm.tiles import BLOCK_ROWS, compare_in_tiles
@@ -21,7 +27,14 @@ from searchtrail.storage.scratch import Workspace, materialize, shuffles_freed
 # Unrelated vectors per bucket: enough to make a matrix product worth its while.
 BUCKET_ROWS = 256
 MIN_BITS = 6
+MIN_PLANES = 192
+
+# Of the pairs that `recall` allows to be missed, this share may be lost to unlike signatures.
+_SCREEN_SHARE = 0.01
 
+_HASHES = "keys array<bigint>, signature binary"
+_BUCKET = pa.struct({"table": pa.int32(), "key": pa.int64(), "width": pa.int32()})
+_SUSPECTS = pa.schema({"bucket": _BUCKET, "member": pa.int64()})
 _FINDINGS = pa.schema(
     {"member": pa.int64(), "links": pa.int64(), "first_id": pa.int64(), "reached": pa.int64()}
 )
@@ -29,31 +42,53 @@ _FINDINGS = pa.schema(
 
 @dataclass(frozen=True)
 class SignTables:
-    """Hash tables that each key a vector by the sides it takes of `bits` random hyperplanes."""
+    """Hash tables that each key a vector by the sides it takes of `bits` random hyperplanes.
+
+    There are `planes` in all, and near duplicates hardly ever part at more than `max_flips`.
+    """
 
     tables: int
     bits: int
+    planes: int
+    max_flips: int
     seed: int = 0
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float, seed: int = 0) -> SignTables:
         """Bits to keep buckets small, and tables to find a pair at the threshold with `recall`."""
+        flip, miss = math.acos(threshold) / math.pi, 1 - recall
         bits = max(MIN_BITS, (vectors // BUCKET_ROWS).bit_length())
-        apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(1 - recall, apart)) if apart else 1, bits, seed)
+        apart = 1 - (1 - flip) ** bits
+        tables = math.ceil(math.log(miss * (1 - _SCREEN_SHARE), apart)) if apart else 1
+        planes = max(MIN_PLANES, tables * bits)
+        at_most = np.cumsum(polypow([1 - flip, flip], planes))
+        max_flips = int(np.searchsorted(at_most, 1 - miss * _SCREEN_SHARE))
+        return cls(tables, bits, planes, max_flips, seed)
+
+    def hashes(self, vector: str) -> Column:
+        """A vector's `keys`, one for each table, and its `signature`."""
+
+        @F.arrow_udf(_HASHES)
+        def sign_hashes(vectors: pa.Array) -> pa.Array:
+            width = pc.max(pc.list_value_length(vectors)).as_py() or 0
+            planes = np.random.default_rng(self.seed).normal(size=(width, self.planes))
+            signs = _rescaled(vectors, width) @ planes > 0
+            offsets = np.arange(len(vectors) + 1) * self.tables
+            keys = pa.ListArray.from_arrays(offsets, self.keys(signs).ravel())
+            signatures = pa.array(map(bytes, np.packbits(signs, axis=1)), pa.binary())
+            return pa.StructArray.from_arrays([keys, signatures], ["keys", "signature"])
 
-    def keys(self, vector: str) -> Column:
-        """A vector's key in each table."""
+        return sign_hashes(vector)
 
-        @F.arrow_udf("array<bigint>")
-        def sign_keys(vectors: pa.Array) -> pa.Array:
-            width = pc.max(pc.list_value_length(vectors)).as_py() or 0
-            planes = np.random.default_rng(self.seed).normal(size=(width, self.tables * self.bits))
-            signs = (_rescaled(vectors, width) @ planes > 0).reshape(-1, self.bits)
-            keys = signs @ (1 << np.arange(self.bits))
-            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * self.tables, keys)
+    def signs(self, block: pa.Table) -> np.ndarray:
+        """The bits of each row's `signature`."""
+        packed = np.frombuffer(b"".join(as_list(block["signature"])), np.uint8)
+        return np.unpackbits(packed.reshape(len(block), -1), axis=1, count=self.planes)
 
-        return sign_keys(vector)
+    def keys(self, signs: np.ndarray) -> np.ndarray:
+        """For each row of signs, its key in each table."""
+        by_table = signs[:, : self.tables * self.bits].reshape(-1, self.tables, self.bits)
+        return by_table @ (1 << np.arange(self.bits))
 
 
 def near_duplicate_vectors(
@@ -65,9 +100,9 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For every row, `vec_id, n_links, component_id, kept`.
 
-    Two rows are linked if they share a bucket and their cosine, in double precision, is `threshold`
-    or more. A pair at the threshold shares one with probability `recall`, and closer pairs more
-    surely. A component is named by its smallest id, which is the one `kept`.
+    Two rows are linked if they meet in a bucket and their cosine, in double precision, is
+    `threshold` or more. A pair at the threshold meets with probability `recall`, and closer pairs
+    more surely. A component is named by its smallest id, which is the one `kept`.
 
     Equal vectors are merged first and then count with their number. Tasks return only link counts
     and one edge for each vector, so the pairs of a dense group are never listed.
@@ -94,14 +129,22 @@ def near_duplicate_vectors(
             F.count("*").alias("copies"),
             F.first("embedding").alias("embedding"),
         )
-        keys = SignTables.sized_for(rows.count(), threshold, recall, seed).keys("embedding")
-        distinct = distinct.withColumns({"member": F.monotonically_increasing_id(), "keys": keys})
-        distinct = work.store(distinct, "distinct-vectors")
-
+        hashing = SignTables.sized_for(rows.count(), threshold, recall, seed)
+        member = F.monotonically_increasing_id().alias("member")
+        hashed = distinct.withColumn("hashes", hashing.hashes("embedding"))
+        distinct = work.store(hashed.select(*distinct.columns, member, "hashes.*"), "distinct")
+
+        suspects = compare_in_tiles(
+            _unsettled(_in_buckets(distinct)),
+            distinct.select("member", "signature"),
+            lambda left, right: _screen(left, right, hashing),
+            _SUSPECTS,
+            block_rows,
+        )
         findings = compare_in_tiles(
-            _in_buckets(distinct),
-            distinct.drop("fingerprint"),
-            lambda left, right: _link(left, right, threshold),
+            _unsettled(work.store(suspects.distinct(), "suspects")),
+            distinct.drop("fingerprint", "keys"),
+            lambda left, right: _link(left, right, hashing, threshold),
             _FINDINGS,
             block_rows,
         )
@@ -124,25 +167,44 @@ def _in_buckets(distinct: DataFrame) -> DataFrame:
     width = F.size("embedding").alias("width")
     keyed = distinct.select("member", width, F.posexplode("keys").alias("table", "key"))
     bucket = F.struct("table", "key", "width").alias("bucket")
-    return keyed.select(bucket, "member", F.lit(1).alias("weight"), F.lit(False).alias("settled"))
+    return keyed.select(bucket, "member")
 
 
-def _link(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
-    """Each linked vector of two blocks, with its number of links and the smallest id it reaches.
+def _unsettled(members: DataFrame) -> DataFrame:
+    return members.withColumns({"weight": F.lit(1), "settled": F.lit(False)})
 
-    A pair counts only in the first table in which it shares a bucket.
-    """
-    bucket = left["bucket"][0].as_py()
-    ours, theirs = (_rescaled(block["embedding"], bucket["width"]) for block in (left, right))
-    lengths = np.outer(np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1))
-    linked = ours @ theirs.T / lengths >= threshold
-    a, b = np.nonzero(np.triu(linked, 1) if left is right else linked)
 
+def _screen(left: pa.Table, right: pa.Table, hashing: SignTables) -> pa.Table:
+    """The members of two blocks whose signature meets a similar one here for the first time."""
+    ours, theirs = (2 * hashing.signs(block).astype(np.float32) - 1 for block in (left, right))
+    is_close = ours @ theirs.T >= hashing.planes - 2 * hashing.max_flips
+    tile, a, b = _first_meetings(left, right, is_close, hashing)
+    has_met = np.bincount(np.append(a, b), minlength=len(tile)) > 0
+    return tile.select(_SUSPECTS.names).filter(has_met).cast(_SUSPECTS)
+
+
+def _first_meetings(
+    left: pa.Table, right: pa.Table, is_close: np.ndarray, hashing: SignTables
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """Both blocks as one table, and its rows in the close pairs that share no earlier bucket."""
+    a, b = np.nonzero(np.triu(is_close, 1) if left is right else is_close)
     tile = left if left is right else pa.concat_tables([left, right])
     b += len(tile) - len(right)
-    for earlier in as_matrix(tile["keys"], len(tile["keys"][0])).T[: bucket["table"]]:
+    for earlier in hashing.keys(hashing.signs(tile)).T[: tile["bucket"][0]["table"].as_py()]:
         is_new = earlier[a] != earlier[b]
         a, b = a[is_new], b[is_new]
+    return tile, a, b
+
+
+def _link(left: pa.Table, right: pa.Table, hashing: SignTables, threshold: float) -> pa.Table:
+    """Each linked vector of two blocks, with its number of links and the smallest id it reaches.
+
+    A pair counts only in the first table in which it shares a bucket.
+    """
+    width = left["bucket"][0]["width"].as_py()
+    ours, theirs = (_rescaled(block["embedding"], width) for block in (left, right))
+    lengths = np.outer(np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1))
+    tile, a, b = _first_meetings(left, right, ours @ theirs.T / lengths >= threshold, hashing)
 
     members, ids, copies = (tile[name].to_numpy() for name in ("member", "first_id", "copies"))
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))

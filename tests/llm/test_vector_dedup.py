@@ -69,5 +69,22 @@ def test_larger_tables_get_more_bits_at_the_same_recall():
     assert all((1 - same_side**each.bits) ** each.tables <= 0.01 for each in (small, large))
 
 
+def test_signatures_tell_near_duplicates_from_unrelated_vectors(spark):
+    chance = np.random.default_rng(3)
+    originals = chance.normal(size=(500, 64))
+    points = np.vstack([originals, [turned(chance, each, 0.95) for each in originals]])
+    hashing = SignTables.sized_for(len(points), 0.95, 0.999)
+    signature = hashing.hashes("embedding")["signature"].alias("signature")
+    hashed = vectors(spark, enumerate(points.tolist())).select("vec_id", signature)
+    signs = hashing.signs(hashed.toArrow().sort_by("vec_id"))
+    is_close = (signs[:500, None] != signs[500:]).sum(axis=2) <= hashing.max_flips
+    assert is_close.diagonal().all() and is_close.sum() <= 505
+
+
+def test_a_threshold_of_one_links_only_equal_directions(spark):
+    found = near_duplicate_vectors(vectors(spark, enumerate([[3, 4], [6, 8], [3, 4.1]])), 1)
+    assert rows_of(found, "n_links", "component_id") == [(0, 2), (1, 0), (1, 0)]
+
+
 def test_query(spark, medium_data):
     assert_query_matches_sql(spark, queries.embedding_near_dedup, medium_data)
