@@ -1,9 +1,9 @@
 """Exact top-k inner-product search, with block-at-a-time pruning.
 
-The candidates of a shard are ordered by id and cut into small blocks. Each dimension is two terms,
-one for each sign, and a block records every term's maximum. A query's weights times those maxima
-bound all scores in the block. Blocks are scored from the highest bound down, through their forward
-indexes, until the next bound is below the query's k-th score.
+The candidates are ordered by id and cut into shards, and those into small blocks. Each dimension is
+two terms, one for each sign, and a block records every term's maximum. A query's weights times
+those maxima bound all scores in the block. Blocks are scored from the highest bound down, through
+their forward indexes, until the next bound is below the query's k-th score.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from searchtrail.llm.batches import as_matrix
 from searchtrail.llm.columns import is_finite_vector
-from searchtrail.operators.ordering import top_places
-from searchtrail.storage.scratch import materialize
+from searchtrail.operators.ordering import numbered, top_places
 
 # The components of the candidates, and of the queries, that one task holds at a time.
 SHARD_VALUES = 2 << 20
@@ -49,7 +48,7 @@ def top_matches(
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id, rank, vec_id, score`.
 
-    Both tables hold `vec_id` and whole-number `terms`, as `quantized` gives them. Both are dealt
+    Both tables hold `vec_id` and whole-number `terms`, as `quantized` gives them. Both are cut
     into shards of bounded size and every shard of queries searches every shard of candidates, so
     neither table is broadcast or has to be small.
 
@@ -62,8 +61,8 @@ def top_matches(
     if min(k, block_rows, shard_values) < 1:
         raise ValueError("k, block_rows and shard_values must be positive")
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    queries, query_shards = _sharded(queries, "query_shard", shard_values, at_least=1)
-    candidates, shards = _sharded(
+    queries, query_shards = in_id_ranges(queries, "query_shard", shard_values, at_least=1)
+    candidates, shards = in_id_ranges(
         candidates, "shard", shard_values, math.ceil(cores / query_shards)
     )
 
@@ -82,6 +81,25 @@ def top_matches(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def in_id_ranges(
+    rows: DataFrame, name: str, shard_values: int, at_least: int
+) -> tuple[DataFrame, int]:
+    """The distinct usable rows with their shard's number in `name`, and the number of shards.
+
+    Shards are equally long runs in id order. Neighbouring ids thus share a block however many
+    shards there are, and neither gaps in the ids nor one very common id make a shard large.
+    """
+    usable = F.col("vec_id").isNotNull() & F.forall("terms", lambda term: term.isNotNull())
+    typed = rows.where(usable).select(
+        F.col("vec_id").cast("long"), F.col("terms").cast("array<long>")
+    )
+    ordered = numbered(typed.distinct(), ["vec_id", F.xxhash64("terms")], "number")
+    count, values = ordered.agg(F.count("*"), F.sum(F.size("terms") + 1)).first()
+    shards = max(at_least, math.ceil((values or 0) / shard_values))
+    shard = F.floor((F.col("number") - 1) / max(1, math.ceil(count / shards)))
+    return ordered.select("vec_id", "terms", shard.alias(name)), shards
+
+
 class BlockIndex:
     """One shard's forward index, block by block, and each block's term maxima."""
 
@@ -135,18 +153,6 @@ def _merged(
     return scores[best], ids[best]
 
 
-def _sharded(rows: DataFrame, name: str, shard_values: int, at_least: int) -> tuple[DataFrame, int]:
-    """The distinct usable rows with their shard's number in `name`, and the number of shards."""
-    usable = F.col("vec_id").isNotNull() & F.forall("terms", lambda term: term.isNotNull())
-    typed = rows.where(usable).select(
-        F.col("vec_id").cast("long"), F.col("terms").cast("array<long>")
-    )
-    stored = materialize(typed.distinct(), "search-vectors")
-    values = stored.agg(F.sum(F.size("terms") + 1)).first()[0] or 0
-    shards = max(at_least, math.ceil(values / shard_values))
-    return stored.withColumn(name, F.pmod(F.xxhash64("vec_id", "terms"), F.lit(shards))), shards
-
-
 def _search_shard(queries: pa.Table, candidates: pa.Table, k: int, block_rows: int) -> pa.Table:
     if not len(queries) or not len(candidates):
         return _HITS.empty_table()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from searchtrail.llm import queries
-from searchtrail.llm.top_k import BlockIndex, quantized, top_matches
+from searchtrail.llm.top_k import BlockIndex, in_id_ranges, quantized, top_matches
 from tests.llm.corpus import assert_query_matches_sql, vectors
 from tests.support import rows_of
 
@@ -58,5 +58,13 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     assert index.blocks_scored < 0.05 * len(asking) * 500
 
 
+def test_shards_are_even_id_ranges_despite_gaps_and_a_common_id(spark):
+    ids = [*range(100), *[100] * 100, *range(10**15, 10**15 + 100)]
+    terms = quantized(vectors(spark, [(vec_id, [at]) for at, vec_id in enumerate(ids)]))
+    sharded, shards = in_id_ranges(terms, "shard", shard_values=60, at_least=1)
+    assert shards == 10
+    assert rows_of(sharded, "shard", "vec_id") == [(at // 30, each) for at, each in enumerate(ids)]
+
+
 def test_query(spark, large_data):
     assert_query_matches_sql(spark, queries.exact_top_k, large_data)
