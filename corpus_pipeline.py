@@ -19,7 +19,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines within one edit of an earlier one, and documents that had no others.
+    """Drop lines within one word edit of an earlier one, and documents that had no others.
 
     `n_chars` becomes the length of what is left. Null and blank texts pass through.
     """

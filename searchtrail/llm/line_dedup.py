@@ -1,6 +1,6 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within a few word edits.
 
-Two lines are one edit apart exactly if deleting at most one character from each, in the same place,
+Two lines are one edit apart exactly if deleting at most one word from each, in the same place,
 makes them equal. So each line's deletion variants are hashed, and equal hashes are joined. A
 variant keeps the place of its deletion. All lines that share one are then within the bound of each
 other, and comparing each with the earliest is enough: no bucket is ever expanded into pairs.
@@ -21,7 +21,12 @@ from searchtrail.llm.joins import having_hash
 from searchtrail.operators.skew import join_split
 from searchtrail.storage.scratch import Workspace, materialize, shuffles_freed
 
-# A stretch is narrowed to one of this many parts at a time, until it has this many characters.
+# Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese put no spaces between words. Each of
+# their characters counts as a word, or a whole paragraph would pass for a short line.
+_UNSPACED = r"฀-႟ក-៿　-鿿\x{20000}-\x{3FFFF}"
+_WORD = rf"[^\s{_UNSPACED}]+|\S"
+
+# A stretch is narrowed to one of this many parts at a time, until it has this many words.
 _PARTS = 16
 _SHORT = 32
 
@@ -29,14 +34,16 @@ _LAST_ID = 2**63 - 1
 _FINGERPRINT = ["hash", "check"]
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, keep_emptied: bool = True) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, keep_emptied: bool = True, min_words: int = 5
+) -> DataFrame:
     """The rows with all their columns, and `text` without its `repeated_lines`.
 
     A document that loses all its words is left out unless `keep_emptied` is set. Null texts stay
     null, and a text that loses nothing is unchanged.
     """
     with Workspace() as work, shuffles_freed(docs.sparkSession):
-        places = _repeated_places(docs, max_edits, work)
+        places = _repeated_places(docs, max_edits, min_words, work)
         lost = places.groupBy("place.document").agg(F.collect_set("place.line_no").alias("lost"))
         lost = materialize(lost, "lost-lines")
 
@@ -54,20 +61,24 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, keep_emptied: bool = True)
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """`doc_id, line_no` of every line that is within `max_edits` of some earlier line.
 
-    Lines end at LF and count from 0. An edit inserts, deletes or replaces one code point. Earlier
-    means a smaller id, then a smaller line number, and it doesn't matter whether the earlier line
-    is a repeat itself. With one edit the work is linear in lines of any length. With more, a line
-    of n characters has about (2n) ** max_edits variants, which suits only short lines.
+    An edit inserts, deletes or replaces one word. ASCII white space only separates words, and in
+    scripts without spaces each character is one. A line of fewer than `min_words` words has
+    neighbours by chance, so it repeats only a line with the very same words.
+
+    Lines end at LF and count from 0. Earlier means a smaller id, then a smaller line number, and it
+    doesn't matter whether the earlier line is a repeat itself. With one edit the work is linear in
+    lines of any length. With more, a line of n words has about (2n) ** max_edits variants, which
+    suits only short lines.
 
     Blank lines never repeat, and null and empty texts have no lines. Null ids come last, and texts
     under one id are ordered by their hash. Rows with the same id and text are one document, so they
     don't repeat each other. No rows give no rows.
     """
     with Workspace() as work, shuffles_freed(docs.sparkSession):
-        places = _repeated_places(docs, max_edits, work).distinct()
+        places = _repeated_places(docs, max_edits, min_words, work).distinct()
         doc_id = F.nullif("place.document.doc_id", F.lit(_LAST_ID)).alias("doc_id")
         return materialize(places.select(doc_id, "place.line_no"), "repeated-lines")
 
@@ -78,23 +89,29 @@ def _document() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every `line` that isn't blank, with its `place` and a fingerprint of 128 bits."""
+    """Every `line` that isn't blank, with its `place` and a hash of its `spelling`."""
     numbered = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
     lines = docs.select(_document(), "text").select("document", numbered)
     return lines.where(F.col("line").rlike(WORD)).select(
-        F.struct("document", "line_no").alias("place"),
-        "line",
-        F.xxhash64("line").alias("hash"),
-        F.xxhash64(F.lit(1), "line").alias("check"),
+        F.struct("document", "line_no").alias("place"), "line", F.xxhash64("line").alias("spelling")
     )
 
 
-def _repeated_places(docs: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
+def _repeated_places(docs: DataFrame, max_edits: int, min_words: int, work: Workspace) -> DataFrame:
     """The places of exact repeats, and the first place of each line with an earlier neighbour."""
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    lines = _lines(docs)
-    seen = work.store(lines.select("place", *_FINGERPRINT, _halves().alias("halves")), "lines")
+    lines, words = _lines(docs), F.regexp_extract_all("line", F.lit(_WORD), 0)
+    # A line that is too short to be a near repeat may still be the original of a longer one.
+    may_pair = F.size("words") >= min_words - max_edits
+    seen = lines.withColumn("words", words).select(
+        "place",
+        "spelling",
+        F.xxhash64("words").alias("hash"),
+        F.xxhash64(F.lit(1), "words").alias("check"),
+        F.when(may_pair, _halves()).alias("halves"),
+    )
+    seen = work.store(seen, "lines")
     counted = seen.groupBy(*_FINGERPRINT).agg(
         F.min("place").alias("first"), F.count("*").alias("n")
     )
@@ -104,34 +121,45 @@ def _repeated_places(docs: DataFrame, max_edits: int, work: Workspace) -> DataFr
         return copies
 
     if max_edits == 1:
-        halves = seen.select("hash", F.explode("halves").alias("key"))
-        suspects = work.store(_with_partner(halves).select("hash").distinct(), "suspects")
-        lines = having_hash(lines, F.col("hash"), suspects)
-    firsts = lines.groupBy("line").agg(F.min("place").alias("place"))
+        halves = seen.select(F.col("spelling").alias("hash"), F.explode("halves").alias("key"))
+        suspects = _with_partner(halves).select("hash")
+    else:
+        suspects = seen.where(F.col("halves").isNotNull()).select("spelling")
+    lines = having_hash(lines, F.col("spelling"), work.store(suspects.distinct(), "suspects"))
+    firsts = lines.groupBy(F.concat_ws(" ", words).alias("line")).agg(F.min("place").alias("place"))
     firsts = work.store(firsts.withColumn("hash", F.xxhash64("line")), "distinct-lines")
 
     zero = F.lit(0)
-    whole = {"key": zero.cast("long"), "head": zero, "tail": zero, "stretch": F.col("line")}
+    whole = {"key": zero.cast("long"), "head": zero, "tail": zero, "stretch": F.split("line", " ")}
     variants = firsts.withColumns(whole).drop("line")
-    while max_edits == 1 and not variants.where(F.length("stretch") > _SHORT).isEmpty():
+    while max_edits == 1 and not variants.where(F.size("stretch") > _SHORT).isEmpty():
         variants = work.store(_with_partner(_narrowed(variants)), "stretches")
     for _ in range(max_edits):
         variants = _with_deletion(variants)
-    return copies.union(_verified(_earliest_partners(variants), firsts, max_edits))
+    return copies.union(_verified(_earliest_partners(variants), firsts, max_edits, min_words))
+
+
+def _first(words: str, count: Column) -> Column:
+    return F.slice(words, 1, count)
+
+
+def _last(words: str, count: Column) -> Column:
+    return F.slice(words, F.size(words) - count + 1, count)
+
+
+def _between(words: str, head: Column, tail: Column) -> Column:
+    return F.slice(words, head + 1, F.greatest(F.size(words) - head - tail, F.lit(0)))
 
 
 def _halves() -> Column:
-    """Hashes of a line's two ends, each up to half of it. One edit leaves one of them intact.
+    """Hashes of a line's two ends, each half of its `words`. One edit leaves one of them intact.
 
     The ends are measured for the line's own length and for one less, to meet a shorter neighbour.
     """
-    size = F.length("line")
-    widths = F.array_distinct(F.array(*((n / 16).cast("int") * 8 for n in (size, size - 1))))
-
-    def ends(width: Column) -> Column:
-        return F.array(F.xxhash64(F.left("line", width)), F.xxhash64(width, F.right("line", width)))
-
-    return F.flatten(F.transform(widths, ends))
+    size, ends = F.size("words"), []
+    for width in ((n / 2).cast("int") for n in (size, size - 1)):
+        ends += [F.xxhash64(_first("words", width)), F.xxhash64(width, _last("words", width))]
+    return F.array_distinct(F.array(*ends))
 
 
 def _with_partner(variants: DataFrame) -> DataFrame:
@@ -143,15 +171,15 @@ def _with_partner(variants: DataFrame) -> DataFrame:
 def _narrowed(variants: DataFrame) -> DataFrame:
     """Each way to keep all but one part of the deleted `stretch`.
 
-    `head` and `tail` count the line's characters around the stretch, and `key` hashes them.
+    `head` and `tail` count the line's words around the stretch, and `key` hashes them.
     """
     size, width, part = F.col("size"), F.col("width"), F.col("part")
     widths = (F.when(n >= _SHORT, (n / _PARTS).cast("int")).otherwise(0) for n in (size, size - 1))
     last_part = F.when(width > 0, _PARTS - 1).otherwise(0)
     before, after = part * width, (_PARTS - 1 - part) * width
-    kept = (F.left("stretch", before), F.substr("stretch", size - after + 1))
+    kept = (_first("stretch", before), _last("stretch", after))
     return (
-        variants.withColumn("size", F.length("stretch"))
+        variants.withColumn("size", F.size("stretch"))
         .withColumn("width", F.explode(F.array_distinct(F.array(*widths))))
         .withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
         .select(
@@ -160,16 +188,17 @@ def _narrowed(variants: DataFrame) -> DataFrame:
             F.xxhash64("key", before, *kept).alias("key"),
             (F.col("head") + before).alias("head"),
             (F.col("tail") + after).alias("tail"),
-            F.substr("stretch", before + 1, size - before - after).alias("stretch"),
+            _between("stretch", before, after).alias("stretch"),
         )
     )
 
 
 def _with_deletion(variants: DataFrame) -> DataFrame:
-    """Each way to delete one character or none, with LF, which no line holds, marking the place."""
-    step = F.col("step")
-    marked = F.overlay("stretch", F.lit("\n"), F.shiftright(step, 1) + 1, step % 2)
-    steps = F.explode(F.sequence(F.lit(0), 2 * F.length("stretch")))
+    """Each way to delete one word or none, with LF, which no line holds, marking the place."""
+    step, size = F.col("step"), F.size("stretch")
+    before, after = F.shiftright(step, 1), size - F.shiftright(step + 1, 1)
+    marked = F.concat(_first("stretch", before), F.array(F.lit("\n")), _last("stretch", after))
+    steps = F.explode(F.sequence(F.lit(0), 2 * size))
     return variants.withColumn("step", steps).withColumn("stretch", marked).drop("step")
 
 
@@ -181,17 +210,27 @@ def _earliest_partners(variants: DataFrame) -> DataFrame:
     return pairs.where(F.col("place") > F.col("earlier")).drop("key", "n").distinct()
 
 
-def _verified(pairs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the pairs whose lines themselves are within the edit distance."""
+def _verified(pairs: DataFrame, firsts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """The places of the pairs whose line is long enough and within the edit distance in words."""
     lines, head, tail = firsts.select("place", "line"), F.col("head"), F.col("tail")
-    both = join_split(pairs, lines, ["place"])
+    both = join_split(pairs, lines.where(F.size(F.split("line", " ")) >= min_words), ["place"])
     both = join_split(both, lines.toDF("earlier", "other"), ["earlier"])
+    both = both.withColumns({line: F.split(line, " ") for line in ("line", "other")})
 
     def ends(line: str) -> Column:
-        return F.concat(F.left(line, head), F.right(line, tail))
-
-    def middle(line: str) -> Column:
-        return F.substr(line, head + 1, F.length(line) - head - tail)
+        return F.concat(_first(line, head), _last(line, tail))
 
-    is_close = F.levenshtein(middle("line"), middle("other"), max_edits) >= 0
+    middles = F.array(_between("line", head, tail), _between("other", head, tail))
+    is_close = bind(middles, lambda pair: _is_within(pair, max_edits))
     return both.where((ends("line") == ends("other")) & is_close).select("place")
+
+
+def _is_within(pair: Column, max_edits: int) -> Column:
+    """Whether two lists of words are that close. `levenshtein` gets one code point per word."""
+
+    def code_point(word: Column) -> Column:
+        number = 0x10000 + F.array_position(F.flatten(pair), word)
+        return F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")
+
+    one, other = (F.array_join(F.transform(pair[side], code_point), "") for side in (0, 1))
+    return F.levenshtein(one, other, max_edits) >= 0

@@ -86,7 +86,7 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within one edit of an earlier line."""
+    """Every document without the lines that are within one word edit of an earlier line."""
     shortened = dedup_lines(read_table(spark, data_dir, "documents"))
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import random
+import re
 from os.path import commonprefix
 
 import pytest
 
 from searchtrail.llm import queries
 from searchtrail.llm.line_dedup import dedup_lines, repeated_lines
-from tests.llm.corpus import documents, prose, stored_rows
+from tests.llm.corpus import documents, prose, stored_rows, words
 from tests.support import in_order, plan_of, rows_of
 
 
@@ -19,12 +20,18 @@ def is_within(a, b, edits):
     return any(is_within(*rest, edits - 1) for rest in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
 
 
-def brute_force(rows, edits):
+def words_of(line):
+    unspaced = "[฀-႟ក-៿　-鿿\U00020000-\U0003ffff]"
+    return tuple(re.sub(unspaced, r" \g<0> ", line).encode().split())
+
+
+def brute_force(rows, edits, min_words=5):
     earlier, repeated = set(), []
     for doc_id, text in sorted(rows):
-        for line_no, line in enumerate(text.split("\n")):
-            if line.encode().strip():
-                if any(is_within(line, other, edits) for other in earlier):
+        for line_no, line in enumerate(map(words_of, text.split("\n"))):
+            if line:
+                allowed = edits if len(line) >= min_words else 0
+                if any(is_within(line, other, allowed) for other in earlier):
                     repeated.append((doc_id, line_no))
                 earlier.add(line)
     return repeated
@@ -32,18 +39,18 @@ def brute_force(rows, edits):
 
 def edited_corpus(lengths):
     """Lines with up to three random edits each, so that every distance and place turns up."""
-    chance, letters, lines = random.Random(1), "abcé🙂 ", []
+    chance, vocabulary, lines = random.Random(1), ["a", "b", "ab", "é", "🙂", "字"], []
     for length in lengths:
-        original = "".join(chance.choices(letters, k=length))
+        original = chance.choices(vocabulary, k=length)
         for edits in (0, 0, 1, 1, 1, 1, 2, 2, 3):
             line = original
             for _ in range(edits):
                 at = chance.choice(
                     [0, len(line), len(line) // 2, *[chance.randint(0, len(line))] * 5]
                 )
-                new = chance.choice(["", "", *letters])
+                new = chance.choice(["", "", *vocabulary]).split()
                 line = line[:at] + new + line[at + chance.randint(0, 1) :]
-            lines.append(line)
+            lines.append(chance.choice([" ", " ", " \t"]).join(line))
     chance.shuffle(lines)
     return [(-at, "\n".join(lines[at : at + 7])) for at in range(0, len(lines), 7)]
 
@@ -57,6 +64,22 @@ def test_repeats_match_brute_force(spark, edits, lengths):
     assert rows_of(repeated_lines(documents(spark, rows), edits)) == brute_force(rows, edits)
 
 
+def test_short_lines_take_edits_on_request(spark):
+    rows = edited_corpus(range(8))
+    found = repeated_lines(documents(spark, rows), min_words=1)
+    assert rows_of(found) == brute_force(rows, 1, min_words=1)
+
+
+def test_one_changed_word_makes_a_repeat_unless_the_line_is_short(spark):
+    line = words(random.Random(3), 111)
+    replaced, inserted = [*line[:60], "replacement", *line[61:]], ["inserted", *line]
+    twice_changed = ["one", *line[1:-1], "two"]
+    texts = [" ".join(each) for each in (line, replaced, inserted, line[:-1], twice_changed)]
+    texts += ["Und.", "And.", "see page 4", "see page 5", "今天的天气非常好", "明天的天气非常好"]
+    found = repeated_lines(documents(spark, enumerate(texts)))
+    assert rows_of(found) == [(1, 0), (2, 0), (3, 0), (10, 0)]
+
+
 def test_odd_rows_and_very_long_texts(spark):
     long_line = prose(random.Random(2), 100_000)
     changed = f"{long_line[:400_001]}#{long_line[400_002:]}"
@@ -64,12 +87,13 @@ def test_odd_rows_and_very_long_texts(spark):
         (1, "first line\n\n \nfirst line\nfirst line\r\nlast\n", "first line\n\n \nlast\n"),
         (2, None, None),
         (3, "", ""),
-        (4, "first lime", ""),
+        (4, "first lime", "first lime"),
         (5, "twice stored\nlast", "twice stored"),
         (5, "twice stored\nlast", "twice stored"),
         (6, long_line, long_line),
         (7, f"{changed}\n\nits own", "\nits own"),
         (8, "again\n" * 50_000, "again\n"),
+        (9, " first  lime", ""),
         (None, "its own\nwithout an id", "without an id"),
     ]
     docs = documents(spark, [case[:2] for case in cases])
