@@ -29,6 +29,16 @@ KINDS = (*SEED_FORMATS, DISCOVERED)
 _FILLER = (
     r"(?<![\p{L}0-9_./=+@-])(?=(?:[\p{L}_./=+@-]*+[0-9]){2})[\p{L}0-9_./=+@-]{5,}[\p{L}0-9]"
 )
+# A wider filler: any token that isn't a plain word or a small number, with the digit groups and
+# the parts after a spelled-out "at" or "dot" that follow it. It never ends inside a `_FILLER`.
+_SPELLED = r"(?i: ?[\[({<](?:at|dot|[@.])[\])}>] ?| at (?=[\p{L}0-9-]++ dot )| dot )"
+_WIDE_FILLER = (
+    r"(?<![\p{L}0-9_./=+@-])"
+    r"(?=(?:[ ()./+-]{0,2}+[0-9]){6}|[0-9][0-9_./=+@-]*+\p{L}|[@_]++[\p{L}0-9]"
+    rf"|\p{{L}}[\p{{L}}/=+-]*+(?:[0-9]|[_.@]++[\p{{L}}0-9]|{_SPELLED}[\p{{L}}0-9]))"
+    r"(?:\((?=\+?[0-9]++\)[ -]?[0-9]))?[_./=+@-]*+[\p{L}0-9]++"
+    rf"(?:(?:[_./=+@-]++|{_SPELLED}|(?<=[0-9])(?:\)[ -]?| ?\(| )(?=[0-9]))[\p{{L}}0-9]++)*+"
+)
 _CONTEXT_CHARS = 64
 _TRUST = "decimal(7, 6)"
 
@@ -42,6 +52,9 @@ def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float =
     reported. A discovered identifier overlaps no seed. It is at most `passes` patterns away from
     one, which keeps the meaning from drifting, and each of those reaches `min_confidence`.
 
+    An identifier is anything but a plain word or a number of under six digits: a key, a handle, an
+    address with "at" spelled out, or digits in spaced groups. One inside another isn't listed.
+
     Null and empty texts have no spans. Seeds of different kinds may overlap. A value counts once
     for a pattern, so repeated rows add no evidence, though each gets its spans. Null and repeated
     ids pass through, texts of any length are read whole, and no rows give no rows.
@@ -49,11 +62,17 @@ def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float =
     text = F.col("text")
     formats = enumerate([*SEED_FORMATS.values(), _FILLER])
     matches = F.when(text.rlike("[0-9@]"), F.concat(*(_matches(text, *each) for each in formats)))
+    matches = F.concat(F.coalesce(matches, F.array()), _matches(text, len(KINDS), _WIDE_FILLER))
     with Workspace() as work:
         row = F.monotonically_increasing_id().alias("row")
         scanned = work.store(docs.select(row, "doc_id", matches.alias("matches")), "matches")
         mentions = work.store(_mentions(scanned), "mentions")
-        discovered = _bootstrap(mentions, passes, min_confidence, work)
+        # Wide fillers count against their patterns too, which must not hide the surer narrow ones.
+        narrow = mentions.where(F.col("kind") < len(KINDS))
+        surer = work.store(_bootstrap(narrow, passes, min_confidence, work), "surer")
+        discovered = surer.union(_bootstrap(mentions, passes, min_confidence, work))
+        discovered = discovered.groupBy("value").agg(F.max("trust").alias("trust"))
+        discovered = work.store(discovered, "discovered")
 
         is_seed = F.col("is_seed")
         confidence = F.when(is_seed, 1.0).when(is_seed.isNull(), F.col("trust").cast("double"))
@@ -61,6 +80,8 @@ def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float =
             join_split(mentions, discovered, ["value"], "left")
             .withColumn("confidence", confidence)
             .where(F.col("confidence").isNotNull())
+            .withColumn("kind", F.least("kind", F.lit(KINDS.index(DISCOVERED))))
+            .transform(_outermost)
             .groupBy("row")
             .agg(F.collect_list(F.struct("kind", "start", "end", "confidence")).alias("spans"))
         )
@@ -73,6 +94,14 @@ def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float =
         return materialize(found, "personal-data")
 
 
+def _outermost(spans: DataFrame) -> DataFrame:
+    """The spans that lie inside no other of their kind, and equal ones once."""
+    in_order = Window.partitionBy("row").orderBy("kind", "start", F.desc("end"))
+    reach = F.struct("kind", "end")
+    reached = F.max(reach).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("is_inside", reach <= reached).where("is_inside IS NOT TRUE")
+
+
 def _matches(text: Column, kind: int, pattern: str) -> Column:
     """Each match with the number of characters `skipped` since the last, and the text around it."""
 

@@ -74,6 +74,23 @@ def test_trust_spreads_from_seeds_through_patterns(spark):
     assert second == first | {"ZZ_991177"}
 
 
+def test_handles_spelled_addresses_and_spaced_numbers_are_discovered(spark):
+    values = ["jane.doe[at]example.org", "@jane_doe", "555 123 4567", "(555) 123-4567", "jane_doe"]
+    values += ["jane99 (at) example (dot) org", "jane at example dot org", "555 1234567", "@jd"]
+    texts = [f"Please contact user{at}@example.org" for at in range(60)]
+    texts += [f"Please contact {value}." for value in [*values, "somebody", "5 people"]]
+    texts += ["Thanks to @jane_doe", "Open read_me.txt", "Count 100 200 300"]
+    found = [value for kind, value in found_values(spark, texts, passes=1) if kind == "identifier"]
+    assert found == sorted([*values, "@jane_doe"])
+
+
+def test_common_wide_fillers_neither_pass_nor_hide_a_key(spark):
+    texts = [f"Sent to user{at}@example.org" for at in range(20)] + ["Sent to KX-100-Q"]
+    texts += [f"Sent to tray_{letter}" for letter in "abcdefghijklmnopqrst"]
+    found = [value for kind, value in found_values(spark, texts, passes=1) if kind == "identifier"]
+    assert found == ["KX-100-Q"]
+
+
 def test_very_long_texts_take_linear_time(spark):
     texts = ["a" * 500_000 + " x@y.z", "1" * 500_000, "1 " * 200_000, "1.1.1.1, " * 30_000]
     long_address = "x@y" + ".z" * 100_000
