@@ -22,8 +22,6 @@ from searchtrail.storage.scratch import Workspace, materialize
 
 # About this many documents of a source's ranking are summed up together.
 _RANKS_PER_CHUNK = 128
-# The next in line, from which the gap between a sample and its size is closed.
-_RESERVES = 1000
 # Further from 0 than any logarithm of odds.
 _FAR = 1000.0
 
@@ -54,7 +52,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For every row, `doc_id, source, size, source_size, target, copies`; sizes are in words.
 
-    The sample stops short of the target, and the next documents in line that fit close the gap. A
+    The sample stops short of the target, and every later document that still fits closes the gap. A
     source therefore misses its target by half a document at most, and usually by a few words.
     A document longer than its source's whole target is taken only if that comes closest.
     Random numbers are hashes of the seed, id and text, so reruns agree however rows are
@@ -66,7 +64,7 @@ def mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     are fine, texts of any length are counted whole, and no rows give no rows.
     """
     measured = materialize(docs.select("doc_id", *_measures(recipe)), "sizes")
-    decided = _with_copies(measured, _plan(measured, recipe))
+    decided = _with_copies(measured, *_plan(measured, recipe))
     source = F.col("key")[0].alias("source")
     return decided.select("doc_id", source, "size", "source_size", "target", "copies")
 
@@ -78,7 +76,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     with Workspace() as work:
         plan = _plan(work.store(docs.select(*_measures(recipe)), "sizes"), recipe)
-    decided = _with_copies(docs.select(F.struct("*").alias("row"), *_measures(recipe)), plan)
+    decided = _with_copies(docs.select(F.struct("*").alias("row"), *_measures(recipe)), *plan)
     return decided.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -99,8 +97,8 @@ def _source_key() -> Column:
     return F.array("source").alias("key")
 
 
-def _plan(measured: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's target and whole copies, its sample's `last_rank`, and its `closing_ranks`."""
+def _plan(measured: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+    """Each source's target, whole copies and sample's `last_rank`, and the `_closing_ranks`."""
     size, rank, remainder = F.col("size"), F.col("rank"), F.col("remainder")
     with Workspace() as work:
         targets = _targets(measured, recipe, work)
@@ -109,44 +107,52 @@ def _plan(measured: DataFrame, recipe: Recipe) -> DataFrame:
         units = ranked.where(rank.isNotNull()).groupBy("key", "rank", "remainder", "rows")
         units = work.store(units.agg(F.sum(size).alias("size")), "ranks")
 
-        # A rank is a logistic variable, and so its density is nowhere above a quarter.
-        chunk = F.floor(rank * F.col("rows") / (4 * _RANKS_PER_CHUNK))
-        sums = {"through": (F.sum, size), "place": (F.sum, F.lit(1))}
-        line = work.store(running(units, ["key"], chunk, ["rank"], **sums), "ranks")
-        fronts = line.where(F.col("through") <= remainder).groupBy("key")
-        fronts = fronts.agg(
-            F.max(rank).alias("last_rank"),
-            F.max("place").alias("last_place"),
-            F.max("through").alias("sampled"),
-        )
+        front = _with_running_size(units).where(F.col("through") <= remainder).groupBy("key")
+        fronts = front.agg(F.max(rank).alias("last_rank"), F.max("through").alias("sampled"))
         fronts = work.store(fronts, "fronts")
 
-        # Places are known already, so only the reserves themselves travel to their source's task.
-        behind = F.col("place") - F.coalesce("last_place", F.lit(0))
-        reserves = join_split(line, fronts, ["key"], "left").where(behind.between(1, _RESERVES))
-        reserves = reserves.groupBy("key").agg(
-            F.sort_array(F.collect_list(F.struct(rank, size))).alias("reserves")
-        )
-        plan = sources.join(fronts, "key", "left").join(reserves, "key", "left")
-        closing = _closing_ranks(F.col("reserves"), remainder - F.coalesce("sampled", F.lit(0)))
-        return materialize(plan.withColumn("closing_ranks", closing).drop("reserves"), "mix")
+        gap = (remainder - F.coalesce("sampled", F.lit(0))).alias("gap")
+        is_behind = F.col("last_rank").isNull() | (rank > F.col("last_rank"))
+        rest = join_split(units, fronts, ["key"], "left").where(is_behind)
+        closing = _closing_ranks(rest.select("key", rank, "rows", size, gap), work)
+        plan = sources.join(fronts, "key", "left")
+        return materialize(plan, "mix"), materialize(closing, "closing-ranks")
 
 
-def _closing_ranks(reserves: Column, gap: Column) -> Column:
-    """The reserves that close a gap best: each that still fits in its turn, or else just one."""
+def _with_running_size(units: DataFrame) -> DataFrame:
+    """Add `through`, the words of a source's units up to and including each."""
+    # A rank is a logistic variable, and so its density is nowhere above a quarter.
+    chunk = F.floor(F.col("rank") * F.col("rows") / (4 * _RANKS_PER_CHUNK))
+    return running(units, ["key"], chunk, ["rank"], through=(F.sum, F.col("size")))
 
-    def choice(miss: Column, ranks: Column) -> Column:
-        return F.struct(miss.alias("miss"), ranks.cast("array<double>").alias("ranks"))
 
-    def take_if_it_fits(so_far: Column, reserve: Column) -> Column:
-        taken = choice(so_far.miss - reserve["size"], F.array_append(so_far.ranks, reserve["rank"]))
-        return F.when(reserve["size"] <= so_far.miss, taken).otherwise(so_far)
+def _closing_ranks(rest: DataFrame, work: Workspace) -> DataFrame:
+    """`key, rank` of the units that close a `gap` best: each that fits in its turn, or just one."""
+    size, gap = F.col("size"), F.col("gap")
+    in_turn = _fitting_in_turn(rest, work)
+    filled = in_turn.groupBy("key").agg(F.sum(size).alias("filled"))
+    closest = F.min(F.struct(F.abs(gap - size).alias("miss"), "rank")).alias("closest")
+    alone = rest.groupBy("key", "gap").agg(closest).join(filled, "key", "left")
+    alone = alone.where(F.col("closest.miss") < gap - F.coalesce("filled", F.lit(0)))
+    alone = work.store(alone.select("key", "closest.rank"), "alone")
+    return join_split(in_turn, alone, ["key"], "left_anti").select("key", "rank").union(alone)
 
-    in_turn = F.aggregate(reserves, choice(gap, F.array()), take_if_it_fits)
-    alone = F.transform(
-        reserves, lambda one: choice(F.abs(gap - one["size"]), F.array(one["rank"]))
-    )
-    return F.least(in_turn, F.array_min(alone)).ranks
+
+def _fitting_in_turn(rest: DataFrame, work: Workspace) -> DataFrame:
+    """The units that a walk down the ranking takes, if it takes each that still fits the `gap`.
+
+    A pass skips the units larger than the gap and takes the front of the others. The next gap is
+    smaller than the first unit left out, so in a random order gaps shrink geometrically.
+    """
+    size, gap, through = F.col("size"), F.col("gap"), F.col("through")
+    taken, waiting = rest.limit(0).withColumn("through", size), rest.where(size <= gap)
+    while not waiting.isEmpty():
+        line = work.store(taken.unionByName(_with_running_size(waiting)), "in-turn")
+        taken = line.where(through <= gap)
+        gaps = taken.groupBy("key").agg(F.min(gap - through).alias("gap"))
+        waiting = join_split(line.where(through > gap).drop("gap"), gaps, ["key"])
+        waiting = waiting.where(size <= gap)
+    return taken
 
 
 def _allocation(measured: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
@@ -202,9 +208,9 @@ def _pareto_rank() -> Column:
     return F.when(~F.col("is_spent") | (F.col("size") > F.col("target")), rank)
 
 
-def _with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
-    rank = _pareto_rank()
-    is_drawn = (rank <= F.col("last_rank")) | F.array_contains("closing_ranks", rank)
+def _with_copies(measured: DataFrame, plan: DataFrame, closing: DataFrame) -> DataFrame:
+    ranked = join_split(measured, plan, ["key"], "left").withColumn("rank", _pareto_rank())
+    ranked = join_split(ranked, closing.withColumn("closes", F.lit(True)), ["key", "rank"], "left")
+    is_drawn = (F.col("rank") <= F.col("last_rank")) | F.col("closes")
     whole = F.when(F.col("size") <= F.col("target"), F.col("whole")).otherwise(0)
-    copies = whole + F.when(is_drawn, 1).otherwise(0)
-    return join_split(measured, plan, ["key"], "left").withColumn("copies", copies)
+    return ranked.withColumn("copies", whole + F.when(is_drawn, 1).otherwise(0))

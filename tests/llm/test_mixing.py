@@ -79,6 +79,17 @@ def test_inclusion_follows_priority(spark):
     assert shares == pytest.approx({1: 0.25, 2: 0.5, 3: 0.75}, abs=0.04)
 
 
+@pytest.mark.parametrize("large", [[(0, "w " * 9000, "a")], [(0, "w", "a")] * 9000])
+def test_the_gap_at_a_large_unit_is_closed_from_the_whole_ranking(spark, large):
+    # Document 1 is certain, the large unit is next and doesn't fit, and 3000 words are missing.
+    rows = [(1, "w " * 7000, "a"), *large, *((at, "w", "a") for at in range(2, 4002))]
+    priority = F.when(F.col("doc_id") == 1, 1e8).when(F.col("doc_id") == 0, 1e7).otherwise(1e-3)
+    docs = documents(spark, rows, "source")
+    mix = mixture(docs, Recipe(weights(spark, a=1.0), total=0.5, priority=priority)).collect()
+    assert sum(row.size * row.copies for row in mix) == 10_000
+    assert not any(row.copies for row in mix if row.doc_id == 0)
+
+
 def test_no_documents(spark):
     docs = documents(spark, [], "source")
     assert mixture(docs, queries.standing_recipe(docs)).collect() == []
