@@ -1 +1,8 @@
 """Iterative jobs on the graphs that readers draw between documents and queries."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they need, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,7 @@ leaves hubs without that pull.
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,14 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.arrays import both_ways
 from searchtrail.graphs.graph import Graph, relabelled
+from searchtrail.graphs.parcels import from_parcels, to_parcels
+from searchtrail.graphs.sweeps import Sweeper
 from searchtrail.operators.archive import session_documents
 from searchtrail.operators.skew import join_split
-from searchtrail.storage.scratch import Workspace, materialize
+from searchtrail.storage.scratch import Workspace, materialize, materialize_if_any
+
+# The nodes that are swept together have about this many edges.
+BLOCK_EDGES = 500_000
 
 
 def document_communities(opens: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -67,15 +73,18 @@ def _louvain(edges: DataFrame, rows: DataFrame, resolution: float, tolerance: fl
     a whole level gains less than that.
     """
     total = edges.agg(F.sum("weight")).first()[0] or 1
+    sweeper = Sweeper(math.ceil(total / BLOCK_EDGES), BLOCK_EDGES // 4, resolution / total)
     half_sweeps = count()
     with Workspace() as work:
         while True:
-            labels = _degrees(edges).withColumn("label", F.col("node"))
+            degrees = work.store(_degrees(edges), "degrees")
+            hubs = materialize_if_any(degrees.where(F.col("degree") > sweeper.hub_degree), "hubs")
+            swept = to_parcels(degrees.withColumn("label", F.col("node")), sweeper.blocks)
             history: list[float] = []
             while len(history) < 3 or history[-1] - history[-3] >= tolerance:
-                swept = _sweep(edges, labels, resolution / total, next(half_sweeps))
-                labels = work.store(swept, "labels")
-                history.append((labels.agg(F.sum("earlier_gain")).first()[0] or 0) / total)
+                swept = work.store(sweeper.sweep(edges, hubs, swept, next(half_sweeps)), "labels")
+                history.append((swept.agg(F.sum("earlier_gain")).first()[0] or 0) / total)
+            labels = from_parcels(swept, "node", "degree", "label").where("label != node")
             rows = relabelled(rows, labels, "label")
             if history[-1] < tolerance:
                 return materialize(rows, "communities")
@@ -86,28 +95,3 @@ def _louvain(edges: DataFrame, rows: DataFrame, resolution: float, tolerance: fl
 
 def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-
-
-def _sweep(edges: DataFrame, labels: DataFrame, penalty: float, sweep: int) -> DataFrame:
-    """Let half of the nodes choose a label. If all chose at once, neighbours would just swap.
-
-    `earlier_gain` is what the label that a node had before the sweep gave it over standing alone.
-    """
-    chooses = F.pmod(F.xxhash64(F.lit(sweep // 2), "node"), 2) == sweep % 2
-    links = edges.where(chooses & (F.col("node") != F.col("to")))
-    offers = join_split(links, labels.select(F.col("node").alias("to"), "label"), ["to"])
-    pulls = (
-        offers.select("node", "label", "weight")
-        .union(labels.select("node", "label", F.lit(0)))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("pull"))
-    )
-    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    options = join_split(pulls, volumes, ["label"])
-    options = join_split(options, labels.withColumnRenamed("label", "own"), ["node"])
-    others = F.col("volume") - F.when(F.col("label") == F.col("own"), F.col("degree")).otherwise(0)
-    gain = F.col("pull") - penalty * F.col("degree") * others
-    return options.groupBy("node", "degree").agg(
-        F.max(F.struct(gain, "label"))["label"].alias("label"),
-        F.max(F.when(F.col("label") == F.col("own"), gain)).alias("earlier_gain"),
-    )

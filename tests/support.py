@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from searchtrail.plans.catalog import sql_for, with_shared_relations
+from searchtrail.session import scoped_settings
 
 NOON = dt.datetime(2024, 1, 15, 12)
 
@@ -141,6 +142,19 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def with_shuffled_bytes(spark, query, data_dir: str) -> tuple[list[tuple], int]:
+    """A query's rows, and what it shuffles when no table is small enough to be broadcast."""
+
+    def written() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return rows_of(query(spark, data_dir)), written() - before
+
+
 class Crash(Exception):
     """Stands for a job being killed."""
 
