@@ -16,6 +16,12 @@ _DOUBT = 4.0
 # A document that was opened this many before the latest counts half.
 _RECENT = 1.0
 
+# Ranked lists are looked up in pages of this many entries.
+_PAGE = 64
+
+# The proposals for a session with more documents than this are weighed by many tasks.
+LONG_SESSION = 256
+
 
 def first_opens(opens: DataFrame) -> DataFrame:
     """Each session's distinct documents, with the `seq` at which it first opened them."""
@@ -37,30 +43,75 @@ def recommend(visits: DataFrame, sessions: DataFrame, places: int = 10) -> DataF
     their share of its steps, and more strongly the later it was opened. Overall popularity is one
     more proposal, and a document scores its best one.
     """
-    history = _with_progress(join_split(visits, sessions, ["session_id"], "semi"))
-    turn = (F.sum, F.lit(1))
-    history = running(history, ["session_id"], chunk_of(F.col("seq")), ["seq"], turn=turn)
-    history = materialize(history, "histories")
+    progress = join_split(_progress(visits), sessions, ["session_id"], "semi")
+    history = join_split(visits, materialize(progress, "progress"), ["session_id"])
+    chunk = F.when(F.col("size") > LONG_SESSION, chunk_of(F.col("seq")))
+    # An open without a `seq` has no place in the order, and so moves no other back.
+    keys, turn = ["session_id", "unplaced"], (F.sum, F.lit(1))
+    history = history.withColumn("unplaced", F.isnull("seq"))
+    history = materialize(running(history, keys, chunk, ["seq"], turn=turn), "histories")
     chart = numbered(visits.groupBy("doc_id").count(), [F.desc("count"), "doc_id"], "rank")
     chart = chart.withColumn("popularity", F.col("count") / max(visits.count(), 1))
 
+    unscored = F.array(F.struct("doc_id", F.lit(None).cast("double").alias("share")))
+    opened = history.select("session_id", "size", unscored.alias("proposals"), "seq")
+    runs = _adjacent(visits, chart, history, places).unionByName(_popular(chart, history, places))
+    return _best_unopened(runs.unionByName(opened, allowMissingColumns=True), places)
+
+
+def _progress(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("session_id").agg(
+        F.count("*").alias("size"), F.max("seq").alias("last_seq")
+    )
+
+
+def _with_progress(visits: DataFrame) -> DataFrame:
+    return join_split(visits, _progress(visits), ["session_id"])
+
+
+def _best_unopened(runs: DataFrame, places: int) -> DataFrame:
+    """Rank the documents in each session's runs of `proposals`, except those that have a `seq`.
+
+    A run travels to its session as one row, and only the winners travel on. A long session's runs
+    are taken apart and shared out by document.
+    """
+    spark, proposals = runs.sparkSession, F.col("proposals")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_long = F.col("size") > LONG_SESSION
+    singly = F.transform(proposals, lambda proposal: F.array(proposal))
+    pieces = F.when(is_long, singly).otherwise(F.array(proposals))
+    part = F.when(is_long, F.pmod(F.xxhash64(proposals[0]["doc_id"]), parts)).otherwise(0)
+    score = F.col("recency") * F.col("share")
     scores = (
-        _adjacent(visits, chart, history, places)
-        .unionByName(_popular(chart, history, places))
-        .unionByName(history.select("session_id", "doc_id", "seq"), allowMissingColumns=True)
-        .groupBy("session_id", "doc_id")
-        .agg(F.max("score").alias("score"), F.min("seq").alias("opened_at"))
+        runs.withColumn("proposals", F.explode(pieces))
+        .select("session_id", part.alias("part"), "recency", "seq", proposals)
+        .repartition(parts, "session_id", "part")
+        .select("session_id", "part", "recency", "seq", F.inline(proposals))
+        .groupBy("session_id", "part", "doc_id")
+        .agg(F.max(score).alias("score"), F.min("seq").alias("opened_at"))
         .where(F.col("opened_at").isNull())
     )
-    best = top_places(scores, ["session_id"], [F.desc("score"), "doc_id"], places)
+    order = [F.desc("score"), "doc_id"]
+    winners = top_places(scores, ["session_id", "part"], order, places).drop("place")
+    best = top_places(winners, ["session_id"], order, places)
     return best.select("session_id", "place", "doc_id")
 
 
-def _with_progress(visits: DataFrame) -> DataFrame:
-    progress = visits.groupBy("session_id").agg(
-        F.count("*").alias("size"), F.max("seq").alias("last_seq")
+def _looked_up(wanted: DataFrame, listed: DataFrame) -> DataFrame:
+    """The `listed` entries from each row's `first` to its `last`, as a run for each page."""
+    proposal = F.struct("doc_id", "share").alias("proposal")
+    entries = F.sort_array(F.collect_list(F.struct("entry", proposal)))
+    pages = listed.groupBy(chunk_of(F.col("entry") - 1, _PAGE).alias("page"))
+    pages = pages.agg(entries["proposal"].alias("entries"))
+
+    first, last, before = F.col("first"), F.col("last"), F.col("page") * _PAGE
+    page = F.explode(F.sequence(chunk_of(first - 1, _PAGE), chunk_of(last - 1, _PAGE)))
+    start, end = F.greatest(first - before, F.lit(1)), F.least(last - before, F.lit(_PAGE))
+    bounds = {"start": start.cast("int"), "length": (end - start + 1).cast("int")}
+    found = join_split(wanted.withColumn("page", page).withColumns(bounds), pages, ["page"])
+    return found.where(F.col("start") <= F.size("entries")).select(
+        "session_id", "size", "recency", F.slice("entries", "start", "length").alias("proposals")
     )
-    return join_split(visits, progress, ["session_id"])
 
 
 def _adjacent(visits: DataFrame, chart: DataFrame, history: DataFrame, places: int) -> DataFrame:
@@ -81,10 +132,9 @@ def _adjacent(visits: DataFrame, chart: DataFrame, history: DataFrame, places: i
 
     last = F.least("last", F.col("first") + F.col("size") + places - 1)
     recency = (_RECENT / (_RECENT + F.col("size") - F.col("turn"))).alias("recency")
-    entry = F.explode(F.sequence("first", last)).alias("entry")
-    wanted = join_split(history, lists, ["doc_id"]).select("session_id", recency, entry)
-    score = (F.col("recency") * F.col("share")).alias("score")
-    return join_split(wanted, listed, ["entry"]).select("session_id", "doc_id", score)
+    wanted = join_split(history, lists, ["doc_id"])
+    wanted = wanted.select("session_id", "size", recency, "first", last.alias("last"))
+    return _looked_up(wanted, listed)
 
 
 def _popular(chart: DataFrame, history: DataFrame, places: int) -> DataFrame:
@@ -95,12 +145,8 @@ def _popular(chart: DataFrame, history: DataFrame, places: int) -> DataFrame:
     """
     rank = F.col("rank")
     taken = join_split(history, chart, ["doc_id"]).where(rank < F.col("size") + places)
-    top = history.where(F.col("seq") == F.col("last_seq")).select("session_id", F.lit(0))
-    wanted = (
-        taken.select("session_id", rank)
-        .union(top)
-        .withColumn("rank", F.explode(F.sequence(rank + 1, rank + places)))
-        .distinct()
-    )
-    score = F.col("popularity").alias("score")
-    return join_split(wanted, chart, ["rank"]).select("session_id", "doc_id", score)
+    top = history.where(F.col("seq") == F.col("last_seq")).select("session_id", "size", F.lit(0))
+    following = {"recency": F.lit(1.0), "first": rank + 1, "last": rank + places}
+    wanted = taken.select("session_id", "size", rank).union(top).withColumns(following)
+    listed = chart.select(rank.alias("entry"), "doc_id", F.col("popularity").alias("share"))
+    return _looked_up(wanted, listed)
