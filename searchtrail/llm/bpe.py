@@ -204,11 +204,16 @@ class WordEncoder:
 
 
 class TextEncoder:
-    """Encodes batches of texts. The file's normalizer and pre-tokenizer say what words are."""
+    """Encodes batches of texts. The file's normalizer and pre-tokenizer say what words are.
+
+    The automaton is many times as large as the file, so it is built only where texts are encoded.
+    """
 
     def __init__(self, tokenizer_json: str) -> None:
-        spec, tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        spec = json.loads(tokenizer_json)
         model, added = spec["model"], spec["added_tokens"]
+        no_tokens = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        tokenizer = Tokenizer.from_str(json.dumps(spec | no_tokens))
         refused = [name for name in _UNSUPPORTED if model.get(name)]
         refused += [name for token in added for name in _UNSUPPORTED_IN_ADDED if token[name]]
         if model["type"] != "BPE" or tokenizer.pre_tokenizer is None or refused:
@@ -226,8 +231,16 @@ class TextEncoder:
         self.added = {token["content"]: token["id"] for token in added}
         longest_first = map(re.escape, sorted(self.added, key=len, reverse=True))
         self.added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self.word_encoder = WordEncoder(model)
+        self.model_json = json.dumps(model)
         self.memo: dict[str, bytes] = {}
+        self._word_encoder: WordEncoder | None = None
+
+    @property
+    def word_encoder(self) -> WordEncoder:
+        """The model's encoder, built at its first use."""
+        if self._word_encoder is None:
+            self._word_encoder = WordEncoder(json.loads(self.model_json))
+        return self._word_encoder
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids. A chunk that recurs is encoded once."""

@@ -43,6 +43,8 @@ _WIDTH = _MEASURES + _WORD_BUCKETS
 _PRIOR_PRECISION = 1.0
 _MAX_STRENGTH = 32.0
 _BINS_PER_UNIT = 16
+# The sample is worked through in slices, so that no whole copy of it is ever made.
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -134,20 +136,23 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
         features = over_texts("text", listed_features, pa.list_(pa.float32())).alias("features")
         described = docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
         described = described.select("doc_id", features).groupBy("doc_id")
-        table = described.agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
         pairs = np.array(sorted(sample.collect()), np.int64).reshape(-1, 2)
+        ids, matrix = _by_id(described.agg(F.max("features").alias("features")).toArrow())
+    pa.default_memory_pool().release_unused()
 
-    ids, matrix = table["doc_id"].to_numpy(), as_matrix(table["features"], _WIDTH).astype(float)
     better, worse = np.searchsorted(ids, pairs[np.isin(pairs, ids).all(axis=1)]).T
     if not len(better):
         return Ranker(np.zeros(_WIDTH), np.zeros(_WIDTH))
+    centre, spread = matrix.mean(axis=0, dtype=float), matrix[:, :_MEASURES].astype(float).std(0)
     # Word shares keep their small natural scale, so that they need much evidence to gain weight.
-    scale = np.append(matrix[:, :_MEASURES].std(axis=0) + 0.01, np.ones(_WORD_BUCKETS))
-    differences = (matrix[better] - matrix[worse]) / scale
+    scale = np.append(spread + 0.01, np.ones(_WORD_BUCKETS))
+    differences = np.empty((len(better), _WIDTH))
+    for rows in _slices(len(better)):
+        differences[rows] = (matrix[better[rows]].astype(float) - matrix[worse[rows]]) / scale
     # Pairs reuse documents, and are worth no more evidence than the rarer side has documents.
     evidence = min(len(np.unique(better)), len(np.unique(worse)))
     weights = _newton(differences, _PRIOR_PRECISION * len(better) / evidence)
-    return Ranker(weights / scale, matrix.mean(axis=0))
+    return Ranker(weights / scale, centre)
 
 
 def strength_threshold(
@@ -226,6 +231,19 @@ def _trained(
         return ranker, strengths, strength_threshold(strengths, labels, reject_share)
 
 
+def _by_id(described: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in order, and their features as the rows of a matrix."""
+    ids, places = np.unique(described["doc_id"].to_numpy(), return_inverse=True)
+    matrix = np.empty((len(ids), _WIDTH), np.float32)
+    for rows in _slices(len(ids)):
+        matrix[places[rows]] = as_matrix(described["features"][rows], _WIDTH)
+    return ids, matrix
+
+
+def _slices(count: int) -> list[slice]:
+    return [slice(start, start + _ROWS_AT_ONCE) for start in range(0, count, _ROWS_AT_ONCE)]
+
+
 def _score(strength: Column, threshold: float) -> Column:
     return 1 / (1 + (1 / PASS_SCORE - 1) * F.exp(threshold - strength))
 
@@ -243,7 +261,10 @@ def _newton(differences: np.ndarray, ridge: float) -> np.ndarray:
     weights = np.zeros(differences.shape[1])
     while True:
         upset = _logistic(-(differences @ weights))
-        curvature = (differences.T * (upset * (1 - upset))) @ differences
+        doubt = upset * (1 - upset)
+        curvature = sum(
+            (differences[rows].T * doubt[rows]) @ differences[rows] for rows in _slices(len(doubt))
+        )
         slope = ridge * weights - upset @ differences
         step = np.linalg.solve(curvature + ridge * np.eye(len(weights)), slope)
         while loss(weights - step) > loss(weights):
