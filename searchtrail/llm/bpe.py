@@ -292,6 +292,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = _SPACE[data[:-1]] & _SURELY_VISIBLE[data[1:]]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[offsets[offsets > 0] - 1] = False
     is_cut[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)

@@ -52,6 +52,11 @@ def test_any_text_is_encoded_as_the_library_does(encoder, library, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 
+def test_trailing_space_is_encoded_whatever_text_follows(encoder, library):
+    texts = ["", "one\n\n", "two", " ", "three"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
 def test_tokens_run_together_are_encoded_as_the_library_does(encoder, library):
     tokens = sorted(token.removesuffix("</w>") for token in library.get_vocab() if token.isascii())
     chance = random.Random(1)
